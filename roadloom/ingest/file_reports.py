@@ -37,7 +37,7 @@ def count_line_outcomes(lines: DataFrame) -> DataFrame:
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
-    """Per file and field: the narrowest type that fits all its non-empty values. Lines that are too short don't count."""
+    """Per file and field: the narrowest type that fits all its non-empty values. Short lines don't count."""
     fields = lines.select("file_name", computed_once(fields=split_fields("raw_line")))
     values = fields.where(F.size("fields") >= FIELD_COUNT).select(
         "file_name", F.posexplode(F.slice("fields", 1, FIELD_COUNT)).alias("field_no", "text")

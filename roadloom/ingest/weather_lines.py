@@ -67,7 +67,7 @@ def _usable_headers(lines: DataFrame) -> DataFrame:
     first_line = F.min_by("raw_line", "line_id")
     names = F.transform(split_fields(first_line), unquote).alias("names")
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(names)
-    found = headers.select("file_name", position(TIME_HEADER).alias("time_at"), position(VALUE_HEADER).alias("value_at"))
+    found = headers.withColumns({"time_at": position(TIME_HEADER), "value_at": position(VALUE_HEADER)}).drop("names")
     return found.where((F.col("time_at") >= 0) & (F.col("value_at") >= 0))
 
 

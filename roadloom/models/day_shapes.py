@@ -22,10 +22,8 @@ def flow_profiles(readings: DataFrame) -> DataFrame:
         .groupBy("sensor_id", F.hour("ts").alias("hour"))
         .agg(F.avg("registration").alias("flow"))
     )
-    days = hourly.groupBy("sensor_id").agg(
-        F.sum("flow").alias("total_flow"),
-        F.array(*(F.sum(F.when(F.col("hour") == hour, F.col("flow")).otherwise(0.0)) for hour in _HOURS)).alias("flows"),
-    )
+    flows = F.array(*(F.sum(F.when(F.col("hour") == hour, F.col("flow")).otherwise(0.0)) for hour in _HOURS))
+    days = hourly.groupBy("sensor_id").agg(F.sum("flow").alias("total_flow"), flows.alias("flows"))
     shares = F.transform("flows", lambda flow: flow / F.col("total_flow"))
     return days.where(F.col("total_flow") > 0).select("sensor_id", "total_flow", shares.alias("profile"))
 

@@ -1,5 +1,6 @@
 """Hourly traffic flow, in vehicles per minute: forecast days ahead, and estimated where nothing is counted."""
 
+from abc import ABC, abstractmethod
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -23,7 +24,7 @@ def hourly_traffic(readings: DataFrame) -> DataFrame:
     return by_hour.agg(F.avg(measured_flow()).alias("flow"), F.avg(measured_speed()).alias("velocity"))
 
 
-class _FlowModel:
+class _FlowModel(ABC):
     """A daily profile of flows and a regression that corrects it, stored together at ``path``.
 
     The features are shares of the starting value, since rain or a fast road change a flow by some percent and not by
@@ -48,8 +49,9 @@ class _FlowModel:
         baseline = F.col("profile.sensor_mean").alias("baseline")
         return scored.select(*hours.columns, baseline, corrected("start").alias("predicted"))
 
+    @abstractmethod
     def _start(self) -> Column:
-        raise NotImplementedError
+        """The simple forecast that the regression corrects."""
 
     def _influences(self) -> dict[str, Column]:
         return {
@@ -61,7 +63,8 @@ class _FlowModel:
 
     def _describe(self, hours: DataFrame, leave_out: Column | None = None) -> DataFrame:
         rows = self._profile.attach(hours, F.col("hour_start"), "profile", leave_out)
-        rows = join_hourly(rows.join(self._area_levels(), "sensor_id", "left"), hourly_maxima(self._weather), "hour_start")
+        rows = rows.join(self._area_levels(), "sensor_id", "left")
+        rows = join_hourly(rows, hourly_maxima(self._weather), "hour_start")
         rows = rows.withColumn("start", F.coalesce(self._start(), F.lit(0.0)))
         features = {name: F.col("start") * F.coalesce(share, F.lit(0.0)) for name, share in self._influences().items()}
         return rows.withColumns(features)

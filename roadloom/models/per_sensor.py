@@ -42,12 +42,12 @@ def fit_speed_models(speeds: DataFrame, weather: Weather, min_examples: int = 30
     determinant = _determinant(list(COEFFICIENTS))
     first, second, third = (_covariance(name, name) for name in COEFFICIENTS)
     is_unique = ~F.col("has_constant") & (determinant > _DEPENDENT_BELOW * first * second * third)
-    solved = moments.withColumn("determinant", F.when(is_unique, determinant)).withColumns(
-        {
-            coefficient: _determinant(["velocity" if name == own else name for name in COEFFICIENTS]) / F.col("determinant")
-            for own, coefficient in COEFFICIENTS.items()
-        }
-    )
+    numerators = {
+        coefficient: _determinant(["velocity" if name == own else name for name in COEFFICIENTS])
+        for own, coefficient in COEFFICIENTS.items()
+    }
+    solved = moments.withColumn("determinant", F.when(is_unique, determinant))
+    solved = solved.withColumns({name: numerator / F.col("determinant") for name, numerator in numerators.items()})
     explained_mean = sum_of(F.col(coefficient) * F.col(f"mean_{name}") for name, coefficient in COEFFICIENTS.items())
     explained = sum_of(F.col(coefficient) * _covariance(name, "velocity") for name, coefficient in COEFFICIENTS.items())
     return solved.select(

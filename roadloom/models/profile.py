@@ -20,7 +20,8 @@ _AREAS_PER_DEGREE = 50
 
 def sensor_areas(positions: DataFrame) -> DataFrame:
     """The ``area`` of each sensor with a place. Sensors in one area tend to see the same traffic."""
-    return sensor_cells(positions, _AREAS_PER_DEGREE).select("sensor_id", F.struct("cell_row", "cell_column").alias("area"))
+    cells = sensor_cells(positions, _AREAS_PER_DEGREE)
+    return cells.select("sensor_id", F.struct("cell_row", "cell_column").alias("area"))
 
 
 class DailyProfile:

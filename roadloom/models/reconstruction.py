@@ -36,7 +36,8 @@ def reconstruct_gaps(speeds: DataFrame, positions: DataFrame, start: datetime, e
     # The rows are about to multiply by the length of the period, which Spark can't foresee when it sizes the tasks.
     sensors = sensors.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "sensor_id")
     grid = sensors.withColumn("number", F.explode(F.sequence(first, after_last - 1)))
-    grid = grid.select("sensor_id", "area", start_of_segment("number").alias("segment_start")).join(speeds, _KEY, "left")
+    grid = grid.select("sensor_id", "area", start_of_segment("number").alias("segment_start"))
+    grid = grid.join(speeds, _KEY, "left")
     rows = materialize(
         profile.attach(grid, F.col("segment_start"), "profile", leave_out=F.col("velocity")).select(
             *grid.columns,

@@ -20,7 +20,7 @@ def attributable(readings: DataFrame) -> DataFrame:
 
 
 def latest_versions(readings: DataFrame) -> DataFrame:
-    """One reading per ``sensor_id`` and ``ts``: the last to arrive, and among those the one with the greatest values."""
+    """One reading per ``sensor_id`` and ``ts``: the last to arrive, and of those the one with the greatest values."""
     latest = F.max(F.struct("received_at", "registration", "velocity")).alias("latest")
     return attributable(readings).groupBy("sensor_id", "ts").agg(latest).select("sensor_id", "ts", "latest.*")
 

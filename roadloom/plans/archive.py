@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import COUNTING, SPEED_ONLY
 from roadloom.functions.time import day_of
-from roadloom.sources.csv_files import read_readings
+from roadloom.sources.csv_files import CsvOptions, read_readings
 from roadloom.sources.stored_table import StoredTable
 
 _SCHEMA = "sensor_id bigint, ts timestamp_ntz, registration int, velocity double, sensor_type string, day date"
@@ -22,10 +22,10 @@ class ReadingsArchive:
         """Archive whole days: each type and day among ``readings`` is replaced, and all others stay untouched."""
         self.table.replace(readings.withColumn("day", day_of("ts")))
 
-    def store_csv(self, pzs_path: str, aba_path: str, multiline: bool = False) -> None:
+    def store_csv(self, pzs_path: str, aba_path: str, options: CsvOptions = CsvOptions()) -> None:
         """Archive the CSV files of both sensor types."""
-        pzs = read_readings(self._spark, pzs_path, COUNTING, multiline)
-        self.store(pzs.unionByName(read_readings(self._spark, aba_path, SPEED_ONLY, multiline)))
+        pzs = read_readings(self._spark, pzs_path, COUNTING, options)
+        self.store(pzs.unionByName(read_readings(self._spark, aba_path, SPEED_ONLY, options)))
 
     def manifest(self) -> DataFrame:
         """What the archive holds per type and day, to be checked against the sender's own figures."""

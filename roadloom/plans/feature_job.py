@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from roadloom.domain import check_interval, check_sensor_id, checked_sensor_type
 from roadloom.features.table import PREVIEW_ROWS, build_features, first_rows
 from roadloom.plans.feature_text import read_feature_text, write_feature_text
-from roadloom.sources.csv_files import read_positions, read_readings, read_weather
+from roadloom.sources.csv_files import CsvOptions, read_positions, read_readings, read_weather
 from roadloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 
+def output_name(sensor_type: str, sensor_id: int | None) -> str:
+    """The name of a run's folder: ``sensor_<TYPE>_<id>``, or ``network_<TYPE>`` for all sensors."""
+    sensor_type = checked_sensor_type(sensor_type)
+    return f"network_{sensor_type}" if sensor_id is None else f"sensor_{sensor_type}_{sensor_id}"
+
+
 def run_feature_job(
     spark: SparkSession,
     readings_path: str,
@@ -26,12 +32,12 @@ def run_feature_job(
     sensor_id: int | None = None,
     *,
     preview_rows: int = PREVIEW_ROWS,
-    multiline: bool = False,
+    csv: CsvOptions = CsvOptions(),
 ) -> DataFrame:
     """Write the features of one sensor, or without ``sensor_id`` of all, and return the written rows.
 
-    They go to the new folder ``sensor_<TYPE>_<id>`` or ``network_<TYPE>`` under ``target``. The first ``preview_rows``
-    are printed from that folder, so that the input is read only once.
+    They go to the new folder ``output_name`` under ``target``. The first ``preview_rows`` are printed from that
+    folder, so that the input is read only once.
 
     Before any data is read, bad arguments raise ``ValueError``, a missing input ``FileNotFoundError`` and an existing
     output folder ``FileExistsError``.
@@ -40,23 +46,24 @@ def run_feature_job(
     check_interval(interval_minutes)
     if sensor_id is not None:
         check_sensor_id(sensor_id)
+    if not target:
+        raise ValueError("a target folder is needed")
     for path in (readings_path, positions_path, temperature_path, rainfall_path):
         if not path or not Folder(spark, path).exists():
             raise FileNotFoundError(f"input does not exist: {path}")
-    output = Folder(spark, target)
-    name = f"network_{sensor_type}" if sensor_id is None else f"sensor_{sensor_type}_{sensor_id}"
-    if output.exists(name):
-        raise FileExistsError(f"output exists already: {output.path(name)}")
+    output = Folder(spark, target).path(output_name(sensor_type, sensor_id))
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"output exists already: {output}")
 
-    readings = read_readings(spark, readings_path, sensor_type, multiline)
+    readings = read_readings(spark, readings_path, sensor_type, csv)
     if sensor_id is not None:
         readings = readings.where(F.col("sensor_id") == sensor_id)
-    positions = read_positions(spark, positions_path, multiline)
-    weather = read_weather(spark, temperature_path, rainfall_path, multiline)
-    write_feature_text(build_features(readings, positions, weather, interval_minutes), output.path(name), sensor_type)
-    log.info("wrote %s", output.path(name))
+    positions = read_positions(spark, positions_path, csv)
+    weather = read_weather(spark, temperature_path, rainfall_path, csv)
+    write_feature_text(build_features(readings, positions, weather, interval_minutes), output, sensor_type)
+    log.info("wrote %s", output)
 
-    written = read_feature_text(spark, output.path(name), sensor_type)
+    written = read_feature_text(spark, output, sensor_type)
     if preview_rows:
         first_rows(written, preview_rows).show(preview_rows, truncate=False)
     return written

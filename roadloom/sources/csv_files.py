@@ -1,12 +1,14 @@
 """Readers for the delivered CSV files. A path may name a file, a folder or a wildcard pattern.
 
-Types are declared and not inferred, which saves a pass over the data. A value that doesn't parse becomes null; use
-``roadloom.ingest`` where damaged lines have to be accounted for. Set ``multiline`` only if quoted fields contain line
-breaks, because Spark then can't split a file between tasks.
+Types are declared and not inferred, which saves a pass over the data. Use ``roadloom.ingest`` where damaged lines have
+to be accounted for one by one.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from roadloom.domain import checked_sensor_type
 from roadloom.sources.tables import Weather, with_sensor_type
@@ -21,37 +23,52 @@ TIME_HEADER = "Datum"
 VALUE_HEADER = "Wert"
 
 
-def read_readings(spark: SparkSession, path: str, sensor_type: str, multiline: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class CsvOptions:
+    """How to read the files.
+
+    A value that doesn't parse becomes null, or with ``strict`` fails the job. Set ``multiline`` only if quoted fields
+    contain line breaks, because Spark then can't split a file between tasks.
+    """
+
+    strict: bool = False
+    multiline: bool = False
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        """A Spark reader with these options."""
+        mode = "FAILFAST" if self.strict else "PERMISSIVE"
+        return spark.read.options(escape='"', multiLine=self.multiline, mode=mode)
+
+
+def read_readings(spark: SparkSession, path: str, sensor_type: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read one type's readings as ``sensor_type``, ``sensor_id``, ``ts``, ``registration`` and ``velocity``."""
     sensor_type = checked_sensor_type(sensor_type)
-    fields = _reader(spark, multiline).csv(path, schema=READING_FIELDS)
+    fields = options.reader(spark).csv(path, schema=READING_FIELDS)
     return with_sensor_type(fields.select("sensor_id", "ts", "registration", "velocity"), sensor_type)
 
 
-def read_positions(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read positions as ``sensor_id``, ``latitude`` and ``longitude``."""
-    return _reader(spark, multiline).csv(path, schema=POSITION_FIELDS).select("sensor_id", "latitude", "longitude")
+def read_positions(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """Read positions as ``sensor_id``, ``latitude`` and ``longitude``; further fields are optional and ignored."""
+    return options.reader(spark).csv(path, schema=POSITION_FIELDS).select("sensor_id", "latitude", "longitude")
 
 
-def read_weather_series(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_weather_series(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read one weather series as ``datum`` and ``wert``, wherever the header puts them.
 
     Files under one path must agree on that; otherwise the read fails instead of mixing columns up.
     """
-    fields = _reader(spark, multiline).csv(path, header=True, enforceSchema=False)
-    missing = [name for name in (TIME_HEADER, VALUE_HEADER) if name not in fields.columns]
+    types = {TIME_HEADER: TimestampNTZType(), VALUE_HEADER: DoubleType()}
+    header = options.reader(spark).csv(path, header=True).columns
+    missing = [name for name in types if name not in header]
     if missing:
         raise ValueError(f"the header of {path} lacks {' and '.join(missing)}")
-    return fields.select(
-        F.col(TIME_HEADER).try_cast("timestamp_ntz").alias("datum"),
-        F.col(VALUE_HEADER).try_cast("double").alias("wert"),
-    )
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    fields = options.reader(spark).csv(path, schema=schema, header=True, enforceSchema=False)
+    return fields.select(F.col(TIME_HEADER).alias("datum"), F.col(VALUE_HEADER).alias("wert"))
 
 
-def read_weather(spark: SparkSession, temperature_path: str, rainfall_path: str, multiline: bool = False) -> Weather:
+def read_weather(
+    spark: SparkSession, temperature_path: str, rainfall_path: str, options: CsvOptions = CsvOptions()
+) -> Weather:
     """Read both weather series."""
-    return Weather(*(read_weather_series(spark, path, multiline) for path in (temperature_path, rainfall_path)))
-
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(escape='"', multiLine=multiline)
+    return Weather(*(read_weather_series(spark, path, options) for path in (temperature_path, rainfall_path)))

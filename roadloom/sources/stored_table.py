@@ -13,6 +13,7 @@ job what may go. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -118,6 +119,13 @@ class StoredTable:
             touched = self.partitions_of(rows)
             self.replace(combine(self.read(touched), rows), delivery, touched)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folders = Counter(map(_partition_of, self._head().folders))
+        scattered = {partition for partition, count in folders.items() if count > 1}
+        if scattered:
+            self.replace(self.read(scattered))
+
     def obsolete_folders(self) -> list[str]:
         """Paths of replaced or never committed folders, which can be removed once no job reads or writes them."""
         current = set(self._head().folders)

@@ -18,9 +18,10 @@ def group_into_corridors(positions: DataFrame, link_m: float = LINK_M) -> DataFr
     """Each placed sensor with the least id (``corridor_id``) and the number of the sensors that links chain it to."""
     nodes = sensor_places(positions).withColumnRenamed("sensor_id", "node")
     labelled = nodes.join(connected_components(chain_links(nodes, link_m)), "node", "left")
-    members = materialize(labelled.select(F.col("node").alias("sensor_id"), F.coalesce("component", "node").alias("of")))
-    corridors = members.groupBy("of").agg(F.min("sensor_id").alias("corridor_id"), F.count("*").alias("corridor_size"))
-    return Lookup(corridors, "of").join(members).drop("of")
+    label = F.coalesce("component", "node").alias("label")
+    members = materialize(labelled.select(F.col("node").alias("sensor_id"), label))
+    sizes = members.groupBy("label").agg(F.min("sensor_id").alias("corridor_id"), F.count("*").alias("corridor_size"))
+    return Lookup(sizes, "label").join(members).drop("label")
 
 
 def route_to_sources(positions: DataFrame, source_ids: DataFrame, link_m: float = LINK_M) -> DataFrame:

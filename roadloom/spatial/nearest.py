@@ -36,7 +36,8 @@ def nearest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _least_per_place(rows: DataFrame, column: str, count: int) -> DataFrame:
     """Each ``place`` with the sorted array ``least`` of its ``count`` least values. Tasks trim before they shuffle."""
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy(column)))
-    return ranked.where(F.col("rank") <= count).groupBy("place").agg(F.sort_array(F.collect_list(column)).alias("least"))
+    least = F.sort_array(F.collect_list(column)).alias("least")
+    return ranked.where(F.col("rank") <= count).groupBy("place").agg(least)
 
 
 NEAREST_SENSORS_SQL = f"""

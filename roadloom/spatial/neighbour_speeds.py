@@ -78,7 +78,8 @@ def correlate_with_neighbours(
 
     It is null if either side is constant. Pairs with fewer than ``min_matches`` common quarter hours are left out.
     """
-    if not lags_minutes or any(lag % SEGMENT_MINUTES or not 0 <= lag <= _BLOCK * SEGMENT_MINUTES for lag in lags_minutes):
+    possible_lags = range(0, (_BLOCK + 1) * SEGMENT_MINUTES, SEGMENT_MINUTES)
+    if not lags_minutes or any(lag not in possible_lags for lag in lags_minutes):
         raise ValueError(f"lags must be 0 to {_BLOCK} whole quarter hours, not {lags_minutes!r} minutes")
     lead_in = max(lags_minutes) // SEGMENT_MINUTES
     segments, sensors = _placed_segments(speeds, positions)

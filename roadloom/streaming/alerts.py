@@ -11,6 +11,7 @@ from roadloom.functions.time import day_of, duration, segment_start
 from roadloom.operators.segments import attributable
 from roadloom.operators.spans import merge_spans
 from roadloom.sources.stored_table import Delivery, Partition, StoredTable, cached
+from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
 _SCHEMA = (
@@ -19,14 +20,19 @@ _SCHEMA = (
 
 
 class SlowTrafficAlerts(StreamJob):
-    """Keeps each sensor's spells: slow readings that follow each other within ``gap_minutes``.
+    """Keeps each counting sensor's spells: slow readings that follow each other within ``gap_minutes``.
 
     A spell with at least ``min_readings`` is an alert. Shorter ones are stored too, since a late reading can still
     extend them or bridge two. The table is divided by the day on which a spell ends.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, speed_limit: float = JAM_LIMIT, gap_minutes: int = 10, min_readings: int = 3
+        self,
+        spark: SparkSession,
+        root: str,
+        speed_limit: float = JAM_LIMIT,
+        gap_minutes: int = 10,
+        min_readings: int = 3,
     ):
         super().__init__(root)
         check_jam_limit(speed_limit)
@@ -35,8 +41,9 @@ class SlowTrafficAlerts(StreamJob):
         self._min_readings = min_readings
         self.spells = StoredTable(spark, f"{root}/spells", _SCHEMA, ["day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return attributable(stream).where(is_jammed("velocity", self._speed_limit)).select("sensor_id", "ts", "velocity")
+    def stream(self, inbox: Inbox) -> DataFrame:
+        readings = attributable(inbox.watch("pzs_readings")).select("sensor_id", "ts", "velocity")
+        return readings.where(is_jammed("velocity", self._speed_limit))
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         # Readings within one stretch as long as the gap always share a spell, so they are combined before any sort.

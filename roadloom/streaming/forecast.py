@@ -10,6 +10,7 @@ from roadloom.functions.time import day_of, instant
 from roadloom.models.learning import TRAINING_END
 from roadloom.models.live_speed import LIVE_TOTALS, LiveSpeedModel, live_totals
 from roadloom.sources.stored_table import Delivery, StoredTable
+from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
 _SCHEMA = (
@@ -19,7 +20,10 @@ _SCHEMA = (
 
 
 class LiveSpeedForecast(StreamJob):
-    """Scores the segments from ``since`` on with the model stored at ``model_path``, again whenever readings arrive."""
+    """Forecasts the speed-only sensors' next quarter hour with a stored model, again whenever readings arrive.
+
+    ``train_live_model`` stores the model at ``model_path``. Segments before ``since`` are not scored.
+    """
 
     def __init__(self, spark: SparkSession, root: str, model_path: str, since: datetime = TRAINING_END):
         super().__init__(root)
@@ -27,8 +31,9 @@ class LiveSpeedForecast(StreamJob):
         self._since = since
         self.forecasts = StoredTable(spark, f"{root}/forecasts", _SCHEMA, ["day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("ts") >= instant(self._since)).select("sensor_id", "ts", "velocity")
+    def stream(self, inbox: Inbox) -> DataFrame:
+        readings = inbox.watch("aba_readings").select("sensor_id", "ts", "velocity")
+        return readings.where(F.col("ts") >= instant(self._since))
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         self.forecasts.merge(live_totals(batch).withColumn("day", day_of("segment_start")), self._combine, delivery)

@@ -8,19 +8,11 @@ number is committed together with the rows, which makes a batch that Spark runs
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadloom.sources.stored_table import Delivery
-from roadloom.sources.tables import SCHEMAS
-
-
-def watch_folder(spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in or below ``path``, which have the layout of the input ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+from roadloom.streaming.inbox import Inbox
 
 
 class StreamJob(ABC):
@@ -31,10 +23,10 @@ class StreamJob(ABC):
     def __init__(self, root: str):
         self._root = root
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def start(self, inbox: Inbox, **trigger: str | bool) -> StreamingQuery:
         """Start the job. ``trigger`` goes to Spark: ``processingTime="15 minutes"`` or ``availableNow=True``."""
         writer = (
-            self.prepare(stream)
+            self.stream(inbox)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._root}/progress")
             .foreachBatch(lambda batch, number: self.add_batch(batch, Delivery("stream", number)))
@@ -42,12 +34,12 @@ class StreamJob(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs within the stream. Only filters and projections here reach the source."""
+    def stream(self, inbox: Inbox) -> DataFrame:
+        """The deliveries that the job needs. Filters and projections reach the files only if they are made here."""
 
     @abstractmethod
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        """Apply one prepared micro-batch to the stored tables."""
+        """Apply one micro-batch of the ``stream`` to the stored tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ from roadloom.functions.time import day_of
 from roadloom.ingest.reading_lines import PARSED_COLUMNS, parse_reading_lines, parsed_lines_table
 from roadloom.operators.segments import attributable
 from roadloom.sources.stored_table import Delivery, StoredTable, cached
+from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
 
@@ -17,8 +18,8 @@ class LineIngest(StreamJob):
         super().__init__(root)
         self.lines = parsed_lines_table(spark, f"{root}/lines")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_reading_lines(stream)
+    def stream(self, inbox: Inbox) -> DataFrame:
+        return parse_reading_lines(inbox.watch("reading_lines"))
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         self.lines.append(batch, delivery)
@@ -31,15 +32,16 @@ class LineIngest(StreamJob):
 
 
 class DistinctSpeeds(StreamJob):
-    """Passes on each combination of sensor, time and speed once, however late it is sent again."""
+    """Passes on each combination of speed-only sensor, time and speed once, however late it is sent again."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
         schema = "sensor_id bigint, ts timestamp_ntz, velocity double, day date"
         self.table = StoredTable(spark, f"{root}/readings", schema, ["day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return attributable(stream).select("sensor_id", "ts", "velocity", day_of("ts").alias("day"))
+    def stream(self, inbox: Inbox) -> DataFrame:
+        readings = attributable(inbox.watch("aba_readings"))
+        return readings.select("sensor_id", "ts", "velocity", day_of("ts").alias("day"))
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch.distinct()) as offered:

@@ -11,6 +11,7 @@ from roadloom.operators.segments import attributable
 from roadloom.plans.refresh import FeatureStore
 from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import SCHEMAS, Weather
+from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
 _SPEED_TOTALS = ("speed_sum", "speed_count")
@@ -26,8 +27,8 @@ class LiveFeatures(StreamJob):
         self.store = FeatureStore(spark, f"{root}/features", minutes)
         self._enrichment = Enrichment(positions, weather)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return attributable(stream).select("sensor_id", "ts", "registration", "velocity")
+    def stream(self, inbox: Inbox) -> DataFrame:
+        return attributable(inbox.watch("pzs_readings")).select("sensor_id", "ts", "registration", "velocity")
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         self.store.add(batch, self._enrichment, delivery)
@@ -53,8 +54,8 @@ class OnTimeSegments(StreamJob):
         self.segments = StoredTable(spark, f"{root}/segments", schema, ["day"])
         self.late = StoredTable(spark, f"{root}/late", SCHEMAS["pzs_readings"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = attributable(stream).withColumn("segment_start", segment_start("ts"))
+    def stream(self, inbox: Inbox) -> DataFrame:
+        readings = attributable(inbox.watch("pzs_readings")).withColumn("segment_start", segment_start("ts"))
         deadline = F.col("segment_start") + duration(self._deadline_minutes)
         return readings.withColumn("is_late", F.col("received_at") > deadline)
 
@@ -84,7 +85,7 @@ class OnTimeSegments(StreamJob):
 
 
 class SlidingSpeed(StreamJob):
-    """Keeps each sensor's readings and its mean and least measured speed for hours that start every quarter hour."""
+    """Keeps each speed-only sensor's mean and least measured speed for hours that start every quarter hour."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
@@ -94,8 +95,9 @@ class SlidingSpeed(StreamJob):
         )
         self.windows = StoredTable(spark, f"{root}/windows", schema, ["day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return attributable(stream).select("sensor_id", segment_start("ts").alias("segment_start"), "velocity")
+    def stream(self, inbox: Inbox) -> DataFrame:
+        readings = attributable(inbox.watch("aba_readings"))
+        return readings.select("sensor_id", segment_start("ts").alias("segment_start"), "velocity")
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         # Totals per quarter hour are copied into its four windows, which is cheaper than copying every reading.

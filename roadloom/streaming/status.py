@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from roadloom.functions.time import HOUR, duration
 from roadloom.operators.segments import attributable
 from roadloom.sources.stored_table import Delivery, StoredTable, cached
+from roadloom.sources.tables import pool_readings
+from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
 
 class SensorBoard(StreamJob):
-    """Keeps each sensor's number of readings and newest one, and marks as ``silent`` those far behind the newest of all.
+    """Keeps every sensor's newest reading, and marks as ``silent`` those far behind the newest of all.
 
-    Its stream holds both sensor types, see ``roadloom.sources.tables.pool_readings``. Readings timed after their own
-    arrival are ignored, or one wrong clock would make all other sensors look silent. The state is one row per sensor
-    and doesn't grow with time, so unlike the other jobs this one leaves it to Spark's state store.
+    Readings timed after their own arrival are ignored, or one wrong clock would make all other sensors look silent.
+    The state is one row per sensor and doesn't grow with time, so unlike the other jobs this one leaves it to Spark's
+    state store.
     """
 
     output_mode = "complete"
@@ -28,8 +30,9 @@ class SensorBoard(StreamJob):
         )
         self.board = StoredTable(spark, f"{root}/board", schema, rebalance=False)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        plausible = attributable(stream).where(F.col("ts") <= F.col("received_at"))
+    def stream(self, inbox: Inbox) -> DataFrame:
+        readings = pool_readings(inbox.watch("pzs_readings"), inbox.watch("aba_readings"))
+        plausible = attributable(readings).where(F.col("ts") <= F.col("received_at"))
         newest = F.max(F.struct("ts", "received_at", "velocity"))
         return plausible.groupBy("sensor_type", "sensor_id").agg(
             F.count("*").alias("readings"), newest["ts"].alias("last_ts"), newest["velocity"].alias("last_velocity")

@@ -10,6 +10,7 @@ from roadloom.operators.segments import attributable
 from roadloom.operators.weather import join_hourly, stacked_weather
 from roadloom.sources.stored_table import Delivery, StoredTable, cached
 from roadloom.sources.tables import Weather
+from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
 _TOTALS = ("readings", "speed_sum", "speed_count")
@@ -19,16 +20,11 @@ _SEGMENTS_SCHEMA = (
 )
 
 
-def combine_feeds(readings: DataFrame, weather: Weather) -> DataFrame:
-    """The three streams as the one that ``LiveWeatherSegments`` takes. Rows with a ``series`` are weather."""
-    speeds = attributable(readings).select("sensor_id", "ts", "velocity")
-    return speeds.unionByName(stacked_weather(weather), allowMissingColumns=True)
-
-
 class LiveWeatherSegments(StreamJob):
-    """Keeps quarter-hour segments with the greatest values among their hour's observations that both series share.
+    """Keeps the speed-only sensors' quarter hours with their weather, updating them when the weather comes late.
 
-    A batch rewrites the days for which it has readings, and the stored days for which it has weather.
+    A segment has the greatest values among its hour's observations at times that both series share. A batch
+    rewrites the days for which it has readings, and the stored days for which it has weather.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,8 +32,12 @@ class LiveWeatherSegments(StreamJob):
         self.observations = StoredTable(spark, f"{root}/weather", "series string, datum timestamp_ntz, wert double")
         self.segments = StoredTable(spark, f"{root}/segments", _SEGMENTS_SCHEMA, ["day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("day", day_of(F.coalesce("ts", "datum")))
+    def stream(self, inbox: Inbox) -> DataFrame:
+        """All three feeds as one stream, in which the rows with a ``series`` are weather."""
+        speeds = attributable(inbox.watch("aba_readings")).select("sensor_id", "ts", "velocity")
+        weather = stacked_weather(Weather(inbox.watch("temperature_series"), inbox.watch("rainfall_series")))
+        feeds = speeds.unionByName(weather, allowMissingColumns=True)
+        return feeds.withColumn("day", day_of(F.coalesce("ts", "datum")))
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
