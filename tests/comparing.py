@@ -1,5 +1,8 @@
 """Compare a job's rows with those of a DuckDB statement or of another frame."""
 
+from datetime import date
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows in any order. Doubles may differ by rounding errors."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.schema.names:
@@ -31,8 +35,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as tuples, sorted by all columns with nulls first."""
-    return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
+    """The rows as tuples with dates and times as text, sorted by all columns with nulls first."""
+    rows = (tuple(str(value) if isinstance(value, date) else value for value in row) for row in frame.collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a text folder's files, in the order of the files' names."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def snapshot(folder: Path, pattern: str = "**/*") -> dict[Path, int]:
+    """The files below a folder with the times of their last change, to show that a job left them alone."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob(pattern) if path.is_file()}
 
 
 def _sorted(rows: pa.Table) -> pa.Table:
