@@ -18,6 +18,9 @@ INTERVAL_RANGE = (1, 59)
 STUDY_START = datetime(2009, 1, 1)
 STUDY_END = datetime(2015, 1, 1)
 
+# Times are stored as UTC; this is the zone that the people on the roads live by.
+LOCAL_ZONE = "Europe/Berlin"
+
 # The usual segment length in minutes, and the mean speed in km/h below which a segment counts as jammed.
 SEGMENT_MINUTES = 15
 JAM_LIMIT = 30

@@ -7,17 +7,10 @@ from roadloom.domain import SEGMENT_MINUTES, WEATHER_SERIES, check_interval
 from roadloom.features.table import FEATURE_COLUMNS
 from roadloom.functions.measures import completeness, covered_minutes, mean_speed, reading_totals
 from roadloom.functions.time import HOUR, duration, segment_number, segment_start, start_of_segment
+from roadloom.operators.instants import LATEST_VERSIONS_SQL, latest_versions
 from roadloom.operators.places import SENSOR_PLACES_SQL, sensor_coordinates
-from roadloom.operators.segments import (
-    ATTRIBUTABLE_SQL,
-    LATEST_VERSIONS_SQL,
-    MEAN_SPEED_SQL,
-    QUARTER_HOUR_SQL,
-    latest_versions,
-    segment_totals,
-)
-from roadloom.operators.skew import Lookup
-from roadloom.operators.weather import HOURLY_MAXIMA_SQL, hourly_maxima, join_hourly, stacked_weather
+from roadloom.operators.segments import ATTRIBUTABLE_SQL, MEAN_SPEED_SQL, QUARTER_HOUR_SQL, segment_totals
+from roadloom.operators.weather import HOURLY_MAXIMA_SQL, greatest_per_time, hourly_maxima, join_hourly, stacked_weather
 from roadloom.sources.tables import Tables, Weather
 
 
@@ -44,24 +37,23 @@ def latest_weather(weather: Weather, max_age_minutes: int = 3 * HOUR) -> DataFra
     Each observation is offered to the few quarter hours that it can serve. That turns the as-of join with the readings
     into a plain join with a table whose size depends on the weather alone.
     """
+    last_served = segment_number(F.col("datum") + duration(max_age_minutes))
     offers = (
-        stacked_weather(weather)
-        .dropna()
-        .withColumn("last", segment_number(F.col("datum") + duration(max_age_minutes)))
-        .withColumn("number", F.explode(F.sequence(segment_number("datum"), "last")))
+        greatest_per_time(stacked_weather(weather), F.col("datum"))
+        .withColumn("number", F.explode(F.sequence(segment_number("datum"), last_served)))
         .withColumn("segment_start", start_of_segment("number"))
         .where(F.col("datum") <= F.col("segment_start"))
     )
     columns = []
     for name in WEATHER_SERIES:
-        latest = F.max(F.when(F.col("series") == name, F.struct("datum", "wert")))
-        columns += [latest["wert"].alias(name), latest["datum"].alias(f"{name}_at")]
+        observed_at = F.when(F.col(name).isNotNull(), F.col("datum"))
+        columns += [F.max_by(name, observed_at).alias(name), F.max(observed_at).alias(f"{name}_at")]
     return offers.groupBy("segment_start").agg(*columns)
 
 
 def with_latest_weather(segments: DataFrame, weather: Weather) -> DataFrame:
     """Add ``latest_weather`` to quarter-hour segments."""
-    return Lookup(latest_weather(weather), "segment_start").join(segments, "left")
+    return segments.join(latest_weather(weather), "segment_start", "left")
 
 
 def clean_segment_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES
+from roadloom.functions.columns import ColumnOrName
 from roadloom.functions.measures import mean_speed
 from roadloom.functions.time import DAY, HOUR, WEEK, duration
 from roadloom.operators.segments import (
@@ -46,11 +47,12 @@ def add_rolling_totals(totals: DataFrame) -> DataFrame:
     """Each segment with the readings, vehicles and mean speed of the ``ROLLING_SPANS`` that end with it."""
     columns = []
     for name, minutes in ROLLING_SPANS.items():
-        span = time_span(SEGMENT_MINUTES - minutes, 0)
+        speed_sum = F.sum("speed_sum").over(time_span(SEGMENT_MINUTES - minutes, 0))
+        has_counts = _trailing_count(F.col("registration").isNotNull().cast("int"), minutes) > 0
         columns += [
-            F.sum("readings").over(span).alias(f"readings_{name}"),
-            F.sum("registration").over(span).alias(f"registration_{name}"),
-            mean_speed(F.sum("speed_sum").over(span), F.sum("speed_count").over(span)).alias(f"velocity_{name}"),
+            _trailing_count("readings", minutes).alias(f"readings_{name}"),
+            F.when(has_counts, _trailing_count("registration", minutes)).alias(f"registration_{name}"),
+            mean_speed(speed_sum, _trailing_count("speed_count", minutes)).alias(f"velocity_{name}"),
         ]
     return numbered(totals).select("sensor_id", "segment_start", *columns)
 
@@ -121,6 +123,17 @@ def smoothed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth_exponentially(segment_speeds(Tables(spark, data_dir).pzs))
 
 
+def _trailing_count(column: ColumnOrName, minutes: int) -> Column:
+    """Sum whole numbers over the ``minutes`` up to the segment's end, as the difference of two running sums.
+
+    A sliding frame adds its whole span up again for every row. Doubles need one all the same, or a single absurd value
+    would spoil the precision of all later rows.
+    """
+    before = timeline().rangeBetween(Window.unboundedPreceding, -minutes // SEGMENT_MINUTES)
+    so_far, earlier = (F.coalesce(F.sum(column).over(frame), F.lit(0)) for frame in (timeline(), before))
+    return so_far - earlier
+
+
 NEXT_SEGMENT_FEATURES_SQL = f"""
 WITH s AS (
     SELECT sensor_id, {QUARTER_HOUR_SQL} AS segment_start, sum(registration)::BIGINT AS registration,

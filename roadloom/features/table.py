@@ -40,7 +40,7 @@ def build_features(
     and weather are matched.
     """
     check_interval(minutes)
-    pairings = Enrichment(positions, weather).attach(segment_totals(readings, minutes))
+    pairings = Enrichment.of(positions, weather).attach(segment_totals(readings, minutes))
     return with_measures(pairings, minutes).select(*FEATURE_COLUMNS)
 
 
@@ -53,7 +53,7 @@ def build_features_per_interval(
     for minutes in intervals:
         check_interval(minutes)
     per_interval = with_minute(readings).withColumn("interval_minutes", F.explode(F.lit(sorted(set(intervals)))))
-    pairings = Enrichment(positions, weather).attach(totals_per_interval(per_interval))
+    pairings = Enrichment.of(positions, weather).attach(totals_per_interval(per_interval))
     return with_measures(pairings, F.col("interval_minutes")).select("interval_minutes", *FEATURE_COLUMNS)
 
 

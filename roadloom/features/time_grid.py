@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.domain import SEGMENT_MINUTES, STUDY_END, STUDY_START, check_interval
+from roadloom.domain import LOCAL_ZONE, SEGMENT_MINUTES, STUDY_END, STUDY_START, check_interval
 from roadloom.features.table import with_measures
 from roadloom.functions.measures import reading_totals
 from roadloom.functions.time import (
@@ -83,7 +83,7 @@ def segment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_calendar(Tables(spark, data_dir).readings)
 
 
-def local_day_totals(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
+def local_day_totals(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """The counting sensors' daily totals as the people on the road experience the day."""
     return total_local_days(Tables(spark, data_dir).pzs, zone)
 

@@ -15,29 +15,21 @@ NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 TIME_IN_SECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 TIME = TIME_IN_SECONDS + r"(\.[0-9]{1,6})?"
 
-# One field with its closing comma. Possessive quantifiers keep long fields from exhausting the stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One field with its closing comma; the group is the text within its quotes, or all of an unquoted field. Possessive
+# quantifiers keep long fields from exhausting the stack.
+_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields, still in their quotes. A quote that doesn't enclose a whole field is ordinary text."""
+    """A line's fields without their enclosing quotes. A quote that doesn't enclose a whole field is ordinary text.
+
+    Doubled quotes within a field stay doubled, since no number or time has one.
+    """
     line = as_column(line)
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_at(fields: ColumnOrName, index: int | Column) -> Column:
-    """The text of the field at ``index``, from 0; null if the line is too short."""
-    return unquote(F.get(fields, index))
-
-
 def has_form(text: ColumnOrName, form: str) -> Column:
     """Whether the whole text has the form."""
     return as_column(text).rlike(rf"\A{form}\z")

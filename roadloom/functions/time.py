@@ -43,11 +43,6 @@ def epoch_micros(ts: ColumnOrName) -> Column:
     return micros_between(instant(EPOCH), ts)
 
 
-def from_epoch_micros(micros: ColumnOrName) -> Column:
-    """The inverse of ``epoch_micros``."""
-    return instant(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * as_column(micros)
-
-
 def epoch_millis(ts: ColumnOrName) -> Column:
     """Milliseconds since 1970, rounded down."""
     return floor_div(epoch_micros(ts), 1000)
@@ -107,9 +102,14 @@ def in_period(ts: ColumnOrName, start: datetime = STUDY_START, end: datetime = S
     return (as_column(ts) >= instant(start)) & (as_column(ts) < instant(end))
 
 
+def local_time(ts: ColumnOrName, zone: str) -> Column:
+    """The time that the clocks of ``zone`` show at ``ts``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+
+
 def local_day(ts: ColumnOrName, zone: str) -> Column:
     """The date that the clocks of ``zone`` show at ``ts``."""
-    # ``convert_timezone`` would be shorter, but it looks both zones up again for every row.
+    # This runs on raw readings, where ``local_time`` is too slow: it looks both zones up again for every row.
     wall_clock = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(epoch_micros(ts)), zone))
     return F.date_from_unix_date(floor_div(wall_clock, DAY * MINUTE_MICROS).cast("int"))
 

@@ -4,16 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.functions.columns import computed_once, first_that_applies
-from roadloom.functions.csv_text import (
-    FIELDS_SQL,
-    INTEGER,
-    NUMBER,
-    TIME,
-    has_form,
-    parse_time,
-    split_fields,
-    unquote,
-)
+from roadloom.functions.csv_text import FIELDS_SQL, INTEGER, NUMBER, TIME, has_form, parse_time, split_fields
 from roadloom.ingest.reading_lines import FIELD_COUNT, PARSED_LINES_SQL, REASONS, parse_reading_lines
 from roadloom.sources.tables import Tables
 
@@ -42,7 +33,6 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     values = fields.where(F.size("fields") >= FIELD_COUNT).select(
         "file_name", F.posexplode(F.slice("fields", 1, FIELD_COUNT)).alias("field_no", "text")
     )
-    values = values.withColumn("text", unquote(F.col("text")))
 
     text = F.col("text")
     as_int, as_bigint, as_double, as_time = _TYPE_BITS.values()
@@ -58,11 +48,12 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         .when(parse_time(text).isNotNull(), as_time)
         .otherwise(0)
     )
-    fits = {name: F.bit_and(possible).bitwiseAND(bit) > 0 for name, bit in _TYPE_BITS.items()}
-    return values.groupBy("file_name", "field_no").agg(
+    typed = values.select("file_name", "field_no", computed_once(possible=possible))
+    fits = {name: F.bit_and("possible").bitwiseAND(bit) > 0 for name, bit in _TYPE_BITS.items()}
+    return typed.groupBy("file_name", "field_no").agg(
         first_that_applies(fits, otherwise="string").alias("field_type"),
-        F.count_if(text != "").alias("filled_values"),
-        F.count_if(text == "").alias("empty_values"),
+        F.count("possible").alias("filled_values"),
+        (F.count("*") - F.count("possible")).alias("empty_values"),
     )
 
 

@@ -15,7 +15,6 @@ from roadloom.functions.csv_text import (
     INTEGER,
     NUMBER,
     TIME,
-    field_at,
     parse_integer,
     parse_number,
     parse_time,
@@ -41,14 +40,14 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
     parsed = fields.select(
         "*",
         computed_once(
-            sensor_id=parse_integer(field_at("fields", 0), "bigint"),
-            ts=parse_time(field_at("fields", 1)),
-            registration=F.when(counts, parse_integer(field_at("fields", 2), "int")).otherwise(0),
-            velocity=parse_number(field_at("fields", 6)),
+            sensor_id=parse_integer(F.get("fields", 0), "bigint"),
+            ts=parse_time(F.get("fields", 1)),
+            registration=F.when(counts, parse_integer(F.get("fields", 2), "int")).otherwise(0),
+            velocity=parse_number(F.get("fields", 6)),
         ),
     )
-    bad_count = F.col("registration").isNull() & (field_at("fields", 2) != "")
-    bad_speed = F.col("velocity").isNull() & (field_at("fields", 6) != "")
+    bad_count = F.col("registration").isNull() & (F.get("fields", 2) != "")
+    bad_speed = F.col("velocity").isNull() & (F.get("fields", 6) != "")
     reason = first_that_applies(
         {
             SHORT_LINE: F.coalesce(F.size("fields"), F.lit(0)) < FIELD_COUNT,

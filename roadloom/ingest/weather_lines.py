@@ -4,16 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.functions.columns import computed_once, first_that_applies
-from roadloom.functions.csv_text import (
-    FIELDS_SQL,
-    NUMBER,
-    TIME_IN_SECONDS,
-    field_at,
-    parse_number,
-    parse_time,
-    split_fields,
-    unquote,
-)
+from roadloom.functions.csv_text import FIELDS_SQL, NUMBER, TIME_IN_SECONDS, parse_number, parse_time, split_fields
 from roadloom.operators.skew import Lookup
 from roadloom.sources.csv_files import TIME_HEADER, VALUE_HEADER
 from roadloom.sources.quarantine import ScreenedTable
@@ -30,7 +21,7 @@ def parse_weather_lines(lines: DataFrame) -> DataFrame:
     located = Lookup(_usable_headers(lines), "file_name").join(lines, "left")
     located = located.where((F.col("line_no") != 1) | F.col("time_at").isNull())
     fields = located.select("*", computed_once(fields=split_fields("raw_line")))
-    time_text, value_text = field_at("fields", F.col("time_at")), field_at("fields", F.col("value_at"))
+    time_text, value_text = F.get("fields", "time_at"), F.get("fields", "value_at")
     parsed = fields.select(
         "*", computed_once(datum=parse_time(time_text, TIME_IN_SECONDS), wert=parse_number(value_text))
     )
@@ -64,8 +55,7 @@ def _usable_headers(lines: DataFrame) -> DataFrame:
     def position(name: str) -> Column:
         return (F.array_position("names", name) - 1).cast("int")
 
-    first_line = F.min_by("raw_line", "line_id")
-    names = F.transform(split_fields(first_line), unquote).alias("names")
+    names = split_fields(F.min_by("raw_line", "line_id")).alias("names")
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(names)
     found = headers.withColumns({"time_at": position(TIME_HEADER), "value_at": position(VALUE_HEADER)}).drop("names")
     return found.where((F.col("time_at") >= 0) & (F.col("value_at") >= 0))

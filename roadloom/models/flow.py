@@ -7,11 +7,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadloom.functions.measures import measured_flow, measured_speed
-from roadloom.functions.time import HOUR, instant, segment_start
+from roadloom.functions.time import HOUR, instant
 from roadloom.models.learning import TRAINING_END, corrected, ridge, train
 from roadloom.models.profile import DailyProfile, sensor_areas
-from roadloom.operators.segments import attributable
+from roadloom.operators.segments import segment_means
 from roadloom.operators.skew import Lookup
 from roadloom.operators.weather import hourly_maxima, join_hourly
 from roadloom.sources.scratch import materialize, scratch_folder
@@ -20,8 +19,7 @@ from roadloom.sources.tables import Tables, Weather
 
 def hourly_traffic(readings: DataFrame) -> DataFrame:
     """The mean measured ``flow`` and ``velocity`` per ``sensor_id`` and ``hour_start``; either may be null."""
-    by_hour = attributable(readings).groupBy("sensor_id", segment_start("ts", HOUR).alias("hour_start"))
-    return by_hour.agg(F.avg(measured_flow()).alias("flow"), F.avg(measured_speed()).alias("velocity"))
+    return segment_means(readings, HOUR).withColumnRenamed("segment_start", "hour_start")
 
 
 class _FlowModel(ABC):

@@ -26,6 +26,11 @@ def train_speed_model(
     return train(known, features, F.col("target_velocity") - F.col("velocity"), estimator or ridge())
 
 
+def targets_from(situations: DataFrame, start: datetime) -> DataFrame:
+    """The situations on which a speed model trained until ``start`` can be judged."""
+    return situations.where((F.col("target_start") >= instant(start)) & F.col("target_velocity").isNotNull())
+
+
 def forecast_speeds(model: PipelineModel, situations: DataFrame) -> DataFrame:
     """Add the ``predicted`` speed of each situation's target."""
     return model.transform(situations).select(*situations.columns, corrected("velocity").alias("predicted"))
@@ -54,10 +59,9 @@ def speed_forecast(
 ) -> DataFrame:
     """Train and store a speed model, then forecast with the stored model every later segment that follows another."""
     tables, path = Tables(spark, data_dir), f"{output or scratch_folder(spark, 'speed-forecast')}/model"
-    situations = describe_situations(tables.pzs, tables.positions, tables.weather)
+    situations = materialize(describe_situations(tables.pzs, tables.positions, tables.weather))
     train_speed_model(situations, training_end).save(path)
-    unseen = situations.where((F.col("target_start") >= instant(training_end)) & F.col("target_velocity").isNotNull())
-    return forecast_speeds(PipelineModel.load(path), unseen).select(
+    return forecast_speeds(PipelineModel.load(path), targets_from(situations, training_end)).select(
         "sensor_id",
         F.col("target_start").alias("segment_start"),
         F.col("target_velocity").alias("velocity"),

@@ -11,7 +11,7 @@ from roadloom.functions.time import day_of, in_period, instant, segment_number,
 from roadloom.models.learning import corrected, ridge, train
 from roadloom.models.profile import DailyProfile, sensor_areas
 from roadloom.operators.segments import segment_speeds
-from roadloom.operators.skew import Lookup
+from roadloom.operators.skew import Lookup, spread
 from roadloom.sources.scratch import materialize, scratch_folder
 from roadloom.sources.tables import Tables
 
@@ -33,9 +33,7 @@ def reconstruct_gaps(speeds: DataFrame, positions: DataFrame, start: datetime, e
 
     first, after_last = (segment_number(instant(bound)) for bound in segment_bounds(SEGMENT_MINUTES, start, end))
     sensors = profile.levels().select("sensor_id").join(sensor_areas(positions), "sensor_id", "left")
-    # The rows are about to multiply by the length of the period, which Spark can't foresee when it sizes the tasks.
-    sensors = sensors.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "sensor_id")
-    grid = sensors.withColumn("number", F.explode(F.sequence(first, after_last - 1)))
+    grid = spread(sensors, "sensor_id").withColumn("number", F.explode(F.sequence(first, after_last - 1)))
     grid = grid.select("sensor_id", "area", start_of_segment("number").alias("segment_start"))
     grid = grid.join(speeds, _KEY, "left")
     rows = materialize(

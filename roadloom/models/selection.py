@@ -94,7 +94,7 @@ def forecast_model_selection(
 ) -> DataFrame:
     """Backtest the speed models of the counting sensors on successive days, store the best and return all scores."""
     tables, path = Tables(spark, data_dir), f"{output or scratch_folder(spark, 'model-selection')}/model"
-    situations = describe_situations(tables.pzs, tables.positions, tables.weather)
+    situations = materialize(describe_situations(tables.pzs, tables.positions, tables.weather))
     return select_speed_model(situations, path, [first_day + timedelta(days=offset) for offset in range(days)])
 
 

@@ -5,6 +5,8 @@ which its segment starts (none: the weather is null). A feature row sums up the
 weather and position. So a repeated position or weather row inflates the sums, and a contradictory one adds a row.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from roadloom.domain import SEGMENT_MINUTES, WEATHER_SERIES
 from roadloom.functions.time import HOUR, segment_start
 from roadloom.operators.segments import attributable
 from roadloom.operators.skew import Lookup
-from roadloom.operators.weather import hourly_pairs, paired_weather
+from roadloom.operators.weather import hourly_pairs, join_hourly, paired_weather
+from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Weather
 
 # The completeness of a single reading, for which none has been worked out yet.
@@ -33,6 +36,7 @@ def enrich_readings(
     return paired.select(*segmented.columns, marker, "latitude", "longitude", *WEATHER_SERIES)
 
 
+@dataclass(frozen=True)
 class Enrichment:
     """Positions and weather, prepared to be attached to segment totals.
 
@@ -40,16 +44,23 @@ class Enrichment:
     different position and weather row once, and multiply by its number of copies. The pairings are never built.
     """
 
-    def __init__(self, positions: DataFrame, weather: Weather):
+    positions: DataFrame
+    weather: DataFrame
+
+    @classmethod
+    def of(cls, positions: DataFrame, weather: Weather) -> "Enrichment":
+        """Count the copies in the tables as they were delivered."""
         copies = F.count("*").alias("position_copies")
-        self._positions = positions.groupBy("sensor_id", "latitude", "longitude").agg(copies)
-        self._weather = Lookup(hourly_pairs(weather), "hour")
+        return cls(positions.groupBy("sensor_id", "latitude", "longitude").agg(copies), hourly_pairs(weather))
+
+    def materialized(self) -> "Enrichment":
+        """The same, worked out once for a job that attaches it to many deliveries."""
+        return Enrichment(materialize(self.positions), materialize(self.weather))
 
     def attach(self, totals: DataFrame) -> DataFrame:
         """Turn totals of readings into totals of pairings, and ``segment_start`` into ``timestamp``."""
-        by_hour = totals.withColumn("hour", segment_start("segment_start", HOUR))
-        paired = self._weather.join(by_hour.join(self._positions, "sensor_id"), "left")
+        paired = join_hourly(totals.join(self.positions, "sensor_id"), self.weather)
         copies = F.col("position_copies") * F.coalesce("weather_copies", F.lit(1))
         # Copies scale the sum and the number of speeds alike, so those two can stay as they are.
         scaled = paired.withColumns({name: F.col(name) * copies for name in ("readings", "registration")})
-        return scaled.drop("hour", "position_copies", "weather_copies").withColumnRenamed("segment_start", "timestamp")
+        return scaled.drop("position_copies", "weather_copies").withColumnRenamed("segment_start", "timestamp")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES
 from roadloom.functions.columns import ColumnOrName
-from roadloom.functions.measures import reading_totals
+from roadloom.functions.measures import measured_flow, measured_speed, reading_totals
 from roadloom.functions.time import segment_number, segment_start
 
 
@@ -19,12 +19,6 @@ def attributable(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def latest_versions(readings: DataFrame) -> DataFrame:
-    """One reading per ``sensor_id`` and ``ts``: the last to arrive, and of those the one with the greatest values."""
-    latest = F.max(F.struct("received_at", "registration", "velocity")).alias("latest")
-    return attributable(readings).groupBy("sensor_id", "ts").agg(latest).select("sensor_id", "ts", "latest.*")
-
-
 def segment_totals(readings: DataFrame, minutes: int = SEGMENT_MINUTES, by: tuple[str, ...] = ()) -> DataFrame:
     """The ``TOTALS`` per ``sensor_id``, ``segment_start`` and the ``by`` columns."""
     start = segment_start("ts", minutes).alias("segment_start")
@@ -38,6 +32,13 @@ def segment_speeds(readings: DataFrame, minutes: int = SEGMENT_MINUTES) -> DataF
     return measured.groupBy("sensor_id", start).agg(F.avg("velocity").alias("velocity"))
 
 
+def segment_means(readings: DataFrame, minutes: int = SEGMENT_MINUTES, by: tuple[str, ...] = ()) -> DataFrame:
+    """The mean measured ``flow`` (vehicles per minute) and ``velocity`` per segment; either may be null."""
+    start = segment_start("ts", minutes).alias("segment_start")
+    means = F.avg(measured_flow()).alias("flow"), F.avg(measured_speed()).alias("velocity")
+    return attributable(readings).groupBy(*by, "sensor_id", start).agg(*means)
+
+
 def numbered(segments: DataFrame) -> DataFrame:
     """Add the ``segment_no`` by which ``time_span`` and ``value_at`` find a quarter hour's neighbours."""
     return segments.withColumn("segment_no", segment_number("segment_start"))
@@ -67,12 +68,6 @@ READINGS_SQL = """(
 ATTRIBUTABLE_SQL = "sensor_id IS NOT NULL AND ts IS NOT NULL"
 QUARTER_HOUR_SQL = "time_bucket(INTERVAL 15 MINUTE, ts, TIMESTAMP '1970-01-01')"
 MEAN_SPEED_SQL = "coalesce(avg(velocity) FILTER (velocity > 0), 0.0)"
-LATEST_VERSIONS_SQL = f"""(
-    SELECT * FROM pzs_readings WHERE {ATTRIBUTABLE_SQL}
-    QUALIFY row_number() OVER (
-        PARTITION BY sensor_id, ts ORDER BY received_at DESC, registration DESC NULLS LAST, velocity DESC NULLS LAST
-    ) = 1
-)"""
 SEGMENT_SPEEDS_SQL = f"""(
     SELECT sensor_id, {QUARTER_HOUR_SQL} AS segment_start, avg(velocity) AS velocity
     FROM {{readings}} WHERE {ATTRIBUTABLE_SQL} AND velocity > 0 GROUP BY ALL

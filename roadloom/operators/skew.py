@@ -11,7 +11,7 @@ from roadloom.sources.scratch import materialize
 BROADCAST_ROWS = 1_000_000
 
 # The most rows of one key that a single task is asked to handle.
-GROUP_ROWS = 5_000_000
+GROUP_ROWS = 1_000_000
 
 
 class Lookup:
@@ -33,14 +33,20 @@ class Lookup:
         """Join the side table to ``rows``; ``how`` is ``inner`` or one of the left joins."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        crowded = _broadcast_if_small(materialize(_crowded_keys(rows, self._keys, self._group_rows)))
+        crowded = _crowded_keys(rows, self._keys, self._group_rows)
+        if crowded is None:
+            return rows.join(self._table, self._keys, how)
         shares = F.coalesce("shares", F.lit(1))
         # The input partition splits even exact copies, and unlike a random number it is the same when a task is redone.
-        salted = rows.withColumn("salt", F.spark_partition_id()).join(crowded, self._keys, "left")
-        salted = salted.withColumn("salt", F.col("salt") % shares)
-        copied = self._table.join(crowded, self._keys, "left")
-        copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return salted.drop("shares").join(copied.drop("shares"), [*self._keys, "salt"], how).drop("salt")
+        salted = _match(rows.withColumn("salt", F.spark_partition_id()), crowded, self._keys, "left")
+        salted = salted.select(*rows.columns, (F.col("salt") % shares).alias("salt"))
+        copied = _match(self._table, crowded, self._keys, "left")
+        copied = copied.select(*self._table.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("salt"))
+        return salted.join(copied, [*self._keys, "salt"], how).drop("salt")
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without a partner if that takes no shuffle; otherwise leave them to the step that follows."""
+        return self.join(rows, "left_semi") if self._is_small else rows
 
 
 def split_crowded(
@@ -48,15 +54,26 @@ def split_crowded(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those whose group fits one task and those of crowded groups, or ``None`` if there are none."""
     crowded = _crowded_keys(rows, keys, group_rows)
-    if crowded.isEmpty():
+    if crowded is None:
         return rows, None
-    crowded = _broadcast_if_small(materialize(crowded))
-    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+    return _match(rows, crowded, keys, "left_anti"), _match(rows, crowded, keys, "left_semi")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / group_rows).alias("shares")).where(F.col("shares") > 1)
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame | None:
+    """The keys with more than ``group_rows`` rows, as ``crowded_<key>``, and the ``shares`` that each needs."""
+    sizes = rows.groupBy(*(F.col(key).alias(f"crowded_{key}") for key in keys))
+    crowded = materialize(sizes.agg(F.ceil(F.count("*") / group_rows).alias("shares")).where(F.col("shares") > 1))
+    count = crowded.count()
+    if not count:
+        return None
+    return F.broadcast(crowded) if count <= BROADCAST_ROWS else crowded
 
 
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _match(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Null can be the most crowded key of all, so here it matches itself."""
+    return rows.join(crowded, [F.col(key).eqNullSafe(F.col(f"crowded_{key}")) for key in keys], how)

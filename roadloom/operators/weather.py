@@ -1,11 +1,14 @@
-"""The ways in which the temperature and rainfall series are combined."""
+"""The ways in which the temperature and rainfall series are combined.
 
-from pyspark.sql import DataFrame
+The weather grows with the calendar and not with the network. It is joined to segments without a hint: Spark broadcasts
+it once it has found it small enough, and otherwise shuffles by time, where no key has more than a few rows per sensor.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.domain import WEATHER_SERIES
-from roadloom.functions.time import HOUR, floor_time, segment_start
-from roadloom.operators.skew import Lookup
+from roadloom.functions.time import HOUR, segment_start
 from roadloom.sources.tables import Weather
 
 
@@ -44,15 +47,20 @@ def stacked_weather(weather: Weather) -> DataFrame:
     return temperature.unionByName(rainfall).where(F.col("datum").isNotNull())
 
 
+def greatest_per_time(stacked: DataFrame, time: Column, *aggregates: Column) -> DataFrame:
+    """One row per value of ``time`` in ``stacked_weather``, with each series' greatest value as a column."""
+    values = (F.max(F.when(F.col("series") == name, F.col("wert"))).alias(name) for name in WEATHER_SERIES)
+    return stacked.groupBy(time).agg(*values, *aggregates)
+
+
 def hourly_maxima(weather: Weather) -> DataFrame:
     """One row per ``hour`` with each series' own greatest value; neither series needs the other."""
-    by_hour = stacked_weather(weather).groupBy(segment_start("datum", HOUR).alias("hour"))
-    return by_hour.agg(*(F.max(F.when(F.col("series") == name, F.col("wert"))).alias(name) for name in WEATHER_SERIES))
+    return greatest_per_time(stacked_weather(weather), segment_start("datum", HOUR).alias("hour"))
 
 
-def join_hourly(rows: DataFrame, hourly: DataFrame, time: str = "segment_start") -> DataFrame:
-    """Add the columns of ``hourly`` for the ``hour`` in which each row's ``time`` lies, or nulls."""
-    return Lookup(hourly, "hour").join(rows.withColumn("hour", floor_time(time, HOUR)), "left").drop("hour")
+def join_hourly(segments: DataFrame, hourly: DataFrame, time: str = "segment_start") -> DataFrame:
+    """Add the columns of ``hourly`` for the ``hour`` in which each segment's ``time`` lies, or nulls."""
+    return segments.withColumn("hour", segment_start(time, HOUR)).join(hourly, "hour", "left").drop("hour")
 
 
 def _named(weather: Weather) -> list[DataFrame]:

@@ -9,8 +9,8 @@ from roadloom.functions.time import HOUR, day_of, segment_start
 from roadloom.ingest.weather_lines import GOOD_WEATHER_LINES_SQL, parse_weather_lines
 from roadloom.operators.segments import ATTRIBUTABLE_SQL, QUARTER_HOUR_SQL, segment_totals
 from roadloom.operators.weather import HOURLY_MAXIMA_SQL, hourly_maxima, join_hourly
-from roadloom.sources.scratch import scratch_folder
-from roadloom.sources.stored_table import StoredTable, cached
+from roadloom.sources.scratch import materialize, scratch_folder
+from roadloom.sources.stored_table import StoredTable
 from roadloom.sources.tables import Tables, Weather
 
 # For each series a row keeps the current value, the one first published, and the line that the current one is from.
@@ -36,15 +36,15 @@ class PublishedSegments:
 
     def revise(self, weather_lines: DataFrame) -> None:
         """Apply the raw lines of revised weather files. Only days for which they hold something new are rewritten."""
-        with cached(hourly_revisions(weather_lines)) as revisions:
-            concerned = self.table.partitions_of(revisions.select(day_of("hour").alias("day")))
-            offered = join_hourly(self.table.read(concerned), revisions)
-            changed = self.table.partitions_of(offered.where(any_of(map(_is_news, WEATHER_SERIES))))
-            if changed:
-                rows = join_hourly(self.table.read(changed), revisions)
-                for name in WEATHER_SERIES:
-                    rows = rows.withColumns(_revised_columns(name))
-                self.table.replace(rows)
+        revisions = materialize(hourly_revisions(weather_lines))
+        concerned = self.table.partitions_of(revisions.select(day_of("hour").alias("day")))
+        offered = join_hourly(self.table.read(concerned), revisions)
+        changed = self.table.partitions_of(offered.where(any_of(map(_is_news, WEATHER_SERIES))))
+        if changed:
+            rows = join_hourly(self.table.read(changed), revisions)
+            for name in WEATHER_SERIES:
+                rows = rows.withColumns(_revised_columns(name))
+            self.table.replace(rows)
 
     def segments(self) -> DataFrame:
         """The current rows; ``revised`` marks those whose weather differs from what was first published."""

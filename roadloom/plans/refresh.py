@@ -37,8 +37,8 @@ class FeatureStore:
 
     def add(self, readings: DataFrame, enrichment: Enrichment, delivery: Delivery) -> None:
         """Merge a delivery in, unless the table records it as done."""
-        pairings = enrichment.attach(segment_totals(readings, self._minutes))
-        self.table.merge(pairings.withColumn("day", day_of("timestamp")), self._combine, delivery)
+        totals = segment_totals(readings, self._minutes).withColumn("day", day_of("segment_start"))
+        self.table.merge(enrichment.attach(totals), self._combine, delivery, within=totals)
 
     def features(self) -> DataFrame:
         """The current feature rows."""
@@ -69,7 +69,7 @@ def incremental_feature_refresh(
     and is offered every delivery; the table's record tells it which are still to do.
     """
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "features")
-    enrichment = Enrichment(tables.positions, tables.weather)
+    enrichment = Enrichment.of(tables.positions, tables.weather).materialized()
     deliveries = list(deliveries_by_arrival(tables.pzs, cuts))
     for offered in (deliveries[:1], deliveries):
         store = FeatureStore(spark, output)

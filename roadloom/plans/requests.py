@@ -51,7 +51,7 @@ def features_per_request(requests: DataFrame, readings: DataFrame, positions: Da
     # Accepted requests allow at most 2 types * 1041 sensors * 59 intervals different runs.
     runs = F.broadcast(requests.select(*run).distinct())
     totals = totals_per_interval(with_minute(_requestable(readings)).join(runs, _SENSOR), by=["sensor_type"])
-    features = with_measures(Enrichment(positions, weather).attach(totals), F.col("interval_minutes"))
+    features = with_measures(Enrichment.of(positions, weather).attach(totals), F.col("interval_minutes"))
     return Lookup(requests, *run).join(features)
 
 

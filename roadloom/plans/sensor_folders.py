@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import COUNTING, SEGMENT_MINUTES, checked_sensor_type
 from roadloom.features.table import FEATURE_KEY, SEGMENT_FEATURES_SQL, build_features
+from roadloom.operators.segments import attributable
 from roadloom.plans.feature_text import feature_line
-from roadloom.sources.scratch import materialize, scratch_folder
+from roadloom.sources.scratch import scratch_folder
 from roadloom.sources.tables import Tables, Weather
 from roadloom.sources.text_folders import TextFolders
 
@@ -35,11 +36,11 @@ def export_sensor_folders(
     name = sensor_folder_name(sensor_type)
     # Only sensors with a position get features, so leaving out a finished sensor's position leaves out the sensor.
     pending = folders.unfinished(positions.withColumn("folder", name))
-    features = build_features(readings, pending, weather, minutes)
     if stop_after is not None:
-        features = materialize(features)
-        first = features.select("sensor_id").distinct().orderBy("sensor_id").limit(stop_after)
-        features = features.join(first, "sensor_id", "left_semi")
+        reporting = attributable(readings).select("sensor_id").distinct().join(pending, "sensor_id", "left_semi")
+        first = [row.sensor_id for row in reporting.orderBy("sensor_id").take(stop_after)]
+        readings = readings.where(F.col("sensor_id").isin(first))
+    features = build_features(readings, pending, weather, minutes)
     folders.write(features.withColumns({"folder": name, "line": feature_line(sensor_type)}), FEATURE_KEY)
 
 

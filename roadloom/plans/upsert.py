@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from roadloom.domain import COUNTING
 from roadloom.functions.time import day_of
 from roadloom.ingest.reading_lines import PARSED_LINES_SQL, parse_reading_lines
-from roadloom.operators.segments import LATEST_VERSIONS_SQL, latest_versions
-from roadloom.sources.scratch import scratch_folder
-from roadloom.sources.stored_table import Delivery, StoredTable, cached
+from roadloom.operators.instants import LATEST_VERSIONS_SQL, latest_versions
+from roadloom.sources.scratch import materialize, scratch_folder
+from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import Tables
 
-_KEY = ["day", "sensor_id", "ts"]
+_KEY = ["sensor_id", "ts", "day"]
 # The line that a row's values come from is kept, so that an older read-out merged later cannot undo a newer one.
 _SCHEMA = (
     "sensor_id bigint, ts timestamp_ntz, registration int, velocity double, origin string, "
@@ -41,12 +41,12 @@ class CurrentReadings:
 
     def merge_lines(self, lines: DataFrame) -> None:
         """Merge in the counting sensors' raw lines. Doing so again, or in another order, gives the same table."""
-        with cached(parse_reading_lines(lines.where(F.col("sensor_type") == COUNTING))) as parsed:
-            bad = parsed.where(F.col("reason").isNotNull())
-            self.quarantine.append(bad.join(self.quarantine.read(), "line_id", "left_anti"))
-            good = parsed.where(F.col("reason").isNull()).withColumnRenamed("received_at", "line_received_at")
-            winners = good.withColumn("day", day_of("ts")).groupBy(_KEY).agg(F.max(F.struct(*_VERSION)).alias("line"))
-            self.table.merge(winners, _apply_lines)
+        parsed = parse_reading_lines(lines.where(F.col("sensor_type") == COUNTING))
+        is_bad = F.col("reason").isNotNull()
+        parsed = materialize(parsed.withColumn("raw_line", F.when(is_bad, F.col("raw_line"))))
+        self.quarantine.append(parsed.where(is_bad).join(self.quarantine.read(), "line_id", "left_anti"))
+        good = parsed.where(~is_bad).withColumns({"line_received_at": F.col("received_at"), "day": day_of("ts")})
+        self.table.merge(good.groupBy(_KEY).agg(F.max(F.struct(*_VERSION)).alias("line")), _apply_lines)
 
     def readings(self) -> DataFrame:
         """The current readings."""

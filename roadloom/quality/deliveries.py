@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from roadloom.functions.columns import first_that_applies, floor_div
 from roadloom.functions.time import SECOND_MICROS, day_of, epoch_micros, micros_between
+from roadloom.operators.instants import possible_repeats
 from roadloom.operators.percentiles import histogram, percentiles
-from roadloom.operators.segments import ATTRIBUTABLE_SQL, READINGS_SQL, attributable
+from roadloom.operators.segments import ATTRIBUTABLE_SQL, READINGS_SQL
+from roadloom.operators.skew import GROUP_ROWS
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Tables
 
 
-def find_repeats(readings: DataFrame) -> DataFrame:
+def find_repeats(readings: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """The instants that a sensor reported more than once, with the ``kind`` of repeat.
 
     It is ``resent`` if all copies have the same values, ``ambiguous`` if different values share the last arrival, and
@@ -19,7 +21,7 @@ def find_repeats(readings: DataFrame) -> DataFrame:
     """
     key = ["sensor_type", "sensor_id", "ts"]
     versions = (
-        attributable(readings)
+        possible_repeats(readings, ["sensor_id", "sensor_type"], group_rows)
         .groupBy(*key, "registration", "velocity")
         .agg(F.count("*").alias("copies"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )

@@ -10,7 +10,6 @@ from roadloom.features.time_grid import segment_grid
 from roadloom.functions.columns import first_that_applies
 from roadloom.functions.geo import place_of
 from roadloom.functions.time import HOUR, in_period, segment_number, segment_start, start_of_segment
-from roadloom.operators.skew import Lookup
 from roadloom.operators.weather import PAIRED_WEATHER_SQL, hourly_pairs
 from roadloom.sources.tables import Tables, Weather
 
@@ -48,7 +47,7 @@ def account_for_joins(readings: DataFrame, positions: DataFrame, weather: Weathe
     )
     position_rows = positions.groupBy("sensor_id").agg(F.count("*").alias("position_rows"))
     weather_rows = hourly_pairs(weather).groupBy("hour").agg(F.sum("weather_copies").alias("weather_rows"))
-    matched = Lookup(weather_rows, "hour").join(hourly, "left").join(position_rows, "sensor_id", "left")
+    matched = hourly.join(weather_rows, "hour", "left").join(position_rows, "sensor_id", "left")
 
     timed, located = F.col("hour").isNotNull(), F.col("position_rows").isNotNull()
     copies = F.when(timed & located, F.col("position_rows") * F.coalesce("weather_rows", F.lit(1))).otherwise(0)

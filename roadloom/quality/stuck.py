@@ -1,15 +1,18 @@
 """Frozen devices: sensors that report the very same speed again and again."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadloom.functions.columns import floor_div
-from roadloom.functions.time import DAY, MINUTE_MICROS, SECOND_MICROS, epoch_micros, from_epoch_micros
-from roadloom.operators.segments import ATTRIBUTABLE_SQL, READINGS_SQL, attributable
-from roadloom.operators.skew import GROUP_ROWS, split_crowded
+from roadloom.functions.time import DAY, EPOCH, duration, floor_time, instant
+from roadloom.operators.instants import greatest_per_instant, within_stretch
+from roadloom.operators.segments import ATTRIBUTABLE_SQL, READINGS_SQL
+from roadloom.operators.skew import GROUP_ROWS
 from roadloom.sources.tables import Tables
 
-_SENSOR = ("sensor_type", "sensor_id")
+# The id comes first because a sort is fastest when its first key tells most rows apart.
+_SENSOR = ("sensor_id", "sensor_type")
 
 
 def find_stuck_runs(
@@ -21,24 +24,18 @@ def find_stuck_runs(
     found per day and only those at a day's edges are joined up afterwards. A day with more than ``group_rows``
     readings of one sensor is first reduced second by second in the same way.
     """
+    if min_instants < 2:
+        raise ValueError(f"a run needs at least two instants, not {min_instants!r}")
+    max_gap = duration(max_gap_minutes)
 
     def join_up(runs: DataFrame, stretch: Column) -> DataFrame:
-        return _join_up(runs, stretch, max_gap_minutes * MINUTE_MICROS, min_instants)
-
-    day = floor_div("first", DAY * MINUTE_MICROS)
-    timed = attributable(readings).withColumn("first", epoch_micros("ts")).withColumn("day", day)
-    ordinary, crowded = split_crowded(timed, [*_SENSOR, "day"], group_rows)
-    runs = _instants(ordinary)
-    if crowded is not None:
-        runs = runs.unionByName(join_up(_instants(crowded), floor_div("first", SECOND_MICROS)))
-    runs = join_up(join_up(runs, day), F.lit(0))
-    return runs.where((F.col("instants") >= min_instants) & (F.col("velocity") > 0)).select(
-        *_SENSOR,
-        from_epoch_micros("first").alias("first_ts"),
-        from_epoch_micros("last").alias("last_ts"),
-        "velocity",
-        "instants",
-    )
+        return _join_up(runs, stretch, max_gap, min_instants)
+
+    parts = greatest_per_instant(readings, _SENSOR, ["velocity"], group_rows)
+    runs = reduce(DataFrame.unionByName, (join_up(_seeds(part, max_gap), F.col("stretch")) for part in parts))
+    runs = join_up(join_up(runs, floor_time("first_ts", DAY)), instant(EPOCH))
+    stuck = runs.where((F.col("instants") >= min_instants) & (F.col("velocity") > 0))
+    return stuck.select("sensor_type", "sensor_id", "first_ts", "last_ts", "velocity", "instants")
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,31 +43,36 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stuck_runs(Tables(spark, data_dir).readings)
 
 
-def _instants(timed: DataFrame) -> DataFrame:
-    """Each instant as a run of one that may still grow at both ends."""
-    instants = timed.groupBy(*_SENSOR, "first").agg(F.max("velocity").alias("velocity"))
-    return instants.withColumns(
-        {"last": F.col("first"), "instants": F.lit(1), "open_start": F.lit(True), "open_end": F.lit(True)}
-    )
+def _seeds(instants: DataFrame, max_gap: Column) -> DataFrame:
+    """As runs of one, the few instants that are open at an end: like their neighbour, or at their stretch's edge."""
+
+    def is_open(offset: int) -> Column:
+        ts, velocity = (F.lead(name, offset).over(within_stretch(_SENSOR)) for name in ("ts", "velocity"))
+        is_alike = (velocity == F.col("velocity")) & (velocity > 0) & (F.abs(ts - F.col("ts")) <= max_gap)
+        return (ts.isNull() | is_alike).eqNullSafe(True)
+
+    seeds = instants.withColumns({"open_start": is_open(-1), "open_end": is_open(1)})
+    seeds = seeds.where(F.col("open_start") | F.col("open_end"))
+    return seeds.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "instants": F.lit(1)})
 
 
-def _join_up(runs: DataFrame, stretch: Column, max_gap_micros: int, min_instants: int) -> DataFrame:
+def _join_up(runs: DataFrame, stretch: Column, max_gap: Column, min_instants: int) -> DataFrame:
     """Join neighbouring runs within each ``stretch``. Keep those that are long enough or touch the stretch's edge."""
     # A run that is closed at both ends is final, and passes through in a group of its own.
     is_open = F.col("open_start") | F.col("open_end")
-    runs = runs.withColumns({"is_open": is_open, "stretch": F.when(is_open, stretch).otherwise(F.col("first"))})
+    runs = runs.withColumns({"is_open": is_open, "stretch": F.when(is_open, stretch).otherwise(F.col("first_ts"))})
     group = [*_SENSOR, "is_open", "stretch"]
-    in_order = Window.partitionBy(*group).orderBy("first")
+    in_order = Window.partitionBy(*group).orderBy("first_ts")
     continues = (
         (F.lag("open_end").over(in_order) & F.col("open_start"))
         & (F.lag("velocity").over(in_order) == F.col("velocity"))
-        & (F.col("first") - F.lag("last").over(in_order) <= max_gap_micros)
+        & (F.col("first_ts") - F.lag("last_ts").over(in_order) <= max_gap)
     )
     marked = runs.withColumns(
         {
             "starts_run": ~continues.eqNullSafe(True),
-            "open_start": F.col("open_start") & F.lag("last").over(in_order).isNull(),
-            "open_end": F.col("open_end") & F.lead("first").over(in_order).isNull(),
+            "open_start": F.col("open_start") & F.lag("last_ts").over(in_order).isNull(),
+            "open_end": F.col("open_end") & F.lead("first_ts").over(in_order).isNull(),
         }
     )
     run_no = F.count_if("starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -78,9 +80,9 @@ def _join_up(runs: DataFrame, stretch: Column, max_gap_micros: int, min_instants
         marked.withColumn("run_no", run_no)
         .groupBy(*group, "run_no")
         .agg(
-            F.min("first").alias("first"),
+            F.min("first_ts").alias("first_ts"),
             F.sum("instants").alias("instants"),
-            *(F.max(name).alias(name) for name in ("last", "velocity", "open_start", "open_end")),
+            *(F.max(name).alias(name) for name in ("last_ts", "velocity", "open_start", "open_end")),
         )
     )
     return joined.where(is_open | (F.col("instants") >= min_instants)).drop("is_open", "stretch", "run_no")

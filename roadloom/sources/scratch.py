@@ -1,6 +1,8 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached within a ``with`` block; lost blocks are recomputed. Unlike a table, it leaves nothing."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

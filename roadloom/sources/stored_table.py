@@ -14,8 +14,7 @@ job what may go. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -45,15 +44,6 @@ class _Commit:
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within a ``with`` block. Lost cache blocks are recomputed from the lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class StoredTable:
     """A table with a declared schema at ``path``; it is empty until its first change.
 
@@ -107,17 +97,20 @@ class StoredTable:
             self._commit(head, written, {*partitions, *map(_partition_of, written)}, delivery)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], delivery: Delivery | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        delivery: Delivery | None = None,
+        within: DataFrame | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` belong to by ``combine(stored, rows)``; others are not even read."""
+        """Replace the partitions that ``rows`` belong to by ``combine(stored, rows)``; others are not even read.
+
+        Finding those partitions takes a pass over ``rows``, or over ``within``: a cheaper frame that has them all.
+        """
         if self.includes(delivery):
             return
-        if not (self._partition_by and self.partitions()):
-            self.replace(combine(self.read(), rows), delivery)
-            return
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            self.replace(combine(self.read(touched), rows), delivery, touched)
+        touched = self.partitions_of(rows if within is None else within) if self.partitions() else set()
+        self.replace(combine(self.read(touched), rows), delivery, touched)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES
-from roadloom.functions.columns import floor_div, single_bit
+from roadloom.functions.columns import computed_once, floor_div, single_bit
 from roadloom.functions.time import start_of_segment
 from roadloom.operators.places import SENSOR_DISTANCES_SQL, sensor_places
 from roadloom.operators.proximity import pairs_within
 from roadloom.operators.segments import PZS_SPEEDS_SQL, numbered, segment_speeds
-from roadloom.operators.skew import Lookup
+from roadloom.operators.skew import Lookup, spread
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Tables
 
@@ -36,9 +36,11 @@ def estimate_from_neighbours(speeds: DataFrame, positions: DataFrame, radius_m:
         .agg(F.count("*").alias("reporting"), F.sum("velocity").alias("speed_sum"))
         .join(sites, "place")
     )
-    masks = at_site.groupBy("place", "block").agg(
-        F.bit_or(single_bit("slot")).alias("offered"),
-        F.bit_or(F.when(F.col("reporting") == F.col("site_size"), single_bit("slot"))).alias("complete"),
+    masks = materialize(
+        at_site.groupBy("place", "block").agg(
+            F.bit_or(single_bit("slot")).alias("offered"),
+            F.bit_or(F.when(F.col("reporting") == F.col("site_size"), single_bit("slot"))).alias("complete"),
+        )
     )
     links = pairs_within(sites.select("place"), sites.select("place"), radius_m).select(
         "place", F.col("other.place").alias("target"), (1 / F.greatest("distance_m", F.lit(1))).alias("weight")
@@ -50,7 +52,7 @@ def estimate_from_neighbours(speeds: DataFrame, positions: DataFrame, radius_m:
         .where(F.col("needed") != 0)
     )
     estimates = (
-        at_site.join(needs, ["place", "block"])
+        at_site.join(spread(needs, "place", "block"), ["place", "block"])
         .where(F.getbit("needed", "slot") == 1)
         .groupBy(F.col("target").alias("place"), "block", "slot")
         .agg(
@@ -86,7 +88,7 @@ def correlate_with_neighbours(
     pairs = pairs_within(sensors, sensors, radius_m).select("sensor_id", F.col("other.sensor_id").alias("neighbour_id"))
     series = materialize(_speed_arrays(segments, lead_in))
     side_by_side = (
-        pairs.where(F.col("sensor_id") != F.col("neighbour_id"))
+        spread(pairs.where(F.col("sensor_id") != F.col("neighbour_id")), "neighbour_id")
         .join(series.toDF("neighbour_id", "block", "neighbour_speeds"), "neighbour_id")
         .join(series, ["sensor_id", "block"])
         .select("*", F.posexplode(F.slice("speeds", lead_in + 1, _BLOCK)).alias("slot", "own"))
@@ -125,9 +127,10 @@ def _speed_arrays(segments: DataFrame, lead_in: int) -> DataFrame:
     own = F.struct("block", (F.col("slot") + lead_in).alias("index"))
     carried_over = F.struct((F.col("block") + 1).alias("block"), (F.col("slot") + lead_in - _BLOCK).alias("index"))
     entries = segments.select("sensor_id", "velocity", F.inline(F.array(own, carried_over))).where(F.col("index") >= 0)
-    by_index = F.map_from_entries(F.collect_list(F.struct("index", "velocity"))).alias("by_index")
+    blocks = entries.groupBy("sensor_id", "block").agg(F.collect_list(F.struct("index", "velocity")).alias("entries"))
+    indexed = blocks.select("sensor_id", "block", computed_once(by_index=F.map_from_entries("entries")))
     speeds = F.transform(F.sequence(F.lit(0), F.lit(lead_in + _BLOCK - 1)), lambda i: F.try_element_at("by_index", i))
-    return entries.groupBy("sensor_id", "block").agg(by_index).select("sensor_id", "block", speeds.alias("speeds"))
+    return indexed.select("sensor_id", "block", speeds.alias("speeds"))
 
 
 def _correlation(own: Column, other: Column, lag_minutes: int) -> Column:

@@ -10,7 +10,8 @@ from roadloom.functions.measures import is_jammed
 from roadloom.functions.time import day_of, duration, segment_start
 from roadloom.operators.segments import attributable
 from roadloom.operators.spans import merge_spans
-from roadloom.sources.stored_table import Delivery, Partition, StoredTable, cached
+from roadloom.sources.scratch import cached
+from roadloom.sources.stored_table import Delivery, Partition, StoredTable
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.functions.time import day_of
+from roadloom.functions.time import HOUR, day_of, segment_start
 from roadloom.ingest.reading_lines import PARSED_COLUMNS, parse_reading_lines, parsed_lines_table
 from roadloom.operators.segments import attributable
-from roadloom.sources.stored_table import Delivery, StoredTable, cached
+from roadloom.operators.skew import Lookup
+from roadloom.sources.scratch import cached
+from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
@@ -40,14 +42,17 @@ class DistinctSpeeds(StreamJob):
         self.table = StoredTable(spark, f"{root}/readings", schema, ["day"])
 
     def stream(self, inbox: Inbox) -> DataFrame:
-        readings = attributable(inbox.watch("aba_readings"))
-        return readings.select("sensor_id", "ts", "velocity", day_of("ts").alias("day"))
+        return attributable(inbox.watch("aba_readings")).select("sensor_id", "ts", "velocity")
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch.distinct()) as offered:
-            seen = self.table.read(self.table.partitions_of(offered))
-            same = [offered[name].eqNullSafe(seen[name]) for name in ("sensor_id", "ts", "velocity")]
-            self.table.append(offered.join(seen, same, "left_anti"), delivery)
+        hour = segment_start("ts", HOUR).alias("hour")
+        with cached(batch.select("sensor_id", hour).distinct()) as hours:
+            stored = self.table.read(self.table.partitions_of(hours.select(day_of("hour").alias("day"))))
+            # A few late readings reach back into many days, but only into a few of each sensor's hours.
+            seen = Lookup(hours, "sensor_id", "hour").prefilter(stored.select("*", hour)).select(batch.columns)
+            both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
+            new = both.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+            self.table.append(new.withColumn("day", day_of("ts")), delivery)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")

@@ -25,7 +25,7 @@ class LiveFeatures(StreamJob):
     ):
         super().__init__(root)
         self.store = FeatureStore(spark, f"{root}/features", minutes)
-        self._enrichment = Enrichment(positions, weather)
+        self._enrichment = Enrichment.of(positions, weather).materialized()
 
     def stream(self, inbox: Inbox) -> DataFrame:
         return attributable(inbox.watch("pzs_readings")).select("sensor_id", "ts", "registration", "velocity")
@@ -106,7 +106,9 @@ class SlidingSpeed(StreamJob):
         )
         window = F.window("segment_start", f"{HOUR} minutes", f"{SEGMENT_MINUTES} minutes")
         shares = quarters.withColumn("window_start", window["start"]).drop("segment_start")
-        self.windows.merge(shares.withColumn("day", day_of("window_start")), self._combine, delivery)
+        day = day_of("window_start").alias("day")
+        days = batch.select("segment_start").distinct().withColumn("window_start", window["start"]).select(day)
+        self.windows.merge(shares.select("*", day), self._combine, delivery, within=days)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("day", *_SPEED_TOTALS)

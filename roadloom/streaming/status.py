@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadloom.functions.time import HOUR, duration
 from roadloom.operators.segments import attributable
-from roadloom.sources.stored_table import Delivery, StoredTable, cached
+from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import pool_readings
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
@@ -24,26 +24,22 @@ class SensorBoard(StreamJob):
     def __init__(self, spark: SparkSession, root: str, silent_minutes: int = HOUR):
         super().__init__(root)
         self._silent_minutes = silent_minutes
-        schema = (
-            "sensor_type string, sensor_id bigint, readings bigint, last_ts timestamp_ntz, last_velocity double, "
-            "silent boolean"
-        )
+        schema = "sensor_type string, sensor_id bigint, readings bigint, last_ts timestamp_ntz, last_velocity double"
         self.board = StoredTable(spark, f"{root}/board", schema, rebalance=False)
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = pool_readings(inbox.watch("pzs_readings"), inbox.watch("aba_readings"))
         plausible = attributable(readings).where(F.col("ts") <= F.col("received_at"))
         newest = F.max(F.struct("ts", "received_at", "velocity"))
-        return plausible.groupBy("sensor_type", "sensor_id").agg(
+        return plausible.groupBy("sensor_id", "sensor_type").agg(
             F.count("*").alias("readings"), newest["ts"].alias("last_ts"), newest["velocity"].alias("last_velocity")
         )
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch) as sensors:
-            # This also computes the whole batch, which Spark needs to save its state even if the board has it already.
-            newest = sensors.agg(F.max("last_ts").cast("string")).first()[0]
-            silence = F.lit(newest).cast("timestamp_ntz") - F.col("last_ts")
-            self.board.replace(sensors.withColumn("silent", silence > duration(self._silent_minutes)), delivery)
+        # Each batch is the whole board, so writing it again does no harm. Skipping it would lose Spark's new state.
+        self.board.replace(batch)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        board = self.board.read()
+        newest = board.agg(F.max("last_ts")).scalar()
+        return board.withColumn("silent", newest - F.col("last_ts") > duration(self._silent_minutes))

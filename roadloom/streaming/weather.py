@@ -7,12 +7,14 @@ from roadloom.domain import WEATHER_SERIES
 from roadloom.functions.measures import mean_speed, speed_totals, summed
 from roadloom.functions.time import HOUR, day_of, segment_start
 from roadloom.operators.segments import attributable
-from roadloom.operators.weather import join_hourly, stacked_weather
-from roadloom.sources.stored_table import Delivery, StoredTable, cached
+from roadloom.operators.weather import greatest_per_time, join_hourly, stacked_weather
+from roadloom.sources.scratch import cached
+from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import Weather
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
+_KEY = ("day", "sensor_id", "segment_start")
 _TOTALS = ("readings", "speed_sum", "speed_count")
 _SEGMENTS_SCHEMA = (
     "sensor_id bigint, segment_start timestamp_ntz, readings bigint, velocity double, temperature double, "
@@ -34,31 +36,28 @@ class LiveWeatherSegments(StreamJob):
 
     def stream(self, inbox: Inbox) -> DataFrame:
         """All three feeds as one stream, in which the rows with a ``series`` are weather."""
-        speeds = attributable(inbox.watch("aba_readings")).select("sensor_id", "ts", "velocity")
+        readings = attributable(inbox.watch("aba_readings"))
+        speeds = readings.select("sensor_id", segment_start("ts").alias("segment_start"), "velocity")
         weather = stacked_weather(Weather(inbox.watch("temperature_series"), inbox.watch("rainfall_series")))
-        feeds = speeds.unionByName(weather, allowMissingColumns=True)
-        return feeds.withColumn("day", day_of(F.coalesce("ts", "datum")))
+        return speeds.unionByName(weather, allowMissingColumns=True)
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            readings, observed = batch.where(F.col("series").isNull()), batch.where(F.col("series").isNotNull())
+        condensed = batch.groupBy("sensor_id", "segment_start", "series", "datum").agg(
+            F.count("*").alias("readings"), *speed_totals(), F.max("wert").alias("wert")
+        )
+        with cached(condensed.withColumn("day", day_of(F.coalesce("segment_start", "datum")))) as news:
+            totals, observed = news.where(F.col("series").isNull()), news.where(F.col("series").isNotNull())
             self.observations.merge(observed.select("series", "datum", "wert"), _greatest_values, delivery)
-            days = self.segments.partitions_of(readings)
-            days |= self.segments.partitions_of(observed) & self.segments.partitions()
-
-            key = ["day", "sensor_id", "segment_start"]
-            new = readings.withColumn("segment_start", segment_start("ts")).groupBy(key)
-            new = new.agg(F.count("*").alias("readings"), *speed_totals())
-            totals = self.segments.read(days).select(new.columns).unionByName(new).groupBy(key).agg(*summed(_TOTALS))
-            rows = join_hourly(totals.withColumn("velocity", mean_speed()), self._hourly_weather())
-            self.segments.replace(rows, delivery)
+            stored = self.segments.read(self.segments.partitions_of(news))
+            both = stored.select(*_KEY, *_TOTALS).unionByName(totals.select(*_KEY, *_TOTALS))
+            merged = both.groupBy(*_KEY).agg(*summed(_TOTALS)).withColumn("velocity", mean_speed())
+            self.segments.replace(join_hourly(merged, self._hourly_weather()), delivery)
 
     def result(self) -> DataFrame:
         return self.segments.read().drop("speed_sum", "speed_count", "day")
 
     def _hourly_weather(self) -> DataFrame:
-        values = (F.max(F.when(F.col("series") == name, F.col("wert"))).alias(name) for name in WEATHER_SERIES)
-        times = self.observations.read().groupBy("datum").agg(F.count("*").alias("series"), *values)
+        times = greatest_per_time(self.observations.read(), F.col("datum"), F.count("*").alias("series"))
         shared = times.where(F.col("series") == len(WEATHER_SERIES)).groupBy(segment_start("datum", HOUR).alias("hour"))
         return shared.agg(*(F.max(name).alias(name) for name in WEATHER_SERIES))
 

@@ -1,11 +1,10 @@
 """What is usual at a sensor for the time of day, and what is not."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadloom.functions.measures import measured_flow, measured_speed
-from roadloom.functions.time import day_type, segment_start, slot_of_day
-from roadloom.operators.segments import ABA_SPEEDS_SQL, ATTRIBUTABLE_SQL, attributable, segment_speeds
+from roadloom.functions.time import day_type, slot_of_day
+from roadloom.operators.segments import ABA_SPEEDS_SQL, ATTRIBUTABLE_SQL, segment_means, segment_speeds
 from roadloom.sources.tables import Tables
 
 # A group of peers has at most one segment per date, so exact medians over it are cheap.
@@ -14,14 +13,10 @@ _PEERS = ("sensor_id", "day_type", "slot")
 
 def profile_days(readings: DataFrame) -> DataFrame:
     """Each sensor's median speed and mean flow per kind of day and quarter hour. Every date weighs the same."""
-    segments = (
-        attributable(readings)
-        .groupBy("sensor_id", segment_start("ts").alias("segment_start"))
-        .agg(F.avg(measured_speed()).alias("speed"), F.avg(measured_flow()).alias("flow"))
-    )
-    peers = _with_time_of_day(segments).groupBy(*_PEERS)
+    segments = _with_time_of_day(segment_means(readings))
+    peers = segments.withColumn("middle", _if_in_the_middle("velocity")).groupBy(*_PEERS)
     return peers.agg(
-        F.count("*").alias("days"), F.median("speed").alias("median_speed"), F.avg("flow").alias("mean_flow")
+        F.count("*").alias("days"), F.avg("middle").alias("median_speed"), F.avg("flow").alias("mean_flow")
     )
 
 
@@ -51,6 +46,16 @@ def _with_time_of_day(segments: DataFrame) -> DataFrame:
     return segments.withColumns({"day_type": day_type("segment_start"), "slot": slot_of_day("segment_start")})
 
 
+def _if_in_the_middle(column: str) -> Column:
+    """The value if it is one of the one or two whose mean is the peers' median, else null.
+
+    As an aggregate, Spark's ``median`` keeps an object per group, which is slow where groups are many and small.
+    """
+    in_order = Window.partitionBy(*_PEERS).orderBy(F.asc_nulls_last(column))
+    values = F.count(column).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.when((2 * F.row_number().over(in_order)).between(values, values + 2), F.col(column))
+
+
 TYPICAL_DAY_PROFILE_SQL = f"""
 SELECT sensor_id, if(isodow(day) > 5, 'weekend', 'workday') AS day_type, slot, count(*) AS days,
        median(speed) AS median_speed, avg(flow) AS mean_flow

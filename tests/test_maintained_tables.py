@@ -47,7 +47,7 @@ def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
 
 
 def test_a_late_delivery_joins_its_published_segment_once(spark, tmp_path):
-    store, enrichment = FeatureStore(spark, str(tmp_path)), Enrichment(positions(spark, [(1,)]), weather(spark))
+    store, enrichment = FeatureStore(spark, str(tmp_path)), Enrichment.of(positions(spark, [(1,)]), weather(spark))
     store.add(readings(spark, [(1, MONDAY, 1, 40.0), (1, TUESDAY, 2, 50.0)]), enrichment, Delivery("first"))
     monday = files_of(store.table, "2014-10-20")
     for _ in range(2):
