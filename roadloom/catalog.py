@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from roadloom.features import clean, history, sensors, table, time_grid
 from roadloom.ingest import file_reports, reading_lines, weather_lines
-from roadloom.models import baselines, day_shapes, flow, next_segment, per_sensor, reconstruction, selection
+from roadloom.models import baselines, day_shapes, flow, intervals, next_segment, per_sensor, reconstruction, selection
 from roadloom.plans import backfill, libsvm, refresh, requests, sensor_folders, upsert
-from roadloom.quality import continuity, deliveries, outliers, side_tables, stuck, validation
-from roadloom.spatial import corridors, jam_clusters, map_cells, nearest, neighbour_speeds
+from roadloom.quality import continuity, deliveries, outliers, shifts, side_tables, stuck, validation
+from roadloom.spatial import corridors, jam_clusters, map_cells, nearest, neighbour_speeds, spillback
 from roadloom.streaming.alerts import SlowTrafficAlerts
 from roadloom.streaming.forecast import LiveSpeedForecast
 from roadloom.streaming.job import StreamJob
@@ -17,7 +17,7 @@ from roadloom.streaming.readings import DistinctSpeeds, LineIngest
 from roadloom.streaming.segments import LiveFeatures, OnTimeSegments, SlidingSpeed
 from roadloom.streaming.status import SensorBoard
 from roadloom.streaming.weather import LiveWeatherSegments
-from roadloom.traffic import jams, patterns, sketches, speeds, volumes
+from roadloom.traffic import congestion, jams, patterns, sketches, speeds, volumes
 
 # Each takes a session and the folder of the input tables. Those that store something also take an ``output`` folder.
 TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -60,6 +60,7 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         continuity.sensor_outages,
         stuck.stuck_sensor_runs,
         outliers.speed_outliers,
+        shifts.speed_level_shifts,
         volumes.traffic_rollup,
         volumes.daily_peak_hour,
         volumes.flow_speed_curve,
@@ -71,6 +72,8 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         jams.jam_episodes,
         jams.jam_hotspots,
         jams.jam_limit_scores,
+        congestion.travel_time_reliability,
+        congestion.congestion_delay,
         sketches.approx_speed_quantiles,
         sketches.approx_network_coverage,
         sketches.approx_flooding_sensors,
@@ -79,10 +82,13 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         neighbour_speeds.neighbour_speed_fill,
         neighbour_speeds.neighbour_lag_correlation,
         corridors.sensor_corridors,
+        corridors.corridor_speeds,
         corridors.route_to_counting_sensor,
         jam_clusters.jam_clusters,
+        spillback.jam_spillback,
         baselines.baseline_forecast_errors,
         next_segment.speed_forecast,
+        intervals.speed_forecast_intervals,
         next_segment.jam_forecast,
         flow.flow_forecast,
         flow.aba_flow_estimate,

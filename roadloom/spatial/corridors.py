@@ -1,11 +1,14 @@
-"""Road corridors: chains of sensors that stand close together, and routes along them."""
+"""Road corridors: chains of sensors that stand close together, their speeds, and routes along them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadloom.domain import JAM_LIMIT, check_jam_limit
+from roadloom.functions.measures import is_jammed
 from roadloom.operators.graph import connected_components, shortest_routes
 from roadloom.operators.places import sensor_places
 from roadloom.operators.proximity import chain_links, nearest_candidates, pairs_within
+from roadloom.operators.segments import segment_speeds
 from roadloom.operators.skew import Lookup
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Tables
@@ -24,6 +27,22 @@ def group_into_corridors(positions: DataFrame, link_m: float = LINK_M) -> DataFr
     return Lookup(sizes, "label").join(members).drop("label")
 
 
+def speeds_by_corridor(speeds: DataFrame, corridors: DataFrame, jam_limit: float = JAM_LIMIT) -> DataFrame:
+    """Per corridor and quarter hour: how many of its ``sensors`` have a speed or are jammed, and how fast it moves.
+
+    ``velocity`` is the harmonic mean, the speed of a trip over equally long stretches at each sensor's speed. The plain
+    mean would make light of the slow stretches, on which most of the time is spent.
+    """
+    check_jam_limit(jam_limit)
+    by_segment = speeds.join(corridors, "sensor_id").groupBy("corridor_id", "segment_start", "corridor_size")
+    return by_segment.agg(
+        F.count("*").alias("sensors"),
+        F.count_if(is_jammed("velocity", jam_limit)).alias("jammed_sensors"),
+        (1 / F.avg(1 / F.col("velocity"))).alias("velocity"),
+        F.min("velocity").alias("min_velocity"),
+    )
+
+
 def route_to_sources(positions: DataFrame, source_ids: DataFrame, link_m: float = LINK_M) -> DataFrame:
     """For each placed sensor not in ``source_ids``: the ``source_id`` nearest along links, and the ``route_m`` to it.
 
@@ -58,6 +77,12 @@ def sensor_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_into_corridors(Tables(spark, data_dir).positions)
 
 
+def corridor_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed series of each road as a whole, with both sensor types pooled by id."""
+    tables = Tables(spark, data_dir)
+    return speeds_by_corridor(segment_speeds(tables.readings), group_into_corridors(tables.positions))
+
+
 def route_to_counting_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site without vehicle counts, the counting sensor on the same road whose counts it can borrow."""
     tables = Tables(spark, data_dir)

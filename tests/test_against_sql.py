@@ -7,8 +7,8 @@ from roadloom.ingest import file_reports, reading_lines, weather_lines
 from roadloom.models import baselines
 from roadloom.plans import backfill, libsvm, refresh, requests, sensor_folders, upsert
 from roadloom.quality import continuity, deliveries, outliers, side_tables, stuck, validation
-from roadloom.spatial import map_cells, nearest, neighbour_speeds
-from roadloom.traffic import jams, patterns, speeds, volumes
+from roadloom.spatial import map_cells, nearest, neighbour_speeds, spillback
+from roadloom.traffic import congestion, jams, patterns, speeds, volumes
 from tests.comparing import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -59,6 +59,9 @@ STATEMENTS = {
     jams.jam_episodes: jams.JAM_EPISODES_SQL,
     jams.jam_hotspots: jams.JAM_HOTSPOTS_SQL,
     jams.jam_limit_scores: jams.JAM_LIMIT_SCORES_SQL,
+    congestion.travel_time_reliability: congestion.TRAVEL_TIME_RELIABILITY_SQL,
+    congestion.congestion_delay: congestion.CONGESTION_DELAY_SQL,
+    spillback.jam_spillback: spillback.JAM_SPILLBACK_SQL,
     nearest.nearest_sensors: nearest.NEAREST_SENSORS_SQL,
     map_cells.map_cell_traffic: map_cells.MAP_CELL_TRAFFIC_SQL,
     neighbour_speeds.neighbour_speed_fill: neighbour_speeds.NEIGHBOUR_SPEED_FILL_SQL,
