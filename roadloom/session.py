@@ -1,7 +1,8 @@
-"""Helpers around the Spark session. The library works with any session and changes none of its settings."""
+"""Helpers around the Spark session. The library works with any session and leaves its settings as they are."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,17 @@ def get_session(app_name: str = "roadloom") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of Spark's settings within a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item], at_once: int = 4
 ) -> list[_Result]:

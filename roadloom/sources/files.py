@@ -42,16 +42,12 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file under another name and rename it, so that readers see all of it or nothing."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
-        self.create(draft, text)
-        self.move(draft, name)
-
-    def create(self, name: str, text: str = "") -> None:
-        """Create a small file, and the folders above it."""
-        stream = self._files.create(self._entry(name), False)
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry; raises ``FileExistsError`` if the new name is taken."""
@@ -60,10 +56,14 @@ class Folder:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
 
+    def make(self, name: str) -> None:
+        """Make a subfolder, and the folders above it."""
+        self._files.mkdirs(self._entry(name))
+
     def make_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new, random name that is removed when this application ends; return the name."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
+        self.make(name)
         self._files.deleteOnExit(self._entry(name))
         return name
 

@@ -1,38 +1,45 @@
-"""Many text folders under one root, written by one Spark job and finished one by one."""
+"""Many text folders under one root, written by one Spark job and resumable after a stop."""
 
 import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadloom.session import setting
 from roadloom.sources.files import Folder
 
-FINISHED_MARK = "_SUCCESS"
+# The folder with the lists of finished names, and how many folders one list vouches for.
+RECORD = "_finished"
+_FOLDERS_PER_LIST = 10_000
 _FILE_SYSTEM_THREADS = 16
 
 
 class TextFolders:
-    """The folders under ``root``. A folder is finished once it holds the ``_SUCCESS`` mark, and then never changes."""
+    """The folders under ``root``. A folder is finished once the record lists it, and then never changes.
+
+    Unlike a mark in each folder, the record is a table that Spark can join, and it costs no file per folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = Folder(spark, root)
 
+    def finished(self) -> DataFrame:
+        """The name of each finished ``folder``."""
+        lists = [self._root.path(name) for name in self._root.find(f"{RECORD}/*.txt")]
+        return self._spark.read.text(lists).toDF("folder")
+
     def unfinished(self, work: DataFrame) -> DataFrame:
         """The rows of ``work`` whose ``folder`` is not finished yet."""
-        finished = self._finished()
-        if not finished:
-            return work
-        return work.join(self._spark.createDataFrame(pa.table({"folder": finished})), "folder", "left_anti")
+        return work.join(self.finished(), "folder", "left_anti")
 
     def write(self, lines: DataFrame, order: Sequence[str], even_if_empty: Iterable[str] = ()) -> None:
-        """Write each ``line`` to its unfinished ``folder``, sorted by the ``order`` columns, and finish the folders.
+        """Write each ``line`` to its ``folder``, sorted by the ``order`` columns, and finish the folders.
 
-        Each folder is one file, written by one task. What an interrupted run left under a folder's name is renamed to
-        ``_unfinished-...``, where readers don't look.
+        Pass only ``unfinished`` folders. Each is one file, written by one task. Whatever already lies under its name
+        is renamed to ``_unfinished-...``, where readers don't look.
         """
         staging = f"{self._root.make_temporary('_staging')}/lines"
         ordered = lines.repartition("folder").sortWithinPartitions("folder", *order)
@@ -40,22 +47,25 @@ class TextFolders:
         staged = {path.rsplit("=", 1)[1]: path for path in self._root.find(f"{staging}/folder=*")}
         names = sorted({*staged, *even_if_empty})
         with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as threads:
-            list(threads.map(self._finish, names, map(staged.get, names)))
+            for start in range(0, len(names), _FOLDERS_PER_LIST):
+                some = names[start : start + _FOLDERS_PER_LIST]
+                list(threads.map(self._put_in_place, some, map(staged.get, some)))
+                self._root.publish_text(f"{RECORD}/{uuid.uuid4().hex}.txt", "\n".join(some))
 
     def read(self) -> DataFrame:
         """``folder`` and ``line`` of all finished folders."""
-        lines = self._spark.read.text([self._root.path(name) for name in self._finished()])
+        # By default Spark starts a task for every folder that it lists, which takes longer than the listing.
+        tasks = self._spark.sparkContext.defaultParallelism
+        with setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+            lines = self._spark.read.text([self._root.path()] if self._root.exists() else [], recursiveFileLookup=True)
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        return lines.select(folder.alias("folder"), F.col("value").alias("line"))
-
-    def _finished(self) -> list[str]:
-        return [mark.split("/")[0] for mark in self._root.find(f"[!_]*/{FINISHED_MARK}")]
+        named = lines.select(folder.alias("folder"), F.col("value").alias("line"))
+        return named.join(self.finished(), "folder", "left_semi")
 
-    def _finish(self, name: str, staged: str | None) -> None:
+    def _put_in_place(self, name: str, staged: str | None) -> None:
         if self._root.exists(name):
-            if self._root.exists(f"{name}/{FINISHED_MARK}"):
-                raise FileExistsError(self._root.path(name))
             self._root.move(name, f"_unfinished-{name}-{uuid.uuid4().hex}")
         if staged:
             self._root.move(staged, name)
-        self._root.create(f"{name}/{FINISHED_MARK}")
+        else:
+            self._root.make(name)

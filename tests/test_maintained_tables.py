@@ -18,6 +18,7 @@ from roadloom.quality.validation import reading_validation, validated_readings_t
 from roadloom.sources.files import Folder
 from roadloom.sources.stored_table import Delivery
 from roadloom.sources.tables import SCHEMAS, Tables, with_sensor_type
+from roadloom.sources.text_folders import TextFolders
 from tests.building import frame, positions, readings, weather
 from tests.comparing import assert_same_rows, lines_in, rows_of, snapshot
 
@@ -28,6 +29,12 @@ def files_of(table, *partition):
     return table.read({partition}).inputFiles()
 
 
+def finished_folders(spark, root) -> set[str]:
+    names = {name for (name,) in rows_of(TextFolders(spark, str(root)).finished())}
+    assert names == {folder.name for folder in root.glob("[!_]*")}
+    return names
+
+
 def read_outs(spark, *lines):
     rows = [(line_id, "file", line_id, "PZS", text, arrival) for line_id, arrival, text in lines]
     return frame(spark, SCHEMAS["reading_lines"], rows)
@@ -122,7 +129,7 @@ def test_a_stopped_export_is_finished_without_redoing_folders(spark, odd_dir, tm
 
     export_sensor_folders(*arguments)
     assert first.items() <= snapshot(tmp_path, "sensor_*/*").items()
-    assert len(list(tmp_path.glob("sensor_*/_SUCCESS"))) == 6
+    assert len(finished_folders(spark, tmp_path)) == 6
     times = [line.split(",")[1] for line in lines_in(tmp_path / "sensor_PZS_183")]
     assert times == sorted(times)
 
@@ -135,7 +142,7 @@ def test_after_a_stop_only_open_requests_are_run(spark, odd_dir, tmp_path):
 
     runs.run(requests, *inputs)
     assert first.items() <= snapshot(tmp_path, "request_*/*").items()
-    assert {mark.parent.name for mark in tmp_path.glob("request_*/_SUCCESS")} == {f"request_{n}" for n in range(-1, 5)}
+    assert finished_folders(spark, tmp_path) == {f"request_{n}" for n in range(-1, 5)}
     assert lines_in(tmp_path / "request_-1") == lines_in(tmp_path / "request_0") != []
     assert rows_of(runs.rejected.read().groupBy("verdict").count()) == [
         ("bad_interval", 2),

@@ -1,6 +1,7 @@
 """Stored tables, text folders and scratch space, above all what they do when a job stops halfway."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -86,7 +87,21 @@ def test_finished_text_folders_stay_and_unfinished_ones_are_replaced(spark, tmp_
     folders.write(folders.unfinished(lines), ["position"], even_if_empty=["three"])
     assert snapshot(tmp_path / "one") == finished
     assert [lines_in(tmp_path / name) for name in ("one", "two", "three")] == [["a", "b"], ["c"], []]
-    assert (tmp_path / "three/_SUCCESS").exists()
+    assert (tmp_path / "three").is_dir()
+    assert rows_of(folders.finished()) == [("one",), ("three",), ("two",)]
+    assert rows_of(folders.read()) == [("one", "a"), ("one", "b"), ("two", "c")]
+
+
+def test_text_folders_that_a_stop_kept_from_the_record_are_written_again(spark, tmp_path, monkeypatch):
+    folders = TextFolders(spark, str(tmp_path / "export"))
+    lines = frame(spark, "folder string, line string", [("one", "a"), ("two", "b")])
+    assert rows_of(folders.read()) == []
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "publish_text", Mock(side_effect=ConnectionError))
+        folders.write(lines, ["line"])
+    assert rows_of(folders.read()) == []
+    folders.write(folders.unfinished(lines), ["line"])
+    assert rows_of(folders.read()) == rows_of(lines)
 
 
 def test_a_move_never_replaces(spark, tmp_path):
