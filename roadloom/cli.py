@@ -2,8 +2,8 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from roadloom.catalog import STREAM_JOBS, TABLE_JOBS
 from roadloom.domain import JAM_LIMIT, check_jam_limit
@@ -20,6 +20,8 @@ from roadloom.streaming.forecast import LiveSpeedForecast
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.segments import LiveFeatures
 
+_NO_DEFAULT = (None, inspect.Parameter.empty)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Refused arguments end the program with a message and exit status 2."""
@@ -62,9 +64,12 @@ def _archive(options: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run a batch job on a folder of input tables."""
     job = TABLE_JOBS[options.job]
-    if options.output and "output" not in inspect.signature(job).parameters:
-        raise ValueError(f"{options.job} stores nothing of its own; use --result to keep its rows")
-    rows = job(get_session(), options.tables, **({"output": options.output} if options.output else {}))
+    arguments = dict(_parse_setting(job, text) for text in options.set)
+    if options.output:
+        if "output" not in inspect.signature(job).parameters:
+            raise ValueError(f"{options.job} stores nothing of its own; use --result to keep its rows")
+        arguments["output"] = options.output
+    rows = job(get_session(), options.tables, **arguments)
     if options.result:
         rows.write.parquet(options.result)
     else:
@@ -78,23 +83,46 @@ def _train_live(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Start or resume a streaming job. Without --every it works off what has arrived, shows its result and ends."""
-    spark, job_type, inputs = get_session(), STREAM_JOBS[options.job], {}
+    job_type = STREAM_JOBS[options.job]
+    arguments = dict(_parse_setting(job_type, text) for text in options.set)
+    spark = get_session()
     if job_type is LiveFeatures:
         tables = Tables(spark, _required(options, "tables"))
-        inputs = {"positions": tables.positions, "weather": tables.weather}
+        arguments |= {"positions": tables.positions, "weather": tables.weather}
     elif job_type is LiveSpeedForecast:
-        inputs = {"model_path": _required(options, "model")}
-    job = job_type(spark, options.root, **inputs)
+        arguments |= {"model_path": _required(options, "model")}
+    job = job_type(spark, options.root, **arguments)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(Inbox(spark, options.inbox, options.max_files), **trigger).awaitTermination()
     job.result().show(truncate=False)
 
 
 def _list(_options: Namespace) -> None:
-    """Name the batch and streaming jobs and say what each is for."""
+    """Name the batch and streaming jobs, with what each is for and the settings that --set can change."""
     for command, jobs in (("run", TABLE_JOBS), ("stream", STREAM_JOBS)):
         for name, job in jobs.items():
-            print(f"{command} {name}: {inspect.getdoc(job).splitlines()[0]}")
+            settings = "".join(f" [{setting}]" for setting in _settings_of(job))
+            print(f"{command} {name}{settings}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _settings_of(job: Callable) -> dict[str, object]:
+    """A job's parameters that have a default value, with that value."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default not in _NO_DEFAULT}
+
+
+def _parse_setting(job: Callable, text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    defaults = _settings_of(job)
+    if name not in defaults:
+        raise ValueError(f"there is no setting {name!r}; this job has: {', '.join(defaults) or 'none'}")
+    return name, _parse_like(defaults[name], value)
+
+
+def _parse_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], part) for part in text.split(","))
+    return type(default).fromisoformat(text) if isinstance(default, date) else type(default)(text)
 
 
 def _required(options: Namespace, name: str) -> str:
@@ -116,6 +144,11 @@ def _parser() -> ArgumentParser:
     csv.add_argument("--strict", action="store_true", help="fail on a value that doesn't parse, instead of using null")
     csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
 
+    settings = ArgumentParser(add_help=False)
+    settings.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job; lists take commas"
+    )
+
     features = add_command("features", _features, csv)
     features.add_argument("readings", help="CSV readings: a file, a folder or a wildcard pattern")
     features.add_argument("sensor_type", help="PZS or ABA")
@@ -134,7 +167,7 @@ def _parser() -> ArgumentParser:
     archive.add_argument("aba", help="CSV readings of the speed-only sensors")
     archive.add_argument("target", help="the archive's folder")
 
-    run = add_command("run", _run)
+    run = add_command("run", _run, settings)
     run.add_argument("job", choices=TABLE_JOBS, metavar="job")
     run.add_argument("tables", help="the folder of the input tables")
     run.add_argument("--output", help="where a job keeps its tables, exports or model; otherwise they are temporary")
@@ -145,7 +178,7 @@ def _parser() -> ArgumentParser:
     train_live.add_argument("model", help="a new folder for the model")
     train_live.add_argument("--until", type=datetime.fromisoformat, default=TRAINING_END, help="end of the training")
 
-    stream = add_command("stream", _stream)
+    stream = add_command("stream", _stream, settings)
     stream.add_argument("job", choices=STREAM_JOBS, metavar="job")
     stream.add_argument("inbox", help="the folder with one subfolder of Parquet deliveries per input table")
     stream.add_argument("root", help="the folder for the job's tables and saved progress")

@@ -23,7 +23,7 @@ LOCAL_ZONE = "Europe/Berlin"
 
 # The usual segment length in minutes, and the mean speed in km/h below which a segment counts as jammed.
 SEGMENT_MINUTES = 15
-JAM_LIMIT = 30
+JAM_LIMIT = 30.0
 
 
 def checked_sensor_type(sensor_type: str) -> str:

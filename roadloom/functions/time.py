@@ -104,14 +104,12 @@ def in_period(ts: ColumnOrName, start: datetime = STUDY_START, end: datetime = S
 
 def local_time(ts: ColumnOrName, zone: str) -> Column:
     """The time that the clocks of ``zone`` show at ``ts``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+    return instant(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * _local_micros(ts, zone)
 
 
 def local_day(ts: ColumnOrName, zone: str) -> Column:
     """The date that the clocks of ``zone`` show at ``ts``."""
-    # This runs on raw readings, where ``local_time`` is too slow: it looks both zones up again for every row.
-    wall_clock = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(epoch_micros(ts)), zone))
-    return F.date_from_unix_date(floor_div(wall_clock, DAY * MINUTE_MICROS).cast("int"))
+    return F.date_from_unix_date(floor_div(_local_micros(ts, zone), DAY * MINUTE_MICROS).cast("int"))
 
 
 def local_day_minutes(day: ColumnOrName, zone: str) -> Column:
@@ -122,3 +120,8 @@ def local_day_minutes(day: ColumnOrName, zone: str) -> Column:
 
     day = as_column(day)
     return floor_div(micros_between(midnight(day), midnight(F.date_add(day, 1))), MINUTE_MICROS).cast("int")
+
+
+def _local_micros(ts: ColumnOrName, zone: str) -> Column:
+    # ``convert_timezone`` would be shorter, but it looks both zones up again for every row.
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(epoch_micros(ts)), zone))

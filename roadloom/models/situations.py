@@ -12,6 +12,7 @@ from roadloom.features.clean import with_latest_weather
 from roadloom.functions.time import HOUR, day_type, next_segment_start, segment_start, slot_of_day
 from roadloom.models.profile import sensor_areas
 from roadloom.operators.segments import attributable, numbered, time_span, timeline, value_at
+from roadloom.operators.skew import Lookup
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Weather
 
@@ -45,8 +46,8 @@ def describe_situations(readings: DataFrame, positions: DataFrame, weather: Weat
     own = materialize(_own_history(numbered(located)))
     areas = own.where(F.col("area").isNotNull()).groupBy("area", "target_start")
     areas = areas.agg(*(F.avg(name).alias(f"area_{name}") for name in ("to_mean", "to_closing")))
-    # The quarter hour in the key spreads even the most crowded area over many tasks.
-    return own.join(areas, ["area", "target_start"], "left").drop("area").fillna(0.0, list(ALL_FEATURES))
+    situations = Lookup(materialize(areas), "area", "target_start").join(own, "left").drop("area")
+    return situations.fillna(0.0, list(ALL_FEATURES))
 
 
 def _own_history(segments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadloom.functions.columns import sum_of
 from roadloom.functions.geo import cartesian, chord_m, distance_m
+from roadloom.operators.skew import fan_out
 from roadloom.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -29,7 +30,8 @@ def pairs_within(places: DataFrame, others: DataFrame, radius_m: float) -> DataF
 
     Both need a ``place`` column. Collapse rows that share a place first.
     """
-    return _pairs(places, others, F.lit(radius_m), by=[])
+    radius = F.lit(radius_m)
+    return _close_enough(fan_out(*_by_cell(places, others, radius, by=[]), "cell"), radius)
 
 
 def nearest_candidates(places: DataFrame, others: DataFrame, wanted: int, radius_m: float) -> DataFrame:
@@ -48,8 +50,9 @@ def nearest_candidates(places: DataFrame, others: DataFrame, wanted: int, radius
     finest_filled = F.max(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(0))
     searches = on_every_level(places).withColumn("cell", cell).join(filled, ["level", "cell"], "left")
     searches = searches.groupBy("place").agg(finest_filled.alias("level"))
-    pairs = _pairs(searches, others.withColumn("level", levels), radius_m / F.pow(2, "level"), by=["level"])
-    return pairs.drop("level")
+    radius = radius_m / F.pow(2, "level")
+    searching, indexed = _by_cell(searches, others.withColumn("level", levels), radius, by=["level"])
+    return _close_enough(searching.join(indexed, ["level", "cell"]), radius).drop("level")
 
 
 def chain_links(
@@ -109,13 +112,17 @@ def _in_cells_around(rows: DataFrame, low: Column, high: Column, reach: Column,
     return rows.withColumn("cell", F.struct(*_AXES)).drop(*_AXES)
 
 
-def _pairs(places: DataFrame, others: DataFrame, radius: Column, by: list[str]) -> DataFrame:
+def _by_cell(places: DataFrame, others: DataFrame, radius: Column, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the join: each place in every ``cell`` that its search reaches, each ``other`` in its own."""
     reach, point = radius * _MARGIN, F.col("point")
     searching = _in_cells_around(places.withColumn("point", cartesian("place")), point, point, reach, 2 * reach)
     other = F.struct(*(name for name in others.columns if name not in by))
-    indexed = others.select(*by, _cell(cartesian("place"), 2 * reach).alias("cell"), other.alias("other"))
-    pairs = searching.join(indexed, [*by, "cell"]).withColumn("distance_m", distance_m("place", "other.place"))
-    return pairs.where(F.col("distance_m") <= radius).drop("cell", "point")
+    return searching, others.select(*by, _cell(cartesian("place"), 2 * reach).alias("cell"), other.alias("other"))
+
+
+def _close_enough(pairs: DataFrame, radius: Column) -> DataFrame:
+    measured = pairs.withColumn("distance_m", distance_m("place", "other.place"))
+    return measured.where(F.col("distance_m") <= radius).drop("cell", "point")
 
 
 def _summarise_cells(members: DataFrame, by: list[str]) -> DataFrame:

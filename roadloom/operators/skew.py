@@ -13,6 +13,9 @@ BROADCAST_ROWS = 1_000_000
 # The most rows of one key that a single task is asked to handle.
 GROUP_ROWS = 1_000_000
 
+# The same for a join in which every row can meet thousands of partners.
+FANNING_ROWS = 1_000
+
 
 class Lookup:
     """A side table that is counted once and can then be joined to any number of large frames.
@@ -64,6 +67,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def fan_out(rows: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
+    """Join different ``rows`` to their many ``partners`` each, so that no task gets all the pairs of a crowded key."""
+    return Lookup(partners, *keys, group_rows=FANNING_ROWS).join(spread(rows, *rows.columns))
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame | None:
     """The keys with more than ``group_rows`` rows, as ``crowded_<key>``, and the ``shares`` that each needs."""
     sizes = rows.groupBy(*(F.col(key).alias(f"crowded_{key}") for key in keys))

@@ -7,6 +7,7 @@ from roadloom.domain import SEGMENT_MINUTES
 from roadloom.functions.measures import covered_minutes
 from roadloom.functions.time import DAY, day_of, duration, in_period, segment_number, segment_start
 from roadloom.operators.segments import ATTRIBUTABLE_SQL, QUARTER_HOUR_SQL, READINGS_SQL, attributable
+from roadloom.operators.skew import spread
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Tables
 
@@ -30,7 +31,7 @@ def measure_daily_coverage(readings: DataFrame) -> DataFrame:
     )
     # The list of days is bounded by the calendar: a century takes 150 kilobytes.
     days = reported.select("day").distinct().agg(F.collect_list("day")).scalar()
-    expected = reported.select(*_SENSOR).distinct().withColumn("days", days)
+    expected = spread(reported.select(*_SENSOR).distinct(), *_SENSOR).withColumn("days", days)
     expected = expected.select(*_SENSOR, F.explode("days").alias("day"))
     every_day = expected.join(reported, [*_SENSOR, "day"], "left").fillna(0)
     return every_day.withColumn("coverage", F.col("covered_minutes") / DAY)

@@ -15,7 +15,7 @@ from roadloom.functions.time import start_of_segment
 from roadloom.operators.places import SENSOR_DISTANCES_SQL, sensor_places
 from roadloom.operators.proximity import pairs_within
 from roadloom.operators.segments import PZS_SPEEDS_SQL, numbered, segment_speeds
-from roadloom.operators.skew import Lookup, spread
+from roadloom.operators.skew import fan_out, spread
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Tables
 
@@ -60,7 +60,7 @@ def estimate_from_neighbours(speeds: DataFrame, positions: DataFrame, radius_m:
             (F.sum(F.col("weight") * F.col("speed_sum")) / F.sum(F.col("weight") * F.col("reporting"))).alias("mean"),
         )
     )
-    offered = Lookup(materialize(estimates), "place").join(sensors)
+    offered = fan_out(sensors, materialize(estimates), "place")
     return offered.join(segments, ["sensor_id", "block", "slot"], "left_anti").select(
         "sensor_id",
         start_of_segment(F.col("block") * _BLOCK + F.col("slot")).alias("segment_start"),

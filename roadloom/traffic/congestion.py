@@ -30,12 +30,11 @@ def measure_reliability(speeds: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     ``travel_time_index`` is the mean, and ``planning_time_index`` what is enough in 19 of 20 quarter hours.
     ``buffer_index`` is the share by which the second exceeds the first.
     """
-    clock = local_time("segment_start", zone)
-    peaks = {name: F.hour(clock).between(*hours) for name, hours in PEAK_HOURS.items()}
-    period = first_that_applies({"weekend": day_type(clock) == "weekend"} | peaks, otherwise="off_peak")
+    peaks = {name: F.hour("clock").between(*hours) for name, hours in PEAK_HOURS.items()}
+    period = first_that_applies({"weekend": day_type("clock") == "weekend"} | peaks, otherwise="off_peak")
     stretch = F.greatest(F.col("free_flow_velocity") / F.col("velocity"), F.lit(1.0))
     periods = (
-        speeds.withColumn("free_flow_velocity", _free_flow_velocity())
+        speeds.withColumns({"free_flow_velocity": _free_flow_velocity(), "clock": local_time("segment_start", zone)})
         .groupBy("sensor_id", period.alias("period"), "free_flow_velocity")
         .agg(
             F.count("*").alias("segments"),

@@ -80,7 +80,8 @@ class CoverageSummaries:
             "level",
             F.coalesce("day", "week").alias("period_start"),
             "readings",
-            *(F.hll_sketch_estimate(name).alias(name) for name in _DISTINCT),
+            # A union with itself makes a sketch forget the order of its input, so equal data give equal estimates.
+            *(F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in _DISTINCT),
         )
 
 

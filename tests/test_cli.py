@@ -3,7 +3,7 @@ import pytest
 from roadloom.catalog import STREAM_JOBS, TABLE_JOBS
 from roadloom.cli import main
 from tests.building import reading, write_table
-from tests.comparing import lines_in
+from tests.comparing import lines_in, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +43,17 @@ def test_run_refuses_an_output_that_the_job_would_not_use(odd_dir, tmp_path):
         main(["run", "sensor_ids", odd_dir, f"--output={tmp_path}"])
 
 
+def test_settings_reach_the_job_with_their_types(spark, odd_dir, tmp_path):
+    main(["run", "multi_interval_features", odd_dir, "--set=intervals=5,30", f"--result={tmp_path}/result"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result").select("interval_minutes").distinct()) == [(5,), (30,)]
+
+
+@pytest.mark.parametrize("setting", ["training_end=soon", "training_start=2014-10-01"])
+def test_a_bad_setting_is_refused(odd_dir, setting):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "speed_forecast", odd_dir, f"--set={setting}"])
+
+
 def test_a_stream_works_off_its_inbox_with_a_trained_model(odd_dir, tmp_path, capsys):
     write_table(tmp_path / "inbox/aba_readings/1.parquet", "aba_readings", [reading(182, "2014-11-01 08:01", 0, 61.5)])
     main(["train-live", odd_dir, f"{tmp_path}/model"])

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadloom.operators.instants import latest_versions
 from roadloom.operators.percentiles import histogram, medians, percentiles
-from roadloom.operators.skew import Lookup
+from roadloom.operators.skew import Lookup, split_crowded
+from roadloom.quality.deliveries import REPEATED_READINGS_SQL, find_repeats
 from roadloom.quality.outliers import SPEED_OUTLIERS_SQL, find_speed_outliers
 from roadloom.quality.stuck import STUCK_SENSOR_RUNS_SQL, find_stuck_runs
 from roadloom.sources.tables import Tables
@@ -16,14 +18,30 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_salted_lookup_joins_like_a_plain_join(spark, how):
+@pytest.mark.parametrize("group_rows", [40, 1000], ids=["crowded", "even"])
+def test_a_lookup_too_large_to_broadcast_joins_like_a_plain_join(spark, how, group_rows):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 != 0, F.col("id") % 20).alias("key")
     rows = spark.range(0, 600, numPartitions=6).select(key, (F.col("id") % 2).alias("value"))
     side = frame(spark, "key bigint, label string", [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (99, "e")])
-    joined = Lookup(side, "key", broadcast_rows=0, group_rows=40).join(rows, how)
+    joined = Lookup(side, "key", broadcast_rows=0, group_rows=group_rows).join(rows, how)
     assert rows_of(joined) == rows_of(rows.join(side, "key", how))
 
 
+def test_null_can_be_a_crowded_key(spark):
+    ordinary, crowded = split_crowded(frame(spark, "key bigint", [(None,)] * 3 + [(1,)]), ["key"], group_rows=2)
+    assert (rows_of(ordinary), rows_of(crowded)) == ([(1,)], [(None,)] * 3)
+
+
+def test_latest_versions_on_crowded_days(spark, odd_dir):
+    readings = Tables(spark, odd_dir).pzs
+    assert_same_rows(latest_versions(readings, group_rows=20), latest_versions(readings))
+
+
+def test_repeats_on_crowded_days(spark, odd_dir):
+    found = find_repeats(Tables(spark, odd_dir).readings, group_rows=20)
+    assert_same_rows(found, run_sql(REPEATED_READINGS_SQL, odd_dir))
+
+
 def test_outliers_in_crowded_hours(spark, odd_dir):
     found = find_speed_outliers(Tables(spark, odd_dir).pzs, group_rows=12)
     assert_same_rows(found, run_sql(SPEED_OUTLIERS_SQL, odd_dir))

@@ -32,7 +32,8 @@ def test_smoothing_follows_the_recursion_through_long_series_and_breaks(spark, a
             forecast = smoothed if step <= 8 else None
             smoothed = speed if forecast is None else alpha * speed + (1 - alpha) * forecast
             rows.append((sensor, start, speed))
-            expected.append((sensor, str(start), speed, *(pytest.approx(x, rel=1e-11) for x in (forecast, smoothed))))
+            close = (None if value is None else pytest.approx(value, rel=1e-11) for value in (forecast, smoothed))
+            expected.append((sensor, str(start), speed, *close))
     speeds = frame(spark, "sensor_id bigint, segment_start timestamp_ntz, velocity double", rows[::-1])
     assert rows_of(smooth_exponentially(speeds, alpha)) == expected
 

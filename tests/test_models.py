@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from roadloom.models import day_shapes, flow, next_segment, per_sensor, reconstruction, selection
+from roadloom.models import day_shapes, flow, intervals, next_segment, per_sensor, reconstruction, selection
 from roadloom.models.learning import TRAINING_END
 from roadloom.models.live_speed import LiveSpeedModel, live_totals, train_live_model
 from roadloom.models.situations import describe_situations
@@ -58,14 +58,35 @@ def test_the_jam_forecast_ranks_jams_above_free_traffic(spark, medium_dir):
     assert area_under_curve >= 0.8
 
 
+def test_forecast_intervals_hold_about_nine_in_ten_unseen_speeds(spark, medium_dir):
+    rows = to_pandas(intervals.speed_forecast_intervals(spark, medium_dir), "lower")
+    assert len(rows) > 5000 and rows.predicted.between(rows.lower, rows.upper).all()
+    assert rows.velocity.between(rows.lower, rows.upper).mean() == pytest.approx(0.9, abs=0.04)
+
+
+def test_rare_states_of_traffic_take_the_margins_of_all_states(spark):
+    calm = [(0.0, 50.0, 50.0 + error) for error in (-1, 0, 2) * 40]
+    schema = "to_mean double, predicted double, target_velocity double"
+    margins = intervals.calibrate(frame(spark, schema, calm + [(99.0, 20.0, 5.0), (99.0, 20.0, 60.0)] * 20))
+    bounded = intervals.with_intervals(frame(spark, schema, [(0.0, 50.0), (99.0, 10.0)]), margins)
+    assert rows_of(bounded.select("predicted", "lower", "upper")) == [(10.0, 0.0, 50.0), (50.0, 49.0, 52.0)]
+
+
 @pytest.mark.parametrize(
-    "job, forecast", [(next_segment.speed_forecast, "predicted"), (next_segment.jam_forecast, "probability")]
+    "job, forecast",
+    [
+        (next_segment.speed_forecast, "predicted"),
+        (next_segment.jam_forecast, "probability"),
+        (intervals.speed_forecast_intervals, "upper"),
+    ],
 )
 def test_forecasts_one_segment_ahead_cannot_see_their_segment(spark, odd_dir, tmp_path, job, forecast):
-    labels = [(*key, ts, jam if ts < TRAINING_END or jam is None else True) for *key, ts, jam in odd_tables()["jam_labels"]]
+    labels = odd_tables()["jam_labels"]
+    labels = [(*key, ts, jam if ts < TRAINING_END or jam is None else True) for *key, ts, jam in labels]
     changed = tampered(tmp_path, lambda row: row["ts"] >= LAST_MORNING, LAST_MORNING, jam_labels=labels)
+    unaffected = f"segment_start <= TIMESTAMP_NTZ '{LAST_MORNING}'"
     one, other = (
-        job(spark, folder).where(f"segment_start <= TIMESTAMP_NTZ '{LAST_MORNING}'").select("sensor_id", "segment_start", forecast)
+        job(spark, folder).where(unaffected).select("sensor_id", "segment_start", forecast)
         for folder in (odd_dir, changed)
     )
     assert one.where(f"segment_start = TIMESTAMP_NTZ '{LAST_MORNING}'").count() > 0
@@ -89,7 +110,8 @@ def test_flow_estimates_beat_the_mean_flow_at_sites_with_both_types(spark, mediu
     mean_flow = counted.flow[~counted.sensor_id.isin(rows.sensor_id)].mean()
     rows = rows.dropna()
     assert len(rows) > 500
-    assert (rows.estimated_flow - rows.measured_flow).abs().mean() <= 0.8 * (mean_flow - rows.measured_flow).abs().mean()
+    plain_error = (mean_flow - rows.measured_flow).abs().mean()
+    assert (rows.estimated_flow - rows.measured_flow).abs().mean() <= 0.8 * plain_error
 
 
 def test_flow_estimates_ignore_the_counts_at_their_own_sites(spark, tmp_path):
@@ -150,9 +172,11 @@ def test_sensor_models_are_the_least_squares_fits_where_those_are_unique(spark):
 
 
 def test_day_shapes_form_tight_clusters_whose_means_are_stored(spark, medium_dir, tmp_path):
-    rows = to_pandas(day_shapes.daily_pattern_clusters(spark, medium_dir, str(tmp_path)), "distance").set_index("sensor_id")
+    clustered = day_shapes.daily_pattern_clusters(spark, medium_dir, str(tmp_path))
+    rows = to_pandas(clustered, "distance").set_index("sensor_id")
     readings = Tables(spark, medium_dir).pzs.toArrow().to_pandas().query("registration >= 0").dropna(subset="ts")
-    flows = readings.groupby(["sensor_id", readings.ts.dt.hour]).registration.mean().unstack(fill_value=0).loc[rows.index]
+    hourly = readings.groupby(["sensor_id", readings.ts.dt.hour]).registration.mean()
+    flows = hourly.unstack(fill_value=0).loc[rows.index]
     profiles = flows.div(flows.sum(axis=1), axis=0)
     clusters = profiles.groupby(rows.cluster.values)
     np.testing.assert_allclose(rows.total_flow, flows.sum(axis=1))

@@ -62,7 +62,7 @@ def test_sensor_filters_reach_the_files(spark, small_dir, csv_run, plan_of):
     assert "EqualTo(sensor_id,182)" in plan_of(one_sensor)
 
 
-def test_a_side_table_beyond_the_limit_is_joined_on_salted_keys(spark, plan_of):
-    rows, side = spark.range(100), spark.range(10)
-    assert "salt" not in plan_of(Lookup(side, "id", broadcast_rows=10).join(rows))
-    assert "salt" in plan_of(Lookup(side, "id", broadcast_rows=9).join(rows))
+def test_a_crowded_key_is_salted_if_the_side_table_is_beyond_the_limit(spark, plan_of):
+    rows, side = spark.range(100).select(F.least("id", F.lit(5)).alias("id")), spark.range(10)
+    assert "salt" not in plan_of(Lookup(side, "id", broadcast_rows=10, group_rows=20).join(rows))
+    assert "salt" in plan_of(Lookup(side, "id", broadcast_rows=9, group_rows=20).join(rows))

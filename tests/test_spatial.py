@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadloom.operators.graph import connected_components, shortest_routes
 from roadloom.operators.places import sensor_places
 from roadloom.operators.proximity import chain_links
-from roadloom.spatial.corridors import group_into_corridors, route_to_sources
+from roadloom.spatial.corridors import group_into_corridors, route_to_sources, speeds_by_corridor
 from roadloom.spatial.jam_clusters import trace_jams
 from roadloom.spatial.nearest import find_nearest
 from tests.building import frame, positions
@@ -37,7 +37,8 @@ PLACES = scatter()
 def position_rows(spark):
     rows = [(sensor, *place) for sensor, place in PLACES.items()]
     later = [(sensor, 90.0, 180.0) for sensor in PLACES]
-    return positions(spark, [*rows, *rows[:9], *later[:9], (None, 52.5, 13.4), (20_000, 91.0, 0.0), (20_001, None, 1.0)])
+    unusable = [(None, 52.5, 13.4), (20_000, 91.0, 0.0), (20_001, None, 1.0)]
+    return positions(spark, [*rows, *rows[:9], *later[:9], *unusable])
 
 
 def metres(one: int, other: int) -> float:
@@ -72,6 +73,17 @@ def test_corridors(position_rows):
     assert rows_of(group_into_corridors(position_rows)) == expected
 
 
+def test_a_corridor_moves_at_the_speed_of_a_trip_along_it(spark):
+    road = positions(spark, [(1, 48.0, 11.0), (2, 48.004, 11.0), (3, 48.008, 11.0), (4, 50.0, 11.0), (5, None, None)])
+    start = "2014-10-20 08:00:00"
+    rows = [(sensor, start, speed) for sensor, speed in ((2, 20.0), (3, 80.0), (4, 30.0), (5, 10.0))]
+    speeds = frame(spark, "sensor_id bigint, segment_start timestamp_ntz, velocity double", rows)
+    assert rows_of(speeds_by_corridor(speeds, group_into_corridors(road))) == [
+        (1, start, 3, 2, 1, pytest.approx(32.0), 20.0),
+        (4, start, 1, 1, 0, pytest.approx(30.0), 30.0),
+    ]
+
+
 def test_links_connect_the_same_sensors_when_cells_have_to_be_split(position_rows):
     nodes = sensor_places(position_rows).withColumnRenamed("sensor_id", "node")
     links = rows_of(chain_links(nodes, 700, direct_comparisons=1))

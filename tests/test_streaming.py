@@ -3,9 +3,11 @@
 from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from roadloom.features.table import segment_features
+from roadloom.models.learning import TRAINING_END
 from roadloom.models.live_speed import LiveSpeedModel, live_totals, train_live_model
 from roadloom.sources.stored_table import Delivery
 from roadloom.sources.tables import Tables
@@ -121,8 +123,8 @@ def test_sliding_windows_take_in_late_readings_across_midnight(feed):
 
 
 def test_a_late_reading_bridges_two_spells_even_if_one_ends_days_later(feed):
-    times = [f"2014-10-{day} {hour:02}:{minute}0" for day in (21, 22) for hour in range(24) for minute in range(6)]
-    long_spell = [reading(1, ts, 1, 20.0) for ts in [f"{DAY} 12:20", *(f"{DAY} {t[11:]}" for t in times[75:144]), *times]]
+    times = pd.date_range(f"{DAY} 12:20", "2014-10-22 23:50", freq="10min")
+    long_spell = [reading(1, str(ts), 1, 20.0) for ts in times]
     job = feed(
         SlowTrafficAlerts,
         {"pzs_readings": [reading(1, f"{DAY} 12:00", 1, 9.0), *long_spell, reading(2, DAY, 1, 5.0)]},
@@ -157,12 +159,15 @@ def test_weather_reaches_segments_that_were_stored_before_it(feed):
         },
         {"rainfall_series": [(f"{DAY} 08:00", 0.1), (f"{DAY} 08:00", 0.3), (None, 9.0)]},
     )
-    assert rows_of(job.result()) == [(1, f"{DAY} 08:15:00", 1, 50.0, 5.0, 0.3), (1, f"{DAY} 09:00:00", 1, 0.0, None, None)]
+    assert rows_of(job.result()) == [
+        (1, f"{DAY} 08:15:00", 1, 50.0, 5.0, 0.3),
+        (1, f"{DAY} 09:00:00", 1, 0.0, None, None),
+    ]
 
 
 def test_live_forecasts_equal_those_from_all_readings_at_once(spark, odd_dir, feed, tmp_path):
     readings, path = Tables(spark, odd_dir).aba, str(tmp_path / "model")
-    train_live_model(readings, path, "2014-10-30")
+    train_live_model(readings, path, TRAINING_END)
     forecasts = feed(partial(LiveSpeedForecast, model_path=path), *scattered("aba_readings")).result()
     at_once = LiveSpeedModel(spark, path).forecast(live_totals(readings.where("ts >= TIMESTAMP_NTZ '2014-10-30'")))
     assert_same_rows(forecasts, at_once.select(forecasts.columns))
