@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +19,16 @@ from roadloom.functions.columns import ColumnOrName, as_column
 TRAINING_END = datetime(2014, 10, 30)
 
 
-def ridge(penalty: float = 0.001) -> LinearRegression:
+def ridge(penalty: float = 0.001) -> GeneralizedLinearRegression:
     """Least squares from one pass over the data. The result doesn't depend on how the rows are partitioned."""
-    return LinearRegression(solver="normal", regParam=penalty)
+    # ``LinearRegression`` finds the same model, but then reads the data again for a summary that nothing here uses.
+    return GeneralizedLinearRegression(family="gaussian", regParam=penalty)
 
 
 def train(
     examples: DataFrame, features: Sequence[str], label: Column, estimator: Estimator, anchors: Sequence[float] = (0.0,)
 ) -> PipelineModel:
-    """Fit ``estimator`` to the examples, which should be a written table since MLlib reads it more than once.
+    """Fit ``estimator`` to the examples, which should be a written table since MLlib may read it several times.
 
     For each of the ``anchors`` a row with that label and all features zero joins them. These weigh next to nothing,
     but they give a neutral model instead of an error when there are no examples, or none of one class.

@@ -15,6 +15,7 @@ from roadloom.functions.time import HOUR, segment_start
 from roadloom.operators.segments import attributable
 from roadloom.operators.skew import Lookup
 from roadloom.operators.weather import hourly_pairs, join_hourly, paired_weather
+from roadloom.session import side_by_side
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Weather
 
@@ -55,7 +56,7 @@ class Enrichment:
 
     def materialized(self) -> "Enrichment":
         """The same, worked out once for a job that attaches it to many deliveries."""
-        return Enrichment(materialize(self.positions), materialize(self.weather))
+        return Enrichment(*side_by_side(self.weather.sparkSession, materialize, [self.positions, self.weather]))
 
     def attach(self, totals: DataFrame) -> DataFrame:
         """Turn totals of readings into totals of pairings, and ``segment_start`` into ``timestamp``."""

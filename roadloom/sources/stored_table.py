@@ -64,7 +64,8 @@ class StoredTable:
         """The current rows, of all partitions or of the given ones. Later changes don't affect the result."""
         folders = [name for name in self._head().folders if partitions is None or _partition_of(name) in partitions]
         if not folders:
-            return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self._schema))
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema)
+            return self._spark.range(1).select(*nulls).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path("data"))
         return reader.parquet(*map(self._folder.path, folders)).select(self._schema.names)
 
