@@ -10,6 +10,7 @@ from roadloom.quality import continuity, deliveries, outliers, side_tables, stuc
 from roadloom.spatial import map_cells, nearest, neighbour_speeds, spillback
 from roadloom.traffic import congestion, jams, patterns, speeds, volumes
 from tests.comparing import assert_same_rows, run_sql
+from tests.together import run_together
 
 STATEMENTS = {
     table.segment_features: table.SEGMENT_FEATURES_SQL,
@@ -72,13 +73,23 @@ STATEMENTS = {
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    return run_together(request, "job", lambda job: job(spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, small_dir):
+    return run_together(request, "job", lambda job: job(spark, small_dir))
+
+
 @each_job
-def test_on_odd_rows(spark, odd_dir, job):
+def test_on_odd_rows(on_odd_rows, odd_dir, job):
     expected = run_sql(STATEMENTS[job], odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, odd_dir), expected)
+    assert_same_rows(on_odd_rows[job].result(), expected)
 
 
 @each_job
-def test_on_sample_tables(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), run_sql(STATEMENTS[job], small_dir))
+def test_on_sample_tables(on_sample_tables, small_dir, job):
+    assert_same_rows(on_sample_tables[job].result(), run_sql(STATEMENTS[job], small_dir))

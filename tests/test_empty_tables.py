@@ -3,11 +3,17 @@
 import pytest
 
 from roadloom.catalog import TABLE_JOBS
+from tests.together import run_together
 
 # These jobs list a fixed calendar or fixed candidates, whatever the data.
 FIXED_ROWS = {"segment_calendar": 210_336, "weather_gaps": 1, "jam_limit_scores": 16}
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_together(request, "name", lambda name: TABLE_JOBS[name](spark, empty_dir))
+
+
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_every_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert TABLE_JOBS[name](spark, empty_dir).toArrow().num_rows == FIXED_ROWS.get(name, 0)
+def test_every_job_runs_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == FIXED_ROWS.get(name, 0)
