@@ -39,6 +39,11 @@ def cartesian(place: ColumnOrName) -> Column:
     )
 
 
-def chord_m(arc_m: float) -> float:
-    """The straight-line distance between two places that are ``arc_m`` apart along the surface."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+def chord_m(surface_m: float) -> float:
+    """The straight-line distance between two places that are ``surface_m`` apart along the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(surface_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def arc_m(straight_m: Column) -> Column:
+    """The inverse of ``chord_m``. Null, like any line longer than the earth is wide, gives half its circumference."""
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(straight_m / (2 * EARTH_RADIUS_M), F.lit(1.0)))

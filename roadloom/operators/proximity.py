@@ -5,14 +5,14 @@ work in proportion to the number of places, however densely those stand.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.columns import sum_of
-from roadloom.functions.geo import cartesian, chord_m, distance_m
+from roadloom.functions.geo import arc_m, cartesian, chord_m, distance_m
 from roadloom.operators.skew import fan_out
 from roadloom.sources.scratch import materialize
 
@@ -31,28 +31,33 @@ def pairs_within(places: DataFrame, others: DataFrame, radius_m: float) -> DataF
     Both need a ``place`` column. Collapse rows that share a place first.
     """
     radius = F.lit(radius_m)
-    return _close_enough(fan_out(*_by_cell(places, others, radius, by=[]), "cell"), radius)
+    return _close_enough(fan_out(*_by_cell(places, others, radius, 2 * radius, by=[]), "cell"), radius)
 
 
 def nearest_candidates(places: DataFrame, others: DataFrame, wanted: int, radius_m: float) -> DataFrame:
     """A part of ``pairs_within`` that surely holds each place's ``wanted`` nearest others, ties included.
 
-    Each place searches only as far as it must: no further than the diagonal of the smallest cell around it that holds
-    enough others. Both frames need one row per ``place``, and ``places`` keeps only that column.
+    Each place searches only as far as it must. Of the nested cells around it, any that holds enough others gives a
+    bound: the far corner of their bounding box. Both frames need one row per ``place``; ``places`` keeps no more.
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
-    cell = _cell(F.col("point"), _clique_side(radius_m) / F.pow(2, "level"))
+    side = 2 * radius_m / F.pow(2, "level")
 
     def on_every_level(rows: DataFrame) -> DataFrame:
-        return rows.select("place", cartesian("place").alias("point")).withColumn("level", levels)
-
-    filled = on_every_level(others).groupBy("level", cell.alias("cell")).count().where(F.col("count") >= wanted)
-    finest_filled = F.max(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(0))
-    searches = on_every_level(places).withColumn("cell", cell).join(filled, ["level", "cell"], "left")
-    searches = searches.groupBy("place").agg(finest_filled.alias("level"))
-    radius = radius_m / F.pow(2, "level")
-    searching, indexed = _by_cell(searches, others.withColumn("level", levels), radius, by=["level"])
-    return _close_enough(searching.join(indexed, ["level", "cell"]), radius).drop("level")
+        points = rows.select("place", cartesian("place").alias("point")).withColumn("level", levels)
+        return points.withColumn("cell", _cell(F.col("point"), side))
+
+    boxes = on_every_level(others).groupBy("level", "cell").agg(F.count("*").alias("size"), *_bounds())
+    # Spark doesn't foresee that the levels multiply the rows, and would broadcast far more than it expects.
+    filled = boxes.where(F.col("size") >= wanted).hint("merge")
+    point, low, high = F.col("point"), F.col("low"), F.col("high")
+    far_corner = _length(F.greatest(point[axis] - low[axis], high[axis] - point[axis]) for axis in _AXES)
+    reach = F.least(arc_m(F.min(far_corner)) + radius_m / 2**_FINEST_LEVEL, F.lit(radius_m)).alias("reach")
+    searches = on_every_level(places).join(filled, ["level", "cell"], "left").groupBy("place").agg(reach)
+    searches = searches.withColumn("level", F.floor(F.log2(radius_m / F.col("reach"))).cast("int"))
+    searching, indexed = _by_cell(searches, others.withColumn("level", levels), F.col("reach"), side, by=["level"])
+    pairs = searching.join(indexed.hint("merge"), ["level", "cell"])
+    return _close_enough(pairs, F.col("reach")).drop("level", "reach")
 
 
 def chain_links(
@@ -99,6 +104,17 @@ def _cell(point: Column, side: Column) -> Column:
     return _per_axis(lambda axis: F.floor(point[axis] / side))
 
 
+def _length(parts: Iterable[Column]) -> Column:
+    return F.sqrt(sum_of(part * part for part in parts))
+
+
+def _bounds() -> tuple[Column, Column]:
+    """Aggregate each ``point`` to the corners ``low`` and ``high`` of their bounding box."""
+    low = _per_axis(lambda axis: F.min(F.col("point")[axis]))
+    high = _per_axis(lambda axis: F.max(F.col("point")[axis]))
+    return low.alias("low"), high.alias("high")
+
+
 def _clique_side(radius_m: float) -> float:
     """The side of a cube in which any two places are within ``radius_m`` of each other."""
     return chord_m(radius_m) / math.sqrt(3) / _MARGIN
@@ -112,12 +128,14 @@ def _in_cells_around(rows: DataFrame, low: Column, high: Column, reach: Column,
     return rows.withColumn("cell", F.struct(*_AXES)).drop(*_AXES)
 
 
-def _by_cell(places: DataFrame, others: DataFrame, radius: Column, by: list[str]) -> tuple[DataFrame, DataFrame]:
+def _by_cell(
+    places: DataFrame, others: DataFrame, radius: Column, side: Column, by: list[str]
+) -> tuple[DataFrame, DataFrame]:
     """The two sides of the join: each place in every ``cell`` that its search reaches, each ``other`` in its own."""
-    reach, point = radius * _MARGIN, F.col("point")
-    searching = _in_cells_around(places.withColumn("point", cartesian("place")), point, point, reach, 2 * reach)
+    point = F.col("point")
+    searching = _in_cells_around(places.withColumn("point", cartesian("place")), point, point, radius * _MARGIN, side)
     other = F.struct(*(name for name in others.columns if name not in by))
-    return searching, others.select(*by, _cell(cartesian("place"), 2 * reach).alias("cell"), other.alias("other"))
+    return searching, others.select(*by, _cell(cartesian("place"), side).alias("cell"), other.alias("other"))
 
 
 def _close_enough(pairs: DataFrame, radius: Column) -> DataFrame:
@@ -131,8 +149,7 @@ def _summarise_cells(members: DataFrame, by: list[str]) -> DataFrame:
     box = F.struct(
         "cell",
         F.count("*").cast("double").alias("size"),
-        _per_axis(lambda axis: F.min(F.col("point")[axis])).alias("low"),
-        _per_axis(lambda axis: F.max(F.col("point")[axis])).alias("high"),
+        *_bounds(),
         least["node"].alias("node"),
         least["place"].alias("place"),
     )
@@ -141,7 +158,7 @@ def _summarise_cells(members: DataFrame, by: list[str]) -> DataFrame:
 
 def _box_gap(a: Column, b: Column) -> Column:
     gaps = [F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0)) for axis in _AXES]
-    return F.sqrt(sum_of(gap * gap for gap in gaps))
+    return _length(gaps)
 
 
 def _neighbouring_cells(cells: DataFrame, radius_m: float, side: float, by: list[str]) -> DataFrame:
