@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES, WEATHER_SERIES, check_interval
 from roadloom.features.table import FEATURE_COLUMNS
+from roadloom.functions.columns import floor_div
 from roadloom.functions.measures import completeness, covered_minutes, mean_speed, reading_totals
-from roadloom.functions.time import HOUR, duration, segment_number, segment_start, start_of_segment
+from roadloom.functions.time import (
+    HOUR,
+    MINUTE_MICROS,
+    duration,
+    epoch_micros,
+    segment_number,
+    segment_start,
+    start_of_segment,
+)
 from roadloom.operators.instants import LATEST_VERSIONS_SQL, latest_versions
 from roadloom.operators.places import SENSOR_PLACES_SQL, sensor_coordinates
 from roadloom.operators.segments import ATTRIBUTABLE_SQL, MEAN_SPEED_SQL, QUARTER_HOUR_SQL, segment_totals
@@ -37,18 +46,17 @@ def latest_weather(weather: Weather, max_age_minutes: int = 3 * HOUR) -> DataFra
     Each observation is offered to the few quarter hours that it can serve. That turns the as-of join with the readings
     into a plain join with a table whose size depends on the weather alone.
     """
-    last_served = segment_number(F.col("datum") + duration(max_age_minutes))
+    first_served = -floor_div(-epoch_micros("datum"), SEGMENT_MINUTES * MINUTE_MICROS)
     offers = (
         greatest_per_time(stacked_weather(weather), F.col("datum"))
-        .withColumn("number", F.explode(F.sequence(segment_number("datum"), last_served)))
-        .withColumn("segment_start", start_of_segment("number"))
-        .where(F.col("datum") <= F.col("segment_start"))
+        .withColumns({"first": first_served, "last": segment_number(F.col("datum") + duration(max_age_minutes))})
+        .withColumn("number", F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))))
     )
     columns = []
     for name in WEATHER_SERIES:
         observed_at = F.when(F.col(name).isNotNull(), F.col("datum"))
         columns += [F.max_by(name, observed_at).alias(name), F.max(observed_at).alias(f"{name}_at")]
-    return offers.groupBy("segment_start").agg(*columns)
+    return offers.groupBy("number").agg(*columns).withColumn("segment_start", start_of_segment("number")).drop("number")
 
 
 def with_latest_weather(segments: DataFrame, weather: Weather) -> DataFrame:

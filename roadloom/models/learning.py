@@ -28,7 +28,7 @@ def ridge(penalty: float = 0.001) -> GeneralizedLinearRegression:
 def train(
     examples: DataFrame, features: Sequence[str], label: Column, estimator: Estimator, anchors: Sequence[float] = (0.0,)
 ) -> PipelineModel:
-    """Fit ``estimator`` to the examples, which should be a written table since MLlib may read it several times.
+    """Fit ``estimator`` to the examples, which should be cheap to compute since MLlib may read them several times.
 
     For each of the ``anchors`` a row with that label and all features zero joins them. These weigh next to nothing,
     but they give a neutral model instead of an error when there are no examples, or none of one class.

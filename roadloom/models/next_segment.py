@@ -45,7 +45,8 @@ def label_situations(situations: DataFrame, labels: DataFrame) -> DataFrame:
 def train_jam_model(labelled: DataFrame, until: datetime) -> PipelineModel:
     """Learn the operators' verdicts on the targets that start before ``until``."""
     known = labelled.where(F.col("target_start") < instant(until))
-    return train(known, _JAM_FEATURES, F.col("jam"), LogisticRegression(regParam=0.01, maxIter=50), anchors=(0.0, 1.0))
+    classifier = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
+    return train(known, _JAM_FEATURES, F.col("jam"), classifier, anchors=(0.0, 1.0))
 
 
 def forecast_jams(model: PipelineModel, situations: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def speed_forecast(
 ) -> DataFrame:
     """Train and store a speed model, then forecast with the stored model every later segment that follows another."""
     tables, path = Tables(spark, data_dir), f"{output or scratch_folder(spark, 'speed-forecast')}/model"
-    situations = materialize(describe_situations(tables.pzs, tables.positions, tables.weather))
+    situations = describe_situations(tables.pzs, tables.positions, tables.weather)
     train_speed_model(situations, training_end).save(path)
     return forecast_speeds(PipelineModel.load(path), targets_from(situations, training_end)).select(
         "sensor_id",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadloom.session import shuffle_partitions
 from roadloom.sources.scratch import materialize
 
 # Side tables have a few fixed-width columns, so this many rows are some tens of megabytes.
@@ -64,7 +65,7 @@ def split_crowded(
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply. Spark sizes tasks by their input and would give these too few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:

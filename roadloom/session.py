@@ -17,6 +17,11 @@ def get_session(app_name: str = "roadloom") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
     """Change one of Spark's settings within a ``with`` block."""

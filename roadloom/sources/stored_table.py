@@ -23,12 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadloom.session import shuffle_partitions
 from roadloom.sources.files import Folder
 
 # A partition is the tuple of its values as text; Spark spells a null value like this in folder names.
 Partition = tuple[str | None, ...]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# With fewer shuffle parts, several days would hash to one task while others idle. Spark merges the small parts again.
+_LEAST_PARTS = 128
+
 
 class Delivery(NamedTuple):
     """Names a change so that it is applied once. The batches of one source must come in rising order."""
@@ -133,7 +137,7 @@ class StoredTable:
         name = f"data/write={uuid.uuid4()}"
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
         if self._rebalance:
-            rows = rows.hint("rebalance", *self._partition_by)
+            rows = rows.hint("rebalance", max(shuffle_partitions(self._spark), _LEAST_PARTS), *self._partition_by)
         rows.write.partitionBy(self._partition_by).parquet(self._folder.path(name))
         return self._folders_of(name)
 

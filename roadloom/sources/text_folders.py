@@ -39,7 +39,7 @@ class TextFolders:
         """Write each ``line`` to its ``folder``, sorted by the ``order`` columns, and finish the folders.
 
         Pass only ``unfinished`` folders. Each is one file, written by one task. Whatever already lies under its name
-        is renamed to ``_unfinished-...``, where readers don't look.
+        is renamed to ``_unfinished-...``, where readers don't look, unless another Spark job has marked it as complete.
         """
         staging = f"{self._root.make_temporary('_staging')}/lines"
         ordered = lines.repartition("folder").sortWithinPartitions("folder", *order)
@@ -64,6 +64,8 @@ class TextFolders:
 
     def _put_in_place(self, name: str, staged: str | None) -> None:
         if self._root.exists(name):
+            if self._root.exists(f"{name}/_SUCCESS"):
+                return
             self._root.move(name, f"_unfinished-{name}-{uuid.uuid4().hex}")
         if staged:
             self._root.move(staged, name)

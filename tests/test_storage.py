@@ -104,6 +104,13 @@ def test_text_folders_that_a_stop_kept_from_the_record_are_written_again(spark,
     assert rows_of(folders.read()) == rows_of(lines)
 
 
+def test_a_text_folder_that_another_job_completed_is_kept(spark, tmp_path):
+    frame(spark, "line string", [("theirs",)]).write.text(str(tmp_path / "one"))
+    folders = TextFolders(spark, str(tmp_path))
+    folders.write(frame(spark, "folder string, line string", [("one", "ours")]), ["line"])
+    assert rows_of(folders.read()) == [("one", "theirs")]
+
+
 def test_a_move_never_replaces(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "first")
