@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,16 +32,13 @@ class Candidate:
     estimator: Callable[[], Estimator]
 
 
+_TREE = partial(DecisionTreeRegressor, minInstancesPerNode=20, seed=0)
+_FOREST = partial(RandomForestRegressor, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=0)
 CANDIDATES = (
     *(Candidate("ridge", "penalty=0.001", feature_set, partial(ridge, 0.001)) for feature_set in FEATURE_SETS),
     Candidate("ridge", "penalty=1", "all", partial(ridge, 1.0)),
-    Candidate("tree", "depth=6", "recent+daily", partial(DecisionTreeRegressor, maxDepth=6, minInstancesPerNode=20)),
-    Candidate(
-        "forest",
-        "trees=8 depth=7",
-        "all",
-        partial(RandomForestRegressor, numTrees=8, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="0.6"),
-    ),
+    Candidate("tree", "depth=6", "recent+daily", partial(_TREE, maxDepth=6)),
+    Candidate("forest", "trees=8 depth=7", "all", partial(_FOREST, numTrees=8, maxDepth=7)),
 )
 _NAME = ("model", "settings", "feature_set")
 
@@ -53,13 +50,13 @@ def backtest(situations: DataFrame, candidates: Sequence[Candidate], days: Seque
     """
     judged = situations.where(F.col("target_velocity").isNotNull())
 
-    def forecast_day(trial: tuple[Candidate, datetime]) -> DataFrame:
+    def fit(trial: tuple[Candidate, datetime]) -> PipelineModel:
         candidate, day = trial
-        model = train_speed_model(judged, day, candidate.estimator(), FEATURE_SETS[candidate.feature_set])
-        forecasts = forecast_speeds(model, judged.where(in_period("target_start", day, day + timedelta(days=1))))
-        return forecasts.withColumns({name: F.lit(getattr(candidate, name)) for name in _NAME})
+        return train_speed_model(judged, day, candidate.estimator(), FEATURE_SETS[candidate.feature_set])
 
-    forecasts = side_by_side(situations.sparkSession, forecast_day, product(candidates, days))
+    trials = list(product(candidates, days))
+    models = dict(zip(trials, side_by_side(situations.sparkSession, fit, trials, at_once=len(candidates))))
+    forecasts = (_forecast_day(judged, day, {each: models[each, day] for each in candidates}) for day in days)
     by_day = reduce(DataFrame.unionByName, forecasts).groupBy(*_NAME, day_of("target_start").alias("test_day"))
     scores = by_day.agg(
         F.count("*").alias("forecasts"),
@@ -98,5 +95,15 @@ def forecast_model_selection(
     return select_speed_model(situations, path, [first_day + timedelta(days=offset) for offset in range(days)])
 
 
+def _forecast_day(situations: DataFrame, day: datetime, models: dict[Candidate, PipelineModel]) -> DataFrame:
+    """A row for each candidate and each of the day's targets. All candidates share one scan."""
+    rows, forecasts = situations.where(in_period("target_start", day, day + timedelta(days=1))), []
+    for index, (candidate, model) in enumerate(models.items()):
+        rows = forecast_speeds(model, rows).withColumnRenamed("predicted", f"predicted_{index}")
+        names = (F.lit(getattr(candidate, name)).alias(name) for name in _NAME)
+        forecasts.append(F.struct(*names, F.col(f"predicted_{index}").alias("predicted")))
+    return rows.select("target_start", "target_velocity", "velocity", F.inline(F.array(*forecasts)))
+
+
 def _rmse(forecast: str) -> Column:
     return F.sqrt(F.avg((F.col(forecast) - F.col("target_velocity")) ** 2))

@@ -1,7 +1,7 @@
 """Joins by distance, as equi-joins on the cells of a grid.
 
-All three are exact. ``pairs_within`` lists every close pair, for results that are about every pair. The other two do
-work in proportion to the number of places, however densely those stand.
+All three are exact. ``pairs_within`` lists every close pair, for results that are about every pair. The other two use
+finer cells where places stand densely, so that a crowd is never compared with itself pair by pair.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadloom.functions.columns import sum_of
 from roadloom.functions.geo import arc_m, cartesian, chord_m, distance_m
-from roadloom.operators.skew import fan_out
+from roadloom.operators.skew import Lookup, fan_out
 from roadloom.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -38,7 +38,8 @@ def nearest_candidates(places: DataFrame, others: DataFrame, wanted: int, radius
     """A part of ``pairs_within`` that surely holds each place's ``wanted`` nearest others, ties included.
 
     Each place searches only as far as it must. Of the nested cells around it, any that holds enough others gives a
-    bound: the far corner of their bounding box. Both frames need one row per ``place``; ``places`` keeps no more.
+    bound: the far corner of their bounding box. Both frames need one row per ``place``. Further columns of
+    ``places`` are dropped.
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
     side = 2 * radius_m / F.pow(2, "level")
@@ -78,8 +79,8 @@ def chain_links(
         return points.withColumn("cell", _cell(F.col("point"), F.lit(side / 2**level)))
 
     cells = materialize(_summarise_cells(members(0), by))
-    hubs = cells.select(*by, "cell", F.col("box.node").alias("other"))
-    links = members(0).join(hubs, [*by, "cell"]).select("node", "other").where(F.col("node") != F.col("other"))
+    hubs = Lookup(cells.select(*by, "cell", F.col("box.node").alias("other")), *by, "cell")
+    links = hubs.join(members(0)).select("node", "other").where(F.col("node") != F.col("other"))
 
     pairs = _neighbouring_cells(cells, radius_m, side, by)
     for level in count():

@@ -63,6 +63,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
         self._rebalance = rebalance
+        self._last_seen: _Commit | None = None
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. Later changes don't affect the result."""
@@ -130,8 +131,11 @@ class StoredTable:
         return [self._folder.path(name) for name in self._folders_of("data/write=*") if name not in current]
 
     def _head(self) -> _Commit:
-        name = self._folder.find_last("commits/*.json")
-        return _Commit(**json.loads(self._folder.read_text(name))) if name else _Commit()
+        """The newest commit. A stream leaves thousands, so they are listed only if someone else has added one."""
+        if self._last_seen is None or self._folder.exists(_commit_name(self._last_seen.number + 1)):
+            name = self._folder.find_last("commits/*.json")
+            self._last_seen = _Commit(**json.loads(self._folder.read_text(name))) if name else _Commit()
+        return self._last_seen
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"data/write={uuid.uuid4()}"
@@ -148,7 +152,12 @@ class StoredTable:
         kept = [name for name in head.folders if _partition_of(name) not in replaced]
         batches = head.last_batches | ({delivery.source: delivery.batch} if delivery else {})
         commit = _Commit(head.number + 1, kept + written, batches)
-        self._folder.publish_text(f"commits/{commit.number:010d}.json", json.dumps(asdict(commit), indent=1))
+        self._folder.publish_text(_commit_name(commit.number), json.dumps(asdict(commit), indent=1))
+        self._last_seen = commit
+
+
+def _commit_name(number: int) -> str:
+    return f"commits/{number:010d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

@@ -49,6 +49,12 @@ def test_a_delivery_counts_once_even_after_a_restart(spark, table, tmp_path):
     assert rows_of(table.read({("a",)})) == [("a", 21)]
 
 
+def test_an_open_table_sees_what_another_writer_commits(spark, table, tmp_path):
+    for amount in (4, 5):
+        StoredTable(spark, str(tmp_path), SCHEMA, ["part"]).append(frame(spark, SCHEMA, [("a", amount)]))
+    assert rows_of(table.read({("a",)})) == [("a", 1), ("a", 4), ("a", 5)]
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     before = rows_of(table.read())
     failing = frame(spark, SCHEMA, [("a", 1)]).repartition(2).withColumn("amount", F.raise_error("disk full"))

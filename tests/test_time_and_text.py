@@ -1,10 +1,12 @@
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadloom.features.time_grid import segment_bounds, segment_grid
 from roadloom.functions import time
+from roadloom.functions.csv_text import split_fields
 from roadloom.functions.lines import delimited_line, libsvm_line, time_text
 from roadloom.functions.measures import completeness
 from tests.building import frame
@@ -70,6 +72,23 @@ def test_completeness_is_rounded_half_up_and_not_capped(spark):
     assert rows_of(cases.select(completeness("readings", F.col("minutes")))) == [(0,), (13,), (57,), (200,)]
 
 
+def test_fields_survive_the_round_trip_through_a_csv_line(spark):
+    random = Random(10)
+
+    def written(field: str) -> str:
+        return f'"{field}"' if "," in field or '"' in field or random.random() < 0.3 else field
+
+    pieces = ["", "1", "ü", " ", ",", '""', "x" * 3000]
+    rows = [["".join(random.choices(pieces, k=2)) for _ in range(random.randint(1, 8))] for _ in range(500)]
+    lines = frame(spark, "row int, line string", enumerate(",".join(map(written, row)) for row in rows))
+    assert rows_of(lines.select("row", split_fields("line"))) == list(enumerate(rows))
+
+
+def test_a_quote_that_encloses_no_whole_field_is_text(spark):
+    # Made up: a line with misplaced quotes.
+    assert evaluate(spark, None, split_fields(F.lit('1"2,"3"4,"5,6'))) == (['1"2', '"3"4', '"5', "6"],)
+
+
 def test_lines_spell_out_nulls_and_libsvm_lines_omit_them(spark):
     values = [F.lit(1), F.lit(None).cast("double"), F.lit(1e7), F.lit(0.0009)]
     lines = delimited_line([time_text("ts"), *values]), libsvm_line(F.lit(0), values)
