@@ -27,13 +27,14 @@ class FeatureStore:
     """The feature table at ``path``, divided by day.
 
     Beside the features it keeps the totals behind them. Adding a delivery's totals gives exactly the table that one
-    run over all readings would, and touches only the days that the delivery has readings for.
+    run over all readings would, and touches only the days that the delivery has readings for. Every delivery must
+    come with the same ``minutes`` and further ``settings``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, minutes: int = SEGMENT_MINUTES):
+    def __init__(self, spark: SparkSession, path: str, minutes: int = SEGMENT_MINUTES, **settings: object):
         check_interval(minutes)
         self._minutes = minutes
-        self.table = StoredTable(spark, path, _SCHEMA, ["day"])
+        self.table = StoredTable(spark, path, _SCHEMA, ["day"], settings={"minutes": minutes, **settings})
 
     def add(self, readings: DataFrame, enrichment: Enrichment, delivery: Delivery) -> None:
         """Merge a delivery in, unless the table records it as done."""
@@ -51,6 +52,7 @@ class FeatureStore:
 
 def deliveries_by_arrival(readings: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[Delivery, DataFrame]]:
     """Cut readings at the given days of ``received_at`` into one more delivery than there are cuts."""
+    cuts = sorted(set(cuts))
     for start, end in zip([None, *cuts], [*cuts, None]):
         rows = readings.where(F.col("received_at") >= instant(start)) if start else readings
         rows = rows.where(F.col("received_at") < instant(end)) if end else rows
@@ -72,7 +74,8 @@ def incremental_feature_refresh(
     enrichment = Enrichment.of(tables.positions, tables.weather).materialized()
     deliveries = list(deliveries_by_arrival(tables.pzs, cuts))
     for offered in (deliveries[:1], deliveries):
-        store = FeatureStore(spark, output)
+        # Other cuts would offer the same readings again under new names.
+        store = FeatureStore(spark, output, cuts=",".join(map(str, cuts)))
         for delivery, readings in offered:
             store.add(readings, enrichment, delivery)
     return FeatureStore(spark, output).features()

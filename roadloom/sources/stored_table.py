@@ -14,7 +14,7 @@ job what may go. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -46,6 +46,7 @@ class _Commit:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    settings: dict[str, str] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -53,16 +54,26 @@ class StoredTable:
 
     With ``rebalance`` rows are shuffled by partition before they are written, which gives few files of even size and
     splits large partitions between tasks. Switch it off where there are only a handful of partitions.
+
+    ``settings`` are those of the job that the meaning of the rows depends on, such as a segment length. A table that
+    was written with other settings can be read, but a change raises ``ValueError``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), rebalance: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+        settings: Mapping[str, object] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
         self._rebalance = rebalance
+        self._settings = {name: str(value) for name, value in (settings or {}).items()}
         self._last_seen: _Commit | None = None
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -138,6 +149,9 @@ class StoredTable:
         return self._last_seen
 
     def _write(self, rows: DataFrame) -> list[str]:
+        head = self._head()
+        if head.number and head.settings != self._settings:
+            raise ValueError(f"{self._folder.path()} was written with {head.settings}, not with {self._settings}")
         name = f"data/write={uuid.uuid4()}"
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
         if self._rebalance:
@@ -151,7 +165,7 @@ class StoredTable:
     def _commit(self, head: _Commit, written: list[str], replaced: set[Partition], delivery: Delivery | None) -> None:
         kept = [name for name in head.folders if _partition_of(name) not in replaced]
         batches = head.last_batches | ({delivery.source: delivery.batch} if delivery else {})
-        commit = _Commit(head.number + 1, kept + written, batches)
+        commit = _Commit(head.number + 1, kept + written, batches, self._settings)
         self._folder.publish_text(_commit_name(commit.number), json.dumps(asdict(commit), indent=1))
         self._last_seen = commit
 

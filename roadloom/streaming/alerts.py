@@ -40,7 +40,8 @@ class SlowTrafficAlerts(StreamJob):
         self._speed_limit = speed_limit
         self._gap_minutes = gap_minutes
         self._min_readings = min_readings
-        self.spells = StoredTable(spark, f"{root}/spells", _SCHEMA, ["day"])
+        settings = {"speed_limit": float(speed_limit), "gap_minutes": gap_minutes}
+        self.spells = StoredTable(spark, f"{root}/spells", _SCHEMA, ["day"], settings=settings)
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = attributable(inbox.watch("pzs_readings")).select("sensor_id", "ts", "velocity")

@@ -29,7 +29,7 @@ class LiveSpeedForecast(StreamJob):
         super().__init__(root)
         self._model = LiveSpeedModel(spark, model_path)
         self._since = since
-        self.forecasts = StoredTable(spark, f"{root}/forecasts", _SCHEMA, ["day"])
+        self.forecasts = StoredTable(spark, f"{root}/forecasts", _SCHEMA, ["day"], settings={"since": since})
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = inbox.watch("aba_readings").select("sensor_id", "ts", "velocity")

@@ -51,8 +51,9 @@ class OnTimeSegments(StreamJob):
             "sensor_id bigint, segment_start timestamp_ntz, on_time bigint, late bigint, registration bigint, "
             "velocity double, speed_sum double, speed_count bigint, day date"
         )
-        self.segments = StoredTable(spark, f"{root}/segments", schema, ["day"])
-        self.late = StoredTable(spark, f"{root}/late", SCHEMAS["pzs_readings"])
+        settings = {"deadline_minutes": deadline_minutes}
+        self.segments = StoredTable(spark, f"{root}/segments", schema, ["day"], settings=settings)
+        self.late = StoredTable(spark, f"{root}/late", SCHEMAS["pzs_readings"], settings=settings)
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = attributable(inbox.watch("pzs_readings")).withColumn("segment_start", segment_start("ts"))

@@ -71,6 +71,16 @@ def test_the_refreshed_table_does_not_depend_on_the_cuts(spark, odd_dir):
     assert_same_rows(refreshed, segment_features(spark, odd_dir))
 
 
+def test_a_table_is_not_continued_with_another_segment_length(spark, tmp_path):
+    rows, enrichment = readings(spark, [(1, MONDAY, 1, 40.0)]), Enrichment.of(positions(spark, [(1,)]), weather(spark))
+    FeatureStore(spark, str(tmp_path), minutes=5).add(rows, enrichment, Delivery("first"))
+    before, reopened = snapshot(tmp_path), FeatureStore(spark, str(tmp_path), minutes=15)
+    with pytest.raises(ValueError, match="was written with"):
+        reopened.add(rows, enrichment, Delivery("second"))
+    assert snapshot(tmp_path) == before
+    assert rows_of(reopened.features().select("completeness")) == [(20,)]
+
+
 def test_read_outs_can_be_merged_again_and_out_of_order(spark, tmp_path):
     current = CurrentReadings(spark, str(tmp_path))
     current.load(readings(spark, [(1, MONDAY, 1, 10.0, MONDAY), (2, MONDAY, 2, 20.0, MONDAY)]))
