@@ -33,7 +33,7 @@ PREVIEW_ROWS = 200
 def build_features(
     readings: DataFrame, positions: DataFrame, weather: Weather, minutes: int = SEGMENT_MINUTES
 ) -> DataFrame:
-    """The feature table of all sensors in ``readings``, in one scan and one shuffle of partial totals.
+    """The feature table of all sensors in ``readings``, from one scan that shuffles only partial totals.
 
     ``registration`` sums the vehicle counts, ``velocity`` is the mean measured speed or 0.0, and ``completeness`` is
     the number of readings as a percentage of one per minute. ``roadloom.operators.enrichment`` explains how position
