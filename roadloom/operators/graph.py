@@ -36,8 +36,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = materialize(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
         tasks = max(1, math.ceil(2 * links.count() / links_per_task))
         # Ranges of nodes keep a node's links together, and still split a node that has too many.
-        both_ways = links.union(links.select("other", "node")).repartitionByRange(tasks, "node", "other")
-        roots = both_ways.mapInPandas(_local_roots(step), "node bigint, root bigint")
+        both_ways = links.union(links.select("other", "node"))
+        dealt = both_ways.repartitionByRange(tasks, "node", "other") if tasks > 1 else both_ways.coalesce(1)
+        roots = dealt.mapInPandas(_local_roots(step), "node bigint, root bigint")
         contractions.append(materialize(roots.groupBy("node").agg(F.min("root").alias("root"))))
         if tasks == 1:
             break

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from roadloom.functions.columns import sum_of
 from roadloom.session import shuffle_partitions
-from roadloom.sources.scratch import materialize
+from roadloom.sources.scratch import materialize, stored
 
-# Side tables have a few fixed-width columns, so this many rows are some tens of megabytes.
+# A side table is broadcast only if it stays within both.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64_000_000
 
 # The most rows of one key that a single task is asked to handle.
 GROUP_ROWS = 1_000_000
@@ -19,7 +22,7 @@ FANNING_ROWS = 1_000
 
 
 class Lookup:
-    """A side table that is counted once and can then be joined to any number of large frames.
+    """A side table that is computed and measured once, and can then be joined to any number of large frames.
 
     A small one is broadcast, so the large frame is not shuffled at all. Otherwise both are shuffled, and each crowded
     key is spread over as many tasks as its rows need.
@@ -28,10 +31,11 @@ class Lookup:
     def __init__(
         self, table: DataFrame, *keys: str, broadcast_rows: int = BROADCAST_ROWS, group_rows: int = GROUP_ROWS
     ):
-        self._table = table
+        self._table = stored(table)
         self._keys = list(keys)
         self._group_rows = group_rows
-        self._is_small = table.count() <= broadcast_rows
+        count, size = self._table.agg(F.count("*"), F.sum(_bytes_of(F.struct("*"), table.schema))).first()
+        self._is_small = count <= broadcast_rows and (size or 0) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the side table to ``rows``; ``how`` is ``inner`` or one of the left joins."""
@@ -73,6 +77,20 @@ def fan_out(rows: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
     return Lookup(partners, *keys, group_rows=FANNING_ROWS).join(spread(rows, *rows.columns))
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in one of Spark's rows."""
+    match kind:
+        case StructType():
+            return sum_of(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            contents = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes_of(item, kind.elementType))
+        case StringType() | BinaryType() | MapType():
+            contents = F.octet_length(value.cast("string"))
+        case _:
+            return F.lit(8)
+    return F.coalesce(contents, F.lit(0)) + 8
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame | None:
     """The keys with more than ``group_rows`` rows, as ``crowded_<key>``, and the ``shares`` that each needs."""
     sizes = rows.groupBy(*(F.col(key).alias(f"crowded_{key}") for key in keys))

@@ -1,5 +1,6 @@
 """Helpers around the Spark session. The library works with any session and leaves its settings as they are."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,10 @@ from pyspark.sql import SparkSession
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
+# For each session and setting that is changed just now: its own value, followed by the value of each open block.
+_changed: dict[tuple[SparkSession, str], list] = {}
+_changing = threading.Lock()
+
 
 def get_session(app_name: str = "roadloom") -> SparkSession:
     """Return the active session or start one; master, memory and the like come from ``spark-submit``."""
@@ -24,13 +29,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
-    """Change one of Spark's settings within a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change one of Spark's settings within a ``with`` block. Of overlapping blocks, the last to end restores it."""
+    with _changing:
+        values = _changed.setdefault((spark, name), [spark.conf.get(name)])
+        values.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _changing:
+            del values[values.index(value, 1)]
+            spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _changed[spark, name]
 
 
 def side_by_side(

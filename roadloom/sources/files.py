@@ -1,6 +1,8 @@
 """Folder operations on whichever file system Spark would use for a path: HDFS, an object store or the local disk."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,10 @@ class Folder:
         """The full path of an entry."""
         return self._entry(name).toString()
 
+    def uri(self) -> str:
+        """The folder's absolute URI, which is the same however its path was spelled."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry, or without a name the folder itself, exists. Wildcards must match something."""
         return bool(self._files.globStatus(self._entry(name)))
@@ -60,13 +66,27 @@ class Folder:
         """Make a subfolder, and the folders above it."""
         self._files.mkdirs(self._entry(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a subfolder with a new, random name that is removed when this application ends; return the name."""
+    def make_new(self, prefix: str) -> str:
+        """Make a subfolder with a new, random name, and return the name."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self.make(name)
+        return name
+
+    def make_temporary(self, prefix: str) -> str:
+        """Make a new subfolder that is removed when this application ends, and return its name."""
+        name = self.make_new(prefix)
         self._files.deleteOnExit(self._entry(name))
         return name
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that is removed at the end of a ``with`` block, and give its name."""
+        name = self.make_new(prefix)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name) if name else self._root
 

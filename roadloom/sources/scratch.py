@@ -3,30 +3,61 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadloom.session import setting
 from roadloom.sources.files import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that every executor can reach. It lasts until the application ends."""
+    """Make an empty folder that every executor can reach. It lasts until its ``scratch_scope`` or the application ends."""
+    if scope := _scope.get():
+        within = Folder(spark, scope)
+        return within.path(within.make_new(label))
     shared = Folder(spark, _shared_folder(spark))
     return shared.path(shared.make_temporary(f"roadloom-{label}"))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch space that this thread takes within a ``with`` block at its end, for jobs that never end."""
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.temporary("roadloom-scope") as name:
+        token = _scope.set(shared.path(name))
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and return the written table.
 
     This cuts the lineage, survives the loss of any executor, lets several readers share one computation, and shows
-    Spark the true size of the rows when it chooses how to join them.
+    Spark the true size of the rows when it chooses how to join them. The shuffles behind the rows are needed no more,
+    so Spark is told to release their disk space at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    with setting(spark, _RELEASE_SHUFFLES, True):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice: as they are if they only scan files, and otherwise written."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a ``with`` block; lost blocks are recomputed. Unlike a table, it leaves nothing."""

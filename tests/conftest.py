@@ -7,6 +7,12 @@ from tests.building import write_tables
 from tests.odd_tables import odd_tables
 
 
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A local session. Its time zone has daylight saving, so that any dependence on the zone shows."""
@@ -17,6 +23,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         # Tests run many tiny queries, for which the JVM's optimising compiler costs more than it gains.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -28,13 +35,19 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest set of tables: thirty sensors in the morning rush."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Tables with enough readings to judge a model."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The largest set of tables."""
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
