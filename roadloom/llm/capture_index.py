@@ -80,12 +80,11 @@ class CaptureIndex:
 
         Whole lines are sorted, so the captures of one very frequent URL are divided between shards too.
         """
-        lines = captures.select(F.concat_ws(" ", url_key("url"), F.lit(timestamp), F.to_json(F.struct("*"))).alias("line"))
+        line = F.concat_ws(" ", url_key("url"), F.lit(timestamp), F.to_json(F.struct("*"))).alias("line")
         shards = min(_MAX_SHARDS, max(shuffle_partitions(self._spark), math.ceil(captures.count() / LINES_PER_SHARD)))
-        in_order = lines.repartitionByRange(shards, "line").sortWithinPartitions("line")
-        map_rows(in_order, partial(_write_shard, self._uri, lines_per_block), _SHARD_SCHEMA).write.parquet(
-            self._shard_table
-        )
+        in_order = captures.select(line).repartitionByRange(shards, "line").sortWithinPartitions("line")
+        written = map_rows(in_order, partial(_write_shard, self._uri, lines_per_block), _SHARD_SCHEMA)
+        written.write.parquet(self._shard_table)
 
     def find(self, urls: DataFrame) -> DataFrame:
         """All captures, each once, whose key equals that of some ``url``."""

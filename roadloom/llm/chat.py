@@ -105,11 +105,11 @@ def _digest(template: ChatTemplate, rows: Iterator[dict]) -> Iterator[dict]:
         summary = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
         said, trained = hashlib.sha256(), hashlib.sha256()
         for part in parts:
-            turns = template.parse(part["text"])
-            masked = "".join(template.unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
+            text, turns = part["text"], template.parse(part["text"])
+            masked = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
             said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
             trained.update(masked.encode())
             summary["n_turns"] += len(turns)
             summary["loss_chars"] += len(masked)
-            summary["formatted_chars"] += len(part["text"])
+            summary["formatted_chars"] += len(text)
         yield summary | {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}

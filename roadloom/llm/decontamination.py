@@ -65,8 +65,8 @@ class Matching:
             raise ValueError("masks consist of 0 and 1 and begin and end with 1, and a window has at most 31 words")
         cases = [(self.window, replaced) for replaced in combinations(range(self.window), self.substitutions)]
         for length, replaced in [*cases, (self.min_item_words, ())]:
-            placed = ({shift + at for at in offsets} for offsets in self.offsets for shift in range(length - offsets[-1]))
-            if not any(places.isdisjoint(replaced) for places in placed):
+            placed = ((offsets, shift) for offsets in self.offsets for shift in range(length - offsets[-1]))
+            if all(any(place - shift in offsets for place in replaced) for offsets, shift in placed):
                 raise ValueError(f"no mask fits into {length} words of which those at {replaced} are replaced")
 
     @property

@@ -48,7 +48,8 @@ def hamming_links(codes: DataFrame, max_distance: int, entries_per_tile: int = E
         raise ValueError(f"the distance must be from 0 to {BITS - 1} bits, not {max_distance}")
     count = codes.count()
     pigeonholes = Pigeonholes.fit(codes, count, max_distance)
-    rows = map_partitions(spread(codes, "code"), pigeonholes.entries_and_probes, "key long, code long, is_probe boolean")
+    schema = "key long, code long, is_probe boolean"
+    rows = map_partitions(spread(codes, "code"), pigeonholes.entries_and_probes, schema)
     shards = max(1, math.ceil(2 * count * len(pigeonholes.parts) / entries_per_tile))
     rows = materialize(rows).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
     tiles = _tiled(rows, entries_per_tile).groupBy("shard", "block", "lane")

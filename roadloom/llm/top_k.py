@@ -124,8 +124,8 @@ class _Search:
         width = min(queries.shape[1], vectors.shape[1])
         largest = math.prod(max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (queries, vectors))
         exact = float if width * largest < 2**53 else object
-        left, right = (np.array_split(side[:, :width].astype(exact), self.slices, axis=1) for side in (queries, vectors))
-        return np.stack([asking @ offered.T for asking, offered in zip(left, right)])
+        sliced = (np.array_split(side[:, :width].astype(exact), self.slices, axis=1) for side in (queries, vectors))
+        return np.stack([asking @ offered.T for asking, offered in zip(*sliced)])
 
 
 def _best(search: _Search, queries: DataFrame, candidates: DataFrame, query_blocks: int, blocks: int) -> DataFrame:

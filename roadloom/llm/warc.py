@@ -75,14 +75,14 @@ class WarcArchive:
 
     def records(self, captures: DataFrame) -> DataFrame:
         """Fetch what the index has found, as rows of ``RECORD_SCHEMA``. A revisit's payload is empty."""
-        places = captures.select("filename", "offset", "length", F.floor(F.col("offset") / _REGION_BYTES).alias("region"))
+        region = F.floor(F.col("offset") / _REGION_BYTES).alias("region")
+        places = captures.select("filename", "offset", "length", region)
         in_order = spread(places, "filename", "region").sortWithinPartitions("filename", "offset")
         return map_rows(in_order, partial(_fetch, self._files_uri), RECORD_SCHEMA)
 
     def pages(self, captures: DataFrame) -> DataFrame:
-        """Fetch what the index has found as ``page_id``, ``url`` and ``html``, following revisits to their responses."""
-        captures = materialize(captures)
-        responses, revisits = (self.records(captures.where(F.col("record_type") == kind)) for kind in (RESPONSE, REVISIT))
+        """Fetch what the index has found as ``page_id``, ``url`` and ``html``, which revisits get too."""
+        responses, revisits = map(self.records, _by_type(materialize(captures)))
         revisits = materialize(revisits.drop("payload"))
         sources = self.index.find(revisits.select(F.col("refers_to_url").alias("url")))
         originals = self.records(sources.where(F.col("record_type") == RESPONSE).dropDuplicates(["url", "digest"]))
@@ -112,14 +112,17 @@ def payload_report(records: DataFrame) -> DataFrame:
     """The size and SHA-1 of each record's full payload, for a revisit from the response that it ``refers_to``."""
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     records = records.withColumns(measures).select("page_id", "record_type", "record_id", "refers_to_id", *measures)
-    records = materialize(records)
-    responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
-    originals = responses.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *measures)
-    followed = Lookup(materialize(originals.distinct()), "refers_to_id").join(revisits.drop(*measures), "left")
+    responses, revisits = _by_type(materialize(records))
+    originals = responses.select("record_id", "page_id", *measures).toDF("refers_to_id", "refers_to", *measures)
+    followed = Lookup(originals.distinct(), "refers_to_id").join(revisits.drop(*measures), "left")
     both = responses.unionByName(followed, allowMissingColumns=True)
     return both.select("page_id", *measures, "record_type", "refers_to")
 
 
+def _by_type(rows: DataFrame) -> list[DataFrame]:
+    return [rows.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT)]
+
+
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Decide which pages are revisits. Payloads are told apart by SHA-256, because SHA-1 can be made to collide."""
     payload = text_of("html").cast("binary").alias("payload")
@@ -129,7 +132,7 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     alike = pages.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("content")
     shared = alike.agg(F.max(page).alias("original"), F.count("*").alias("copies")).where(F.col("copies") > 1)
     is_revisit = F.coalesce(page != F.col("original"), F.lit(False))
-    return Lookup(materialize(shared), "content").join(pages, "left").select(
+    return Lookup(shared, "content").join(pages, "left").select(
         "page_id",
         "url",
         "payload_bytes",

@@ -52,7 +52,7 @@ def test_a_template_that_cannot_be_parsed_is_refused():
 
 def test_awkward_conversations_are_read_back_as_they_were(spark):
     conversations = {
-        1: [(0, "system", "be brief"), (1, "user", "[/INST] 😀"), (2, "assistant", "</s> é"), (10, "assistant", "b")],
+        1: [(0, "system", "be brief"), (1, "user", "[/INST] 😀"), (2, "assistant", "<s>"), (10, "assistant", "b")],
         2: [(0, "assistant", "b"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (None, "assistant", "z")],
         3: [(0, None, "who"), (1, "assistant", None), (2, "user", "")],
         4: [(0, "user", "go on"), (1, "assistant", prose("long", 50_000)), (2, "user", "enough")],

@@ -34,7 +34,8 @@ def test_skip_grams_are_learned_sparsely_from_awkward_labels(spark):
     rows = [*((n, remark(n)) for n in range(600)), (0, remark(0)), (600, None), (601, ""), (None, "no id")]
     verdicts = [*((n, int(n % 4 == 0)) for n in range(600)), (0, 0), (1, None), (600, 0), (None, 1), (999, 1)]
     docs, labels = documents(spark, rows), documents(spark, verdicts, LABEL_SCHEMA)
-    model, again = (fit_toxicity(dealt, labels, Training(shard_characters=40_000)) for dealt in (docs, docs.repartition(5)))
+    training = Training(shard_characters=40_000)
+    model, again = (fit_toxicity(dealt, labels, training) for dealt in (docs, docs.repartition(5)))
     np.testing.assert_array_equal(model.weights, again.weights)
     assert 1 < len(model.features) < 100
 
@@ -78,7 +79,7 @@ def test_the_order_of_letters_and_the_whole_text_decide(spark, languages):
 
 
 def test_unrecognised_documents_are_rejected(spark, languages):
-    docs = documents(spark, [(1, prose(1, 9, SYLLABLES["cc"])), (2, "%%% 404"), (3, None), (4, prose(4, 50, "αβ γδ εζ"))])
+    docs = documents(spark, list(enumerate([prose(1, 9, SYLLABLES["cc"]), "%%% 404", None, prose(4, 50, "αβ γδ εζ")])))
     assert languages.keep_recognised(docs, min_score=0.1).collect() == docs.take(1)
 
 

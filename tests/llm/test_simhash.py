@@ -57,7 +57,8 @@ def expected() -> list[tuple]:
     codes = {code for _, code in prints}
     groups = groups_of(codes, all_close_pairs(codes, 4))
     assert max(map(len, groups.values())) > 5
-    least = {code: min((n for n, own in prints if own in groups[code] and n is not None), default=None) for code in codes}
+    named = [(doc_id, code) for doc_id, code in prints if doc_id is not None]
+    least = {code: min((doc_id for doc_id, own in named if own in groups[code]), default=None) for code in codes}
     return [(doc_id, f"{code:016x}", least[code], groups[code]) for doc_id, code in prints]
 
 
