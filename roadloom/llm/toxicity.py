@@ -2,8 +2,9 @@
 
 The model is fitted with FTRL-proximal (McMahan et al., 2013): every feature has its own learning rate, and an L1
 penalty holds most weights at exactly zero. The examples are dealt into shards of bounded size, each shard is learned in
-its own task, and Spark averages the sparse weights (Mann et al., 2009). The few that remain are broadcast, so scoring
-is one scan without a shuffle.
+its own task, and Spark averages the sparse weights (Mann et al., 2009). Averaging underrates features that are rare in
+every shard, so the examples are then reduced to the features with a weight and learned again, many more to a shard. The
+few weights that remain are broadcast, so scoring is one scan without a shuffle.
 
 A feature counts once per text. Its value is the log ratio of its frequencies in the two classes (Wang and Manning,
 2012), which keeps everyday words near zero. Words that are typical of clean texts have no value at all, so a few
@@ -11,7 +12,7 @@ insults weigh as much in a long, polite text as in a short one.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.llm.arrays import pattern_hashes
-from roadloom.llm.batches import Columns, per_text, small_batches
+from roadloom.llm.batches import Columns, map_texts, per_text, small_batches
 from roadloom.llm.corpus import is_held_out, pack, read_table, text_of, training_part, unpack
 from roadloom.llm.words import Words
 from roadloom.operators.skew import spread
@@ -42,8 +43,9 @@ class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are learned from, chosen by a hash of their ids, and the model keeps at
-    most the ``max_weights`` largest weights. One task learns from about ``shard_characters`` of text, and only from
-    features that ``min_texts`` of its texts have. ``alpha`` and ``beta`` set the learning rates.
+    most the ``max_weights`` largest weights. One task learns from about ``shard_characters`` of text or as many
+    bytes of features, and only from features that ``min_texts`` of its texts have. ``alpha`` and ``beta`` set the
+    learning rates.
     """
 
     max_examples: int = 100_000
@@ -70,13 +72,11 @@ class ToxicityModel:
         Nothing but the text goes into a score, so repeated rows score alike and other columns may be anything. A null
         or empty text gets the score of the intercept alone.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.features, self.weights, _sieve(self.features)))
+        look_up = _broadcast(docs.sparkSession, self)
 
         def scores(batch: pa.RecordBatch) -> Columns:
-            features, weights, sieve = shared.value
-            owners, found = _features(batch, sieve)
-            known, indices = _find(features, found)
-            return {"score": _sigmoid(np.bincount(owners[known], weights[indices], batch.num_rows))}
+            owners, _, weights = look_up(batch)
+            return {"score": _sigmoid(np.bincount(owners, weights, batch.num_rows))}
 
         scored = pack(docs, per_text(scores, "score double", text=text_of()).alias("result"))
         return unpack(scored, score="result.score", predicted=(F.col("result.score") >= 0.5).cast("int"))
@@ -100,7 +100,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     if characters is None:
         return ToxicityModel(np.array([_INTERCEPT], np.uint32), np.array([-np.inf]))
 
-    shards = math.ceil(characters / training.shard_characters)
+    model = _fit_and_average(examples, math.ceil(characters / training.shard_characters), training)
+    return model if characters <= training.shard_characters else _refit(examples, model, training)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the labels of those that are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_part(read_table(spark, data_dir, "labels")))
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def _fit_and_average(examples: DataFrame, shards: int, training: Training) -> ToxicityModel:
     dealt = spread(examples.withColumn("shard", F.pmod("lot", F.lit(shards))), "shard").groupBy("shard")
     fitted = dealt.applyInArrow(lambda shard: _fit_shard(shard, training), "feature long, weight double")
     # Decimals add up to the same sum in any order.
@@ -111,11 +122,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return ToxicityModel(model["feature"].to_numpy().astype(np.uint32), model["weight"].to_numpy())
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document, by a model that has not seen the labels of those that are held out."""
-    docs = read_table(spark, data_dir, "documents")
-    model = fit_toxicity(docs, training_part(read_table(spark, data_dir, "labels")))
-    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+def _refit(examples: DataFrame, model: ToxicityModel, training: Training) -> ToxicityModel:
+    """Learn again from only the features that ``model`` has a weight for."""
+    look_up = _broadcast(examples.sparkSession, model)
+
+    def reduce(batch: pa.RecordBatch) -> Columns:
+        owners, features, _ = look_up(batch)
+        packed = [own.astype("<u4").tobytes() for own in _by_owner(owners, features)]
+        return {"lot": batch["lot"], "toxic": batch["toxic"], "features": packed}
+
+    reduced = materialize(map_texts(examples, reduce, "lot long, toxic boolean, features binary"))
+    size = reduced.agg(F.sum(F.length("features"))).first()[0]
+    return _fit_and_average(reduced, math.ceil(size / training.shard_characters), training)
+
+
+def _broadcast(spark: SparkSession, model: ToxicityModel) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+    """A function for tasks that gives row, feature and weight wherever a text of a batch has a feature of the model."""
+    shared = spark.sparkContext.broadcast((model.features, model.weights, _sieve(model.features)))
+
+    def look_up(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        features, weights, sieve = shared.value
+        owners, found = _features(batch, sieve)
+        known, indices = _find(features, found)
+        return owners[known], features[indices], weights[indices]
+
+    return look_up
 
 
 def _features(batch: pa.RecordBatch, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -148,10 +179,15 @@ def _find(vocabulary: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.
     return known, indices[known]
 
 
-def _feature_lists(examples: pa.Table) -> Iterator[np.ndarray]:
-    for batch in small_batches(examples.to_batches()):
-        owners, features = _features(batch)
-        yield from np.split(features, np.flatnonzero(np.diff(owners)) + 1)
+def _by_owner(owners: np.ndarray, features: np.ndarray) -> list[np.ndarray]:
+    return np.split(features, np.flatnonzero(np.diff(owners)) + 1)
+
+
+def _feature_lists(examples: pa.Table) -> list[np.ndarray]:
+    """The features of each example, which brings either its text or, once reduced, the features themselves."""
+    if "features" in examples.column_names:
+        return [np.frombuffer(packed, "<u4") for packed in examples["features"].to_pylist()]
+    return [own for batch in small_batches(examples.to_batches()) for own in _by_owner(*_features(batch))]
 
 
 def _vocabulary(texts: list[np.ndarray], min_texts: int) -> np.ndarray:
