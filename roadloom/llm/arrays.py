@@ -30,9 +30,7 @@ def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def consecutive_runs(*sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first index and the length of each run in which all the sequences rise in steps of one."""
-    begins = np.ones(len(sequences[0]), bool)
-    begins[1:] = np.any([np.diff(sequence) != 1 for sequence in sequences], axis=0)
-    firsts = np.flatnonzero(begins)
-    return firsts, np.diff(firsts, append=len(begins))
+def consecutive_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first index and the length of each run in which the values, none of them negative, rise in steps of one."""
+    firsts = np.flatnonzero(np.diff(values, prepend=-2) != 1)
+    return firsts, np.diff(firsts, append=len(values))

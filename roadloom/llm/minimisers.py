@@ -7,7 +7,8 @@ occurs only once in the corpus can't hold a repeat.
 
 Stretches are dealt into small *shards* by their minimiser, so that all copies of a window meet in one shard. Two kinds
 of crowding are taken apart. If a minimiser stands in hundreds of different surroundings, each of its windows becomes a
-stretch of its own and is dealt by its own hash. If copies still make a shard too large, it is divided into *lanes*.
+stretch of its own and is dealt by its own hash. If copies still make a shard too large, it is divided into *lanes*, each
+of which also gets the earliest copy of every different stretch.
 """
 
 import math
@@ -38,7 +39,8 @@ def recurring_stretches(docs: DataFrame, window: int, stretches_per_shard: int =
     """All stretches in which ``window`` words may be repeated anywhere in ``docs``.
 
     The columns are ``PLACE``, the ``words`` joined by spaces, the number of words that ``lead`` up to the minimiser,
-    and ``shard``, ``lane`` and the shard's number of ``lanes``.
+    and ``shard`` and ``lane``. With any window, a lane also has the first occurrence of that window in the corpus.
+    ``is_copied`` marks a stretch that has copies, which may all lie in other lanes.
     """
     if window < 2:
         raise ValueError(f"a window needs at least two words, not {window}")
@@ -58,37 +60,44 @@ def recurring_stretches(docs: DataFrame, window: int, stretches_per_shard: int =
     return _dealt(materialize(stretches), stretches_per_shard)
 
 
-def earliest_copies(stretches: DataFrame) -> DataFrame:
-    """Each different stretch once, at its earliest place and with its number of ``copies``. It is in no lane."""
-    alike = stretches.groupBy("shard", "lanes", "words", "lead")
-    earliest = alike.agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("copies"))
-    return earliest.select("*", "place.*").drop("place")
+class Lane:
+    """Within a task, the different stretches of a lane, in the order in which they first occur in the corpus.
 
-
-def in_every_lane(rows: DataFrame) -> DataFrame:
-    """Repeat rows that have a ``shard`` and its number of ``lanes`` for each ``lane``."""
-    return rows.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)))
-
-
-class ShardWords:
-    """Within a task, the ``words`` of a shard's rows as one array, in the order of the corpus."""
+    Their ``words`` stand in one array, as numbers that are equal for equal words. Those of stretch ``i`` are at the
+    positions ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([(name, "ascending") for name in PLACE])
-        lists = pc.split_pattern(self.rows["words"].combine_chunks(), " ")
-        self.words = lists.flatten()
+        places = np.stack([rows[name].to_numpy() for name in PLACE])
+        order = np.lexsort(places[::-1])
+        stretches = rows["words"].take(order).combine_chunks().dictionary_encode()
+        kinds, is_marked = stretches.indices.to_numpy(), rows["is_copied"].to_numpy()[order]
+        # A place can come twice: from repeated rows, or as the earliest copy that every lane gets.
+        once = np.append(True, np.diff(places[:, order]).any(axis=0))
+        by_kind = order[once][np.argsort(kinds[once], kind="stable")]
+        self._places, self._copies = places[:, by_kind], np.bincount(kinds[once])
+        self._earliest = np.cumsum(self._copies) - self._copies
+        self.leads = rows["lead"].to_numpy()[by_kind[self._earliest]]
+        self.is_copied = (self._copies > 1) | (np.bincount(kinds, is_marked) > 0)
+
+        lists = pc.split_pattern(stretches.dictionary, " ")
+        self.words = lists.flatten().dictionary_encode().indices.to_numpy()
         self.bounds = lists.offsets.to_numpy().astype(np.int64)
         self.owners = np.repeat(np.arange(len(lists)), np.diff(self.bounds))
 
-    def window_starts(self, length: int) -> np.ndarray:
-        """The positions at which ``length`` words of one row begin."""
-        return ranges(self.bounds[:-1], np.diff(self.bounds) - length + 1)
+    def first_places(self, positions: np.ndarray) -> dict[str, np.ndarray]:
+        """The columns ``PLACE`` for the words at ``positions`` in the earliest copies of their stretches."""
+        return self._placed(self._earliest[self.owners[positions]], positions)
 
-    def places(self, positions: np.ndarray) -> dict[str, np.ndarray]:
-        """The columns ``PLACE`` for the words at ``positions``."""
+    def later_places(self, positions: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The same for all other copies, and for each of those places the index of its position."""
         owners = self.owners[positions]
-        places = {name: self.rows[name].to_numpy()[owners] for name in PLACE}
-        return places | {"start": places["start"] + positions - self.bounds[owners]}
+        indices = np.repeat(np.arange(len(positions)), self._copies[owners] - 1)
+        return indices, self._placed(ranges(self._earliest[owners] + 1, self._copies[owners] - 1), positions[indices])
+
+    def _placed(self, copies: np.ndarray, positions: np.ndarray) -> dict[str, np.ndarray]:
+        places = dict(zip(PLACE, self._places[:, copies]))
+        return places | {"start": places["start"] + positions - self.bounds[self.owners[positions]]}
 
 
 @dataclass(frozen=True)
@@ -107,22 +116,20 @@ class _Cutter:
         words = Words.verbatim(batch["text"].to_pylist())
         runs = pattern_hashes(words.hashes(), range(self.run_length))
         firsts, windows, chosen = self._cut(words, runs)
-        sums = np.cumsum(runs)
-        content = sums[firsts + windows - 1 + self.window - self.run_length] - sums[firsts] + runs[firsts]
-        columns = {"minimiser": runs[chosen].view(np.int64), "variant": (content >> 58).astype(np.int8)}
+        variants = (self._content_hashes(runs, firsts, windows) >> 58).astype(np.int8)
+        columns = {"minimiser": runs[chosen].view(np.int64), "variant": variants}
         return {name: batch[name].take(words.owners[firsts]) for name in DOCUMENT_KEY} | columns
 
     def stretches(self, batch: pa.RecordBatch) -> Columns:
         """The stretches of the ``recurring`` minimisers, those of ``crowded`` ones window by window."""
         words = Words.verbatim(batch["text"].to_pylist())
-        hashes = words.hashes()
-        runs = pattern_hashes(hashes, range(self.run_length))
+        runs = pattern_hashes(words.hashes(), range(self.run_length))
         firsts, windows, chosen = self._cut(words, runs)
         minimisers = runs[chosen].view(np.int64)
         crowded = np.isin(minimisers, batch["crowded"].flatten().to_numpy())
         whole = np.isin(minimisers, batch["recurring"].flatten().to_numpy()) & ~crowded
         singles = ranges(firsts[crowded], windows[crowded])
-        own_hashes = pattern_hashes(hashes, range(self.window))[singles].view(np.int64)
+        own_hashes = self._content_hashes(runs, singles, 1).view(np.int64)
 
         starts = np.concatenate([firsts[whole], singles])
         lengths = np.concatenate([windows[whole], np.ones_like(singles)]) + self.window - 1
@@ -134,6 +141,11 @@ class _Cutter:
             "route": np.concatenate([minimisers[whole], own_hashes]),
         }
 
+    def _content_hashes(self, runs: np.ndarray, firsts: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
+        """A hash of each stretch: the sum of the hashes of all its runs."""
+        sums = np.cumsum(runs)
+        return sums[firsts + windows - 1 + self.window - self.run_length] - sums[firsts] + runs[firsts]
+
     def _cut(self, words: Words, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, the number of windows and the position of the minimiser for each stretch."""
         starts = words.window_starts(self.window)
@@ -156,6 +168,12 @@ def _dealt(stretches: DataFrame, stretches_per_shard: int) -> DataFrame:
     shards = max(1, math.ceil(stretches.count() / stretches_per_shard))
     stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).drop("route")
     sizes = stretches.groupBy("shard").agg(F.ceil(F.count("*") / (2 * stretches_per_shard)).alias("lanes"))
-    divided = Lookup(materialize(sizes.where(F.col("lanes") > 1)), "shard").join(stretches, "left").fillna({"lanes": 1})
+    divided = Lookup(sizes.where(F.col("lanes") > 1), "shard")
     # The input partition divides even repeated rows, and unlike a random number it is the same when a task is redone.
-    return divided.withColumn("lane", F.pmod(F.xxhash64(*PLACE, F.spark_partition_id()), F.col("lanes")))
+    lane = F.pmod(F.xxhash64(*PLACE, F.spark_partition_id()), F.coalesce("lanes", F.lit(1))).alias("lane")
+    dealt = divided.join(stretches, "left").select(*stretches.columns, F.lit(False).alias("is_copied"), lane)
+
+    alike = divided.join(stretches).groupBy("shard", "lanes", "words", "lead")
+    earliest = alike.agg(F.min(F.struct(*PLACE)).alias("place"), (F.count("*") > 1).alias("is_copied"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    return dealt.unionByName(earliest.select("place.*", "words", "lead", "shard", "is_copied", every_lane))

@@ -1,5 +1,7 @@
 """Cut spans of words out of documents. Both ways of finding repeated passages end here."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +15,8 @@ from roadloom.sources.scratch import materialize
 
 _CUT_SCHEMA = "rest string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
-# ASCII white space that is anything but a single space.
-_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# ASCII white space other than the space itself.
+_BREAKS = "\t\n\v\f\r"
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -33,8 +35,11 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def removal_report(shortened: DataFrame) -> DataFrame:
     """For the result of ``remove_spans``: the counts, and the SHA-256 of the kept words joined by single spaces."""
-    kept = F.trim(F.regexp_replace(text_of(), _IRREGULAR_SPACE, " "))
-    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    spaced = reduce(lambda text, character: F.replace(text, F.lit(character), F.lit(" ")), _BREAKS, text_of())
+    # A regular expression costs many times more than a plain search, and few texts need it.
+    kept = F.when(F.col("text").contains("  "), F.regexp_replace("text", "  +", " ")).otherwise(F.col("text"))
+    digest = F.sha2(F.trim(kept), 256).alias("kept_sha256")
+    return shortened.withColumn("text", spaced).select("doc_id", "n_words", "n_removed", digest)
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:
@@ -66,4 +71,4 @@ def _rest(text: str, words: Words, row: int, gaps: list[tuple[int, int]]) -> str
     starts = words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_starts[row]
     edges = [0, *np.append(starts, len(text))[np.ravel(gaps)], len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return rest.rstrip(" \t\n\v\f\r") if gaps[-1][1] == len(starts) else rest
+    return rest.rstrip(" " + _BREAKS) if gaps[-1][1] == len(starts) else rest

@@ -1,8 +1,8 @@
 """Substring deduplication with Aho-Corasick automata of the phrases that recur.
 
-1. *Confirm.* The different candidate stretches of a shard are compared word for word. What truly occurs twice is kept
-   as a passage, with the place at which it occurs first.
-2. *Compile.* A shard's passages become one automaton, whose letters are words and whose keys are their windows.
+1. *Confirm.* The windows in the different candidate stretches of a shard are compared word for word. Those that truly
+   recur, and always occur together, make up a passage.
+2. *Compile.* A shard's passages become the keys of one automaton, whose letters are words.
 3. *Locate.* The documents are streamed through the automata, which report every occurrence.
 
 The number of automata grows with the corpus, so showing each document to each of them would take quadratic time.
@@ -15,32 +15,20 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.llm.arrays import consecutive_runs, ranges
-from roadloom.llm.batches import arrow_schema
+from roadloom.llm.arrays import ranges
 from roadloom.llm.corpus import read_table
-from roadloom.llm.minimisers import (
-    PLACE,
-    PLACE_SCHEMA,
-    STRETCHES_PER_SHARD,
-    ShardWords,
-    earliest_copies,
-    in_every_lane,
-    recurring_stretches,
-)
+from roadloom.llm.minimisers import PLACE, PLACE_SCHEMA, STRETCHES_PER_SHARD, Lane, recurring_stretches
 from roadloom.llm.passage_removal import removal_report, remove_spans
-from roadloom.sources.scratch import materialize
 
 WINDOW = 20
 
 # An automaton reads text, so each word of its shard is spelled as one of the million characters from here on.
 _FIRST_LETTER = 0x10000
 
-_PASSAGE_SCHEMA = f"{PLACE_SCHEMA}, words string, shard long, lanes long"
 _OCCURRENCE_SCHEMA = f"{PLACE_SCHEMA}, end long, first_doc_key long, first_text_key long, first_start long"
 
 
@@ -68,18 +56,8 @@ def phrase_occurrences(
     A row names the document's key, the words from ``start`` up to ``end``, and with the prefix ``first_`` the place at
     which the same words occur first. A long passage is reported in overlapping pieces.
     """
-    stretches = recurring_stretches(docs, window, stretches_per_shard)
-    by_shard = earliest_copies(stretches).groupBy("shard")
-    passages = materialize(by_shard.applyInArrow(lambda shard: _confirm(shard, window), _PASSAGE_SCHEMA))
-    nothing = arrow_schema(_OCCURRENCE_SCHEMA).empty_table()
-
-    def search(known: pa.Table, streamed: pa.Table) -> pa.Table:
-        if not known.num_rows or not streamed.num_rows:
-            return nothing
-        return _locate(ShardWords(known), ShardWords(streamed), window)
-
-    lanes = in_every_lane(passages).groupBy("shard", "lane").cogroup(stretches.groupBy("shard", "lane"))
-    return lanes.applyInArrow(search, _OCCURRENCE_SCHEMA)
+    lanes = recurring_stretches(docs, window, stretches_per_shard).groupBy("shard", "lane")
+    return lanes.applyInArrow(lambda rows: _occurrences(Lane(rows), window), _OCCURRENCE_SCHEMA)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,46 +65,52 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal_report(remove_repeated_phrases(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 
 
-def _confirm(stretches: pa.Table, window: int) -> pa.Table:
-    """The passages of a shard whose windows all recur, and all occur there for the first time."""
-    shard = ShardWords(stretches)
-    starts = shard.window_starts(window)
-    windows = sliding_window_view(shard.words.dictionary_encode().indices.to_numpy(), window)[starts]
-    _, earliest, kinds = np.unique(windows.view(f"V{windows[0].nbytes}").ravel(), return_index=True, return_inverse=True)
-    copies = np.bincount(kinds, shard.rows["copies"].to_numpy()[shard.owners[starts]])
-    confirmed = starts[np.sort(earliest[copies > 1])]
-
-    runs, counts = consecutive_runs(confirmed)
-    firsts, lengths = confirmed[runs], counts + window - 1
-    edges = np.concatenate([[0], np.cumsum(lengths)])
-    words = pc.binary_join(pa.ListArray.from_arrays(edges, shard.words.take(ranges(firsts, lengths))), " ")
-    home = {name: shard.rows[name].take(shard.owners[firsts]) for name in ("shard", "lanes")}
-    return pa.table(shard.places(firsts) | {"words": words} | home)
-
-
-def _locate(passages: ShardWords, stretches: ShardWords, window: int) -> pa.Table:
-    """Compile the passages into an automaton and run the stretches through it."""
-    vocabulary = passages.words.unique()
-    automaton, phrases = ahocorasick.Automaton(ahocorasick.STORE_INTS), _spelled(passages.words, vocabulary)
-    for start in passages.window_starts(window).tolist():
-        automaton.add_word(phrases[start : start + window], start)
-    automaton.make_automaton()
+def _occurrences(lane: Lane, window: int) -> pa.Table:
+    """Equal stretches go through the automaton once, and what it finds holds for all their copies."""
+    origins, lengths = _confirm(lane, window)
+    starts, passages = _locate(lane, origins, lengths)
+    later, later_places = lane.later_places(starts)
+    tables = []
+    for found, places in ((passages, lane.first_places(starts)), (passages[later], later_places)):
+        first_places = {f"first_{name}": values for name, values in lane.first_places(origins[found]).items()}
+        tables.append(pa.table(places | {"end": places["start"] + lengths[found]} | first_places))
+    return pa.concat_tables(tables)
 
-    hits = np.fromiter(chain.from_iterable(automaton.iter(_spelled(stretches.words, vocabulary))), np.int64)
-    starts, origins = hits[::2] - window + 1, hits[1::2]
-    within_one = stretches.owners[starts] == stretches.owners[hits[::2]]
-    starts, origins = starts[within_one], origins[within_one]
 
-    runs, counts = consecutive_runs(starts, origins)
-    places = stretches.places(starts[runs])
-    first_places = {f"first_{name}": values for name, values in passages.places(origins[runs]).items()}
-    return pa.table(places | {"end": places["start"] + counts + window - 1} | first_places)
+def _confirm(lane: Lane, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position at which each recurring passage occurs first, and its number of words.
 
+    A passage ends where its next window doesn't always follow it. So wherever one of its windows occurs, all of it does.
+    """
+    starts = ranges(lane.bounds[:-1], np.diff(lane.bounds) - window + 1)
+    windows = sliding_window_view(lane.words, window)[starts]
+    as_bytes = pa.Array.from_buffers(pa.binary(windows[0].nbytes), len(windows), [None, pa.py_buffer(windows)])
+    kinds = as_bytes.dictionary_encode().indices.to_numpy()
+    earliest = np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))
+    recurs = np.bincount(kinds, 1 + lane.is_copied[lane.owners[starts]]) > 1
+
+    kind_at = np.full(len(lane.words), -1)
+    kind_at[starts] = kinds
+    # Kinds are numbered in the order of their first occurrence, so a passage is a run of consecutive numbers.
+    occurrences, followed = np.bincount(kinds), np.bincount(kinds, kind_at[starts + 1] == kinds + 1)
+    goes_on = (followed == occurrences) & (followed == np.roll(occurrences, -1))
+    firsts, lasts = earliest[recurs & ~np.roll(goes_on, 1)], earliest[recurs & ~goes_on]
+    return starts[firsts], lasts - firsts + window
+
+
+def _locate(lane: Lane, origins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Compile the passages, run the stretches through them, and give the position and the passage of each hit."""
+    spelled = (lane.words + _FIRST_LETTER).astype("<u4").tobytes().decode("utf-32-le")
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for passage, (start, end) in enumerate(zip(origins.tolist(), (origins + lengths).tolist())):
+        automaton.add_word(spelled[start:end], passage)
+    automaton.make_automaton()
 
-def _spelled(words: pa.Array, vocabulary: pa.Array) -> str:
-    """One character for each word. All words outside the vocabulary share one."""
-    numbers = pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()
-    return (numbers + _FIRST_LETTER).astype("<u4").tobytes().decode("utf-32-le")
+    hits = np.fromiter(chain.from_iterable(automaton.iter(spelled) if len(automaton) else ()), np.int64)
+    ends, passages = hits[::2], hits[1::2]
+    starts = ends + 1 - lengths[passages]
+    within_one = lane.owners[starts] == lane.owners[ends]
+    return starts[within_one], passages[within_one]
 
 
 WORDS_KEPT_SQL = rf"""

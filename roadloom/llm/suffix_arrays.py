@@ -13,19 +13,10 @@ that of a full suffix array.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadloom.llm.arrays import consecutive_runs
 from roadloom.llm.corpus import read_table
-from roadloom.llm.minimisers import (
-    PLACE,
-    PLACE_SCHEMA,
-    STRETCHES_PER_SHARD,
-    ShardWords,
-    earliest_copies,
-    in_every_lane,
-    recurring_stretches,
-)
+from roadloom.llm.minimisers import PLACE_SCHEMA, STRETCHES_PER_SHARD, Lane, recurring_stretches
 from roadloom.llm.passage_removal import removal_report, remove_spans
 
 MIN_WORDS = 50
@@ -49,11 +40,8 @@ def repeated_spans(
     docs: DataFrame, min_words: int = MIN_WORDS, suffixes_per_bucket: int = STRETCHES_PER_SHARD
 ) -> DataFrame:
     """The words from ``start`` up to ``end`` that repeat earlier ones, by the document's key. Spans may overlap."""
-    suffixes = recurring_stretches(docs, min_words, suffixes_per_bucket)
-    # Each lane of a divided bucket is sorted together with the earliest copy of everything in the bucket.
-    originals = in_every_lane(earliest_copies(suffixes.where(F.col("lanes") > 1))).drop("copies")
-    buckets = suffixes.unionByName(originals).groupBy("shard", "lane")
-    return buckets.applyInArrow(lambda bucket: _matches(bucket, min_words), f"{PLACE_SCHEMA}, end long")
+    buckets = recurring_stretches(docs, min_words, suffixes_per_bucket).groupBy("shard", "lane")
+    return buckets.applyInArrow(lambda rows: _matches(Lane(rows), min_words), f"{PLACE_SCHEMA}, end long")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,22 +69,24 @@ class _SuffixArray:
         return np.cumsum(self._shared < depth)[self._ranks]
 
 
-def _matches(bucket: pa.Table, min_words: int) -> pa.Table:
-    """The spans around a bucket's suffixes in which they match an earlier suffix for at least ``min_words``."""
-    shard = ShardWords(bucket.group_by([*PLACE, "words", "lead"], use_threads=False).aggregate([]))
-    words = shard.words.dictionary_encode().indices.to_numpy()
-    leads = shard.rows["lead"].to_numpy()
-    starts = shard.bounds[:-1] + leads
-    rightwards = _SuffixArray(words, starts, shard.bounds[1:] - starts, 1)
-    leftwards = _SuffixArray(words, starts - 1, leads, -1)
+def _matches(bucket: Lane, min_words: int) -> pa.Table:
+    """The spans around a bucket's suffixes in which they match an earlier suffix for at least ``min_words``.
+
+    Suffixes that are equal as far as they are known on both sides are sorted as one, and match each other in full.
+    """
+    starts = bucket.bounds[:-1] + bucket.leads
+    rightwards = _SuffixArray(bucket.words, starts, bucket.bounds[1:] - starts, 1)
+    leftwards = _SuffixArray(bucket.words, starts - 1, bucket.leads, -1)
 
     match_starts = []
-    for left in range(leads.max() + 1):
+    for left in range(bucket.leads.max() + 1):
         alike = rightwards.intervals(min_words - left) * (len(starts) + 1) + leftwards.intervals(left)
         _, earliest = np.unique(alike, return_index=True)
         match_starts.append(np.delete(starts, earliest) - left)
 
     match_starts = np.sort(np.concatenate(match_starts))
     runs, counts = consecutive_runs(match_starts)
-    places = shard.places(match_starts[runs])
-    return pa.table(places | {"end": places["start"] + counts + min_words - 1})
+    copied, later_places = bucket.later_places(bucket.bounds[:-1])
+    in_part = bucket.first_places(match_starts[runs]), counts + min_words - 1
+    in_full = later_places, np.diff(bucket.bounds)[copied]
+    return pa.concat_tables(pa.table(places | {"end": places["start"] + sizes}) for places, sizes in (in_part, in_full))

@@ -34,7 +34,7 @@ class Words:
 
     def __init__(self, points: np.ndarray, text_starts: np.ndarray, in_word: np.ndarray, joins: np.ndarray):
         joined = joins[:-1] & joins[1:]
-        self._points = points
+        self._points, self._in_word = points, in_word
         self.text_starts = text_starts
         self.starts = np.flatnonzero(in_word[1:] & ~joined) + 1
         self.ends = np.flatnonzero(in_word[:-1] & ~joined) + 1
@@ -73,9 +73,9 @@ class Words:
 
     def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> list[str]:
         """For each of ``firsts``, so many words from there on, joined by single spaces."""
-        sizes = self.ends - self.starts + 1
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        points = self._points[ranges(self.starts, sizes)]
+        kept = self._in_word.copy()
+        kept[self.ends] = True
+        edges, points = np.concatenate([[0], np.cumsum(self.ends - self.starts + 1)]), self._points[kept]
         points[edges[1:] - 1] = SPACE
         text = points.tobytes().decode("utf-32-le")
         return [text[start : end - 1] for start, end in zip(edges[firsts].tolist(), edges[firsts + lengths].tolist())]
