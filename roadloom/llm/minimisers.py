@@ -7,8 +7,8 @@ occurs only once in the corpus can't hold a repeat.
 
 Stretches are dealt into small *shards* by their minimiser, so that all copies of a window meet in one shard. Two kinds
 of crowding are taken apart. If a minimiser stands in hundreds of different surroundings, each of its windows becomes a
-stretch of its own and is dealt by its own hash. If copies still make a shard too large, it is divided into *lanes*, each
-of which also gets the earliest copy of every different stretch.
+stretch of its own and is dealt by its own hash. If copies still make a shard too large, it is divided into *lanes*,
+each of which also gets the earliest copy of every different stretch.
 """
 
 import math

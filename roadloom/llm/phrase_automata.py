@@ -80,7 +80,7 @@ def _occurrences(lane: Lane, window: int) -> pa.Table:
 def _confirm(lane: Lane, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The position at which each recurring passage occurs first, and its number of words.
 
-    A passage ends where its next window doesn't always follow it. So wherever one of its windows occurs, all of it does.
+    A passage ends where its next window doesn't always follow it. So where one of its windows occurs, all of it does.
     """
     starts = ranges(lane.bounds[:-1], np.diff(lane.bounds) - window + 1)
     windows = sliding_window_view(lane.words, window)[starts]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadloom.llm.arrays import consecutive_runs
 from roadloom.llm.corpus import read_table
 from roadloom.llm.minimisers import PLACE_SCHEMA, STRETCHES_PER_SHARD, Lane, recurring_stretches
-from roadloom.llm.passage_removal import removal_report, remove_spans
+from roadloom.llm.passage_removal import remove_spans
 
 MIN_WORDS = 50
 
@@ -45,8 +45,9 @@ def repeated_spans(
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses when repeats of 50 words or more are removed, and a digest of the rest."""
-    return removal_report(remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    """Each document's text without its repeats of 50 words or more, and how many words it had and has lost."""
+    shortened = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return shortened.select("doc_id", "n_words", "n_removed", "text")
 
 
 class _SuffixArray:

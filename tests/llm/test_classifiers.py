@@ -79,7 +79,8 @@ def test_the_order_of_letters_and_the_whole_text_decide(spark, languages):
 
 
 def test_unrecognised_documents_are_rejected(spark, languages):
-    docs = documents(spark, list(enumerate([prose(1, 9, SYLLABLES["cc"]), "%%% 404", None, prose(4, 50, "αβ γδ εζ")])))
+    texts = [prose(1, 9, SYLLABLES["cc"]), "%%% 404", None, prose(4, 50, "αβ γδ εζ")]
+    docs = documents(spark, list(enumerate(texts)))
     assert languages.keep_recognised(docs, min_score=0.1).collect() == docs.take(1)
 
 

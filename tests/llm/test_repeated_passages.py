@@ -111,7 +111,7 @@ def test_the_phrase_report_equals_its_statement(spark, small_dir):
 
 def test_the_passage_report_equals_brute_force(spark, small_dir):
     rows = duckdb.read_parquet(f"{small_dir}/documents.parquet").select("doc_id, text").fetchall()
-    expected = {row[0]: sha256(b" ".join(words)).hexdigest() for row, words in kept_words(rows, 50).items()}
+    expected = {row[0]: words for row, words in kept_words(rows, 50).items()}
     found = suffix_array_dedup(spark, small_dir).collect()
-    assert {row.doc_id: row.kept_sha256 for row in found} == expected
+    assert {row.doc_id: words_of(row.text) for row in found} == expected
     assert any(row.n_removed for row in found)
