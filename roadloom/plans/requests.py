@@ -79,11 +79,10 @@ class RequestedRuns:
             "interval_minutes",
         )
         pending = self._folders.unfinished(accepted)
-        names = [row.folder for row in pending.select("folder").toLocalIterator()]
-        if names:
+        if not pending.isEmpty():
             features = features_per_request(pending, readings, positions, weather)
             lines = features.withColumn("line", feature_line(F.col("sensor_type")))
-            self._folders.write(lines, FEATURE_KEY, even_if_empty=names)
+            self._folders.write(lines, FEATURE_KEY, even_if_empty=pending)
 
     def results(self) -> DataFrame:
         """The written rows of all finished requests, typed and with their ``request_id``."""

@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark would use for a path: HDFS, an object store or the local disk."""
 
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +24,7 @@ class Folder:
 
     def uri(self) -> str:
         """The folder's absolute URI, which is the same however its path was spelled."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+        return self._canonical().toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
         """Whether the entry, or without a name the folder itself, exists. Wildcards must match something."""
@@ -37,6 +39,21 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern))
         return self._name_of(matches[len(matches) - 1], pattern) if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def stamps(self) -> dict[str, str]:
+        """The path of each file that Spark would read here, with a text that changes whenever the file does."""
+        top, found = self._canonical().toString(), {}
+        listing = self._files.listFiles(self._canonical(), True)
+        while listing.hasNext():
+            status = listing.next()
+            path = status.getPath().toString()
+            if not re.search("/[_.]", path.removeprefix(top)):
+                found[path] = f"{status.getLen()} bytes at {status.getModificationTime()}"
+        return found
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._files.open(self._entry(name))
@@ -87,6 +104,12 @@ class Folder:
         finally:
             self._files.delete(self._entry(name), True)
 
+    def _canonical(self):
+        qualified = self._files.makeQualified(self._root).toString()
+        if qualified.startswith("file:"):
+            qualified = f"file:{os.path.realpath(qualified.removeprefix('file:'))}"
+        return self._hadoop_path(qualified)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name) if name else self._root
 

@@ -1,73 +1,60 @@
-"""Many text folders under one root, written by one Spark job and resumable after a stop."""
+"""Many text folders under one root, each finished on its own by the task that writes it.
 
-import uuid
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+Spark's own writer publishes all folders of a job at its end, one after the other and from a single machine. Here no
+such step exists, so a stop at any moment costs only the folders that were being written just then.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.session import setting
+from roadloom.session import setting, shuffle_partitions
 from roadloom.sources.files import Folder
-
-# The folder with the lists of finished names, and how many folders one list vouches for.
-RECORD = "_finished"
-_FOLDERS_PER_LIST = 10_000
-_FILE_SYSTEM_THREADS = 16
+from roadloom.sources.folder_tasks import check_folders, list_folders, write_folders
+from roadloom.sources.scratch import materialize
 
 
 class TextFolders:
-    """The folders under ``root``. A folder is finished once the record lists it, and then never changes.
-
-    Unlike a mark in each folder, the record is a table that Spark can join, and it costs no file per folder.
-    """
+    """The folders under ``root``. A folder is finished once its file is renamed into place, and then never changes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = Folder(spark, root)
 
     def finished(self) -> DataFrame:
-        """The name of each finished ``folder``."""
-        lists = [self._root.path(name) for name in self._root.find(f"{RECORD}/*.txt")]
-        return self._spark.read.text(lists).toDF("folder")
+        """A table with the name of each ``folder`` that is finished now."""
+        once, uri = self._spark.range(1, numPartitions=1), self._root.uri()
+        names = once.mapInArrow(partial(list_folders, uri), "folder string")
+        dealt = names.repartition(shuffle_partitions(self._spark), "folder")
+        checked = dealt.mapInArrow(partial(check_folders, uri), "folder string, is_finished boolean")
+        return materialize(checked.where("is_finished").select("folder"))
 
     def unfinished(self, work: DataFrame) -> DataFrame:
         """The rows of ``work`` whose ``folder`` is not finished yet."""
         return work.join(self.finished(), "folder", "left_anti")
 
-    def write(self, lines: DataFrame, order: Sequence[str], even_if_empty: Iterable[str] = ()) -> None:
-        """Write each ``line`` to its ``folder``, sorted by the ``order`` columns, and finish the folders.
+    def write(self, lines: DataFrame, order: Sequence[str], even_if_empty: DataFrame | None = None) -> int:
+        """Write each ``line`` to its ``folder``, sorted by the ``order`` columns, and return the number of folders.
 
-        Pass only ``unfinished`` folders. Each is one file, written by one task. Whatever already lies under its name
-        is renamed to ``_unfinished-...``, where readers don't look, unless another Spark job has marked it as complete.
+        The folders in ``even_if_empty`` are finished also without a line. Finished folders are left alone, as are
+        those that another Spark job has marked as complete. In any other, the files that readers would see are
+        renamed to ``_unfinished-...``.
         """
-        staging = f"{self._root.make_temporary('_staging')}/lines"
-        ordered = lines.repartition("folder").sortWithinPartitions("folder", *order)
-        ordered.select("folder", "line").write.partitionBy("folder").text(self._root.path(staging))
-        staged = {path.rsplit("=", 1)[1]: path for path in self._root.find(f"{staging}/folder=*")}
-        names = sorted({*staged, *even_if_empty})
-        with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as threads:
-            for start in range(0, len(names), _FOLDERS_PER_LIST):
-                some = names[start : start + _FOLDERS_PER_LIST]
-                list(threads.map(self._put_in_place, some, map(staged.get, some)))
-                self._root.publish_text(f"{RECORD}/{uuid.uuid4().hex}.txt", "\n".join(some))
+        if even_if_empty is not None:
+            lines = lines.unionByName(even_if_empty.select("folder"), allowMissingColumns=True)
+        dealt = lines.repartition(shuffle_partitions(self._spark), "folder").sortWithinPartitions("folder", *order)
+        texts = dealt.select("folder", F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("text"))
+        return texts.mapInArrow(partial(write_folders, self._root.uri()), "folder string").count()
 
     def read(self) -> DataFrame:
         """``folder`` and ``line`` of all finished folders."""
+        finished = self.finished()
         # By default Spark starts a task for every folder that it lists, which takes longer than the listing.
         tasks = self._spark.sparkContext.defaultParallelism
         with setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
             lines = self._spark.read.text([self._root.path()] if self._root.exists() else [], recursiveFileLookup=True)
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         named = lines.select(folder.alias("folder"), F.col("value").alias("line"))
-        return named.join(self.finished(), "folder", "left_semi")
-
-    def _put_in_place(self, name: str, staged: str | None) -> None:
-        if self._root.exists(name):
-            if self._root.exists(f"{name}/_SUCCESS"):
-                return
-            self._root.move(name, f"_unfinished-{name}-{uuid.uuid4().hex}")
-        if staged:
-            self._root.move(staged, name)
-        else:
-            self._root.make(name)
+        return named.join(finished, "folder", "left_semi")
