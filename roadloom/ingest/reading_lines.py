@@ -21,9 +21,9 @@ from roadloom.functions.csv_text import (
     split_fields,
 )
 from roadloom.operators.segments import MEAN_SPEED_SQL, QUARTER_HOUR_SQL, segment_totals
+from roadloom.sources.deliveries import new_files
 from roadloom.sources.quarantine import ScreenedTable
 from roadloom.sources.scratch import scratch_folder
-from roadloom.sources.stored_table import Delivery
 from roadloom.sources.tables import SCHEMAS, Tables
 
 FIELD_COUNT = 7
@@ -75,9 +75,10 @@ def lines_to_segments(lines: DataFrame) -> DataFrame:
 
 def reading_lines_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the read-outs of both sensor types into a typed table, quarantine the rest, and return the loaded rows."""
-    table = parsed_lines_table(spark, output or scratch_folder(spark, "read-outs"))
-    table.append(parse_reading_lines(Tables(spark, data_dir).load("reading_lines")), Delivery(str(data_dir)))
-    return table.accepted().select("line_id", "sensor_type", *PARSED_COLUMNS)
+    loaded = parsed_lines_table(spark, output or scratch_folder(spark, "read-outs"))
+    delivery, new = new_files(loaded.table, Tables(spark, data_dir), "reading_lines")
+    loaded.append(parse_reading_lines(new.load("reading_lines")), delivery)
+    return loaded.accepted().select("line_id", "sensor_type", *PARSED_COLUMNS)
 
 
 def raw_lines_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,19 @@ from roadloom.functions.columns import computed_once, first_that_applies
 from roadloom.functions.csv_text import FIELDS_SQL, NUMBER, TIME_IN_SECONDS, parse_number, parse_time, split_fields
 from roadloom.operators.skew import Lookup
 from roadloom.sources.csv_files import TIME_HEADER, VALUE_HEADER
+from roadloom.sources.deliveries import new_files
 from roadloom.sources.quarantine import ScreenedTable
 from roadloom.sources.scratch import scratch_folder
-from roadloom.sources.stored_table import Delivery
 from roadloom.sources.tables import SCHEMAS, Tables
 
 
-def parse_weather_lines(lines: DataFrame) -> DataFrame:
+def parse_weather_lines(lines: DataFrame, headers_from: DataFrame | None = None) -> DataFrame:
     """Add ``datum``, ``wert`` and the ``reason`` why a line is unusable, which is null for a good line.
 
     An empty value is good and gives a null ``wert``. Usable headers are left out; a file without one is refused whole.
+    If ``lines`` can lack the start of a file, pass all lines as ``headers_from``.
     """
-    located = Lookup(_usable_headers(lines), "file_name").join(lines, "left")
+    located = Lookup(_usable_headers(headers_from or lines), "file_name").join(lines, "left")
     located = located.where((F.col("line_no") != 1) | F.col("time_at").isNull())
     fields = located.select("*", computed_once(fields=split_fields("raw_line")))
     time_text, value_text = F.get("fields", "time_at"), F.get("fields", "value_at")
@@ -44,9 +45,11 @@ def parsed_weather_table(spark: SparkSession, path: str) -> ScreenedTable:
 
 def weather_lines_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the revised weather files into a typed table, quarantine the rest, and return the loaded rows."""
-    table = parsed_weather_table(spark, output or scratch_folder(spark, "weather-revisions"))
-    table.append(parse_weather_lines(Tables(spark, data_dir).load("weather_lines")), Delivery(str(data_dir)))
-    return table.accepted().select("line_id", "series", "datum", "wert")
+    tables = Tables(spark, data_dir)
+    loaded = parsed_weather_table(spark, output or scratch_folder(spark, "weather-revisions"))
+    delivery, new = new_files(loaded.table, tables, "weather_lines")
+    loaded.append(parse_weather_lines(new.load("weather_lines"), headers_from=tables.load("weather_lines")), delivery)
+    return loaded.accepted().select("line_id", "series", "datum", "wert")
 
 
 def _usable_headers(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from roadloom.operators.segments import attributable
 from roadloom.operators.skew import Lookup
 from roadloom.operators.weather import hourly_pairs, join_hourly, paired_weather
 from roadloom.session import side_by_side
-from roadloom.sources.scratch import materialize
+from roadloom.sources.scratch import stored
 from roadloom.sources.tables import Weather
 
 # The completeness of a single reading, for which none has been worked out yet.
@@ -51,17 +51,28 @@ class Enrichment:
     @classmethod
     def of(cls, positions: DataFrame, weather: Weather) -> "Enrichment":
         """Count the copies in the tables as they were delivered."""
-        copies = F.count("*").alias("position_copies")
-        return cls(positions.groupBy("sensor_id", "latitude", "longitude").agg(copies), hourly_pairs(weather))
+        return cls(_counted(positions), hourly_pairs(weather))
+
+    def with_positions(self, positions: DataFrame) -> "Enrichment":
+        """The same weather with other position rows."""
+        return Enrichment(_counted(positions), self.weather)
 
     def materialized(self) -> "Enrichment":
         """The same, worked out once for a job that attaches it to many deliveries."""
-        return Enrichment(*side_by_side(self.weather.sparkSession, materialize, [self.positions, self.weather]))
+        return Enrichment(*side_by_side(self.weather.sparkSession, stored, [self.positions, self.weather]))
+
+    def attach(self, totals: DataFrame, keep_unplaced: bool = False) -> DataFrame:
+        """Turn totals of readings into totals of pairings, and ``segment_start`` into ``timestamp``.
 
-    def attach(self, totals: DataFrame) -> DataFrame:
-        """Turn totals of readings into totals of pairings, and ``segment_start`` into ``timestamp``."""
-        paired = join_hourly(totals.join(self.positions, "sensor_id"), self.weather)
+        With ``keep_unplaced`` the segments of sensors without a position stay, and have null ``readings``.
+        """
+        placed = totals.join(self.positions, "sensor_id", "left" if keep_unplaced else "inner")
+        paired = join_hourly(placed, self.weather)
         copies = F.col("position_copies") * F.coalesce("weather_copies", F.lit(1))
         # Copies scale the sum and the number of speeds alike, so those two can stay as they are.
         scaled = paired.withColumns({name: F.col(name) * copies for name in ("readings", "registration")})
         return scaled.drop("position_copies", "weather_copies").withColumnRenamed("segment_start", "timestamp")
+
+
+def _counted(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("sensor_id", "latitude", "longitude").agg(F.count("*").alias("position_copies"))

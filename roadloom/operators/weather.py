@@ -1,7 +1,7 @@
 """The ways in which the temperature and rainfall series are combined.
 
-The weather grows with the calendar and not with the network. It is joined to segments without a hint: Spark broadcasts
-it once it has found it small enough, and otherwise shuffles by time, where no key has more than a few rows per sensor.
+The weather grows with the calendar and not with the network. It is written once, measured and then broadcast, because a
+shuffle by hour would bring the whole network's segments together in a few hundred tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import WEATHER_SERIES
 from roadloom.functions.time import HOUR, segment_start
+from roadloom.operators.skew import Lookup
 from roadloom.sources.tables import Weather
 
 
@@ -60,7 +61,7 @@ def hourly_maxima(weather: Weather) -> DataFrame:
 
 def join_hourly(segments: DataFrame, hourly: DataFrame, time: str = "segment_start") -> DataFrame:
     """Add the columns of ``hourly`` for the ``hour`` in which each segment's ``time`` lies, or nulls."""
-    return segments.withColumn("hour", segment_start(time, HOUR)).join(hourly, "hour", "left").drop("hour")
+    return Lookup(hourly, "hour").join(segments.withColumn("hour", segment_start(time, HOUR)), "left").drop("hour")
 
 
 def _named(weather: Weather) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from roadloom.ingest.weather_lines import GOOD_WEATHER_LINES_SQL, parse_weather_
 from roadloom.operators.segments import ATTRIBUTABLE_SQL, QUARTER_HOUR_SQL, segment_totals
 from roadloom.operators.weather import HOURLY_MAXIMA_SQL, hourly_maxima, join_hourly
 from roadloom.sources.scratch import materialize, scratch_folder
-from roadloom.sources.stored_table import StoredTable
+from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import Tables, Weather
 
 # For each series a row keeps the current value, the one first published, and the line that the current one is from.
@@ -19,6 +19,7 @@ _SCHEMA = (
     "temperature double, published_temperature double, temperature_line_id bigint, "
     "rainfall double, published_rainfall double, rainfall_line_id bigint, day date"
 )
+_PUBLICATION = Delivery("publication")
 
 
 class PublishedSegments:
@@ -28,11 +29,13 @@ class PublishedSegments:
         self.table = StoredTable(spark, path, _SCHEMA, ["day"])
 
     def publish(self, readings: DataFrame, weather: Weather) -> None:
-        """Write the days of ``readings`` with each series' greatest value of the hour."""
+        """Write the segments with each series' greatest value of the hour, unless the table is published already."""
+        if self.table.includes(_PUBLICATION):
+            return
         rows = join_hourly(segment_totals(readings), hourly_maxima(weather)).withColumn("day", day_of("segment_start"))
         for name in WEATHER_SERIES:
             rows = rows.withColumns({f"published_{name}": F.col(name), f"{name}_line_id": F.lit(None)})
-        self.table.replace(rows)
+        self.table.replace(rows, _PUBLICATION)
 
     def revise(self, weather_lines: DataFrame) -> None:
         """Apply the raw lines of revised weather files. Only days for which they hold something new are rewritten."""
@@ -78,7 +81,10 @@ def _revised_columns(series: str) -> dict[str, Column]:
 
 
 def weather_revision_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the counting sensors' segments, apply the revised weather files and return the table."""
+    """Publish the counting sensors' segments, apply the revised weather files and return the table.
+
+    A later run with the same ``output`` does not read the readings, and adds its revisions to the earlier ones.
+    """
     tables = Tables(spark, data_dir)
     published = PublishedSegments(spark, output or scratch_folder(spark, "published-segments"))
     published.publish(tables.pzs, tables.weather)

@@ -1,62 +1,101 @@
-"""A stored feature table that takes in deliveries of readings, late ones included, without being rebuilt."""
+"""A stored feature table that follows late readings, corrected positions and late weather without being rebuilt."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES, check_interval
-from roadloom.features.table import FEATURE_COLUMNS, FEATURE_KEY, with_measures
-from roadloom.functions.measures import summed
-from roadloom.functions.time import day_of, instant
+from roadloom.features.table import FEATURE_COLUMNS, with_measures
+from roadloom.functions.measures import TOTALS, summed
+from roadloom.functions.time import HOUR, floor_time
 from roadloom.operators.enrichment import Enrichment
 from roadloom.operators.segments import segment_totals
-from roadloom.sources.scratch import scratch_folder
+from roadloom.session import side_by_side
+from roadloom.sources.deliveries import new_arrivals
+from roadloom.sources.keyed_table import Hours, KeyedTable
+from roadloom.sources.scratch import materialize, scratch_folder
 from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import Tables
 
+_KEY = ("sensor_id", "timestamp")
 _SCHEMA = (
     "sensor_id bigint, timestamp timestamp_ntz, registration bigint, velocity double, rainfall double, "
     "temperature double, latitude double, longitude double, completeness bigint, "
-    "readings bigint, speed_sum double, speed_count bigint, day date"
+    "totals struct<readings: bigint, registration: bigint, speed_sum: double, speed_count: bigint>"
 )
+_POSITIONS_SCHEMA = "sensor_id bigint, latitude double, longitude double, position_copies bigint"
+_WEATHER_SCHEMA = "hour timestamp_ntz, temperature double, rainfall double, weather_copies bigint"
 
 
 class FeatureStore:
-    """The feature table at ``path``, divided by day.
+    """The feature table at ``path``, divided by day. It always equals one run over all readings so far.
 
-    Beside the features it keeps the totals behind them. Adding a delivery's totals gives exactly the table that one
-    run over all readings would, and touches only the days that the delivery has readings for. Every delivery must
-    come with the same ``minutes`` and further ``settings``.
+    Beside its features each segment keeps the plain totals of its readings, also where the sensor has no position and
+    therefore no features yet. Totals are merged first and get positions and weather afterwards, so any segment can be
+    worked out again without its readings. Every change must come with the same ``minutes``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, minutes: int = SEGMENT_MINUTES, **settings: object):
+    def __init__(self, spark: SparkSession, path: str, minutes: int = SEGMENT_MINUTES):
         check_interval(minutes)
-        self._minutes = minutes
-        self.table = StoredTable(spark, path, _SCHEMA, ["day"], settings={"minutes": minutes, **settings})
+        self._spark, self._minutes, settings = spark, minutes, {"minutes": minutes}
+        self.table = KeyedTable(spark, path, _SCHEMA, _KEY, settings)
+        self._positions = StoredTable(spark, f"{path}/positions", _POSITIONS_SCHEMA, rebalance=False, settings=settings)
+        self._weather = StoredTable(spark, f"{path}/weather", _WEATHER_SCHEMA, rebalance=False, settings=settings)
+        self._in_use: Enrichment | None = None
 
     def add(self, readings: DataFrame, enrichment: Enrichment, delivery: Delivery) -> None:
-        """Merge a delivery in, unless the table records it as done."""
-        totals = segment_totals(readings, self._minutes).withColumn("day", day_of("segment_start"))
-        self.table.merge(enrichment.attach(totals), self._combine, delivery, within=totals)
+        """Merge a delivery in, unless the table records it as done. Only its own segments are written."""
+        self.enrich_with(enrichment)
+        totals = segment_totals(readings, self._minutes).withColumnRenamed("segment_start", "timestamp")
+        self.table.update(totals, self._combine, delivery)
+
+    def enrich_with(self, enrichment: Enrichment) -> None:
+        """Use these positions and this weather, and renew the stored segments for which they differ from the last."""
+        if enrichment is self._in_use:
+            return
+        if self.table.versions.partitions():
+            self._renew(enrichment.materialized())
+        else:
+            firsts = [(self._positions, enrichment.positions), (self._weather, enrichment.weather)]
+            side_by_side(self._spark, lambda pair: StoredTable.replace(*pair), firsts)
+        self._in_use = enrichment
 
     def features(self) -> DataFrame:
         """The current feature rows."""
-        return self.table.read().select(*FEATURE_COLUMNS)
+        return self.table.read().where(F.col("completeness").isNotNull()).select(*FEATURE_COLUMNS)
+
+    def _renew(self, new: Enrichment) -> None:
+        """The segments change before the record of what they were made with, so a stop only makes them change again."""
+        sensors = _differing(self._positions.read(), new.positions, "sensor_id")
+        if not sensors.isEmpty():
+            moved = self.table.read().join(sensors, "sensor_id", "left_semi")
+            self.table.upsert(self._described(_totals_of(moved), new))
+            self._positions.replace(new.positions)
+        hours = _differing(self._weather.read(), new.weather, "hour")
+        if not hours.isEmpty():
+            near = self.table.read_hours(Hours(hours, "hour")).withColumn("hour", floor_time("timestamp", HOUR))
+            self.table.upsert(self._described(_totals_of(near.join(hours, "hour", "left_semi")), new))
+            self._weather.replace(new.weather)
 
     def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        totals = stored.select(new.columns).unionByName(new).groupBy("day", *FEATURE_KEY).agg(*summed())
-        return with_measures(totals, self._minutes)
+        totals = _totals_of(stored).unionByName(new).groupBy(*_KEY).agg(*summed())
+        return self._described(totals, Enrichment(self._positions.read(), self._weather.read()))
 
+    def _described(self, totals: DataFrame, enrichment: Enrichment) -> DataFrame:
+        segments = totals.withColumn("totals", F.struct(*TOTALS)).withColumnRenamed("timestamp", "segment_start")
+        return with_measures(enrichment.attach(segments, keep_unplaced=True), self._minutes)
 
-def deliveries_by_arrival(readings: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[Delivery, DataFrame]]:
-    """Cut readings at the given days of ``received_at`` into one more delivery than there are cuts."""
-    cuts = sorted(set(cuts))
-    for start, end in zip([None, *cuts], [*cuts, None]):
-        rows = readings.where(F.col("received_at") >= instant(start)) if start else readings
-        rows = rows.where(F.col("received_at") < instant(end)) if end else rows
-        yield Delivery(f"received {start or ''}..{end or ''}"), rows
+
+def _totals_of(stored: DataFrame) -> DataFrame:
+    return stored.select(*_KEY, "totals.*").distinct()
+
+
+def _differing(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys of the rows that only one of two tables has, neither of which repeats a row."""
+    counted = before.unionByName(after).groupBy(before.columns).count()
+    return materialize(counted.where(F.col("count") == 1).select(key).distinct())
 
 
 def incremental_feature_refresh(
@@ -65,17 +104,16 @@ def incremental_feature_refresh(
     output: str | None = None,
     cuts: Sequence[date] = (date(2014, 10, 27), date(2014, 11, 1)),
 ) -> DataFrame:
-    """Build the counting sensors' feature table delivery by delivery and return it.
+    """Merge the counting sensors' readings that arrived since the last run into the feature table, and return it.
 
-    There are two runs. The first stops after the initial load. The second starts from nothing but the stored table
-    and is offered every delivery; the table's record tells it which are still to do.
+    They are taken in one delivery up to each of the ``cuts`` and one for the rest. The job stops after the first and
+    resumes from nothing but the stored table, as a later run with the same ``output`` and further readings does.
     """
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "features")
-    enrichment = Enrichment.of(tables.positions, tables.weather).materialized()
-    deliveries = list(deliveries_by_arrival(tables.pzs, cuts))
-    for offered in (deliveries[:1], deliveries):
-        # Other cuts would offer the same readings again under new names.
-        store = FeatureStore(spark, output, cuts=",".join(map(str, cuts)))
-        for delivery, readings in offered:
+    enrichment, ends = Enrichment.of(tables.positions, tables.weather).materialized(), [*sorted(cuts), None]
+    for offered in (ends[:1], ends):
+        store = FeatureStore(spark, output)
+        for end in offered:
+            delivery, readings = new_arrivals(store.table.versions, tables.pzs, end)
             store.add(readings, enrichment, delivery)
     return FeatureStore(spark, output).features()

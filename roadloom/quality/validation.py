@@ -8,9 +8,9 @@ from roadloom.functions.columns import first_that_applies
 from roadloom.functions.time import in_period
 from roadloom.operators.segments import READINGS_SQL
 from roadloom.operators.skew import Lookup
+from roadloom.sources.deliveries import new_files
 from roadloom.sources.quarantine import ScreenedTable
 from roadloom.sources.scratch import scratch_folder
-from roadloom.sources.stored_table import Delivery
 from roadloom.sources.tables import SCHEMAS, Tables
 
 
@@ -44,11 +44,12 @@ def count_verdicts(table: ScreenedTable) -> DataFrame:
 def reading_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all readings, unchanged, to a usable table or a quarantine, and count each sensor's verdicts."""
     tables = Tables(spark, data_dir)
-    speed_only = tables.load("aba_readings").withColumn("sensor_type", F.lit(SPEED_ONLY))
-    readings = tables.pzs.unionByName(speed_only, allowMissingColumns=True)
-    table = validated_readings_table(spark, output or scratch_folder(spark, "validated-readings"))
-    table.append(validate_readings(readings, tables.positions), Delivery(str(data_dir)))
-    return count_verdicts(table)
+    validated = validated_readings_table(spark, output or scratch_folder(spark, "validated-readings"))
+    delivery, new = new_files(validated.table, tables, "pzs_readings", "aba_readings")
+    speed_only = new.load("aba_readings").withColumn("sensor_type", F.lit(SPEED_ONLY))
+    readings = new.pzs.unionByName(speed_only, allowMissingColumns=True)
+    validated.append(validate_readings(readings, tables.positions), delivery)
+    return count_verdicts(validated)
 
 
 READING_VERDICTS_SQL = f"""

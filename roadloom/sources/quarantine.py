@@ -20,19 +20,19 @@ class ScreenedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, evidence: Sequence[str] = ()):
         schema = f"{schema}, reason string, destination string"
-        self._table = StoredTable(spark, path, schema, ["destination"], rebalance=False)
+        self.table = StoredTable(spark, path, schema, ["destination"], rebalance=False)
         self._evidence = evidence
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add each row to the output it belongs to, unless the delivery has been added before."""
         refused = F.col("reason").isNotNull()
         rows = rows.withColumns({name: F.when(refused, F.col(name)) for name in self._evidence})
-        self._table.append(rows.withColumn("destination", F.when(refused, QUARANTINE).otherwise(ACCEPTED)), delivery)
+        self.table.append(rows.withColumn("destination", F.when(refused, QUARANTINE).otherwise(ACCEPTED)), delivery)
 
     def accepted(self) -> DataFrame:
         """The rows that passed."""
-        return self._table.read({(ACCEPTED,)}).drop("destination", "reason", *self._evidence)
+        return self.table.read({(ACCEPTED,)}).drop("destination", "reason", *self._evidence)
 
     def quarantined(self) -> DataFrame:
         """The other rows, with their ``reason``."""
-        return self._table.read({(QUARANTINE,)}).drop("destination")
+        return self.table.read({(QUARANTINE,)}).drop("destination")

@@ -16,7 +16,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that every executor can reach. It lasts until its ``scratch_scope`` or the application ends."""
+    """Make an empty folder that every executor can reach. It ends with its ``scratch_scope`` or the application."""
     if scope := _scope.get():
         within = Folder(spark, scope)
         return within.path(within.make_new(label))

@@ -13,9 +13,9 @@ job what may go. A table has one writer at a time.
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -33,12 +33,20 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # With fewer shuffle parts, several days would hash to one task while others idle. Spark merges the small parts again.
 _LEAST_PARTS = 128
 
+# Appends merge a partition's folders once it has this many that are smaller than the bytes below.
+_MAX_SMALL_FOLDERS = 12
+_SMALL_FOLDER_BYTES = 1 << 30
+
 
 class Delivery(NamedTuple):
-    """Names a change so that it is applied once. The batches of one source must come in rising order."""
+    """Names a change so that it is applied once. The batches of one source must come in rising order.
+
+    A ``note``, any value that JSON can hold, is committed with the change and tells a later run what it covered.
+    """
 
     source: str
     batch: int = 0
+    note: object = None
 
 
 @dataclass(frozen=True)
@@ -47,13 +55,15 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     settings: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table with a declared schema at ``path``; it is empty until its first change.
 
     With ``rebalance`` rows are shuffled by partition before they are written, which gives few files of even size and
-    splits large partitions between tasks. Switch it off where there are only a handful of partitions.
+    splits large partitions between tasks. Switch it off where there are only a handful of partitions. Files are sorted
+    by ``sort_by``, so that filters on those columns can skip most of them.
 
     ``settings`` are those of the job that the meaning of the rows depends on, such as a segment length. A table that
     was written with other settings can be read, but a change raises ``ValueError``.
@@ -67,6 +77,7 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         rebalance: bool = True,
         settings: Mapping[str, object] | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -74,21 +85,27 @@ class StoredTable:
         self._partition_by = list(partition_by)
         self._rebalance = rebalance
         self._settings = {name: str(value) for name, value in (settings or {}).items()}
+        self._sort_by = list(sort_by)
+        self._size_of = lru_cache(maxsize=100_000)(self._folder.size)
         self._last_seen: _Commit | None = None
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. Later changes don't affect the result."""
-        folders = [name for name in self._head().folders if partitions is None or _partition_of(name) in partitions]
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema)
-            return self._spark.range(1).select(*nulls).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path("data"))
-        return reader.parquet(*map(self._folder.path, folders)).select(self._schema.names)
+        folders = self._head().folders
+        return self._read([name for name in folders if partitions is None or _partition_of(name) in partitions])
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
         return {_partition_of(name) for name in self._head().folders}
 
+    def scattered_partitions(self) -> set[Partition]:
+        """The partitions that appends have scattered over several folders."""
+        return {partition for partition, folders in self._by_partition().items() if len(folders) > 1}
+
+    def commits(self) -> int:
+        """The number of changes so far."""
+        return self._head().number
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
         if not self._partition_by:
@@ -100,10 +117,23 @@ class StoredTable:
         """Whether the delivery has been applied."""
         return delivery is not None and self._head().last_batches.get(delivery.source, -1) >= delivery.batch
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add rows."""
+    def last_delivery(self, source: str) -> Delivery:
+        """The latest delivery from ``source`` with its note; before the first, one with the batch number -1."""
+        head = self._head()
+        note = json.loads(self._folder.read_text(head.notes[source])) if source in head.notes else None
+        return Delivery(source, head.last_batches.get(source, -1), note)
+
+    def append(
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows. Where small folders have piled up, the newest are merged through ``condense``."""
         if not self.includes(delivery):
             self._commit(self._head(), self._write(rows), set(), delivery)
+            piles = map(self._pile, self._by_partition().values())
+            self._merge_folders([name for pile in piles for name in pile], condense)
 
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, partitions: Collection[Partition] = ()
@@ -111,7 +141,8 @@ class StoredTable:
         """Make ``rows`` the whole contents of the partitions they belong to, and of ``partitions``."""
         if not self.includes(delivery):
             head, written = self._head(), self._write(rows)
-            self._commit(head, written, {*partitions, *map(_partition_of, written)}, delivery)
+            replaced = {*partitions, *map(_partition_of, written)}
+            self._commit(head, written, {name for name in head.folders if _partition_of(name) in replaced}, delivery)
 
     def merge(
         self,
@@ -131,9 +162,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
-        folders = Counter(map(_partition_of, self._head().folders))
-        scattered = {partition for partition, count in folders.items() if count > 1}
-        if scattered:
+        if scattered := self.scattered_partitions():
             self.replace(self.read(scattered))
 
     def obsolete_folders(self) -> list[str]:
@@ -141,6 +170,40 @@ class StoredTable:
         current = set(self._head().folders)
         return [self._folder.path(name) for name in self._folders_of("data/write=*") if name not in current]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema)
+            return self._spark.range(1).select(*nulls).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path("data"))
+        return reader.parquet(*map(self._folder.path, folders)).select(self._schema.names)
+
+    def _by_partition(self) -> dict[Partition, list[str]]:
+        """The folders of each partition, oldest first."""
+        folders = {}
+        for name in self._head().folders:
+            folders.setdefault(_partition_of(name), []).append(name)
+        return folders
+
+    def _pile(self, folders: list[str]) -> list[str]:
+        """Those of a partition's folders that are due to be merged.
+
+        An older folder joins only if the newer ones together are as large. So a row is rewritten only a few times,
+        however many appends follow it.
+        """
+        if len(folders) < _MAX_SMALL_FOLDERS:
+            return []
+        small = [name for name in folders if self._size_of(name) < _SMALL_FOLDER_BYTES]
+        if len(small) < _MAX_SMALL_FOLDERS:
+            return []
+        pile = [small.pop() for _ in range(_MAX_SMALL_FOLDERS // 2)]
+        while small and self._size_of(small[-1]) <= sum(map(self._size_of, pile)):
+            pile.append(small.pop())
+        return pile
+
+    def _merge_folders(self, folders: list[str], condense: Callable[[DataFrame], DataFrame]) -> None:
+        if folders:
+            self._commit(self._head(), self._write(condense(self._read(folders))), set(folders), None)
+
     def _head(self) -> _Commit:
         """The newest commit. A stream leaves thousands, so they are listed only if someone else has added one."""
         if self._last_seen is None or self._folder.exists(_commit_name(self._last_seen.number + 1)):
@@ -156,16 +219,21 @@ class StoredTable:
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
         if self._rebalance:
             rows = rows.hint("rebalance", max(shuffle_partitions(self._spark), _LEAST_PARTS), *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.partitionBy(self._partition_by).parquet(self._folder.path(name))
         return self._folders_of(name)
 
     def _folders_of(self, write: str) -> list[str]:
         return self._folder.find("/".join([write, *(f"{column}=*" for column in self._partition_by)]))
 
-    def _commit(self, head: _Commit, written: list[str], replaced: set[Partition], delivery: Delivery | None) -> None:
-        kept = [name for name in head.folders if _partition_of(name) not in replaced]
-        batches = head.last_batches | ({delivery.source: delivery.batch} if delivery else {})
-        commit = _Commit(head.number + 1, kept + written, batches, self._settings)
+    def _commit(self, head: _Commit, written: list[str], replaced: set[str], delivery: Delivery | None) -> None:
+        kept = [name for name in head.folders if name not in replaced]
+        batches, notes = head.last_batches | ({delivery.source: delivery.batch} if delivery else {}), head.notes
+        if delivery and delivery.note is not None:
+            notes = notes | {delivery.source: f"notes/{uuid.uuid4()}.json"}
+            self._folder.publish_text(notes[delivery.source], json.dumps(delivery.note))
+        commit = _Commit(head.number + 1, kept + written, batches, self._settings, notes)
         self._folder.publish_text(_commit_name(commit.number), json.dumps(asdict(commit), indent=1))
         self._last_seen = commit
 

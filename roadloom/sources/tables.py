@@ -1,11 +1,13 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, side by side in one folder."""
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.domain import COUNTING, SPEED_ONLY
+from roadloom.domain import COUNTING, SPEED_ONLY, checked_sensor_type
+from roadloom.sources.files import Folder
 
 SCHEMAS = {
     "pzs_readings": (
@@ -17,6 +19,10 @@ SCHEMAS = {
         "velocity double, received_at timestamp_ntz"
     ),
     "sensor_positions": "sensor_id bigint, latitude double, longitude double, site_note string",
+    "position_revisions": (
+        "revision_id bigint, sensor_id bigint, latitude double, longitude double, survey_note string, "
+        "received_at timestamp_ntz"
+    ),
     "temperature_series": "datum timestamp_ntz, wert double, quality int",
     "rainfall_series": "datum timestamp_ntz, wert double, quality int",
     "reading_lines": (
@@ -38,13 +44,30 @@ class Weather(NamedTuple):
 class Tables:
     """The input tables of one folder. Schemas are declared, so loading a table starts no Spark job."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files: Mapping[str, Sequence[str]] | None = None):
         self._spark = spark
         self._folder = folder
+        self._files = files or {}
 
     def load(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(SCHEMAS[name]).parquet(*self._files.get(name, [self._path(name)]))
+
+    def uri(self) -> str:
+        """The folder's absolute URI."""
+        return Folder(self._spark, self._folder).uri()
+
+    def files(self, name: str) -> dict[str, str]:
+        """The path of each file of a table, with a text that changes whenever the file does."""
+        return Folder(self._spark, self._path(name)).stamps()
+
+    def only(self, files: Mapping[str, Sequence[str]]) -> "Tables":
+        """The same tables, of which those that ``files`` names consist of the given files alone."""
+        return Tables(self._spark, self._folder, files)
+
+    def of_type(self, sensor_type: str) -> DataFrame:
+        """The readings of one type of sensor."""
+        return self.pzs if checked_sensor_type(sensor_type) == COUNTING else self.aba
 
     @property
     def pzs(self) -> DataFrame:
@@ -71,6 +94,9 @@ class Tables:
         """Both weather series."""
         return Weather(self.load("temperature_series"), self.load("rainfall_series"))
 
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
 
 def with_sensor_type(readings: DataFrame, sensor_type: str) -> DataFrame:
     """Mark readings with their ``sensor_type``. Speed-only sensors count nothing, so their ``registration`` is 0."""

@@ -1,30 +1,28 @@
 """Alerts for spells of slow traffic, which grow and join up as readings arrive."""
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.domain import JAM_LIMIT, check_jam_limit
 from roadloom.functions.measures import is_jammed
-from roadloom.functions.time import day_of, duration, segment_start
+from roadloom.functions.time import HOUR, duration, floor_time, segment_start
 from roadloom.operators.segments import attributable
 from roadloom.operators.spans import merge_spans
+from roadloom.sources.keyed_table import Hours, KeyedTable
 from roadloom.sources.scratch import cached
-from roadloom.sources.stored_table import Delivery, Partition, StoredTable
+from roadloom.sources.stored_table import Delivery
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
-_SCHEMA = (
-    "sensor_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, readings bigint, min_velocity double, day date"
-)
+_KEY = ("sensor_id", "first_ts", "last_ts")
+_SCHEMA = "sensor_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, readings bigint, min_velocity double"
 
 
 class SlowTrafficAlerts(StreamJob):
     """Keeps each counting sensor's spells: slow readings that follow each other within ``gap_minutes``.
 
     A spell with at least ``min_readings`` is an alert. Shorter ones are stored too, since a late reading can still
-    extend them or bridge two. The table is divided by the day on which a spell ends.
+    extend them or bridge two. A batch writes the spells that it has added to, and removes those that they absorb.
     """
 
     def __init__(
@@ -41,13 +39,15 @@ class SlowTrafficAlerts(StreamJob):
         self._gap_minutes = gap_minutes
         self._min_readings = min_readings
         settings = {"speed_limit": float(speed_limit), "gap_minutes": gap_minutes}
-        self.spells = StoredTable(spark, f"{root}/spells", _SCHEMA, ["day"], settings=settings)
+        self.spells = KeyedTable(spark, f"{root}/spells", _SCHEMA, _KEY, settings)
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = attributable(inbox.watch("pzs_readings")).select("sensor_id", "ts", "velocity")
         return readings.where(is_jammed("velocity", self._speed_limit))
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
+        if self.spells.versions.includes(delivery):
+            return
         # Readings within one stretch as long as the gap always share a spell, so they are combined before any sort.
         pieces = batch.groupBy("sensor_id", segment_start("ts", self._gap_minutes).alias("stretch")).agg(
             F.min("ts").alias("first_ts"),
@@ -55,30 +55,29 @@ class SlowTrafficAlerts(StreamJob):
             F.count("*").alias("readings"),
             F.min("velocity").alias("min_velocity"),
         )
+        span = F.struct("first_ts", "last_ts")
         with cached(pieces.drop("stretch")) as pieces:
-            touched = self._partitions_within_reach(pieces)
+            stored = self._within_reach(pieces).withColumn("stored", span)
             spells = merge_spans(
-                self.spells.read(touched).drop("day").unionByName(pieces),
+                stored.unionByName(pieces, allowMissingColumns=True),
                 self._gap_minutes,
                 F.sum("readings").alias("readings"),
                 F.min("min_velocity").alias("min_velocity"),
+                F.collect_list("stored").alias("absorbed"),
+                F.bool_or(F.col("stored").isNull()).alias("has_grown"),
             )
-            self.spells.replace(spells.withColumn("day", day_of("last_ts")), delivery, touched)
+            with cached(spells.where("has_grown")) as grown:
+                gone = grown.withColumn("old", F.explode("absorbed")).where(F.col("old") != span)
+                self.spells.upsert(grown, delivery, removed=gone.select("sensor_id", "old.*"))
 
     def result(self) -> DataFrame:
-        return self.spells.read().where(F.col("readings") >= self._min_readings).drop("day")
+        return self.spells.read().where(F.col("readings") >= self._min_readings)
 
-    def _partitions_within_reach(self, pieces: DataFrame) -> Collection[Partition]:
-        """The days around the new pieces, and the later days on which spells end that run through one of those."""
+    def _within_reach(self, pieces: DataFrame) -> DataFrame:
+        """The same sensors' spells that touch an hour near a piece. A long one is stored under the day of its end."""
         gap = duration(self._gap_minutes)
-        near = self.spells.partitions_of(pieces.select(_each_day(F.col("first_ts") - gap, F.col("last_ts") + gap)))
-        later = {day for day in self.spells.partitions() - near if near and day > min(near)}
-        if not later:
-            return near
-        crossing = self.spells.read(later).select(F.col("day").alias("ends_on"), _each_day("first_ts", "last_ts"))
-        reached = crossing.where(F.col("day").cast("string").isin([day for (day,) in near]))
-        return near | self.spells.partitions_of(reached.select(F.col("ends_on").alias("day")))
-
-
-def _each_day(first: Column | str, last: Column | str) -> Column:
-    return F.explode(F.sequence(day_of(first), day_of(last))).alias("day")
+        near = F.sequence(floor_time(F.col("first_ts") - gap, HOUR), F.col("last_ts") + gap, duration(HOUR))
+        hours = Hours(pieces.select(F.explode(near).alias("hour")), "hour")
+        first_day = min(hours.days, default=None)
+        later = self.spells.read({day for day in self.spells.versions.partitions() if first_day and day >= first_day})
+        return later.where(hours.may_touch("first_ts", "last_ts")).join(pieces, "sensor_id", "left_semi")

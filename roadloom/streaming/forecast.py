@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.functions.measures import summed
-from roadloom.functions.time import day_of, instant
+from roadloom.functions.time import instant
 from roadloom.models.learning import TRAINING_END
 from roadloom.models.live_speed import LIVE_TOTALS, LiveSpeedModel, live_totals
-from roadloom.sources.stored_table import Delivery, StoredTable
+from roadloom.sources.keyed_table import KeyedTable
+from roadloom.sources.stored_table import Delivery
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
+_KEY = ("sensor_id", "segment_start")
 _SCHEMA = (
     "sensor_id bigint, segment_start timestamp_ntz, velocity double, predicted_next double, "
-    "speed_sum double, speed_count bigint, closing_sum double, closing_count bigint, day date"
+    "speed_sum double, speed_count bigint, closing_sum double, closing_count bigint"
 )
 
 
@@ -29,18 +31,18 @@ class LiveSpeedForecast(StreamJob):
         super().__init__(root)
         self._model = LiveSpeedModel(spark, model_path)
         self._since = since
-        self.forecasts = StoredTable(spark, f"{root}/forecasts", _SCHEMA, ["day"], settings={"since": since})
+        self.forecasts = KeyedTable(spark, f"{root}/forecasts", _SCHEMA, _KEY, settings={"since": since})
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = inbox.watch("aba_readings").select("sensor_id", "ts", "velocity")
         return readings.where(F.col("ts") >= instant(self._since))
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        self.forecasts.merge(live_totals(batch).withColumn("day", day_of("segment_start")), self._combine, delivery)
+        self.forecasts.update(live_totals(batch), self._combine, delivery)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read().drop("day", *LIVE_TOTALS)
+        return self.forecasts.read().drop(*LIVE_TOTALS)
 
     def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.select(new.columns).unionByName(new).groupBy("day", "sensor_id", "segment_start")
+        both = stored.select(new.columns).unionByName(new).groupBy(*_KEY)
         return self._model.forecast(both.agg(*summed(LIVE_TOTALS)))

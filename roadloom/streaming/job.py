@@ -2,8 +2,8 @@
 
 Readings can be days late and clocks can be decades off, so no watermark is safe: a single reading from 2038 would make
 Spark drop all that follow. Without one, Spark's state store would have to keep every segment for ever. So the jobs keep
-their state in stored tables divided by day, and each micro-batch is merged into the days that it touches. The batch
-number is committed together with the rows, which makes a batch that Spark runs again after a failure change nothing.
+their state in stored tables, to which each micro-batch writes only the rows that it changes. The batch number is
+committed together with the rows, which makes a batch that Spark runs again after a failure change nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roadloom.sources.scratch import scratch_scope
 from roadloom.sources.stored_table import Delivery
 from roadloom.streaming.inbox import Inbox
 
@@ -29,7 +30,7 @@ class StreamJob(ABC):
             self.stream(inbox)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._root}/progress")
-            .foreachBatch(lambda batch, number: self.add_batch(batch, Delivery("stream", number)))
+            .foreachBatch(self._take)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -44,3 +45,7 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has found so far. It can be read at any time, also while the job runs."""
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.add_batch(batch, Delivery("stream", number))

@@ -7,7 +7,8 @@ from roadloom.functions.time import HOUR, day_of, segment_start
 from roadloom.ingest.reading_lines import PARSED_COLUMNS, parse_reading_lines, parsed_lines_table
 from roadloom.operators.segments import attributable
 from roadloom.operators.skew import Lookup
-from roadloom.sources.scratch import cached
+from roadloom.sources.keyed_table import Hours
+from roadloom.sources.scratch import materialize
 from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
@@ -39,20 +40,26 @@ class DistinctSpeeds(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
         schema = "sensor_id bigint, ts timestamp_ntz, velocity double, day date"
-        self.table = StoredTable(spark, f"{root}/readings", schema, ["day"])
+        self.table = StoredTable(spark, f"{root}/readings", schema, ["day"], sort_by=["ts"])
 
     def stream(self, inbox: Inbox) -> DataFrame:
         return attributable(inbox.watch("aba_readings")).select("sensor_id", "ts", "velocity")
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        hour = segment_start("ts", HOUR).alias("hour")
-        with cached(batch.select("sensor_id", hour).distinct()) as hours:
-            stored = self.table.read(self.table.partitions_of(hours.select(day_of("hour").alias("day"))))
-            # A few late readings reach back into many days, but only into a few of each sensor's hours.
-            seen = Lookup(hours, "sensor_id", "hour").prefilter(stored.select("*", hour)).select(batch.columns)
-            both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
-            new = both.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
-            self.table.append(new.withColumn("day", day_of("ts")), delivery)
+        if self.table.includes(delivery):
+            return
+        seen = self._seen_around(batch) if self.table.partitions() else self.result()
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
+        new = both.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+        self.table.append(new.withColumn("day", day_of("ts")), delivery)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
+
+    def _seen_around(self, batch: DataFrame) -> DataFrame:
+        """A few late readings reach back into many days, but only into a few of each sensor's hours."""
+        hour = segment_start("ts", HOUR).alias("hour")
+        sensor_hours = materialize(batch.select("sensor_id", hour).distinct())
+        hours = Hours(sensor_hours, "hour")
+        stored = self.table.read(hours.days).where(hours.may_touch("ts", "ts"))
+        return Lookup(sensor_hours, "sensor_id", "hour").prefilter(stored.select("*", hour)).select(batch.columns)

@@ -5,32 +5,39 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES
 from roadloom.functions.measures import mean_speed, measured_speed, speed_totals, summed
-from roadloom.functions.time import HOUR, day_of, duration, segment_start
+from roadloom.functions.time import HOUR, duration, segment_start
 from roadloom.operators.enrichment import Enrichment
 from roadloom.operators.segments import attributable
 from roadloom.plans.refresh import FeatureStore
+from roadloom.sources.keyed_table import KeyedTable
 from roadloom.sources.stored_table import Delivery, StoredTable
-from roadloom.sources.tables import SCHEMAS, Weather
+from roadloom.sources.tables import SCHEMAS, Tables
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
 _SPEED_TOTALS = ("speed_sum", "speed_count")
+_SIDE_TABLES = ("sensor_positions", "temperature_series", "rainfall_series")
 
 
 class LiveFeatures(StreamJob):
-    """Maintains the feature table from counting-sensor readings, against stored positions and weather."""
+    """Maintains the feature table from counting-sensor readings, against the positions and weather in ``tables``.
 
-    def __init__(
-        self, spark: SparkSession, root: str, positions: DataFrame, weather: Weather, minutes: int = SEGMENT_MINUTES
-    ):
+    Whenever their files have changed, the next batch also renews the stored segments that the change concerns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables, minutes: int = SEGMENT_MINUTES):
         super().__init__(root)
         self.store = FeatureStore(spark, f"{root}/features", minutes)
-        self._enrichment = Enrichment.of(positions, weather).materialized()
+        self._tables = tables
+        self._side_files, self._enrichment = None, None
 
     def stream(self, inbox: Inbox) -> DataFrame:
         return attributable(inbox.watch("pzs_readings")).select("sensor_id", "ts", "registration", "velocity")
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
+        side_files = [self._tables.files(name) for name in _SIDE_TABLES]
+        if side_files != self._side_files:
+            self._side_files, self._enrichment = side_files, Enrichment.of(self._tables.positions, self._tables.weather)
         self.store.add(batch, self._enrichment, delivery)
 
     def result(self) -> DataFrame:
@@ -49,10 +56,10 @@ class OnTimeSegments(StreamJob):
         self._deadline_minutes = deadline_minutes
         schema = (
             "sensor_id bigint, segment_start timestamp_ntz, on_time bigint, late bigint, registration bigint, "
-            "velocity double, speed_sum double, speed_count bigint, day date"
+            "velocity double, speed_sum double, speed_count bigint"
         )
         settings = {"deadline_minutes": deadline_minutes}
-        self.segments = StoredTable(spark, f"{root}/segments", schema, ["day"], settings=settings)
+        self.segments = KeyedTable(spark, f"{root}/segments", schema, ["sensor_id", "segment_start"], settings)
         self.late = StoredTable(spark, f"{root}/late", SCHEMAS["pzs_readings"], settings=settings)
 
     def stream(self, inbox: Inbox) -> DataFrame:
@@ -73,14 +80,14 @@ class OnTimeSegments(StreamJob):
                 *speed_totals(),
             )
         )
-        self.segments.merge(totals.withColumn("day", day_of("segment_start")), self._combine, delivery)
+        self.segments.update(totals, self._combine, delivery)
 
     def result(self) -> DataFrame:
-        return self.segments.read().drop("day", *_SPEED_TOTALS)
+        return self.segments.read().drop(*_SPEED_TOTALS)
 
     @staticmethod
     def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.drop("velocity").unionByName(new).groupBy("day", "sensor_id", "segment_start")
+        both = stored.drop("velocity").unionByName(new).groupBy("sensor_id", "segment_start")
         totals = both.agg(*summed(["on_time", "late", "registration", *_SPEED_TOTALS]))
         return totals.withColumn("velocity", mean_speed())
 
@@ -92,9 +99,9 @@ class SlidingSpeed(StreamJob):
         super().__init__(root)
         schema = (
             "sensor_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, "
-            "velocity double, min_velocity double, speed_sum double, speed_count bigint, day date"
+            "velocity double, min_velocity double, speed_sum double, speed_count bigint"
         )
-        self.windows = StoredTable(spark, f"{root}/windows", schema, ["day"])
+        self.windows = KeyedTable(spark, f"{root}/windows", schema, ["sensor_id", "window_start"])
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = attributable(inbox.watch("aba_readings"))
@@ -107,15 +114,13 @@ class SlidingSpeed(StreamJob):
         )
         window = F.window("segment_start", f"{HOUR} minutes", f"{SEGMENT_MINUTES} minutes")
         shares = quarters.withColumn("window_start", window["start"]).drop("segment_start")
-        day = day_of("window_start").alias("day")
-        days = batch.select("segment_start").distinct().withColumn("window_start", window["start"]).select(day)
-        self.windows.merge(shares.select("*", day), self._combine, delivery, within=days)
+        self.windows.update(shares, self._combine, delivery)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("day", *_SPEED_TOTALS)
+        return self.windows.read().drop(*_SPEED_TOTALS)
 
     @staticmethod
     def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.select(new.columns).unionByName(new).groupBy("day", "sensor_id", "window_start")
+        both = stored.select(new.columns).unionByName(new).groupBy("sensor_id", "window_start")
         totals = both.agg(F.min("min_velocity").alias("min_velocity"), *summed(["readings", *_SPEED_TOTALS]))
         return totals.withColumns({"window_end": F.col("window_start") + duration(HOUR), "velocity": mean_speed()})

@@ -1,24 +1,27 @@
 """Segments with their weather, from live readings and live weather feeds, whichever arrives first."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.domain import WEATHER_SERIES
 from roadloom.functions.measures import mean_speed, speed_totals, summed
-from roadloom.functions.time import HOUR, day_of, segment_start
+from roadloom.functions.time import HOUR, floor_time, segment_start
 from roadloom.operators.segments import attributable
 from roadloom.operators.weather import greatest_per_time, join_hourly, stacked_weather
+from roadloom.sources.keyed_table import Hours, KeyedTable
 from roadloom.sources.scratch import cached
 from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import Weather
 from roadloom.streaming.inbox import Inbox
 from roadloom.streaming.job import StreamJob
 
-_KEY = ("day", "sensor_id", "segment_start")
+_KEY = ("sensor_id", "segment_start")
 _TOTALS = ("readings", "speed_sum", "speed_count")
 _SEGMENTS_SCHEMA = (
     "sensor_id bigint, segment_start timestamp_ntz, readings bigint, velocity double, temperature double, "
-    "rainfall double, speed_sum double, speed_count bigint, day date"
+    "rainfall double, speed_sum double, speed_count bigint"
 )
 
 
@@ -26,13 +29,13 @@ class LiveWeatherSegments(StreamJob):
     """Keeps the speed-only sensors' quarter hours with their weather, updating them when the weather comes late.
 
     A segment has the greatest values among its hour's observations at times that both series share. A batch
-    rewrites the days for which it has readings, and the stored days for which it has weather.
+    writes the segments for which it has readings, and the stored ones in the hours for which it has weather.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
         self.observations = StoredTable(spark, f"{root}/weather", "series string, datum timestamp_ntz, wert double")
-        self.segments = StoredTable(spark, f"{root}/segments", _SEGMENTS_SCHEMA, ["day"])
+        self.segments = KeyedTable(spark, f"{root}/segments", _SEGMENTS_SCHEMA, _KEY)
 
     def stream(self, inbox: Inbox) -> DataFrame:
         """All three feeds as one stream, in which the rows with a ``series`` are weather."""
@@ -42,25 +45,30 @@ class LiveWeatherSegments(StreamJob):
         return speeds.unionByName(weather, allowMissingColumns=True)
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
+        if self.segments.versions.includes(delivery):
+            return
         condensed = batch.groupBy("sensor_id", "segment_start", "series", "datum").agg(
             F.count("*").alias("readings"), *speed_totals(), F.max("wert").alias("wert")
         )
-        with cached(condensed.withColumn("day", day_of(F.coalesce("segment_start", "datum")))) as news:
+        with cached(condensed.withColumn("hour", floor_time(F.coalesce("segment_start", "datum"), HOUR))) as news:
             totals, observed = news.where(F.col("series").isNull()), news.where(F.col("series").isNotNull())
-            self.observations.merge(observed.select("series", "datum", "wert"), _greatest_values, delivery)
-            stored = self.segments.read(self.segments.partitions_of(news))
-            both = stored.select(*_KEY, *_TOTALS).unionByName(totals.select(*_KEY, *_TOTALS))
-            merged = both.groupBy(*_KEY).agg(*summed(_TOTALS)).withColumn("velocity", mean_speed())
-            self.segments.replace(join_hourly(merged, self._hourly_weather()), delivery)
+            self.observations.append(observed, delivery, condense=_greatest_values)
+            near = self.segments.read_hours(Hours(news, "hour")).withColumn("hour", floor_time("segment_start", HOUR))
+            with_new_weather = near.join(observed, "hour", "left_semi")
+            with_new_readings = near.join(observed, "hour", "left_anti").join(totals, list(_KEY), "left_semi")
+            parts = [rows.select(*_KEY, *_TOTALS) for rows in (with_new_weather, with_new_readings, totals)]
+            merged = reduce(DataFrame.union, parts).groupBy(*_KEY).agg(*summed(_TOTALS))
+            self.segments.upsert(join_hourly(merged.withColumn("velocity", mean_speed()), self._weather()), delivery)
 
     def result(self) -> DataFrame:
-        return self.segments.read().drop("speed_sum", "speed_count", "day")
+        return self.segments.read().drop("speed_sum", "speed_count")
 
-    def _hourly_weather(self) -> DataFrame:
-        times = greatest_per_time(self.observations.read(), F.col("datum"), F.count("*").alias("series"))
+    def _weather(self) -> DataFrame:
+        observations = _greatest_values(self.observations.read())
+        times = greatest_per_time(observations, F.col("datum"), F.count("*").alias("series"))
         shared = times.where(F.col("series") == len(WEATHER_SERIES)).groupBy(segment_start("datum", HOUR).alias("hour"))
         return shared.agg(*(F.max(name).alias(name) for name in WEATHER_SERIES))
 
 
-def _greatest_values(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("series", "datum").agg(F.max("wert").alias("wert"))
+def _greatest_values(observations: DataFrame) -> DataFrame:
+    return observations.groupBy("series", "datum").agg(F.max("wert").alias("wert"))

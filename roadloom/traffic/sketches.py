@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadloom.functions.columns import first_that_applies
 from roadloom.functions.time import day_of, segment_number
 from roadloom.operators.segments import attributable
+from roadloom.sources.deliveries import new_files
 from roadloom.sources.scratch import scratch_folder
 from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import Tables
@@ -102,5 +103,6 @@ def approx_flooding_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_network_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store daily summaries of both readings tables and report the network's coverage from them."""
     summaries = CoverageSummaries(spark, output or scratch_folder(spark, "coverage"))
-    summaries.add(Tables(spark, data_dir).readings, Delivery(str(data_dir)))
+    delivery, new = new_files(summaries.table, Tables(spark, data_dir), "pzs_readings", "aba_readings")
+    summaries.add(new.readings, delivery)
     return summaries.coverage()

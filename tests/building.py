@@ -55,8 +55,8 @@ def write_table(path: Path, table: str, rows: Iterable[tuple | Mapping]) -> None
     pq.write_table(arrow_table(SCHEMAS[table], rows), path)
 
 
-def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
-    """Write a folder of all input tables; those not given are empty."""
-    for name in SCHEMAS:
+def write_tables(folder: Path, without: str | None = None, **tables: Iterable[tuple | Mapping]) -> str:
+    """Write a folder of all input tables, or of all but one; those not given are empty."""
+    for name in SCHEMAS.keys() - {without}:
         write_table(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)

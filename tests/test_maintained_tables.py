@@ -56,14 +56,14 @@ def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
 def test_a_late_delivery_joins_its_published_segment_once(spark, tmp_path):
     store, enrichment = FeatureStore(spark, str(tmp_path)), Enrichment.of(positions(spark, [(1,)]), weather(spark))
     store.add(readings(spark, [(1, MONDAY, 1, 40.0), (1, TUESDAY, 2, 50.0)]), enrichment, Delivery("first"))
-    monday = files_of(store.table, "2014-10-20")
+    monday = files_of(store.table.versions, "2014-10-20")
     for _ in range(2):
         store.add(readings(spark, [(1, TUESDAY, 3, 80.0), (1, TUESDAY, 0, 80.0)]), enrichment, Delivery("late"))
     assert rows_of(store.features().select("timestamp", "registration", "velocity", "completeness")) == [
         (MONDAY, 1, 40.0, 7),
         (TUESDAY, 5, 70.0, 20),
     ]
-    assert files_of(store.table, "2014-10-20") == monday
+    assert files_of(store.table.versions, "2014-10-20") == monday
 
 
 def test_the_refreshed_table_does_not_depend_on_the_cuts(spark, odd_dir):

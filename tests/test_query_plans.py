@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from roadloom.features import history, sensors, table
 from roadloom.operators.skew import Lookup
 from roadloom.quality import continuity
+from roadloom.session import setting
 from roadloom.sources.csv_files import read_readings
 from roadloom.traffic import jams, volumes
 
+AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -47,6 +50,19 @@ def test_readings_are_scanned_once_for_few_columns_and_combined_before_the_shuff
     assert not [step for step in steps if re.search("Python|Pandas|Cartesian|NestedLoop", step)]
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_segments_are_never_shuffled_by_hour(spark, small_dir, plan_of, adaptive):
+    with setting(spark, "spark.sql.adaptive.enabled", adaptive), setting(spark, AUTO_BROADCAST, 0):
+        shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(table.segment_features(spark, small_dir)))
+    assert shuffles and all(keys.startswith("sensor_id") for keys in shuffles)
+
+
+def test_a_side_table_of_few_but_large_rows_is_not_broadcast(spark, plan_of):
+    side = spark.range(10).withColumn("values", F.array_repeat(F.repeat(F.lit("x"), 1_000), 7_000))
+    with setting(spark, AUTO_BROADCAST, 0):
+        assert "Broadcast" not in plan_of(Lookup(side, "id").join(spark.range(100)))
+
+
 def test_enriching_readings_does_not_shuffle_them(spark, small_dir, plan_of):
     assert "Exchange" not in operators(plan_of(table.enriched_readings(spark, small_dir)))
 

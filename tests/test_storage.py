@@ -1,15 +1,16 @@
 """Stored tables, text folders and scratch space, above all what they do when a job stops halfway."""
 
 from pathlib import Path
-from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from roadloom.session import setting
 from roadloom.sources.files import Folder
-from roadloom.sources.scratch import materialize
+from roadloom.sources.keyed_table import Hours, KeyedTable
+from roadloom.sources.scratch import materialize, scratch_scope
 from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.text_folders import TextFolders
 from tests.building import frame
@@ -90,7 +91,7 @@ def test_finished_text_folders_stay_and_unfinished_ones_are_replaced(spark, tmp_
     (tmp_path / "two/part-0").write_text("left by a run that stopped")
     assert rows_of(folders.read()) == [("one", "a"), ("one", "b")]
 
-    folders.write(folders.unfinished(lines), ["position"], even_if_empty=["three"])
+    folders.write(folders.unfinished(lines), ["position"], even_if_empty=frame(spark, "folder string", [("three",)]))
     assert snapshot(tmp_path / "one") == finished
     assert [lines_in(tmp_path / name) for name in ("one", "two", "three")] == [["a", "b"], ["c"], []]
     assert (tmp_path / "three").is_dir()
@@ -98,18 +99,34 @@ def test_finished_text_folders_stay_and_unfinished_ones_are_replaced(spark, tmp_
     assert rows_of(folders.read()) == [("one", "a"), ("one", "b"), ("two", "c")]
 
 
-def test_text_folders_that_a_stop_kept_from_the_record_are_written_again(spark, tmp_path, monkeypatch):
-    folders = TextFolders(spark, str(tmp_path / "export"))
-    lines = frame(spark, "folder string, line string", [("one", "a"), ("two", "b")])
-    assert rows_of(folders.read()) == []
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Folder, "publish_text", Mock(side_effect=ConnectionError))
+@pytest.mark.parametrize("obstacle", ["c", "c/part-complete.txt/file"], ids=["while writing", "while renaming"])
+def test_text_folders_finished_before_a_failure_are_not_touched_again(spark, tmp_path, obstacle):
+    root = tmp_path / "export"
+    folders, lines = TextFolders(spark, str(root)), frame(spark, "folder string, line string", zip("abcd", "1234"))
+    (root / obstacle).parent.mkdir(parents=True)
+    (root / obstacle).touch()
+    with setting(spark, "spark.sql.shuffle.partitions", 1), pytest.raises(PySparkException):
         folders.write(lines, ["line"])
-    assert rows_of(folders.read()) == []
-    folders.write(folders.unfinished(lines), ["line"])
+    assert rows_of(folders.finished()) == [("a",), ("b",)]
+    finished = snapshot(root, "[ab]/*")
+
+    (root / "c").rename(tmp_path / "repaired")
+    assert folders.write(folders.unfinished(lines), ["line"]) == 2
+    assert snapshot(root, "[ab]/*") == finished
     assert rows_of(folders.read()) == rows_of(lines)
 
 
+def test_the_newest_rows_of_a_key_win_and_a_lookup_reads_only_its_hours(spark, tmp_path):
+    schema, times = "id bigint, ts timestamp_ntz, amount bigint", ["2014-10-20 08:00:00", "2014-10-20 11:00:00"]
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["id", "ts"])
+    keyed.upsert(frame(spark, schema, [(1, times[0], 1), (1, times[0], 2), (2, times[0], 3), (1, times[1], 4)]))
+    keyed.upsert(frame(spark, schema, [(1, times[0], 5)]), removed=frame(spark, schema, [(2, times[0])]))
+    assert rows_of(keyed.read()) == [(1, times[0], 5), (1, times[1], 4)]
+    found = keyed.read_hours(Hours(frame(spark, schema, [(9, "2014-10-20 08:59")]), "ts"))
+    assert rows_of(found) == [(1, times[0], 5)]
+    assert "GreaterThanOrEqual(ts," in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_text_folder_that_another_job_completed_is_kept(spark, tmp_path):
     frame(spark, "line string", [("theirs",)]).write.text(str(tmp_path / "one"))
     folders = TextFolders(spark, str(tmp_path))
@@ -130,3 +147,21 @@ def test_scratch_tables_lie_in_the_shared_folder_of_the_session(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(Path(urlparse(file).path).is_relative_to(urlparse(shared).path) for file in written.inputFiles())
     assert written.count() == 3
+
+
+def test_scratch_tables_end_with_their_scope(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_scope(spark):
+        files = [Path(urlparse(file).path) for file in materialize(spark.range(1)).inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert lasting.count() == 1
+
+
+def test_overlapping_blocks_restore_a_setting(spark):
+    name = "spark.sql.shuffle.partitions"
+    before, first, second = spark.conf.get(name), setting(spark, name, 11), setting(spark, name, 12)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "12"
+    assert spark.conf.get(name) == before

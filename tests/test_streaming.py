@@ -4,9 +4,10 @@ from functools import partial
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from roadloom.features.table import segment_features
+from roadloom.features.table import build_features, segment_features
 from roadloom.models.learning import TRAINING_END
 from roadloom.models.live_speed import LiveSpeedModel, live_totals, train_live_model
 from roadloom.sources.stored_table import Delivery
@@ -19,7 +20,7 @@ from roadloom.streaming.readings import DistinctSpeeds, LineIngest
 from roadloom.streaming.segments import LiveFeatures, OnTimeSegments, SlidingSpeed
 from roadloom.streaming.status import SensorBoard
 from roadloom.streaming.weather import LiveWeatherSegments
-from tests.building import reading, write_table
+from tests.building import reading, readings, write_table, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
 
@@ -68,11 +69,42 @@ def scattered(table: str) -> list[dict]:
 
 
 def test_live_features_equal_the_batch_table(spark, odd_dir, feed):
-    tables = Tables(spark, odd_dir)
-    job = feed(partial(LiveFeatures, positions=tables.positions, weather=tables.weather), *scattered("pzs_readings"))
+    job = feed(partial(LiveFeatures, tables=Tables(spark, odd_dir)), *scattered("pzs_readings"))
     assert_same_rows(job.result(), segment_features(spark, odd_dir))
 
 
+def test_weather_and_positions_that_arrive_between_batches_reach_the_stored_features(spark, tmp_path):
+    rows = [(1, f"{DAY} 08:00", 3, 40.0), (1, f"{DAY} 08:30", 1, 50.0), (2, DAY, 2, 60.0), (1, f"{DAY} 08:01", 4, 50.0)]
+    folder = write_tables(tmp_path, pzs_readings=[reading(*row) for row in rows], sensor_positions=[(1, 52.5, 13.4)])
+    job = LiveFeatures(spark, f"{tmp_path}/job", Tables(spark, folder))
+    job.add_batch(readings(spark, rows[:-1]), Delivery("stream", 0))
+    for name in ("temperature_series", "rainfall_series"):
+        write_table(tmp_path / f"{name}.parquet", name, [(f"{DAY} 08:00", 0.5)])
+    write_table(tmp_path / "sensor_positions.parquet", "sensor_positions", [(1, 52.5, 13.4), (2, 48.0, 11.0)])
+    job.add_batch(readings(spark, rows[-1:]), Delivery("stream", 1))
+    assert rows_of(job.result().select("registration", "rainfall")) == [(1, 0.5), (2, None), (7, 0.5)]
+    assert_same_rows(job.result(), segment_features(spark, folder))
+
+
+def test_small_batches_write_what_they_change_and_are_compacted(spark, tmp_path):
+    quarters, sensors = list(map(str, pd.date_range(DAY, periods=140, freq="15min"))), range(20)
+    history = [(sensor, ts, 1, 50.0) for sensor in sensors for ts in quarters[:120]]
+    late = [(n, quarters[n % 3], 2, 20.0) for n in sensors]
+    batches = [[*((sensor, ts, 1, 60.0) for sensor in sensors), row] for ts, row in zip(quarters[120:], late)]
+    tables = Tables(spark, write_tables(tmp_path / "tables", sensor_positions=[(sensor,) for sensor in sensors]))
+    job = LiveFeatures(spark, str(tmp_path), tables)
+    for number, batch in enumerate([history, *batches]):
+        job.add_batch(readings(spark, batch), Delivery("stream", number))
+
+    changes = [row for batch in batches for row in batch]
+    assert_same_rows(job.result(), build_features(readings(spark, history + changes), tables.positions, tables.weather))
+    writes = [list(folder.glob("*/*.parquet")) for folder in tmp_path.glob("features/data/*")]
+    sizes = sorted(sum(pq.read_metadata(file).num_rows for file in files) for files in writes)
+    assert sizes[: len(batches)] == list(map(len, batches))
+    assert sum(sizes) < 2.5 * len(history + changes)
+    assert len(job.store.table.versions.read().inputFiles()) <= 22
+
+
 def test_each_line_reaches_one_destination_once(feed):
     # Made up: a good line that comes twice, and one with a damaged speed.
     good, bad = f"182,{DAY} 08:00:00,3,,,,50", f"182,{DAY} 08:01:00,3,,,,fast"
