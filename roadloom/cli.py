@@ -14,7 +14,7 @@ from roadloom.plans.archive import ReadingsArchive
 from roadloom.plans.feature_job import output_name, run_feature_job
 from roadloom.plans.libsvm import write_libsvm
 from roadloom.session import get_session
-from roadloom.sources.csv_files import CsvOptions
+from roadloom.sources.csv_files import INPUTS, CsvOptions
 from roadloom.sources.tables import Tables
 from roadloom.streaming.forecast import LiveSpeedForecast
 from roadloom.streaming.inbox import Inbox
@@ -87,8 +87,7 @@ def _stream(options: Namespace) -> None:
     arguments = dict(_parse_setting(job_type, text) for text in options.set)
     spark = get_session()
     if job_type is LiveFeatures:
-        tables = Tables(spark, _required(options, "tables"))
-        arguments |= {"positions": tables.positions, "weather": tables.weather}
+        arguments |= {"tables": Tables(spark, _required(options, "tables"))}
     elif job_type is LiveSpeedForecast:
         arguments |= {"model_path": _required(options, "model")}
     job = job_type(spark, options.root, **arguments)
@@ -142,7 +141,13 @@ def _parser() -> ArgumentParser:
 
     csv = ArgumentParser(add_help=False)
     csv.add_argument("--strict", action="store_true", help="fail on a value that doesn't parse, instead of using null")
-    csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
+    csv.add_argument(
+        "--multiline",
+        action="append",
+        choices=INPUTS,
+        default=list(CsvOptions().multiline),
+        help="allow line breaks in the quoted fields of this input; those of the positions always may have them",
+    )
 
     settings = ArgumentParser(add_help=False)
     settings.add_argument(

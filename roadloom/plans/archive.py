@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import COUNTING, SPEED_ONLY
 from roadloom.functions.time import day_of
-from roadloom.sources.csv_files import CsvOptions, read_readings
+from roadloom.sources.csv_files import CsvOptions, read_readings, report_broken_readings
 from roadloom.sources.stored_table import StoredTable
 
 _SCHEMA = "sensor_id bigint, ts timestamp_ntz, registration int, velocity double, sensor_type string, day date"
@@ -24,6 +24,8 @@ class ReadingsArchive:
 
     def store_csv(self, pzs_path: str, aba_path: str, options: CsvOptions = CsvOptions()) -> None:
         """Archive the CSV files of both sensor types."""
+        for path in (pzs_path, aba_path):
+            report_broken_readings(self._spark, path, options)
         pzs = read_readings(self._spark, pzs_path, COUNTING, options)
         self.store(pzs.unionByName(read_readings(self._spark, aba_path, SPEED_ONLY, options)))
 

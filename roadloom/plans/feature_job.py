@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadloom.domain import check_interval, check_sensor_id, checked_sensor_type
 from roadloom.features.table import PREVIEW_ROWS, build_features, first_rows
 from roadloom.plans.feature_text import read_feature_text, write_feature_text
-from roadloom.sources.csv_files import CsvOptions, read_positions, read_readings, read_weather
+from roadloom.sources.csv_files import CsvOptions, read_positions, read_readings, read_weather, report_broken_readings
 from roadloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ def run_feature_job(
     if Folder(spark, output).exists():
         raise FileExistsError(f"output exists already: {output}")
 
+    report_broken_readings(spark, readings_path, csv)
     readings = read_readings(spark, readings_path, sensor_type, csv)
     if sensor_id is not None:
         readings = readings.where(F.col("sensor_id") == sensor_id)

@@ -4,6 +4,8 @@ Types are declared and not inferred, which saves a pass over the data. Use ``roa
 to be accounted for one by one.
 """
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -22,34 +24,57 @@ POSITION_FIELDS = "sensor_id bigint, latitude double, longitude double, site_not
 TIME_HEADER = "Datum"
 VALUE_HEADER = "Wert"
 
+INPUTS = ("readings", "positions", "weather")
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CsvOptions:
     """How to read the files.
 
-    A value that doesn't parse becomes null, or with ``strict`` fails the job. Set ``multiline`` only if quoted fields
-    contain line breaks, because Spark then can't split a file between tasks.
+    A value that doesn't parse becomes null, or with ``strict`` fails the job. ``multiline`` names those of the
+    ``INPUTS`` whose quoted fields may contain line breaks. Spark can't split such files between tasks, so by default
+    that is only the positions, which are few and have free text.
     """
 
     strict: bool = False
-    multiline: bool = False
+    multiline: Collection[str] = ("positions",)
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        """A Spark reader with these options."""
+    def reader(self, spark: SparkSession, kind: str) -> DataFrameReader:
+        """A Spark reader for one of the ``INPUTS``."""
         mode = "FAILFAST" if self.strict else "PERMISSIVE"
-        return spark.read.options(escape='"', multiLine=self.multiline, mode=mode)
+        return spark.read.options(escape='"', multiLine=kind in self.multiline, mode=mode)
+
+
+def report_broken_readings(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> None:
+    """Warn of records that a line break has torn apart, or with ``strict`` raise ``ValueError``.
+
+    Their lines have an odd number of quotes. Looking for those takes a fraction of the time that parsing does.
+    """
+    if "readings" in options.multiline:
+        return
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    torn = spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1))
+    count, file = torn.select("_metadata.file_path").agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        message = f"{count} lines, first in {file}, have an unclosed quote; are these multiline readings?"
+        if options.strict:
+            raise ValueError(message)
+        log.warning(message)
 
 
 def read_readings(spark: SparkSession, path: str, sensor_type: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read one type's readings as ``sensor_type``, ``sensor_id``, ``ts``, ``registration`` and ``velocity``."""
     sensor_type = checked_sensor_type(sensor_type)
-    fields = options.reader(spark).csv(path, schema=READING_FIELDS)
+    fields = options.reader(spark, "readings").csv(path, schema=READING_FIELDS)
     return with_sensor_type(fields.select("sensor_id", "ts", "registration", "velocity"), sensor_type)
 
 
 def read_positions(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read positions as ``sensor_id``, ``latitude`` and ``longitude``; further fields are optional and ignored."""
-    return options.reader(spark).csv(path, schema=POSITION_FIELDS).select("sensor_id", "latitude", "longitude")
+    fields = options.reader(spark, "positions").csv(path, schema=POSITION_FIELDS)
+    return fields.select("sensor_id", "latitude", "longitude")
 
 
 def read_weather_series(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
@@ -58,12 +83,12 @@ def read_weather_series(spark: SparkSession, path: str, options: CsvOptions = Cs
     Files under one path must agree on that; otherwise the read fails instead of mixing columns up.
     """
     types = {TIME_HEADER: TimestampNTZType(), VALUE_HEADER: DoubleType()}
-    header = options.reader(spark).csv(path, header=True).columns
+    header = options.reader(spark, "weather").csv(path, header=True).columns
     missing = [name for name in types if name not in header]
     if missing:
         raise ValueError(f"the header of {path} lacks {' and '.join(missing)}")
     schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    fields = options.reader(spark).csv(path, schema=schema, header=True, enforceSchema=False)
+    fields = options.reader(spark, "weather").csv(path, schema=schema, header=True, enforceSchema=False)
     return fields.select(F.col(TIME_HEADER).alias("datum"), F.col(VALUE_HEADER).alias("wert"))
 
 

@@ -2,10 +2,18 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from roadloom.features.table import build_features, build_features_per_interval
 from roadloom.plans.feature_job import run_feature_job
-from roadloom.sources.csv_files import CsvOptions, read_positions, read_readings, read_weather_series
+from roadloom.session import setting
+from roadloom.sources.csv_files import (
+    CsvOptions,
+    read_positions,
+    read_readings,
+    read_weather_series,
+    report_broken_readings,
+)
 from tests.building import positions, readings, weather
 from tests.comparing import lines_in, rows_of, snapshot
 
@@ -104,10 +112,24 @@ def test_a_damaged_value_is_null_unless_reading_is_strict(spark, tmp_path):
         read_readings(spark, str(path), "PZS", CsvOptions(strict=True)).collect()
 
 
-def test_notes_with_line_breaks_need_the_multiline_option(spark, tmp_path):
+def test_notes_with_line_breaks_do_not_change_how_readings_are_read(spark, tmp_path):
     path = tmp_path / "positions.csv"
     path.write_text('182,52.5,13.4,"north\n183,1,2"\n')
-    assert rows_of(read_positions(spark, str(path), CsvOptions(multiline=True))) == [(182, 52.5, 13.4)]
+    assert rows_of(read_positions(spark, str(path))) == [(182, 52.5, 13.4)]
+    path.write_text("182,2014-01-01 00:00:00,3,a,b,c,50\n" * 100)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+        assert read_readings(spark, str(path), "PZS").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_readings_that_a_line_break_tears_apart_are_reported(spark, tmp_path, caplog):
+    path, multiline = tmp_path / "readings.csv", CsvOptions(strict=True, multiline=["readings"])
+    path.write_text('182,2014-01-01 00:00:00,3,a,b,"torn\napart",50\n183,2014-01-01 00:00:00,3,a,b,"x ""y""",60')
+    report_broken_readings(spark, str(path))
+    assert "2 lines" in caplog.text
+    with pytest.raises(ValueError, match="unclosed quote"):
+        report_broken_readings(spark, str(path), CsvOptions(strict=True))
+    report_broken_readings(spark, str(path), multiline)
+    assert rows_of(read_readings(spark, str(path), "PZS", multiline).select("velocity")) == [(50.0,), (60.0,)]
 
 
 def test_a_weather_file_must_name_both_columns(spark, tmp_path):
