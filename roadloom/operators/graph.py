@@ -7,7 +7,6 @@ are needed only for what crosses between tasks. Every pass ends in a written tab
 The functions that run in the tasks are nested and use only numpy and pandas, so executors need not have this package.
 """
 
-import heapq
 import math
 from collections.abc import Callable, Iterator
 from itertools import count
@@ -56,22 +55,37 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 def shortest_routes(links: DataFrame, starts: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Extend the routes in ``starts`` (``node``, ``length``, ``origin``) to every node that they can reach.
 
-    ``links`` lead from ``node`` to ``other`` with a ``step`` of zero or more. Links with similar ``region`` values go
-    to the same task. Each node gets its shortest route, and among equally short ones that of the least origin.
+    ``links`` lead from ``node`` to ``other`` with a ``step`` of zero or more. Each node gets its shortest route, and
+    among equally short ones that of the least origin.
+
+    The links are divided into shares once: by connected component, and a large component by ``region``. Most routes
+    then end within their share, and a later pass searches only the shares into which a better route has crossed.
     """
     routes, links = materialize(starts.select("node", "length", "origin")), materialize(links)
     tasks = math.ceil(links.count() / links_per_task)
-    while tasks:
-        known = links.join(routes, "node", "left").fillna({"length": math.inf, "origin": 0})
-        offers = known.repartitionByRange(tasks, "region", "node", "other").drop("region")
-        offers = offers.mapInPandas(_local_routes(), "node bigint, length double, origin bigint")
-        both = routes.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-        best = both.groupBy("node").agg(F.min(F.struct("length", "origin", "is_new")).alias("best"))
-        best = materialize(best.select("node", "best.*"))
-        routes = best.drop("is_new")
-        if tasks == 1 or best.where("is_new").isEmpty():
-            break
-    return routes
+    if tasks <= 1:
+        return _extended(routes, links.withColumn("share", F.lit(0))).drop("found_in")
+
+    labelled = links.join(connected_components(links, links_per_task), "node")
+    dealt = labelled.repartitionByRange(tasks, "component", "region", "node", "other")
+    links = materialize(dealt.select("node", "other", "step", F.spark_partition_id().alias("share")))
+    entrances, searched = materialize(links.select("node", "share").distinct()), links
+    while True:
+        routes = _extended(routes, searched)
+        crossed = routes.join(entrances, "node").where(F.col("found_in") != F.col("share"))
+        shares = [row.share for row in crossed.select("share").distinct().collect()]
+        routes, searched = routes.drop("found_in"), links.where(F.col("share").isin(shares))
+        if not shares:
+            return routes
+
+
+def _extended(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """The best routes after a search in each ``share`` of the links; an improved one says where it was ``found_in``."""
+    known = links.select("node", "other", "step", "share").join(routes, "node", "left")
+    by_share = known.fillna({"length": math.inf, "origin": 0}).groupBy("share")
+    offers = by_share.applyInPandas(_local_routes(), "node bigint, length double, origin bigint, found_in int")
+    both = routes.unionByName(offers, allowMissingColumns=True).groupBy("node")
+    return materialize(both.agg(F.min(F.struct("length", "origin", "found_in")).alias("best")).select("node", "best.*"))
 
 
 def _local_roots(step: int) -> Callable[[_Batches], _Batches]:
@@ -100,26 +114,28 @@ def _local_roots(step: int) -> Callable[[_Batches], _Batches]:
     return find_roots
 
 
-def _local_routes() -> Callable[[_Batches], _Batches]:
-    """Dijkstra's algorithm over one task's links, starting from all routes known so far."""
-
-    def extend(batches: _Batches) -> _Batches:
-        onward, starts = {}, set()
-        for links in batches:
-            columns = (links[name].tolist() for name in ("node", "other", "step", "length", "origin"))
-            for node, other, step, length, origin in zip(*columns):
-                onward.setdefault(node, []).append((other, step))
-                if length < math.inf:
-                    starts.add((length, origin, node))
-        queue, settled = sorted(starts), {}
-        while queue:
-            length, origin, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = (node, length, origin)
-                for other, step in onward.get(node, ()):
-                    if other not in settled:
-                        heapq.heappush(queue, (length + step, origin, other))
-        if settled:
-            yield pd.DataFrame(settled.values(), columns=["node", "length", "origin"])
+def _local_routes() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Bellman-Ford over one share of the links. A step follows all links out of the nodes that just improved."""
+
+    def extend(links: pd.DataFrame) -> pd.DataFrame:
+        links = links.sort_values("node")
+        nodes, ends = np.unique(np.concatenate([links["node"], links["other"]]), return_inverse=True)
+        (tails, heads), steps = np.split(ends, 2), links["step"].to_numpy()
+        firsts = np.searchsorted(tails, np.arange(len(nodes) + 1))
+        lengths, origins = np.full(len(nodes), np.inf), np.zeros(len(nodes), np.int64)
+        lengths[tails], origins[tails] = links["length"], links["origin"]
+
+        improved = np.flatnonzero(np.isfinite(lengths))
+        while len(improved):
+            counts = firsts[improved + 1] - firsts[improved]
+            taken = np.repeat(firsts[improved] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            to, length, origin = heads[taken], lengths[tails[taken]] + steps[taken], origins[tails[taken]]
+            ranked = np.lexsort((origin, length, to))
+            is_better = (length < lengths[to]) | ((length == lengths[to]) & (origin < origins[to]))
+            best = ranked[(np.diff(to[ranked], prepend=-1) > 0) & is_better[ranked]]
+            improved = to[best]
+            lengths[improved], origins[improved] = length[best], origin[best]
+        routes = pd.DataFrame({"node": nodes, "length": lengths, "origin": origins, "found_in": links["share"].iloc[0]})
+        return routes[np.isfinite(lengths)]
 
     return extend

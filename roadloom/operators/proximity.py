@@ -55,8 +55,10 @@ def nearest_candidates(places: DataFrame, others: DataFrame, wanted: int, radius
     far_corner = _length(F.greatest(point[axis] - low[axis], high[axis] - point[axis]) for axis in _AXES)
     reach = F.least(arc_m(F.min(far_corner)) + radius_m / 2**_FINEST_LEVEL, F.lit(radius_m)).alias("reach")
     searches = on_every_level(places).join(filled, ["level", "cell"], "left").groupBy("place").agg(reach)
-    searches = searches.withColumn("level", F.floor(F.log2(radius_m / F.col("reach"))).cast("int"))
-    searching, indexed = _by_cell(searches, others.withColumn("level", levels), F.col("reach"), side, by=["level"])
+    searches = materialize(searches.withColumn("level", F.floor(F.log2(radius_m / F.col("reach"))).cast("int")))
+    used = F.lit([row.level for row in searches.select("level").distinct().collect()]).cast("array<int>")
+    on_used_levels = others.withColumn("level", F.explode(used))
+    searching, indexed = _by_cell(searches, on_used_levels, F.col("reach"), side, by=["level"])
     pairs = searching.join(indexed.hint("merge"), ["level", "cell"])
     return _close_enough(pairs, F.col("reach")).drop("level", "reach")
 
@@ -69,18 +71,21 @@ def chain_links(
     ``nodes`` has a whole-number ``node``, its ``place`` and the ``by`` columns, which linked nodes must share. Cells
     are so small that all nodes in one are close, so each is just linked to the cell's least node. Two cells then need
     one close pair as proof. Where both are crowded and the first try fails, they are split into smaller cells, of
-    which only those are followed whose bounding boxes are still close enough.
+    which only those are followed whose bounding boxes are still close enough. Nodes that share a place count as one
+    in all this, since no split could part them.
     """
     by = list(by)
     side = _clique_side(radius_m)
-    points = materialize(nodes.select(*by, "node", "place", cartesian("place").alias("point")))
+    point = cartesian("place").alias("point")
+    points = materialize(nodes.groupBy(*by, "place").agg(F.min("node").alias("node")).select("*", point))
 
     def members(level: int) -> DataFrame:
         return points.withColumn("cell", _cell(F.col("point"), F.lit(side / 2**level)))
 
     cells = materialize(_summarise_cells(members(0), by))
     hubs = Lookup(cells.select(*by, "cell", F.col("box.node").alias("other")), *by, "cell")
-    links = hubs.join(members(0)).select("node", "other").where(F.col("node") != F.col("other"))
+    in_cells = nodes.select("*", point).withColumn("cell", _cell(F.col("point"), F.lit(side)))
+    links = hubs.join(in_cells).select("node", "other").where(F.col("node") != F.col("other"))
 
     pairs = _neighbouring_cells(cells, radius_m, side, by)
     for level in count():

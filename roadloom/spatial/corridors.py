@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import JAM_LIMIT, check_jam_limit
 from roadloom.functions.measures import is_jammed
-from roadloom.operators.graph import connected_components, shortest_routes
+from roadloom.operators.graph import LINKS_PER_TASK, connected_components, shortest_routes
 from roadloom.operators.places import sensor_places
 from roadloom.operators.proximity import chain_links, nearest_candidates, pairs_within
 from roadloom.operators.segments import segment_speeds
@@ -17,10 +17,12 @@ from roadloom.sources.tables import Tables
 LINK_M = 500
 
 
-def group_into_corridors(positions: DataFrame, link_m: float = LINK_M) -> DataFrame:
+def group_into_corridors(
+    positions: DataFrame, link_m: float = LINK_M, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Each placed sensor with the least id (``corridor_id``) and the number of the sensors that links chain it to."""
     nodes = sensor_places(positions).withColumnRenamed("sensor_id", "node")
-    labelled = nodes.join(connected_components(chain_links(nodes, link_m)), "node", "left")
+    labelled = nodes.join(connected_components(chain_links(nodes, link_m), links_per_task), "node", "left")
     label = F.coalesce("component", "node").alias("label")
     members = materialize(labelled.select(F.col("node").alias("sensor_id"), label))
     sizes = members.groupBy("label").agg(F.min("sensor_id").alias("corridor_id"), F.count("*").alias("corridor_size"))
@@ -43,7 +45,9 @@ def speeds_by_corridor(speeds: DataFrame, corridors: DataFrame, jam_limit: float
     )
 
 
-def route_to_sources(positions: DataFrame, source_ids: DataFrame, link_m: float = LINK_M) -> DataFrame:
+def route_to_sources(
+    positions: DataFrame, source_ids: DataFrame, link_m: float = LINK_M, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """For each placed sensor not in ``source_ids``: the ``source_id`` nearest along links, and the ``route_m`` to it.
 
     Both are null if no chain of links leads to a source. No chain is shorter than the straight line, so a place with
@@ -66,24 +70,26 @@ def route_to_sources(positions: DataFrame, source_ids: DataFrame, link_m: float
         F.struct(F.floor("place.latitude").alias("band"), "place.longitude").alias("region"),
     )
     starts = sites.where(F.col("route").isNotNull()).select("node", "route.*")
-    routes = shortest_routes(links.where(F.col("node") != F.col("other")), starts)
+    routes = shortest_routes(links.where(F.col("node") != F.col("other")), starts, links_per_task)
     by_place = sites.select("place", "node").join(routes, "node")
     routed = Lookup(by_place, "place").join(seekers, "left")
     return routed.select("sensor_id", F.col("origin").alias("source_id"), F.col("length").alias("route_m"))
 
 
-def sensor_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_corridors(spark: SparkSession, data_dir: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The corridor of every sensor, for forecasting a road as a whole."""
-    return group_into_corridors(Tables(spark, data_dir).positions)
+    return group_into_corridors(Tables(spark, data_dir).positions, links_per_task=links_per_task)
 
 
-def corridor_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def corridor_speeds(spark: SparkSession, data_dir: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The speed series of each road as a whole, with both sensor types pooled by id."""
     tables = Tables(spark, data_dir)
-    return speeds_by_corridor(segment_speeds(tables.readings), group_into_corridors(tables.positions))
+    corridors = group_into_corridors(tables.positions, links_per_task=links_per_task)
+    return speeds_by_corridor(segment_speeds(tables.readings), corridors)
 
 
-def route_to_counting_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_to_counting_sensor(spark: SparkSession, data_dir: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each site without vehicle counts, the counting sensor on the same road whose counts it can borrow."""
     tables = Tables(spark, data_dir)
-    return route_to_sources(tables.positions, tables.pzs).withColumnRenamed("source_id", "counting_sensor_id")
+    routes = route_to_sources(tables.positions, tables.pzs, links_per_task=links_per_task)
+    return routes.withColumnRenamed("source_id", "counting_sensor_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import JAM_LIMIT, SEGMENT_MINUTES
 from roadloom.functions.time import duration, segment_number
-from roadloom.operators.graph import connected_components
+from roadloom.operators.graph import LINKS_PER_TASK, connected_components
 from roadloom.operators.places import sensor_places
 from roadloom.operators.proximity import chain_links
 from roadloom.operators.segments import segment_speeds
@@ -16,7 +16,11 @@ from roadloom.traffic.jams import find_episodes
 
 
 def trace_jams(
-    speeds: DataFrame, positions: DataFrame, link_m: float = LINK_M, jam_limit: float = JAM_LIMIT
+    speeds: DataFrame,
+    positions: DataFrame,
+    link_m: float = LINK_M,
+    jam_limit: float = JAM_LIMIT,
+    links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """One row per jam with its earliest segment, its latest start, and its numbers of segments and sensors.
 
@@ -28,7 +32,7 @@ def trace_jams(
     episodes = materialize(episodes.withColumn("node", F.monotonically_increasing_id()))
     quarters = F.explode(F.sequence(segment_number("episode_start"), segment_number("episode_end")))
     nodes = episodes.where(F.col("place").isNotNull()).select("node", "place", quarters.alias("quarter"))
-    components = connected_components(chain_links(nodes, link_m, by=["quarter"]))
+    components = connected_components(chain_links(nodes, link_m, by=["quarter"]), links_per_task)
 
     origin = F.min(F.struct("episode_start", "sensor_id"))
     jams = episodes.join(components, "node", "left").groupBy(F.coalesce("component", "node").alias("jam"))
@@ -41,7 +45,7 @@ def trace_jams(
     ).drop("jam")
 
 
-def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def jam_clusters(spark: SparkSession, data_dir: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Where each jam began, how far it spread and how long it lasted, with both sensor types pooled by id."""
     tables = Tables(spark, data_dir)
-    return trace_jams(segment_speeds(tables.readings), tables.positions)
+    return trace_jams(segment_speeds(tables.readings), tables.positions, links_per_task=links_per_task)

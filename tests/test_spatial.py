@@ -4,17 +4,19 @@ import math
 from datetime import datetime, timedelta
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadloom.operators.graph import connected_components, shortest_routes
+from roadloom.operators import graph, proximity
+from roadloom.operators.graph import LINKS_PER_TASK, connected_components, shortest_routes
 from roadloom.operators.places import sensor_places
 from roadloom.operators.proximity import chain_links
-from roadloom.spatial.corridors import group_into_corridors, route_to_sources, speeds_by_corridor
-from roadloom.spatial.jam_clusters import trace_jams
+from roadloom.spatial.corridors import corridor_speeds, route_to_counting_sensor, sensor_corridors
+from roadloom.spatial.jam_clusters import jam_clusters
 from roadloom.spatial.nearest import find_nearest
-from tests.building import frame, positions
+from tests.building import frame, positions, reading, write_tables
 from tests.comparing import rows_of
 
 QUARTER = timedelta(minutes=15)
@@ -31,14 +33,20 @@ def scatter() -> dict[int, tuple[float, float]]:
 
 
 PLACES = scatter()
+POSITION_ROWS = [
+    *((sensor, *PLACES[sensor]) for sensor in [*PLACES, *list(PLACES)[:9]]),
+    *((sensor, 90.0, 180.0) for sensor in list(PLACES)[:9]),
+    (None, 52.5, 13.4),
+    (20_000, 91.0, 0.0),
+    (20_001, None, 1.0),
+]
+
+in_one_task_and_in_many = pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 40])
 
 
 @pytest.fixture(scope="module")
 def position_rows(spark):
-    rows = [(sensor, *place) for sensor, place in PLACES.items()]
-    later = [(sensor, 90.0, 180.0) for sensor in PLACES]
-    unusable = [(None, 52.5, 13.4), (20_000, 91.0, 0.0), (20_001, None, 1.0)]
-    return positions(spark, [*rows, *rows[:9], *later[:9], *unusable])
+    return positions(spark, POSITION_ROWS)
 
 
 def metres(one: int, other: int) -> float:
@@ -67,18 +75,20 @@ def test_nearest_neighbours(position_rows):
     assert rows_of(find_nearest(position_rows)) == expected
 
 
-def test_corridors(position_rows):
+@in_one_task_and_in_many
+def test_corridors(spark, tmp_path, links_per_task):
     corridors = groups(PLACES, close_pairs(500))
     expected = sorted((sensor, members[0], len(members)) for members in corridors for sensor in members)
-    assert rows_of(group_into_corridors(position_rows)) == expected
+    folder = write_tables(tmp_path, sensor_positions=POSITION_ROWS)
+    assert rows_of(sensor_corridors(spark, folder, links_per_task)) == expected
 
 
-def test_a_corridor_moves_at_the_speed_of_a_trip_along_it(spark):
-    road = positions(spark, [(1, 48.0, 11.0), (2, 48.004, 11.0), (3, 48.008, 11.0), (4, 50.0, 11.0), (5, None, None)])
+def test_a_corridor_moves_at_the_speed_of_a_trip_along_it(spark, tmp_path):
+    road = [(1, 48.0, 11.0), (2, 48.004, 11.0), (3, 48.008, 11.0), (4, 50.0, 11.0), (5, None, None)]
     start = "2014-10-20 08:00:00"
-    rows = [(sensor, start, speed) for sensor, speed in ((2, 20.0), (3, 80.0), (4, 30.0), (5, 10.0))]
-    speeds = frame(spark, "sensor_id bigint, segment_start timestamp_ntz, velocity double", rows)
-    assert rows_of(speeds_by_corridor(speeds, group_into_corridors(road))) == [
+    rows = [reading(sensor, start, 1, speed) for sensor, speed in ((2, 20.0), (3, 80.0), (4, 30.0), (5, 10.0))]
+    folder = write_tables(tmp_path, sensor_positions=road, pzs_readings=rows[::2], aba_readings=rows[1::2])
+    assert rows_of(corridor_speeds(spark, folder, links_per_task=2)) == [
         (1, start, 3, 2, 1, pytest.approx(32.0), 20.0),
         (4, start, 1, 1, 0, pytest.approx(30.0), 30.0),
     ]
@@ -91,7 +101,16 @@ def test_links_connect_the_same_sensors_when_cells_have_to_be_split(position_row
     assert len(links) < len(close_pairs(700)) / 3
 
 
-def test_routes_to_the_nearest_source(spark, position_rows):
+def test_two_crowded_places_just_out_of_reach_are_not_split(spark, monkeypatch):
+    apart = math.degrees(500.0000005 / 6_371_000)
+    nodes = sensor_places(positions(spark, [(sensor, 48 + sensor % 2 * apart, 11.0) for sensor in range(140)]))
+    monkeypatch.setattr(proximity, "_split_cells", Mock(side_effect=AssertionError))
+    links = rows_of(chain_links(nodes.withColumnRenamed("sensor_id", "node"), 500))
+    assert groups(range(140), links) == [list(range(0, 140, 2)), list(range(1, 140, 2))]
+
+
+@in_one_task_and_in_many
+def test_routes_to_the_nearest_source(spark, tmp_path, links_per_task):
     sources = list(PLACES)[::20]
     links = [(*ends, metres(*pair)) for pair in close_pairs(500) for ends in (pair, pair[::-1])]
     best = {sensor: (0.0, sensor) if sensor in sources else (math.inf, 0) for sensor in PLACES}
@@ -103,11 +122,13 @@ def test_routes_to_the_nearest_source(spark, position_rows):
         for sensor, (length, source) in sorted(best.items())
         if sensor not in sources
     ]
-    source_ids = frame(spark, "sensor_id bigint", [(sensor,) for sensor in [*sources, *sources, None, 30_000]])
-    assert rows_of(route_to_sources(position_rows, source_ids)) == expected
+    counted = [reading(sensor) for sensor in [*sources, *sources, None, 30_000]]
+    folder = write_tables(tmp_path, sensor_positions=POSITION_ROWS, pzs_readings=counted)
+    assert rows_of(route_to_counting_sensor(spark, folder, links_per_task)) == expected
 
 
-def test_jams_are_traced_across_sensors_and_quarter_hours(spark, position_rows):
+@in_one_task_and_in_many
+def test_jams_are_traced_across_sensors_and_quarter_hours(spark, tmp_path, links_per_task):
     random, start, unplaced = Random(5), datetime(1969, 12, 31, 22), 20_000
     speeds = {
         (start + QUARTER * step, sensor): random.choice([12.0, 30.0, 55.0, 80.0, 90.0])
@@ -125,9 +146,9 @@ def test_jams_are_traced_across_sensors_and_quarter_hours(spark, position_rows):
         (jam[0][1], str(jam[0][0]), str(jam[-1][0]), len(jam), len({sensor for _, sensor in jam}))
         for jam in groups(jammed, links)
     ]
-    schema = "segment_start timestamp_ntz, sensor_id bigint, velocity double"
-    segments = frame(spark, schema, [(*segment, speed) for segment, speed in speeds.items()])
-    assert rows_of(trace_jams(segments, position_rows)) == sorted(expected)
+    rows = [reading(sensor, ts, 1, speed) for (ts, sensor), speed in speeds.items()]
+    folder = write_tables(tmp_path, sensor_positions=POSITION_ROWS, pzs_readings=rows[::2], aba_readings=rows[1::2])
+    assert rows_of(jam_clusters(spark, folder, links_per_task)) == sorted(expected)
 
 
 def test_components_that_no_single_task_can_hold(spark):
@@ -139,9 +160,12 @@ def test_components_that_no_single_task_can_hold(spark):
     assert [members for (members,) in found] == [sorted(chain), list(range(300, 400)), [500, 501]]
 
 
-def test_routes_that_cross_between_tasks(spark):
+def test_routes_cross_between_tasks_and_later_passes_search_only_there(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_extended", Mock(wraps=graph._extended))
     steps = [(node, node + way, 1.0, node) for node in range(1, 40) for way in (-1, 1)]
     links = frame(spark, "node bigint, other bigint, step double, region int", steps)
     starts = frame(spark, "node bigint, length double, origin bigint", [(1, 0.0, 8), (39, 0.0, 7)])
     expected = [(node, *min((abs(node - 1), 8), (abs(node - 39), 7))) for node in range(41)]
     assert rows_of(shortest_routes(links, starts, links_per_task=20)) == expected
+    first, *later = (call.args[1].count() for call in graph._extended.call_args_list)
+    assert first == len(steps) and sum(later) < len(later) * len(steps)
