@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.functions.time import instant
@@ -19,10 +19,15 @@ _JAM_FEATURES = ("velocity", *ALL_FEATURES)
 
 
 def train_speed_model(
-    situations: DataFrame, until: datetime, estimator: Estimator | None = None, features: tuple[str, ...] = ALL_FEATURES
+    situations: DataFrame,
+    until: datetime | None,
+    estimator: Estimator | None = None,
+    features: tuple[str, ...] = ALL_FEATURES,
 ) -> PipelineModel:
-    """Learn how speed changes from one quarter hour to the next, from the targets that start before ``until``."""
-    known = situations.where((F.col("target_start") < instant(until)) & F.col("target_velocity").isNotNull())
+    """Learn how speed changes up to the target, from the targets that start before ``until``, or from all."""
+    known = situations.where(F.col("target_velocity").isNotNull())
+    if until:
+        known = known.where(F.col("target_start") < instant(until))
     return train(known, features, F.col("target_velocity") - F.col("velocity"), estimator or ridge())
 
 
@@ -36,6 +41,11 @@ def forecast_speeds(model: PipelineModel, situations: DataFrame) -> DataFrame:
     return model.transform(situations).select(*situations.columns, corrected("velocity").alias("predicted"))
 
 
+def speed_rmse(forecast: str) -> Column:
+    """Aggregate situations to the root mean squared error of the column ``forecast``."""
+    return F.sqrt(F.avg((F.col(forecast) - F.col("target_velocity")) ** 2))
+
+
 def label_situations(situations: DataFrame, labels: DataFrame) -> DataFrame:
     """A written table of the situations whose target an operator has judged, with the verdict ``jam``."""
     verdicts = segment_verdicts(labels).withColumnRenamed("segment_start", "target_start")

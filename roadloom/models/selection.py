@@ -2,18 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from functools import partial, reduce
 from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadloom.functions.time import day_of, in_period
-from roadloom.models.learning import TRAINING_END, ridge
-from roadloom.models.next_segment import forecast_speeds, train_speed_model
+from roadloom.models.learning import ridge
+from roadloom.models.next_segment import forecast_speeds, speed_rmse, train_speed_model
 from roadloom.models.situations import ALL_FEATURES, DAILY, RECENT, describe_situations
 from roadloom.session import side_by_side
 from roadloom.sources.scratch import materialize, scratch_folder
@@ -41,6 +41,21 @@ CANDIDATES = (
     Candidate("forest", "trees=8 depth=7", "all", partial(_FOREST, numTrees=8, maxDepth=7)),
 )
 _NAME = ("model", "settings", "feature_set")
+_SCORES = (
+    "model string, settings string, feature_set string, test_day date, forecasts bigint, mae double, rmse double, "
+    "persistence_rmse double, overall_rmse double"
+)
+
+
+def latest_days(situations: DataFrame, count: int, min_share: float = 0.01) -> list[datetime]:
+    """The last ``count`` days that have targets, except the very first, before which there is nothing to learn from.
+
+    A day with less than ``min_share`` of the busiest day's targets comes from broken clocks and is no test day.
+    """
+    judged = situations.where(F.col("target_velocity").isNotNull())
+    targets = dict(judged.groupBy(day_of("target_start")).count().collect())
+    least = min_share * max(targets.values(), default=0)
+    return sorted(datetime.combine(day, time()) for day, found in targets.items() if found >= least)[1:][-count:]
 
 
 def backtest(situations: DataFrame, candidates: Sequence[Candidate], days: Sequence[datetime]) -> DataFrame:
@@ -61,8 +76,8 @@ def backtest(situations: DataFrame, candidates: Sequence[Candidate], days: Seque
     scores = by_day.agg(
         F.count("*").alias("forecasts"),
         F.avg(F.abs(F.col("predicted") - F.col("target_velocity"))).alias("mae"),
-        _rmse("predicted").alias("rmse"),
-        _rmse("velocity").alias("persistence_rmse"),
+        speed_rmse("predicted").alias("rmse"),
+        speed_rmse("velocity").alias("persistence_rmse"),
     )
     all_days = Window.partitionBy(*_NAME)
     squared = F.sum(F.col("forecasts") * F.col("rmse") ** 2).over(all_days) / F.sum("forecasts").over(all_days)
@@ -72,27 +87,26 @@ def backtest(situations: DataFrame, candidates: Sequence[Candidate], days: Seque
 def select_speed_model(
     situations: DataFrame, path: str, days: Sequence[datetime], candidates: Sequence[Candidate] = CANDIDATES
 ) -> DataFrame:
-    """Backtest the candidates, retrain the best up to the end of the last day, and store it at ``path``.
+    """Backtest the candidates, train the best again on all situations, and store it at ``path``.
 
     Returns the scores, with the winner's rows marked ``selected``. If no day has targets, nothing is stored.
     """
-    scores = backtest(situations, candidates, days)
+    scores = backtest(situations, candidates, days) if days else situations.sparkSession.createDataFrame([], _SCORES)
     best = scores.orderBy("overall_rmse", *_NAME).select(*_NAME).first()
     if best is None:
         return scores.withColumn("selected", F.lit(False))
     winner = next(c for c in candidates if (c.model, c.settings, c.feature_set) == tuple(best))
-    until = max(days) + timedelta(days=1)
-    train_speed_model(situations, until, winner.estimator(), FEATURE_SETS[winner.feature_set]).save(path)
+    train_speed_model(situations, None, winner.estimator(), FEATURE_SETS[winner.feature_set]).save(path)
     return scores.withColumn("selected", F.array(*_NAME) == F.lit(list(best)))
 
 
-def forecast_model_selection(
-    spark: SparkSession, data_dir: str, output: str | None = None, first_day: datetime = TRAINING_END, days: int = 3
-) -> DataFrame:
-    """Backtest the speed models of the counting sensors on successive days, store the best and return all scores."""
+def forecast_model_selection(spark: SparkSession, data_dir: str, output: str | None = None, days: int = 3) -> DataFrame:
+    """Backtest the counting sensors' speed models on the data's last ``days``, store the best and return all scores."""
+    if days < 1:
+        raise ValueError(f"at least one day must be tested, not {days}")
     tables, path = Tables(spark, data_dir), f"{output or scratch_folder(spark, 'model-selection')}/model"
     situations = materialize(describe_situations(tables.pzs, tables.positions, tables.weather))
-    return select_speed_model(situations, path, [first_day + timedelta(days=offset) for offset in range(days)])
+    return select_speed_model(situations, path, latest_days(situations, days))
 
 
 def _forecast_day(situations: DataFrame, day: datetime, models: dict[Candidate, PipelineModel]) -> DataFrame:
@@ -103,7 +117,3 @@ def _forecast_day(situations: DataFrame, day: datetime, models: dict[Candidate,
         names = (F.lit(getattr(candidate, name)).alias(name) for name in _NAME)
         forecasts.append(F.struct(*names, F.col(f"predicted_{index}").alias("predicted")))
     return rows.select("target_start", "target_velocity", "velocity", F.inline(F.array(*forecasts)))
-
-
-def _rmse(forecast: str) -> Column:
-    return F.sqrt(F.avg((F.col(forecast) - F.col("target_velocity")) ** 2))

@@ -1,4 +1,4 @@
-"""What is known about a sensor at the end of each quarter hour: the input of all forecasts one segment ahead.
+"""What is known about a sensor at the end of each quarter hour: the input of the speed and jam forecasts.
 
 Every feature looks only backwards, the daily pattern too, which is a running mean over earlier days. So one table
 serves any split into past and future, and no forecast can see the segment that it is about.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES
 from roadloom.features.clean import with_latest_weather
-from roadloom.functions.time import HOUR, day_type, next_segment_start, segment_start, slot_of_day
+from roadloom.functions.time import HOUR, day_type, duration, segment_start, slot_of_day
 from roadloom.models.profile import sensor_areas
 from roadloom.operators.segments import attributable, numbered, time_span, timeline, value_at
 from roadloom.operators.skew import Lookup
@@ -36,25 +36,34 @@ def describe_situations(readings: DataFrame, positions: DataFrame, weather: Weat
     It has ``ALL_FEATURES``, most of them differences from that velocity in km/h and 0 where unknown, and the
     ``target_start`` and ``target_velocity`` (null if missing) of the following quarter hour.
     """
+    return situations_ahead(located_segments(readings, positions, weather), SEGMENT_MINUTES)
+
+
+def located_segments(readings: DataFrame, positions: DataFrame, weather: Weather) -> DataFrame:
+    """The quarter hours that have a ``velocity``, with the sensor's area and the latest weather."""
     segments = (
         attributable(readings)
         .where(F.col("velocity") > 0)
         .groupBy("sensor_id", segment_start("ts").alias("segment_start"))
         .agg(F.avg("velocity").alias("velocity"), F.avg(closing_speed()).alias("closing"), F.count("*").alias("count"))
     )
-    located = with_latest_weather(segments, weather).join(sensor_areas(positions), "sensor_id", "left")
-    own = materialize(_own_history(numbered(located)))
+    return with_latest_weather(segments, weather).join(sensor_areas(positions), "sensor_id", "left")
+
+
+def situations_ahead(located: DataFrame, minutes: int) -> DataFrame:
+    """Like ``describe_situations`` for ``located_segments``, with targets that start ``minutes`` later, up to a day."""
+    own = materialize(_own_history(numbered(located), minutes))
     areas = own.where(F.col("area").isNotNull()).groupBy("area", "target_start")
     areas = areas.agg(*(F.avg(name).alias(f"area_{name}") for name in ("to_mean", "to_closing")))
-    situations = Lookup(materialize(areas), "area", "target_start").join(own, "left").drop("area")
+    situations = Lookup(areas, "area", "target_start").join(own, "left").drop("area")
     return situations.fillna(0.0, list(ALL_FEATURES))
 
 
-def _own_history(segments: DataFrame) -> DataFrame:
+def _own_history(segments: DataFrame, minutes_ahead: int) -> DataFrame:
     velocity = F.col("velocity")
     recent = segments.withColumns(
         {
-            "target_velocity": value_at("velocity", SEGMENT_MINUTES),
+            "target_velocity": value_at("velocity", minutes_ahead),
             "to_closing": F.col("closing") - velocity,
             "to_previous": value_at("velocity", -SEGMENT_MINUTES) - velocity,
             "to_last_hour": F.avg("velocity").over(time_span(-HOUR, -SEGMENT_MINUTES)) - velocity,
@@ -69,7 +78,7 @@ def _own_history(segments: DataFrame) -> DataFrame:
     to_usual = F.avg("target_velocity").over(earlier_days) - velocity
     return recent.withColumns(
         {
-            "target_start": next_segment_start("segment_start"),
+            "target_start": F.col("segment_start") + duration(minutes_ahead),
             "to_mean_if_sparse": F.col("to_mean") / F.col("count"),
             "above_mean": F.greatest(-F.col("to_mean"), F.lit(0.0)),
             "to_usual": trust * to_usual,

@@ -6,7 +6,7 @@ History from before such a jump misleads every forecast for the sensor, while no
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadloom.functions.time import day_of, in_period
+from roadloom.functions.time import day_of
 from roadloom.operators.segments import segment_means
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Tables
@@ -21,7 +21,7 @@ def daily_levels(readings: DataFrame, min_segments: int = 8) -> DataFrame:
     It is the logarithm of the day's free-flow speed, which jams hardly touch. What is usual for the sensor is taken
     off, and so is what the whole network has in common that day, such as rain.
     """
-    speeds = segment_means(readings.where(in_period("ts") & (F.col("velocity") > 0)), by=("sensor_type",))
+    speeds = segment_means(readings.where(F.col("velocity") > 0), by=("sensor_type",))
     days = (
         # A sensor's segments are bounded by time. Moving them is cheaper than moving half-built percentiles.
         speeds.repartition(*_SENSOR)

@@ -1,14 +1,13 @@
 """Level shifts against a search through all splits, and on a network in which one jump is planted."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from random import Random
 
 import numpy as np
 import pytest
 
-from roadloom.quality.shifts import daily_levels, find_level_shifts
-from roadloom.sources.tables import with_sensor_type
-from tests.building import frame, readings
+from roadloom.quality.shifts import find_level_shifts, speed_level_shifts
+from tests.building import frame, reading, write_tables
 from tests.comparing import rows_of
 
 DAYS = [date(2014, 10, 20) + timedelta(days=offset) for offset in range(12)]
@@ -33,7 +32,8 @@ def test_the_chosen_day_is_the_best_of_all_splits(spark):
     assert rows_of(shifts.drop("sensor_type", "suspicious")) == expected
 
 
-def test_a_jump_stands_out_from_weather_jams_and_broken_rows(spark):
+@pytest.mark.parametrize("later", [timedelta(0), timedelta(days=364)], ids=["this year", "next year"])
+def test_a_jump_stands_out_from_weather_jams_and_broken_rows(spark, tmp_path, later):
     random = Random(9)
 
     def speed(sensor: int, day: date, quarter: int) -> float:
@@ -41,13 +41,14 @@ def test_a_jump_stands_out_from_weather_jams_and_broken_rows(spark):
         return (15 if in_jam and in_rain else random.gauss(40 + 10 * sensor, 1)) * 0.85**in_rain * 1.2**knocked
 
     rows = [
-        (sensor, datetime(day.year, day.month, day.day) + timedelta(minutes=15 * step), 1, speed(sensor, day, step))
+        (sensor, datetime.combine(day + later, time()) + timedelta(minutes=15 * step), 1, speed(sensor, day, step))
         for sensor in range(9)
         for day in DAYS
         for step in range(16)
     ]
     broken = [(None, "2014-10-20", 1, 50.0), (3, None, 1, 50.0), (3, "2038-01-19", 1, 9.0), (3, "2014-10-21", 1, -1.0)]
-    shifts = find_level_shifts(daily_levels(with_sensor_type(readings(spark, rows + broken), "PZS")))
+    counting, speed_only = ([reading(*row) for row in rows + broken if (row[0] or 0) % 2 == odd] for odd in (0, 1))
+    shifts = speed_level_shifts(spark, write_tables(tmp_path, pzs_readings=counting, aba_readings=speed_only))
     assert shifts.count() == 9
     suspects = shifts.where("suspicious").select("sensor_id", "shift_day", "speed_ratio")
-    assert rows_of(suspects) == [(1, str(DAYS[7]), pytest.approx(1.2, abs=0.02))]
+    assert rows_of(suspects) == [(1, str(DAYS[7] + later), pytest.approx(1.2, abs=0.02))]

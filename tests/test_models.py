@@ -10,12 +10,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from roadloom.models import day_shapes, flow, intervals, next_segment, per_sensor, reconstruction, selection
+from roadloom.models import day_shapes, flow, horizons, intervals, next_segment, per_sensor, reconstruction, selection
 from roadloom.models.learning import TRAINING_END
 from roadloom.models.live_speed import LiveSpeedModel, live_totals, train_live_model
-from roadloom.models.situations import describe_situations
 from roadloom.sources.tables import Tables
-from tests.building import frame, weather, write_tables
+from tests.building import frame, reading, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
 
@@ -150,18 +149,16 @@ def test_the_live_model_beats_repeating_the_speed(spark, medium_dir, tmp_path):
     assert rmse(pairs.predicted_next - pairs.velocity_after) < rmse(pairs.velocity - pairs.velocity_after)
 
 
-def test_sensor_models_are_the_least_squares_fits_where_those_are_unique(spark):
+def test_sensor_models_are_the_least_squares_fits_where_those_are_unique(spark, tmp_path):
     random, hours = Random(6), [datetime(2014, 10, 20) + timedelta(hours=hour) for hour in range(60)]
     temperature = [random.uniform(-5, 15) for _ in hours]
     # No rain on the second day, and on the third day rain that merely mirrors the temperature.
     rain = [random.random() for _ in range(24)] + [0.0] * 24 + [20 - 2 * value for value in temperature[48:]]
     quarters = {1: range(96), 2: range(96, 192), 3: range(192, 240), 4: range(30)}
     speed = [random.uniform(20, 100) for _ in range(240)]
-    segments = [(s, hours[0] + timedelta(minutes=15 * q), speed[q]) for s, own in quarters.items() for q in own]
-    fits = per_sensor.fit_speed_models(
-        frame(spark, "sensor_id bigint, segment_start timestamp_ntz, velocity double", segments),
-        weather(spark, zip(hours, temperature), zip(hours, rain)),
-    )
+    rows = [reading(s, hours[0] + timedelta(minutes=15 * q), 1, speed[q]) for s, own in quarters.items() for q in own]
+    series = {"temperature_series": zip(hours, temperature), "rainfall_series": zip(hours, rain)}
+    fits = per_sensor.sensor_speed_models(spark, write_tables(tmp_path, pzs_readings=rows, **series))
     predictors = [(1, speed[q - 1], rain[q // 4], temperature[q // 4]) for q in range(1, 96)]
     coefficients, (squared_errors,), *_ = np.linalg.lstsq(predictors, speed[1:96])
     assert rows_of(fits) == [
@@ -187,12 +184,36 @@ def test_day_shapes_form_tight_clusters_whose_means_are_stored(spark, medium_dir
     np.testing.assert_allclose(np.stack(stored.mean_profile), clusters.mean())
 
 
-def test_selection_keeps_the_candidate_with_the_least_error(spark, medium_dir, tmp_path):
-    tables, days = Tables(spark, medium_dir), [TRAINING_END, TRAINING_END + timedelta(days=1)]
-    situations = describe_situations(tables.pzs, tables.positions, tables.weather)
-    candidates = [selection.CANDIDATES[0], selection.CANDIDATES[2], selection.CANDIDATES[4]]
-    scores = to_pandas(selection.select_speed_model(situations, f"{tmp_path}/best", days, candidates), "rmse")
-    assert len(scores) == len(candidates) * len(days)
+def test_selection_tests_on_the_last_day_and_fits_the_winner_on_everything(spark, medium_dir, tmp_path, monkeypatch):
+    seen, train = [], next_segment.train
+
+    def train_and_note(examples: DataFrame, *arguments) -> PipelineModel:
+        seen.append(examples.selectExpr("count_if(date(target_start) = '2014-11-02')").first()[0])
+        return train(examples, *arguments)
+
+    monkeypatch.setattr(next_segment, "train", train_and_note)
+    scores = to_pandas(selection.forecast_model_selection(spark, medium_dir, str(tmp_path), days=1), "rmse")
+    assert list(map(str, scores.test_day)) == ["2014-11-02"] * len(selection.CANDIDATES)
+    assert seen == [0] * len(selection.CANDIDATES) + [scores.forecasts[0]]
     assert scores.selected.equals(scores.overall_rmse == scores.overall_rmse.min())
     assert (scores.rmse < scores.persistence_rmse)[scores.selected].all()
-    assert next_segment.forecast_speeds(PipelineModel.load(f"{tmp_path}/best"), situations).count() > 0
+    assert PipelineModel.load(f"{tmp_path}/model").stages
+
+
+def test_forecasts_further_ahead_beat_repeating_the_speed_by_more(spark, medium_dir, tmp_path):
+    rows = to_pandas(horizons.multi_horizon_speed_forecast(spark, medium_dir, str(tmp_path)), "predicted")
+    errors = pd.read_parquet(tmp_path / "errors").set_index("horizon_minutes")
+    assert rows.segment_start.min() == TRAINING_END
+    for minutes, limit in ((30, 0.92), (60, 0.85)):
+        own = rows[rows.horizon_minutes == minutes].set_index(["sensor_id", "segment_start"])
+        later = [(sensor, start + timedelta(minutes=minutes)) for sensor, start in own.index]
+        np.testing.assert_array_equal(own.target_velocity, own.velocity.reindex(later))
+        assert errors.rmse[minutes] == pytest.approx(rmse(own.predicted - own.target_velocity))
+        assert errors.rmse[minutes] <= limit * rmse(own.velocity - own.target_velocity)
+
+
+def test_forecasts_further_ahead_cannot_see_beyond_their_own_segment(spark, odd_dir, tmp_path):
+    changed = tampered(tmp_path, lambda row: row["ts"] >= LAST_MORNING, LAST_MORNING)
+    forecasts = (horizons.multi_horizon_speed_forecast(spark, folder, horizons=[60]) for folder in (odd_dir, changed))
+    unaffected = f"segment_start < TIMESTAMP_NTZ '{LAST_MORNING}'"
+    assert_same_rows(*(rows.where(unaffected).drop("target_velocity") for rows in forecasts))
