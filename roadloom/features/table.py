@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.domain import SEGMENT_MINUTES, check_interval
+from roadloom.domain import COUNTING, SEGMENT_MINUTES, check_interval
 from roadloom.functions.measures import completeness, mean_speed, reading_totals
 from roadloom.functions.time import segment_number, start_of_segment
 from roadloom.operators.enrichment import Enrichment, enrich_readings
@@ -79,15 +79,19 @@ def first_rows(features: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return features.orderBy(*FEATURE_KEY).limit(count)
 
 
-def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter-hour feature table of all counting sensors."""
+def segment_features(
+    spark: SparkSession, data_dir: str, sensor_type: str = COUNTING, minutes: int = SEGMENT_MINUTES
+) -> DataFrame:
+    """The feature table of all sensors of a type, by default the counting sensors' quarter hours."""
     tables = Tables(spark, data_dir)
-    return build_features(tables.pzs, tables.positions, tables.weather)
+    return build_features(tables.of_type(sensor_type), tables.positions, tables.weather, minutes)
 
 
-def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_preview(
+    spark: SparkSession, data_dir: str, sensor_type: str = COUNTING, minutes: int = SEGMENT_MINUTES
+) -> DataFrame:
     """The first 200 rows of ``segment_features``, for a look at the table before it is written."""
-    return first_rows(segment_features(spark, data_dir))
+    return first_rows(segment_features(spark, data_dir, sensor_type, minutes))
 
 
 def multi_interval_features(
@@ -98,10 +102,13 @@ def multi_interval_features(
     return build_features_per_interval(tables.pzs, tables.positions, tables.weather, intervals)
 
 
-def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counting-sensor reading with its quarter hour, position and weather, not aggregated."""
+def enriched_readings(
+    spark: SparkSession, data_dir: str, sensor_type: str = COUNTING, minutes: int = SEGMENT_MINUTES
+) -> DataFrame:
+    """Each reading of a type of sensor with its segment, position and weather, not aggregated."""
+    check_interval(minutes)
     tables = Tables(spark, data_dir)
-    return enrich_readings(tables.pzs, tables.positions, tables.weather)
+    return enrich_readings(tables.of_type(sensor_type), tables.positions, tables.weather, minutes)
 
 
 # Builds every pairing before it aggregates. ``readings`` carry their interval; ``keys`` are further group columns.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.domain import JAM_LIMIT, check_jam_limit
+from roadloom.domain import COUNTING, JAM_LIMIT, SEGMENT_MINUTES, check_jam_limit, checked_sensor_type
 from roadloom.features.table import FEATURE_COLUMNS, SEGMENT_FEATURES_SQL, segment_features
 from roadloom.functions.lines import libsvm_line
 from roadloom.functions.measures import is_jammed
@@ -37,11 +37,17 @@ def read_libsvm_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def libsvm_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, jam_limit: float = JAM_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    jam_limit: float = JAM_LIMIT,
+    sensor_type: str = COUNTING,
+    minutes: int = SEGMENT_MINUTES,
 ) -> DataFrame:
-    """Export all counting sensors' quarter-hour features as LIBSVM text and return the written lines."""
-    path = f"{output or scratch_folder(spark, 'libsvm')}/network_PZS"
-    return read_libsvm_lines(spark, write_libsvm(segment_features(spark, data_dir), path, jam_limit))
+    """Export the features of all sensors of a type as LIBSVM text and return the written lines."""
+    path = f"{output or scratch_folder(spark, 'libsvm')}/network_{checked_sensor_type(sensor_type)}"
+    features = segment_features(spark, data_dir, sensor_type, minutes)
+    return read_libsvm_lines(spark, write_libsvm(features, path, jam_limit))
 
 
 LIBSVM_LINES_SQL = f"""

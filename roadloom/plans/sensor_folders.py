@@ -45,15 +45,21 @@ def export_sensor_folders(
 
 
 def sensor_folder_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, trial_folders: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trial_folders: int = 3,
+    sensor_type: str = COUNTING,
+    minutes: int = SEGMENT_MINUTES,
 ) -> DataFrame:
-    """Export all counting sensors: a trial run that stops after a few folders, then the run that finishes the rest.
+    """Export all sensors of a type: a trial run that stops after a few folders, then the run that finishes the rest.
 
     Returns ``folder`` and ``line`` as read back from all folders.
     """
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "sensor-folders")
+    readings = tables.of_type(sensor_type)
     for stop_after in (trial_folders, None):
-        export_sensor_folders(tables.pzs, tables.positions, tables.weather, COUNTING, output, stop_after=stop_after)
+        export_sensor_folders(readings, tables.positions, tables.weather, sensor_type, output, minutes, stop_after)
     return TextFolders(spark, output).read()
 
 
