@@ -4,10 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from roadloom.features import clean, history, sensors, table, time_grid
+from roadloom.features import clean, history, point_in_time, sensors, statistics, table, time_grid
 from roadloom.ingest import file_reports, reading_lines, weather_lines
-from roadloom.models import baselines, day_shapes, flow, intervals, next_segment, per_sensor, reconstruction, selection
-from roadloom.plans import backfill, libsvm, refresh, requests, sensor_folders, upsert
+from roadloom.models import (
+    baselines,
+    day_shapes,
+    flow,
+    horizons,
+    intervals,
+    next_segment,
+    per_sensor,
+    reconstruction,
+    selection,
+)
+from roadloom.plans import backfill, libsvm, refresh, relocation, requests, retention, sensor_folders, upsert
 from roadloom.quality import continuity, deliveries, outliers, shifts, side_tables, stuck, validation
 from roadloom.spatial import corridors, jam_clusters, map_cells, nearest, neighbour_speeds, spillback
 from roadloom.streaming.alerts import SlowTrafficAlerts
@@ -33,6 +43,9 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         history.rolling_segment_stats,
         history.filled_segment_series,
         history.smoothed_speed,
+        statistics.feature_correlations,
+        statistics.feature_drift,
+        point_in_time.point_in_time_features,
         sensors.sensor_ids,
         sensors.valid_sensor_readings,
         time_grid.segment_assignment,
@@ -45,6 +58,8 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         refresh.incremental_feature_refresh,
         upsert.readings_upsert,
         backfill.weather_revision_backfill,
+        relocation.position_revision_backfill,
+        retention.readings_retention,
         reading_lines.reading_lines_load,
         reading_lines.raw_lines_to_segments,
         weather_lines.weather_lines_load,
@@ -89,6 +104,7 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         baselines.baseline_forecast_errors,
         next_segment.speed_forecast,
         intervals.speed_forecast_intervals,
+        horizons.multi_horizon_speed_forecast,
         next_segment.jam_forecast,
         flow.flow_forecast,
         flow.aba_flow_estimate,

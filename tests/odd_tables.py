@@ -106,6 +106,7 @@ def odd_tables() -> dict[str, list]:
             for index in range(300)
         ],
         "run_requests": [(index - 1, *request) for index, request in enumerate(_REQUESTS)],
+        "position_revisions": _revisions(random),
     }
 
 
@@ -130,6 +131,14 @@ def _readings(random: Random) -> list[dict]:
     return rows + random.sample(rows, 200)
 
 
+def _revisions(random: Random) -> list[tuple]:
+    sensors, latitudes = [*_SENSORS[::2], 999_999, None], [48.0, 49.0, 90.0, 90.5, None]
+    return [
+        (n, random.choice(sensors), random.choice(latitudes), 11.0 * n, None, f"2014-11-{random.randrange(15, 20)}")
+        for n in range(20)
+    ]
+
+
 def _series(random: Random, values: list[float | None]) -> list[tuple]:
     hours = [start.replace(minute=0) + timedelta(hours=later) for start in _MORNINGS + _EDGES for later in (0, 1)]
     times = [hour + timedelta(minutes=minute) for hour in hours for minute in (0, 0, 30) if random.random() < 0.6]

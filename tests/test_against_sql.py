@@ -2,10 +2,10 @@
 
 import pytest
 
-from roadloom.features import clean, history, sensors, table, time_grid
+from roadloom.features import clean, history, point_in_time, sensors, statistics, table, time_grid
 from roadloom.ingest import file_reports, reading_lines, weather_lines
 from roadloom.models import baselines
-from roadloom.plans import backfill, libsvm, refresh, requests, sensor_folders, upsert
+from roadloom.plans import backfill, libsvm, refresh, relocation, requests, retention, sensor_folders, upsert
 from roadloom.quality import continuity, deliveries, outliers, side_tables, stuck, validation
 from roadloom.spatial import map_cells, nearest, neighbour_speeds, spillback
 from roadloom.traffic import congestion, jams, patterns, speeds, volumes
@@ -68,6 +68,11 @@ STATEMENTS = {
     neighbour_speeds.neighbour_speed_fill: neighbour_speeds.NEIGHBOUR_SPEED_FILL_SQL,
     neighbour_speeds.neighbour_lag_correlation: neighbour_speeds.NEIGHBOUR_LAG_CORRELATION_SQL,
     baselines.baseline_forecast_errors: baselines.BASELINE_FORECAST_ERRORS_SQL,
+    statistics.feature_correlations: statistics.FEATURE_CORRELATIONS_SQL,
+    statistics.feature_drift: statistics.FEATURE_DRIFT_SQL,
+    point_in_time.point_in_time_features: point_in_time.KNOWN_AT_LABELS_SQL,
+    relocation.position_revision_backfill: relocation.RELOCATED_FEATURES_SQL,
+    retention.readings_retention: retention.RETAINED_READINGS_SQL,
 }
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

@@ -6,7 +6,7 @@ from roadloom.catalog import TABLE_JOBS
 from tests.together import run_together
 
 # These jobs list a fixed calendar or fixed candidates, whatever the data.
-FIXED_ROWS = {"segment_calendar": 210_336, "weather_gaps": 1, "jam_limit_scores": 16}
+FIXED_ROWS = {"segment_calendar": 210_336, "weather_gaps": 1, "jam_limit_scores": 16, "feature_correlations": 21}
 
 
 @pytest.fixture(scope="module")
