@@ -5,10 +5,11 @@ content, so equal windows have equal minimisers, and neighbouring windows mostly
 of the consecutive windows that share one. Every window lies in exactly one stretch, and a stretch whose minimiser
 occurs only once in the corpus can't hold a repeat.
 
-Stretches are dealt into small *shards* by their minimiser, so that all copies of a window meet in one shard. Two kinds
-of crowding are taken apart. If a minimiser stands in hundreds of different surroundings, each of its windows becomes a
-stretch of its own and is dealt by its own hash. If copies still make a shard too large, it is divided into *lanes*,
-each of which also gets the earliest copy of every different stretch.
+Stretches are dealt into small *shards* by their minimiser, so that all copies of a window meet in one shard. Equal
+stretches from one batch of texts travel as a single row. Two kinds of crowding are taken apart. If a minimiser stands
+in hundreds of different surroundings, each of its windows becomes a stretch of its own and is dealt by its own hash. If
+copies still make a shard too large, it is divided into *lanes*, each of which also gets the earliest copy of every
+different stretch.
 """
 
 import math
@@ -30,6 +31,9 @@ from roadloom.sources.scratch import materialize
 
 STRETCHES_PER_SHARD = 2_000
 
+# This many numbers in a row's further places take about as much room as another row.
+_NUMBERS_PER_ROW = 32
+
 # Where a run of words begins. Sorting by these columns gives the order of the corpus.
 PLACE = [*DOCUMENT_KEY, "start"]
 PLACE_SCHEMA = f"{DOCUMENT_KEY_SCHEMA}, start long"
@@ -39,8 +43,9 @@ def recurring_stretches(docs: DataFrame, window: int, stretches_per_shard: int =
     """All stretches in which ``window`` words may be repeated anywhere in ``docs``.
 
     The columns are ``PLACE``, the ``words`` joined by spaces, the number of words that ``lead`` up to the minimiser,
-    and ``shard`` and ``lane``. With any window, a lane also has the first occurrence of that window in the corpus.
-    ``is_copied`` marks a stretch that has copies, which may all lie in other lanes.
+    the ``further`` places of the same stretch as three numbers each, and ``shard`` and ``lane``. With any window, a
+    lane also has the first occurrence of that window in the corpus. ``is_copied`` marks a stretch that has copies,
+    which may all lie in other lanes.
     """
     if window < 2:
         raise ValueError(f"a window needs at least two words, not {window}")
@@ -55,7 +60,7 @@ def recurring_stretches(docs: DataFrame, window: int, stretches_per_shard: int =
         F.collect_set("minimiser").alias("recurring"),
         F.collect_set(F.when(F.col("is_crowded"), F.col("minimiser"))).alias("crowded"),
     )
-    schema = f"{PLACE_SCHEMA}, words string, lead long, route long"
+    schema = f"{PLACE_SCHEMA}, words string, lead long, further array<long>, route long"
     stretches = map_texts(texts.join(materialize(wanted), DOCUMENT_KEY), cutter.stretches, schema)
     return _dealt(materialize(stretches), stretches_per_shard)
 
@@ -68,17 +73,21 @@ class Lane:
     """
 
     def __init__(self, rows: pa.Table):
-        places = np.stack([rows[name].to_numpy() for name in PLACE])
-        order = np.lexsort(places[::-1])
-        stretches = rows["words"].take(order).combine_chunks().dictionary_encode()
-        kinds, is_marked = stretches.indices.to_numpy(), rows["is_copied"].to_numpy()[order]
+        further = pc.list_flatten(rows["further"]).to_numpy().reshape(-1, len(PLACE))
+        places = np.hstack([[rows[name].to_numpy() for name in PLACE], further.T])
+        numbers, more = np.arange(rows.num_rows), pc.list_value_length(rows["further"]).to_numpy() // len(PLACE)
+        row_of, order = np.concatenate([numbers, np.repeat(numbers, more)]), np.lexsort(places[::-1])
+        rows_in_order = order[order < rows.num_rows]
+        stretches = rows["words"].take(rows_in_order).combine_chunks().dictionary_encode()
+        row_kinds = stretches.indices.to_numpy()[np.argsort(rows_in_order)]
+        kinds = row_kinds[row_of[order]]
         # A place can come twice: from repeated rows, or as the earliest copy that every lane gets.
         once = np.append(True, np.diff(places[:, order]).any(axis=0))
         by_kind = order[once][np.argsort(kinds[once], kind="stable")]
         self._places, self._copies = places[:, by_kind], np.bincount(kinds[once])
         self._earliest = np.cumsum(self._copies) - self._copies
-        self.leads = rows["lead"].to_numpy()[by_kind[self._earliest]]
-        self.is_copied = (self._copies > 1) | (np.bincount(kinds, is_marked) > 0)
+        self.leads = rows["lead"].to_numpy()[row_of[by_kind[self._earliest]]]
+        self.is_copied = (self._copies > 1) | (np.bincount(row_kinds, rows["is_copied"].to_numpy()) > 0)
 
         lists = pc.split_pattern(stretches.dictionary, " ")
         self.words = lists.flatten().dictionary_encode().indices.to_numpy()
@@ -134,12 +143,13 @@ class _Cutter:
         starts = np.concatenate([firsts[whole], singles])
         lengths = np.concatenate([windows[whole], np.ones_like(singles)]) + self.window - 1
         owners = words.owners[starts]
-        return {name: batch[name].take(owners) for name in DOCUMENT_KEY} | {
-            "start": starts - words.bounds[owners],
-            "words": words.phrases(starts, lengths),
+        places = np.stack([*(batch[name].to_numpy()[owners] for name in DOCUMENT_KEY), starts - words.bounds[owners]])
+        columns = {
+            "words": pa.array(words.phrases(starts, lengths), pa.large_string()),
             "lead": np.concatenate([chosen[whole], singles]) - starts,
             "route": np.concatenate([minimisers[whole], own_hashes]),
         }
+        return _combined(places, columns)
 
     def _content_hashes(self, runs: np.ndarray, firsts: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
         """A hash of each stretch: the sum of the hashes of all its runs."""
@@ -154,6 +164,17 @@ class _Cutter:
         return starts[changes], np.diff(changes, append=len(starts)), chosen[changes]
 
 
+def _combined(places: np.ndarray, columns: Columns) -> Columns:
+    """One row for all stretches with the same ``words``: the earliest, with the ``further`` places."""
+    kinds = columns["words"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort([*places[::-1], kinds])
+    is_earliest = np.diff(kinds[order], prepend=-1) > 0
+    edges = np.concatenate([[0], np.cumsum(np.bincount(kinds) - 1)]) * len(PLACE)
+    further = pa.ListArray.from_arrays(edges, places[:, order[~is_earliest]].T.ravel())
+    every_column = dict(zip(PLACE, places)) | columns
+    return {name: values.take(order[is_earliest]) for name, values in every_column.items()} | {"further": further}
+
+
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """The position of the least of every ``width`` hashes, judged by their upper halves; the leftmost among equals."""
     lower_half = np.uint64(2**32 - 1)
@@ -167,13 +188,15 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 def _dealt(stretches: DataFrame, stretches_per_shard: int) -> DataFrame:
     shards = max(1, math.ceil(stretches.count() / stretches_per_shard))
     stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).drop("route")
-    sizes = stretches.groupBy("shard").agg(F.ceil(F.count("*") / (2 * stretches_per_shard)).alias("lanes"))
+    load = F.sum(1 + F.size("further") / _NUMBERS_PER_ROW)
+    sizes = stretches.groupBy("shard").agg(F.ceil(load / (2 * stretches_per_shard)).alias("lanes"))
     divided = Lookup(sizes.where(F.col("lanes") > 1), "shard")
     # The input partition divides even repeated rows, and unlike a random number it is the same when a task is redone.
     lane = F.pmod(F.xxhash64(*PLACE, F.spark_partition_id()), F.coalesce("lanes", F.lit(1))).alias("lane")
     dealt = divided.join(stretches, "left").select(*stretches.columns, F.lit(False).alias("is_copied"), lane)
 
     alike = divided.join(stretches).groupBy("shard", "lanes", "words", "lead")
-    earliest = alike.agg(F.min(F.struct(*PLACE)).alias("place"), (F.count("*") > 1).alias("is_copied"))
+    is_copied = (F.sum(1 + F.size("further")) > 1).alias("is_copied")
+    earliest = alike.agg(F.min(F.struct(*PLACE)).alias("place"), is_copied).withColumn("further", F.array())
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    return dealt.unionByName(earliest.select("place.*", "words", "lead", "shard", "is_copied", every_lane))
+    return dealt.unionByName(earliest.select("place.*", "words", "lead", "further", "shard", "is_copied", every_lane))
