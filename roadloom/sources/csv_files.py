@@ -6,9 +6,9 @@ to be accounted for one by one.
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
@@ -20,7 +20,7 @@ READING_FIELDS = (
     "sensor_id bigint, ts timestamp_ntz, registration int, field_3 string, field_4 string, field_5 string, "
     "velocity double"
 )
-POSITION_FIELDS = "sensor_id bigint, latitude double, longitude double, site_note string"
+POSITION_FIELDS = {"sensor_id": "bigint", "latitude": "double", "longitude": "double"}
 TIME_HEADER = "Datum"
 VALUE_HEADER = "Wert"
 
@@ -73,8 +73,15 @@ def read_readings(spark: SparkSession, path: str, sensor_type: str, options: Csv
 
 def read_positions(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read positions as ``sensor_id``, ``latitude`` and ``longitude``; further fields are optional and ignored."""
-    fields = options.reader(spark, "positions").csv(path, schema=POSITION_FIELDS)
-    return fields.select("sensor_id", "latitude", "longitude")
+    # Spark's own strict mode would refuse a multiline file's rows for having more or fewer fields than declared.
+    reader = replace(options, strict=False).reader(spark, "positions")
+    fields = reader.csv(path, schema=", ".join(f"{name} string" for name in POSITION_FIELDS))
+
+    def typed(name: str, kind: str) -> Column:
+        refusal = F.raise_error(F.concat(F.lit(f"malformed {name} in {path}: "), name))
+        return F.coalesce(F.col(name).try_cast(kind), F.when(F.col(name).isNotNull() & options.strict, refusal))
+
+    return fields.withColumns({name: typed(name, kind) for name, kind in POSITION_FIELDS.items()})
 
 
 def read_weather_series(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:

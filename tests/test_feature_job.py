@@ -121,6 +121,16 @@ def test_notes_with_line_breaks_do_not_change_how_readings_are_read(spark, tmp_p
         assert read_readings(spark, str(path), "PZS").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_strict_positions_may_have_any_further_fields_but_no_bad_value(spark, tmp_path):
+    path, strict = tmp_path / "positions.csv", CsvOptions(strict=True)
+    path.write_text("182,52.5,13.4\n183,,13.5,note,more")
+    assert rows_of(read_positions(spark, str(path), strict)) == [(182, 52.5, 13.4), (183, None, 13.5)]
+    path.write_text("182,north,13.4")
+    assert rows_of(read_positions(spark, str(path))) == [(182, None, 13.4)]
+    with pytest.raises(Exception, match="malformed latitude"):
+        read_positions(spark, str(path), strict).collect()
+
+
 def test_readings_that_a_line_break_tears_apart_are_reported(spark, tmp_path, caplog):
     path, multiline = tmp_path / "readings.csv", CsvOptions(strict=True, multiline=["readings"])
     path.write_text('182,2014-01-01 00:00:00,3,a,b,"torn\napart",50\n183,2014-01-01 00:00:00,3,a,b,"x ""y""",60')
