@@ -93,34 +93,39 @@ class OnTimeSegments(StreamJob):
 
 
 class SlidingSpeed(StreamJob):
-    """Keeps each speed-only sensor's mean and least measured speed for hours that start every quarter hour."""
+    """Keeps each speed-only sensor's mean and least measured speed for hours that start every quarter hour.
+
+    What is stored are the quarter hours, so a reading changes one row and not four. They are added up when read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
         schema = (
-            "sensor_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, "
-            "velocity double, min_velocity double, speed_sum double, speed_count bigint"
+            "sensor_id bigint, segment_start timestamp_ntz, readings bigint, speed_sum double, speed_count bigint, "
+            "min_velocity double"
         )
-        self.windows = KeyedTable(spark, f"{root}/windows", schema, ["sensor_id", "window_start"])
+        self.quarters = KeyedTable(spark, f"{root}/quarters", schema, ["sensor_id", "segment_start"])
 
     def stream(self, inbox: Inbox) -> DataFrame:
         readings = attributable(inbox.watch("aba_readings"))
         return readings.select("sensor_id", segment_start("ts").alias("segment_start"), "velocity")
 
     def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
-        # Totals per quarter hour are copied into its four windows, which is cheaper than copying every reading.
-        quarters = batch.groupBy("sensor_id", "segment_start").agg(
-            F.count("*").alias("readings"), F.min(measured_speed()).alias("min_velocity"), *speed_totals()
+        key = "sensor_id", "segment_start"
+        quarters = batch.groupBy(*key).agg(
+            F.count("*").alias("readings"), *speed_totals(), F.min(measured_speed()).alias("min_velocity")
         )
-        window = F.window("segment_start", f"{HOUR} minutes", f"{SEGMENT_MINUTES} minutes")
-        shares = quarters.withColumn("window_start", window["start"]).drop("segment_start")
-        self.windows.update(shares, self._combine, delivery)
+        self.quarters.update(quarters, lambda stored, new: self._added_up(stored.unionByName(new), *key), delivery)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop(*_SPEED_TOTALS)
+        window = F.window("segment_start", f"{HOUR} minutes", f"{SEGMENT_MINUTES} minutes")
+        # Moving the quarter hours is cheaper than moving four shares of each.
+        shares = self.quarters.read().repartition("sensor_id").withColumn("window_start", window["start"])
+        end, velocity = (F.col("window_start") + duration(HOUR)).alias("window_end"), mean_speed().alias("velocity")
+        windows = self._added_up(shares, "sensor_id", "window_start")
+        return windows.select("sensor_id", "window_start", end, "readings", velocity, "min_velocity")
 
     @staticmethod
-    def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.select(new.columns).unionByName(new).groupBy("sensor_id", "window_start")
-        totals = both.agg(F.min("min_velocity").alias("min_velocity"), *summed(["readings", *_SPEED_TOTALS]))
-        return totals.withColumns({"window_end": F.col("window_start") + duration(HOUR), "velocity": mean_speed()})
+    def _added_up(rows: DataFrame, *key: str) -> DataFrame:
+        least = F.min("min_velocity").alias("min_velocity")
+        return rows.groupBy(*key).agg(*summed(["readings", *_SPEED_TOTALS]), least)
