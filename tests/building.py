@@ -1,7 +1,7 @@
 """Build small frames and input tables. Times can be given as text, and columns left out at the end are null."""
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +15,11 @@ from roadloom.sources.tables import SCHEMAS, Weather
 READING = "sensor_id bigint, ts timestamp_ntz, registration int, velocity double, received_at timestamp_ntz"
 
 
+def at(minutes: float, microseconds: int = 0) -> str:
+    """The time so long after the start of Monday, 2014-10-20."""
+    return str(datetime(2014, 10, 20) + timedelta(minutes=minutes, microseconds=microseconds))
+
+
 def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows given as tuples in the order of the schema, or by column name."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

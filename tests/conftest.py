@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.building import write_tables
+from tests.building import reading, write_tables
+from tests.comparing import rows_of
 from tests.odd_tables import odd_tables
 
 
@@ -62,6 +63,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """The sorted rows of a job on counting readings, given as tuples, and on further tables."""
+
+    def rows(job, counted: list[tuple], **tables) -> list[tuple]:
+        return rows_of(job(spark, write_tables(tmp_path, pzs_readings=[reading(*row) for row in counted], **tables)))
+
+    return rows
+
+
 @pytest.fixture
 def csv_run(tmp_path) -> dict:
     """The arguments of a run for sensor 182 on a few CSV lines. Sensor 999 has no position, and 01:00 no rainfall."""

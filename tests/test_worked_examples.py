@@ -1,6 +1,6 @@
 """Cases at the edges of the jobs' definitions, with results that were worked out by hand."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pytest import approx
@@ -18,25 +18,10 @@ from roadloom.quality.continuity import sensor_outages
 from roadloom.quality.deliveries import repeated_readings
 from roadloom.quality.stuck import stuck_sensor_runs
 from roadloom.traffic.volumes import daily_peak_hour
-from tests.building import frame, reading, weather, write_tables
+from tests.building import at, frame, reading, weather, write_tables
 from tests.comparing import rows_of
 
 
-def at(minutes: float, microseconds: int = 0) -> str:
-    """The time so long after the start of 2014-10-20."""
-    return str(datetime(2014, 10, 20) + timedelta(minutes=minutes, microseconds=microseconds))
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """The sorted rows of a job on counting readings, given as tuples, and on further tables."""
-
-    def rows(job, counted: list[tuple], **tables) -> list[tuple]:
-        return rows_of(job(spark, write_tables(tmp_path, pzs_readings=[reading(*row) for row in counted], **tables)))
-
-    return rows
-
-
 def test_an_outage_begins_one_microsecond_after_thirty_minutes(run):
     times = [at(0), at(30), at(60, 1), at(60, 1), at(119), "2015-01-01"]
     assert run(sensor_outages, [(1, ts) for ts in times]) == [
