@@ -26,7 +26,7 @@ from roadloom.llm.arrays import pattern_hashes, ranges
 from roadloom.llm.batches import Columns, map_texts
 from roadloom.llm.corpus import DOCUMENT_KEY, DOCUMENT_KEY_SCHEMA, keyed_texts
 from roadloom.llm.words import Words
-from roadloom.operators.skew import Lookup
+from roadloom.operators.skew import GROUP_ROWS, Lookup
 from roadloom.sources.scratch import materialize
 
 STRETCHES_PER_SHARD = 2_000
@@ -39,7 +39,9 @@ PLACE = [*DOCUMENT_KEY, "start"]
 PLACE_SCHEMA = f"{DOCUMENT_KEY_SCHEMA}, start long"
 
 
-def recurring_stretches(docs: DataFrame, window: int, stretches_per_shard: int = STRETCHES_PER_SHARD) -> DataFrame:
+def recurring_stretches(
+    docs: DataFrame, window: int, stretches_per_shard: int = STRETCHES_PER_SHARD, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """All stretches in which ``window`` words may be repeated anywhere in ``docs``.
 
     The columns are ``PLACE``, the ``words`` joined by spaces, the number of words that ``lead`` up to the minimiser,
@@ -51,11 +53,7 @@ def recurring_stretches(docs: DataFrame, window: int, stretches_per_shard: int =
         raise ValueError(f"a window needs at least two words, not {window}")
     cutter, texts = _Cutter(window), keyed_texts(docs)
     found = materialize(map_texts(texts, cutter.minimisers, f"{DOCUMENT_KEY_SCHEMA}, minimiser long, variant byte"))
-    # Stretches fall into 64 variants by their hash, and it takes about 300 different ones to meet them all.
-    is_crowded = F.bit_or(single_bit("variant")) == -1
-    counted = found.groupBy("minimiser").agg(F.count("*").alias("copies"), is_crowded.alias("is_crowded"))
-    recurring = materialize(counted.where(F.col("copies") > 1).drop("copies"))
-    by_document = found.join(recurring, "minimiser").groupBy(DOCUMENT_KEY)
+    by_document = _recurring(found, group_rows).groupBy(DOCUMENT_KEY)
     wanted = by_document.agg(
         F.collect_set("minimiser").alias("recurring"),
         F.collect_set(F.when(F.col("is_crowded"), F.col("minimiser"))).alias("crowded"),
@@ -164,6 +162,19 @@ class _Cutter:
         return starts[changes], np.diff(changes, append=len(starts)), chosen[changes]
 
 
+def _recurring(found: DataFrame, group_rows: int) -> DataFrame:
+    """The rows whose ``minimiser`` occurs more than once, and whether it ``is_crowded``.
+
+    Minimisers with more than ``group_rows`` copies are looked up apart, since a join would gather each in one task.
+    """
+    # Stretches fall into 64 variants by their hash, and it takes about 300 different ones to meet them all.
+    is_crowded = F.bit_or(single_bit("variant")) == -1
+    counted = found.groupBy("minimiser").agg(F.count("*").alias("copies"), is_crowded.alias("is_crowded"))
+    recurring = materialize(counted.where(F.col("copies") > 1))
+    frequent = Lookup(recurring.where(F.col("copies") > group_rows), "minimiser")
+    return frequent.join(found).unionByName(frequent.join(found, "left_anti").join(recurring, "minimiser"))
+
+
 def _combined(places: np.ndarray, columns: Columns) -> Columns:
     """One row for all stretches with the same ``words``: the earliest, with the ``further`` places."""
     kinds = columns["words"].dictionary_encode().indices.to_numpy()

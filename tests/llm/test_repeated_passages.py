@@ -115,3 +115,12 @@ def test_the_passage_report_equals_brute_force(spark, small_dir):
     found = suffix_array_dedup(spark, small_dir).collect()
     assert {row.doc_id: words_of(row.text) for row in found} == expected
     assert any(row.n_removed for row in found)
+
+
+def test_frequent_minimisers_give_the_same_stretches_when_they_are_looked_up_apart(spark):
+    footer, quotation = prose("footer", 30), prose("quotation", 30)
+    docs = documents(spark, [(n, f"{prose(n, 25)} {quotation if n < 2 else footer}") for n in range(30)])
+    apart, together = (recurring_stretches(docs, 20, group_rows=rows).collect() for rows in (5, 1_000))
+    assert sorted(apart) == sorted(together)
+    windows = [" ".join(passage.split()[start : start + 20]) for passage in (footer, quotation) for start in range(11)]
+    assert all(any(window in row.words for row in apart) for window in windows)
