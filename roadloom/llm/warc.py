@@ -87,7 +87,7 @@ class WarcArchive:
         sources = self.index.find(revisits.select(F.col("refers_to_url").alias("url")))
         originals = self.records(sources.where(F.col("record_type") == RESPONSE).dropDuplicates(["url", "digest"]))
         originals = originals.select(F.col("url").alias("refers_to_url"), "payload_digest", "payload")
-        followed = revisits.join(originals, ["refers_to_url", "payload_digest"])
+        followed = Lookup(originals, "refers_to_url", "payload_digest").join(revisits)
         return responses.unionByName(followed).select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
     def files(self) -> DataFrame:
