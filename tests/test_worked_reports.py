@@ -9,8 +9,8 @@ from roadloom.ingest import file_reports, reading_lines
 from roadloom.models import baselines
 from roadloom.plans import requests
 from roadloom.quality import continuity, deliveries, outliers, side_tables
-from roadloom.spatial import map_cells, neighbour_speeds
-from roadloom.traffic import jams, patterns, speeds, volumes
+from roadloom.spatial import map_cells, neighbour_speeds, spillback
+from roadloom.traffic import congestion, jams, patterns, speeds, volumes
 from tests.building import at, reading
 
 DAY = 24 * 60
@@ -297,6 +297,44 @@ def test_a_neighbour_at_the_same_place_weighs_as_if_a_metre_away(run):
     ]
 
 
+def test_a_correlation_needs_twenty_matches_and_speeds_that_vary(run):
+    places = [(1, 0.0, 0.0), (2, -0.008, 0.0), (3, 0.008, 0.0)]
+    taking_turns = [(sensor, at(15 * n), 1, 40.0 + (sensor + n) % 2) for sensor in (1, 2) for n in range(21)]
+    steady = [(3, at(15 * n), 1, 50.1) for n in range(20)]
+    assert run(neighbour_speeds.neighbour_lag_correlation, taking_turns + steady, sensor_positions=places) == [
+        (1, 2, 0, 21, approx(-1.0)),
+        (1, 2, 15, 20, approx(1.0)),
+        (1, 3, 0, 20, None),
+        (1, 3, 15, 20, None),
+        (2, 1, 0, 21, approx(-1.0)),
+        (2, 1, 15, 20, approx(1.0)),
+        (3, 1, 0, 20, None),
+    ]
+
+
+def test_jams_spill_back_if_they_begin_within_half_an_hour(run):
+    rows = moving(1, dict.fromkeys([0, 15, 120, 300], 10)) + moving(2, dict.fromkeys([30, 120, 345], 10))
+    assert run(spillback.jam_spillback, rows, sensor_positions=[(1, 52.0, 13.0), (2, 52.0, 13.0)]) == [
+        (1, 2, 0.0, 3, 0, 1, 1),
+        (2, 1, 0.0, 3, 1, 1, 0),
+    ]
+
+
+def test_the_rush_and_the_weekend_begin_by_the_local_clock(run):
+    rows = moving(1, {225: 100, 240: 50, 465: 25, 480: 100, 5 * DAY - 120: 100})
+    assert run(congestion.travel_time_reliability, rows) == [
+        (1, "morning_peak", 100.0, 2, 3.0, approx(3.9), approx(0.3)),
+        (1, "off_peak", 100.0, 2, 1.0, 1.0, 0.0),
+        (1, "weekend", 100.0, 1, 1.0, 1.0, 0.0),
+    ]
+
+
+def test_delay_is_weighed_by_the_vehicles_that_the_mean_flow_implies(run):
+    free = [(1, at(0), 2, 100.0), (1, at(15), None, 100.0)]
+    slow = [(1, at(30), 4, 50.0), (1, at(35), 0, 50.0), (1, at(45), 4, 20.0)]
+    assert run(congestion.congestion_delay, free + slow) == [(1, "2014-10-20", 3, 120.0, approx(2.7), approx(2.4))]
+
+
 def test_a_line_counts_under_its_first_failure(run):
     assert run(file_reports.delivery_file_report, [], reading_lines=LINES) == [
         ("a", 2, 2, 2, 2, 2, at(0), at(15, -1)),
