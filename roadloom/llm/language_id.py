@@ -5,6 +5,9 @@ vector of a trigram *binds* those of its letters: each is rotated by its place i
 component by component. A text's profile *bundles*, or adds up, the vectors of all its trigrams, and a language's
 prototype bundles its texts. A text is given the language whose prototype has the greatest cosine with its profile.
 
+Languages with the same alphabet resemble each other far beyond chance, and a short text resembles even its own but
+little. So whether a text is in a known language at all is judged against the cosines that are usual for its length.
+
 Learning and predicting are one scan each. Only the tasks' partial prototypes are shuffled.
 """
 
@@ -28,6 +31,13 @@ DIMENSIONS = 2048
 # Bounds the prototypes that are collected and broadcast. More labels than this are not languages.
 MAX_LANGUAGES = 1_000
 
+# A text is recognised if it reaches this share of the cosine that is usual for its language and length.
+RESEMBLANCE = 0.5
+
+# The numbers of letters that divide the texts into classes of length. The first class is too short to be judged.
+_CLASS_LIMITS = (64, 256, 1_024, 4_096)
+_CLASSES = len(_CLASS_LIMITS) + 1
+
 # Trigram weights are whole numbers up to this one, so that their sums are the same in any order.
 _WEIGHT_STEPS = 1 << 12
 
@@ -36,10 +46,11 @@ _TRIGRAMS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted ``languages``, and for each a row of ``prototypes`` of length one."""
+    """The sorted ``languages``, and for each a row of ``prototypes`` of length one and of ``min_scores`` by class."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    min_scores: np.ndarray
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add to every row ``lang_pred``, the language of its whole ``text``, and as ``score`` the cosine, at least 0.
@@ -53,28 +64,29 @@ class LanguageModel:
     def keep_recognised(self, docs: DataFrame, min_score: float | None = None) -> DataFrame:
         """The rows, unchanged, whose text has letters and resembles one of the languages by ``min_score`` or more.
 
-        The default is twice what unrelated vectors reach by chance. A model without languages can't judge, and keeps
-        every row.
+        The default is half of what is usual in that language for somewhat shorter texts, which rejects languages that
+        were not learned and text that is no language. It keeps every text of fewer than 64 letters. A model without
+        languages can't judge, and keeps every row.
         """
         if not self.languages:
             return docs
-        if min_score is None:
-            min_score = 2 / self.prototypes.shape[1] ** 0.5
+        needed = F.col("best.min_score") if min_score is None else min_score
         judged = pack(docs, self._best().alias("best"))
-        return unpack(judged.where((F.col("best.language") != UNDETERMINED) & (F.col("best.score") >= min_score)))
+        return unpack(judged.where((F.col("best.language") != UNDETERMINED) & (F.col("best.score") >= needed)))
 
     def _best(self) -> Column:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-        compare = partial(_compare, np.array(self.languages), self.prototypes)
-        return per_text(compare, "language string, score double", text=_text_with_letters())
+        compare = partial(_compare, np.array(self.languages), self.prototypes, self.min_scores)
+        return per_text(compare, "language string, score double, min_score double", text=_text_with_letters())
 
 
 def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
     """Learn a prototype for each value of ``lang`` from the ``text`` of all rows; ``dimensions`` is a multiple of 64.
 
-    Every row weighs the same, however long its text is, and a repeated row counts again. Rows without a language or
-    without a letter are ignored, so an empty table gives a model without languages.
+    Within a class of length every row weighs the same, and a repeated row counts again. A class weighs as much as the
+    logarithm of its size, so a flood of copies, which all lie in one, doesn't take over the prototype. Rows without a
+    language or without a letter are ignored, so an empty table gives a model without languages.
     """
     if dimensions < 256 or dimensions % 64:
         raise ValueError(f"the dimensions must be a multiple of 64 from 256 on, not {dimensions}")
@@ -83,19 +95,26 @@ def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMode
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} different values")
 
-    def bundle_by_language(rows: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros((len(names), dimensions), np.int64)
+    # For each language and class of length, the bundle of its texts and then their number.
+    shape = len(names), _CLASSES, dimensions + 1
+
+    def bundle_by_class(rows: pa.RecordBatch) -> np.ndarray:
+        sums = np.zeros(shape, np.int64)
         for batch in small_batches([rows]):
-            trigrams = _Trigrams(batch, dimensions)
-            present, groups = np.unique(pc.index_in(batch["lang"], pa.array(names)), return_inverse=True)
-            sums[present] += trigrams.bundle(groups, np.float64).astype(np.int64)
+            trigrams, languages = _Trigrams(batch, dimensions), pc.index_in(batch["lang"], pa.array(names)).to_numpy()
+            present, groups = np.unique(languages * _CLASSES + trigrams.classes, return_inverse=True)
+            added = np.column_stack([trigrams.bundle(groups, np.float64), np.bincount(groups)])
+            sums[np.divmod(present, _CLASSES)] += added.astype(np.int64)
         return sums
 
-    bundles = sum_over(labelled, bundle_by_language, (len(names), dimensions))
-    lengths = np.linalg.norm(bundles, axis=1)
+    bundles, texts = np.split(sum_over(labelled, bundle_by_class, shape), [dimensions], axis=2)
+    means = bundles / np.maximum(texts, 1)
+    totals = (means * np.log1p(texts)).sum(axis=1)
+    lengths = np.linalg.norm(totals, axis=1)
     learned = np.flatnonzero(lengths)
-    prototypes = bundles[learned] / lengths[learned, None]
-    return LanguageModel(tuple(names[row] for row in learned), prototypes.astype(np.float32))
+    prototypes = totals[learned] / lengths[learned, None]
+    min_scores = _min_scores(means[learned], prototypes)
+    return LanguageModel(tuple(names[row] for row in learned), prototypes.astype(np.float32), min_scores)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +124,30 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def _compare(languages: np.ndarray, prototypes: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    profiles = _Trigrams(batch, prototypes.shape[1]).bundle(np.arange(batch.num_rows), np.float32)
+def _min_scores(means: np.ndarray, prototypes: np.ndarray) -> np.ndarray:
+    """The cosine that a text needs, by language and class, from the ``means`` of the profiles in each.
+
+    What is usual is the least mean cosine of any class from the one before on, so a flood of copies, which lifts the
+    mean of its own class, raises no demand. Where no shorter text was seen, a text only has to do better than chance.
+    """
+    root, is_seen = prototypes.shape[1] ** 0.5, means.any(axis=2)
+    cosines = np.where(is_seen, np.einsum("lcd,ld->lc", means, prototypes) / (_WEIGHT_STEPS * root), np.inf)
+    from_here_on = np.minimum.accumulate(cosines[:, ::-1], axis=1)[:, ::-1]
+    usual = np.maximum.accumulate(np.where(is_seen, from_here_on, 0), axis=1)[:, :-1]
+    return np.pad(np.maximum(RESEMBLANCE * usual, 2 / root), ((0, 0), (1, 0)))
+
+
+def _compare(languages: np.ndarray, prototypes: np.ndarray, min_scores: np.ndarray, batch: pa.RecordBatch) -> Columns:
+    trigrams = _Trigrams(batch, prototypes.shape[1])
+    profiles = trigrams.bundle(np.arange(batch.num_rows), np.float32)
     lengths = np.linalg.norm(profiles, axis=1)
     cosines = profiles @ prototypes.T / np.maximum(lengths, 1)[:, None]
-    best = np.where(lengths > 0, languages[cosines.argmax(axis=1)], UNDETERMINED)
-    return {"language": best, "score": cosines.max(axis=1).clip(0, 1)}
+    best = cosines.argmax(axis=1)
+    return {
+        "language": np.where(lengths > 0, languages[best], UNDETERMINED),
+        "score": cosines.max(axis=1).clip(0, 1),
+        "min_score": min_scores[best, trigrams.classes],
+    }
 
 
 def _text_with_letters() -> Column:
@@ -121,7 +158,7 @@ class _Trigrams:
     """The different pairs of trigram and text in a batch, sorted by trigram. Each letter is the middle of a trigram.
 
     A pair's weight grows with the root of its share in the text, so that no single trigram dominates a profile and
-    all profiles are about equally long.
+    all profiles are about equally long. ``classes`` has each text's class of length.
     """
 
     def __init__(self, batch: pa.RecordBatch, dimensions: int):
@@ -133,7 +170,9 @@ class _Trigrams:
         owners = np.repeat(np.arange(batch.num_rows), np.diff(characters.text_starts))[:-1]
         pairs, counts = np.unique((codes * batch.num_rows + owners)[points[1:-1] != SPACE], return_counts=True)
         codes, self._owners = np.divmod(pairs, batch.num_rows)
-        self._weights = np.ceil(_WEIGHT_STEPS * np.sqrt(counts / np.bincount(self._owners, counts)[self._owners]))
+        totals = np.bincount(self._owners, counts, batch.num_rows)
+        self._weights = np.ceil(_WEIGHT_STEPS * np.sqrt(counts / totals[self._owners]))
+        self.classes = np.digitize(totals, _CLASS_LIMITS)
 
         codes, self._trigrams = np.unique(codes, return_inverse=True)
         # A set bit stands for -1, so exclusive or multiplies, and moving whole 64-bit words rotates.

@@ -84,6 +84,24 @@ def test_unrecognised_documents_are_rejected(spark, languages):
     assert languages.keep_recognised(docs, min_score=0.1).collect() == docs.take(1)
 
 
+def test_a_language_that_was_not_learned_is_rejected_despite_its_alphabet(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    model = fit_languages(training_part(docs).where("lang <> 'fr'"))
+    good = docs.join(read_table(spark, medium_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    known, unknown = good.where("lang <> 'fr'"), good.where("lang = 'fr' AND n_chars > 500")
+    assert model.keep_recognised(known).count() == known.count()
+    # A few of the others are half in a known language, and stay for that.
+    assert model.keep_recognised(unknown).count() < 0.05 * unknown.count()
+
+
+def test_a_flood_of_copies_or_a_short_text_is_no_reason_to_reject(spark):
+    texts = [*(prose(n, 5 * 3 ** (n % 6)) for n in range(60)), "Qwx."]
+    # Made up: an error page that outnumbers the real texts of its language ten to one.
+    rows = [(n, text, "xx") for n, text in enumerate([*texts, *["Gateway is busy, try again. " * 20] * 600])]
+    docs = documents(spark, rows, LANGUAGE_SCHEMA)
+    assert fit_languages(docs).keep_recognised(docs).count() == len(rows)
+
+
 def test_equal_languages_tie_to_the_first_name(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")], LANGUAGE_SCHEMA)
     assert [row.lang_pred for row in fit_languages(docs).predict(docs).collect()] == ["yy", "yy"]
