@@ -4,6 +4,10 @@ A *spaced seed* (Ma, Tromp and Li, 2002) hashes only the words at which its mask
 however the allowed substitutions are placed in a passage, some mask fits between them. Seeds of the benchmark are
 joined with those of the documents, and around each hit the words are compared one by one.
 
+A stock phrase such as "which of the following is true" can stand in many items and in many documents. Its seeds are not
+paired with all those items. They are lengthened, in every possible way, to as many words as an overlap needs, and each
+long seed has a single partner.
+
 The corpus is read once and its texts are not shuffled. A Bloom filter of bounded size holds back the seeds that can't
 be in the benchmark; a benchmark too large for it lets more seeds through to the join, with the same result.
 """
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.functions.columns import computed_once, single_bit, sum_of
+from roadloom.functions.columns import ColumnOrName, computed_once, single_bit, sum_of
 from roadloom.llm.arrays import pattern_hashes
 from roadloom.llm.batches import Columns, map_texts
 from roadloom.llm.corpus import (
@@ -32,18 +36,21 @@ from roadloom.llm.corpus import (
     unpack,
 )
 from roadloom.llm.words import Words
-from roadloom.operators.skew import Lookup
+from roadloom.operators.skew import Lookup, split_crowded
 from roadloom.sources.scratch import materialize
 
 # Six words each. One of them fits into any 13 words of which three are replaced.
 MASKS = ("111111", "11010111", "111001011", "1101100011", "1110000000111")
 
+# A seed with more different surroundings in the benchmark is lengthened, which makes about this many long ones.
+CROWDED_CONTEXTS = 200
+
 # The Bloom filter has about this many bits for each seed, but at most 32 MB. A seed sets one bit for each shift.
 _FILTER_BITS_PER_SEED = 64
 _MAX_FILTER_BITS = 1 << 28
 _FILTER_SHIFTS = (0, 12, 24, 36)
 
-_SEED_SCHEMA = "seed long, context array<long>, start long, end long, n_words long"
+_SEED_SCHEMA = "seed long, mask long, context array<long>, start long, end long, n_words long"
 
 
 @dataclass(frozen=True)
@@ -79,34 +86,49 @@ class Matching:
         """How many words before a seed a window around it can begin."""
         return self.window - min(map(len, self.masks))
 
-
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    def completions(self, offsets: list[int]) -> list[int]:
+        """As bits, the smallest sets of places around a seed at which equal words make an overlap that includes it."""
+        seed, needed, found = {self.reach + offset for offset in offsets}, self.window - self.substitutions, set()
+        short_items = ((words, 0) for words in range(self.min_item_words, needed))
+        for length, substitutions in [(self.window, self.substitutions), *short_items]:
+            for first in range(max(seed) + 1 - length, self.reach + 1):
+                places = set(range(first, first + length))
+                for replaced in combinations(places - seed, substitutions):
+                    found.add(sum(1 << place for place in places.difference(replaced)))
+        return sorted(found)
+
+
+def benchmark_overlaps(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), crowded_contexts: int = CROWDED_CONTEXTS
+) -> DataFrame:
     """One row for each document's key and each ``item_id`` of ``benchmark`` whose ``text`` overlaps the document's.
 
     The overlaps lie in the document's characters from ``start`` up to ``end``, and the best window has ``matched``
-    equal words. Where several items have the very same words, only the least id is named.
+    equal words. Where several items overlap the document around the same seed, only the least id is named there.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
     seeds = map_texts(items, lambda batch: _seeds(batch, matching, padding=0), f"item_id long, {_SEED_SCHEMA}")
     needed = F.least("n_words", F.lit(matching.window - matching.substitutions)).alias("needed")
-    alike = seeds.where(F.col("n_words") >= matching.min_item_words).groupBy("seed", "context", needed)
+    alike = seeds.where(F.col("n_words") >= matching.min_item_words).groupBy("seed", "mask", "context", needed)
     known = materialize(alike.agg(F.min("item_id").alias("item_id")).withColumnRenamed("context", "item_context"))
 
     may_be_known = _bloom_filter(known)
     schema = f"{DOCUMENT_KEY_SCHEMA}, {_SEED_SCHEMA}"
     hits = map_texts(keyed_texts(docs), lambda batch: _seeds(batch, matching, padding=1, sift=may_be_known), schema)
-    pairs = Lookup(known, "seed").join(materialize(hits))
+    pairs = _paired(materialize(hits), known, matching, crowded_contexts)
     pairs = pairs.select("*", computed_once(equal=_equal_places(matching.reach + matching.window)))
-    windows = [(2**matching.window - 1) << first for first in range(matching.reach + 1)]
-    matched = F.greatest(F.lit(0), *(F.bit_count(F.col("equal").bitwiseAND(window)) for window in windows))
-    verified = pairs.withColumn("matched", matched).where(F.col("matched") >= F.col("needed"))
-    return verified.groupBy(*DOCUMENT_KEY, "item_id").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.max("matched").alias("matched")
+    verified = pairs.withColumn("matched", _best_window(matching)).where(F.col("matched") >= F.col("needed"))
+    missed = (matching.window - F.col("matched")).alias("missed")
+    named = verified.groupBy(*DOCUMENT_KEY, "seed", "start", "end").agg(_least_item(missed))
+    return named.groupBy(*DOCUMENT_KEY, "item.item_id").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (matching.window - F.min("item.missed")).alias("matched"),
     )
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add to every row whether it is ``contaminated``, by how many items (``n_items``), and the ``first_item_id``.
+    """Add to every row whether it is ``contaminated``, the ``n_items`` its overlaps name, and the ``first_item_id``.
 
     Null and empty texts overlap nothing, and long ones are searched whole. Repeated rows get the same result, repeated
     items count once, and a document or item without an id is matched like any other. Other columns are kept. With an
@@ -131,18 +153,44 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "first_item_id")
 
 
+def _paired(hits: DataFrame, known: DataFrame, matching: Matching, crowded_contexts: int) -> DataFrame:
+    """Each hit beside a bounded number of items, among which is the least that overlaps the document there."""
+    ordinary, crowded = split_crowded(known, ["seed"], crowded_contexts)
+    pairs = Lookup(ordinary, "seed", "mask").join(hits)
+    if crowded is None:
+        return pairs
+    enough = _lengthened(crowded, "item_context", matching).where(F.bit_count("places") == F.col("needed"))
+    partners = enough.groupBy("long_seed").agg(_least_item("item_context", "needed")).select("long_seed", "item.*")
+    asking = _lengthened(Lookup(crowded.select("seed").distinct(), "seed").join(hits), "context", matching)
+    return pairs.union(Lookup(partners, "long_seed").join(asking).select(pairs.columns))
+
+
+def _lengthened(seeds: DataFrame, context: str, matching: Matching) -> DataFrame:
+    """Repeat each seed for the ``places`` of all its completions, with the hash of their words as ``long_seed``."""
+    by_mask = F.array(*(F.lit(np.array(matching.completions(offsets), np.int64)) for offsets in matching.offsets))
+    places = range(matching.reach + matching.window)
+    words = (F.when(F.bit_get("places", F.lit(place)) == 1, F.col(context)[place]) for place in places)
+    completed = seeds.withColumn("places", F.explode(by_mask[F.col("mask")]))
+    return completed.withColumn("long_seed", F.xxhash64("seed", "places", *words))
+
+
+def _least_item(*columns: ColumnOrName) -> Column:
+    """An aggregate: as the struct ``item``, the least ``item_id``, null last, with its least ``columns``."""
+    return F.min(F.struct(F.isnull("item_id").alias("is_unnamed"), "item_id", *columns)).alias("item")
+
+
 def _seeds(
     batch: pa.RecordBatch, matching: Matching, padding: int, sift: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> Columns:
     """The seeds that ``sift`` picks, each with the hashes of the words around it, or ``padding`` beyond the text."""
     words = Words.normalised(batch["text"].to_pylist())
     hashes, found = words.hashes(), []
-    for offsets in matching.offsets:
+    for mask, offsets in enumerate(matching.offsets):
         seeds = pattern_hashes(hashes, offsets).view(np.int64)
         firsts = sift(seeds) if sift else np.arange(len(seeds))
         firsts = firsts[words.owners[firsts] == words.owners[firsts + offsets[-1]]]
-        found.append((seeds[firsts], firsts, firsts + offsets[-1]))
-    seeds, firsts, lasts = map(np.concatenate, zip(*found))
+        found.append((seeds[firsts], np.full_like(firsts, mask), firsts, firsts + offsets[-1]))
+    seeds, masks, firsts, lasts = map(np.concatenate, zip(*found))
 
     owners = words.owners[firsts]
     around = firsts[:, None] + np.arange(-matching.reach, matching.window)
@@ -150,6 +198,7 @@ def _seeds(
     contexts = np.where(in_text, hashes.view(np.int64)[around * in_text], padding)
     return {name: batch[name].take(owners) for name in batch.column_names if name != "text"} | {
         "seed": seeds,
+        "mask": masks,
         "context": pa.ListArray.from_arrays(np.arange(len(seeds) + 1) * around.shape[1], contexts.ravel()),
         "start": words.starts[firsts] - words.text_starts[owners],
         "end": words.ends[lasts] - words.text_starts[owners],
@@ -180,6 +229,16 @@ def _bloom_filter(known: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return sift
 
 
+def _best_window(matching: Matching) -> Column:
+    """The most ``equal`` places in any window that holds the whole seed."""
+    seed_end = matching.reach + F.lit([len(mask) for mask in matching.masks])[F.col("mask")]
+    counts = []
+    for first in range(matching.reach + 1):
+        in_window = F.col("equal").bitwiseAND((2**matching.window - 1) << first)
+        counts.append(F.when(seed_end <= first + matching.window, F.bit_count(in_window)))
+    return F.greatest(F.lit(0), *counts)
+
+
 def _equal_places(length: int) -> Column:
     """A bit for each place at which the document and the item have the same word."""
     equal = (F.col("context")[place] == F.col("item_context")[place] for place in range(length))

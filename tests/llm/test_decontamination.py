@@ -3,7 +3,13 @@ import re
 
 import pytest
 
-from roadloom.llm.decontamination import Matching, benchmark_overlaps, drop_contaminated, flag_contamination
+from roadloom.llm.decontamination import (
+    CROWDED_CONTEXTS,
+    Matching,
+    benchmark_overlaps,
+    drop_contaminated,
+    flag_contamination,
+)
 from tests.llm.corpora import documents, keeps_extra_columns, prose
 
 ITEM_SCHEMA = "item_id long, text string"
@@ -20,7 +26,8 @@ def best_window(text: str, item: str) -> int:
     return best
 
 
-def test_overlaps_equal_those_from_every_alignment(spark):
+@pytest.mark.parametrize("crowded_contexts", [CROWDED_CONTEXTS, 0.5], ids=["paired", "every seed lengthened"])
+def test_overlaps_equal_those_from_every_alignment(spark, crowded_contexts):
     """The leaks are corrupted on purpose, with up to half of their words replaced."""
     chance, rows = random.Random(6), []
     for n in range(280):
@@ -29,11 +36,26 @@ def test_overlaps_equal_those_from_every_alignment(spark):
     scores = {(n, item_id): best_window(text, item) for n, text in rows for item_id, item in ITEMS[:-1]}
     expected = {pair: score for pair, score in scores.items() if score >= min(10, len(ITEMS[pair[1]][1].split()))}
 
-    found = benchmark_overlaps(documents(spark, rows), documents(spark, ITEMS, ITEM_SCHEMA)).collect()
+    docs, benchmark = documents(spark, rows), documents(spark, ITEMS, ITEM_SCHEMA)
+    found = benchmark_overlaps(docs, benchmark, crowded_contexts=crowded_contexts).collect()
     assert {(row.doc_key, row.item_id): row.matched for row in found} == expected
     assert {8, 10, 11, 12, 13} == set(expected.values()) and 9 in scores.values()
 
 
+def test_stock_phrases_of_many_items_give_the_same_overlaps_as_all_pairs(spark):
+    """Eight shared words are no overlap by themselves, and eleven are."""
+    phrases = [prose("stock", 8), prose("longer stock", 11)]
+    items = [(n or None, f"{phrases[n % 2]} {prose(f'question {n}', 6)}") for n in range(2 * CROWDED_CONTEXTS + 20)]
+    rows = [(n, " ".join([*items[7 * n][1].split()[: 8 + n % 7], prose(n, 4)])) for n in range(42)]
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEM_SCHEMA)
+
+    found = set(benchmark_overlaps(docs, benchmark).collect())
+    assert found == set(benchmark_overlaps(docs, benchmark, crowded_contexts=len(items)).collect())
+    firsts = {n: min((row.item_id for row in found if row.doc_key == n), default=None) for n, _ in rows}
+    assert firsts == {n: next((i for i, item in items if best_window(text, item) >= 10), None) for n, text in rows}
+    assert {None, 1, 14} <= set(firsts.values())
+
+
 def test_the_span_is_in_characters_of_the_original(spark):
     leak = ITEMS[1][1].upper().replace(" ", ",\n")
     text = f"😀 Größe: {leak}? Nothing else."
