@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from roadloom.llm.corpus import pack, read_table, unpack
 from roadloom.operators.skew import Lookup
+from roadloom.session import shuffle_partitions
 from roadloom.sources.scratch import materialize
 
 TEMPERATURE = 2.0
 
+# A task sorts and writes about this much of the mixture at most.
+PART_CHARACTERS = 256_000_000
+
 
 def repetition_rates(
     docs: DataFrame,
@@ -57,6 +61,7 @@ def mix_sources(
     temperature: float = TEMPERATURE,
     epochs: float = 1.0,
     seed: int = 0,
+    part_characters: int = PART_CHARACTERS,
 ) -> DataFrame:
     """Repeat and thin the rows of each ``source`` at its ``repetition_rates``, and shuffle them over all partitions.
 
@@ -67,14 +72,19 @@ def mix_sources(
     """
     # Within a struct, a null source equals itself.
     source = F.struct(F.col("source").cast("string").alias("name")).alias("source_key")
-    rates = materialize(repetition_rates(docs, weights, temperature, epochs).select(source, "rate"))
+    rates = materialize(repetition_rates(docs, weights, temperature, epochs).select(source, "size", "rate"))
+    characters = rates.agg(F.sum(F.col("size") * F.col("rate"))).first()[0] or 0
+    parts = max(shuffle_partitions(docs.sparkSession), math.ceil(characters / part_characters))
     lot = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("lot")
     rated = Lookup(rates, "source_key").join(pack(docs, source, lot))
 
     uniform = (F.shiftrightunsigned("lot", 12) + 0.5) / 2**52
     copies = F.array_repeat(F.lit(True), poisson_quantile(uniform, F.col("rate")))
     repeated = rated.select("row", "lot", F.posexplode(copies).alias("copy", "is_copy"))
-    shuffled = repeated.withColumn("shuffle_key", F.xxhash64("lot", "copy")).orderBy("shuffle_key")
+    keyed = repeated.select("row", "copy", F.xxhash64("lot", "copy").alias("shuffle_key"))
+    # The keys are uniform, so equal ranges of them are equal parts. A global sort would read the corpus to find that.
+    part = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * parts, 32).cast("int")
+    shuffled = keyed.repartitionById(parts, part).sortWithinPartitions("shuffle_key")
     return unpack(shuffled, copy="copy", shuffle_key="shuffle_key")
 
 

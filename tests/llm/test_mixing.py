@@ -54,6 +54,13 @@ def test_the_mixture_depends_on_the_seed_and_not_on_the_partitions(corpus):
     assert order(corpus, 1) == order(corpus.repartition(7), 1) != order(corpus, 2)
 
 
+def test_a_large_mixture_comes_in_more_parts_of_equal_size_and_in_one_order(corpus):
+    mixture = mix_sources(corpus, epochs=2, part_characters=9_000)
+    keys, parts = zip(*mixture.select("shuffle_key", F.spark_partition_id()).collect())
+    assert list(keys) == sorted(keys)
+    assert Counter(parts) == pytest.approx(dict.fromkeys(range(10), len(keys) / 10), rel=0.1)
+
+
 def test_without_weights_shares_follow_the_root_of_the_size(corpus):
     roots = {source: math.sqrt(size) for source, size in SIZES.items()}
     shares = {row.source: row.share for row in repetition_rates(corpus).collect()}
