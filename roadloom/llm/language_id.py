@@ -90,8 +90,8 @@ def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMode
     """
     if dimensions < 256 or dimensions % 64:
         raise ValueError(f"the dimensions must be a multiple of 64 from 256 on, not {dimensions}")
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), _text_with_letters().alias("text")).dropna()
-    names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    labelled = docs.select(F.col("lang").cast("string").alias("lang"), _text_with_letters().alias("text"))
+    names = sorted(row.lang for row in labelled.select("lang").dropna().distinct().take(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} different values")
 
@@ -107,7 +107,7 @@ def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMode
             sums[np.divmod(present, _CLASSES)] += added.astype(np.int64)
         return sums
 
-    bundles, texts = np.split(sum_over(labelled, bundle_by_class, shape), [dimensions], axis=2)
+    bundles, texts = np.split(sum_over(labelled.dropna(), bundle_by_class, shape), [dimensions], axis=2)
     means = bundles / np.maximum(texts, 1)
     totals = (means * np.log1p(texts)).sum(axis=1)
     lengths = np.linalg.norm(totals, axis=1)
