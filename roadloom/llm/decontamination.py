@@ -5,8 +5,10 @@ however the allowed substitutions are placed in a passage, some mask fits betwee
 joined with those of the documents, and around each hit the words are compared one by one.
 
 A stock phrase such as "which of the following is true" can stand in many items and in many documents. Its seeds are not
-paired with all those items. They are lengthened, in every possible way, to as many words as an overlap needs, and each
-long seed has a single partner.
+paired with all those items. They are lengthened, in every possible way, to the equal words of a whole overlap.
+
+A hit is joined to a *class*, the set of all items that share a seed's surroundings or a long seed, and a table of
+members lists each different class once. The items of a document are the members of its different classes.
 
 The corpus is read once and its texts are not shuffled. A Bloom filter of bounded size holds back the seeds that can't
 be in the benchmark; a benchmark too large for it lets more seeds through to the join, with the same result.
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.functions.columns import ColumnOrName, computed_once, single_bit, sum_of
+from roadloom.functions.columns import computed_once, single_bit, sum_of
 from roadloom.llm.arrays import pattern_hashes
 from roadloom.llm.batches import Columns, map_texts
 from roadloom.llm.corpus import (
@@ -36,15 +38,18 @@ from roadloom.llm.corpus import (
     unpack,
 )
 from roadloom.llm.words import Words
-from roadloom.operators.skew import Lookup, split_crowded
+from roadloom.operators.skew import Lookup, fan_out, split_crowded
 from roadloom.sources.scratch import materialize
 
 # Six words each. One of them fits into any 13 words of which three are replaced.
 MASKS = ("111111", "11010111", "111001011", "1101100011", "1110000000111")
 
-# A seed with more different surroundings in the benchmark is lengthened, which makes about this many long ones.
+# A seed with more different surroundings in the benchmark is lengthened, which makes a few hundred long ones.
 CROWDED_CONTEXTS = 200
 
+# The items of a larger class are not listed for each document when they only have to be counted.
+LARGE_CLASS = 200
+
 # The Bloom filter has about this many bits for each seed, but at most 32 MB. A seed sets one bit for each shift.
 _FILTER_BITS_PER_SEED = 64
 _MAX_FILTER_BITS = 1 << 28
@@ -87,10 +92,11 @@ class Matching:
         return self.window - min(map(len, self.masks))
 
     def completions(self, offsets: list[int]) -> list[int]:
-        """As bits, the smallest sets of places around a seed at which equal words make an overlap that includes it."""
+        """As bits, all sets of places around a seed at which equal words make an overlap that includes it."""
         seed, needed, found = {self.reach + offset for offset in offsets}, self.window - self.substitutions, set()
         short_items = ((words, 0) for words in range(self.min_item_words, needed))
-        for length, substitutions in [(self.window, self.substitutions), *short_items]:
+        windows = ((self.window, substitutions) for substitutions in range(self.substitutions + 1))
+        for length, substitutions in [*windows, *short_items]:
             for first in range(max(seed) + 1 - length, self.reach + 1):
                 places = set(range(first, first + length))
                 for replaced in combinations(places - seed, substitutions):
@@ -104,38 +110,22 @@ def benchmark_overlaps(
     """One row for each document's key and each ``item_id`` of ``benchmark`` whose ``text`` overlaps the document's.
 
     The overlaps lie in the document's characters from ``start`` up to ``end``, and the best window has ``matched``
-    equal words. Where several items overlap the document around the same seed, only the least id is named there.
+    equal words. Items without an id are told apart by their texts, and each has its own row.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
-    seeds = map_texts(items, lambda batch: _seeds(batch, matching, padding=0), f"item_id long, {_SEED_SCHEMA}")
-    needed = F.least("n_words", F.lit(matching.window - matching.substitutions)).alias("needed")
-    alike = seeds.where(F.col("n_words") >= matching.min_item_words).groupBy("seed", "mask", "context", needed)
-    known = materialize(alike.agg(F.min("item_id").alias("item_id")).withColumnRenamed("context", "item_context"))
-
-    may_be_known = _bloom_filter(known)
-    schema = f"{DOCUMENT_KEY_SCHEMA}, {_SEED_SCHEMA}"
-    hits = map_texts(keyed_texts(docs), lambda batch: _seeds(batch, matching, padding=1, sift=may_be_known), schema)
-    pairs = _paired(materialize(hits), known, matching, crowded_contexts)
-    pairs = pairs.select("*", computed_once(equal=_equal_places(matching.reach + matching.window)))
-    verified = pairs.withColumn("matched", _best_window(matching)).where(F.col("matched") >= F.col("needed"))
-    missed = (matching.window - F.col("matched")).alias("missed")
-    named = verified.groupBy(*DOCUMENT_KEY, "seed", "start", "end").agg(_least_item(missed))
-    return named.groupBy(*DOCUMENT_KEY, "item.item_id").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        (matching.window - F.min("item.missed")).alias("matched"),
-    )
+    overlaps, members = _class_overlaps(docs, benchmark, matching, crowded_contexts)
+    links = _merged(fan_out(materialize(overlaps), members, "class_id"), "item")
+    return links.select(*DOCUMENT_KEY, "item.item_id", "start", "end", "matched")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add to every row whether it is ``contaminated``, the ``n_items`` its overlaps name, and the ``first_item_id``.
+    """Add to every row whether it is ``contaminated``, the ``n_items`` that it overlaps, and the ``first_item_id``.
 
-    Null and empty texts overlap nothing, and long ones are searched whole. Repeated rows get the same result, repeated
-    items count once, and a document or item without an id is matched like any other. Other columns are kept. With an
-    empty benchmark nothing is contaminated, and an empty corpus gives an empty result.
+    Null and empty texts overlap nothing, and long ones are searched whole. Repeated rows get the same result. Items
+    count once for each id, or without an id once for each text, and a document without an id is matched like any
+    other. Other columns are kept. With an empty benchmark nothing is contaminated, and an empty corpus gives an empty
+    result.
     """
-    by_document = benchmark_overlaps(docs, benchmark, matching).groupBy(DOCUMENT_KEY)
-    found = materialize(by_document.agg(F.count("*").alias("n_items"), F.min("item_id").alias("first_item_id")))
+    found = materialize(_item_counts(*_class_overlaps(docs, benchmark, matching, CROWDED_CONTEXTS)))
     flagged = Lookup(found, *DOCUMENT_KEY).join(pack(docs, *document_key()), "left")
     n_items = F.coalesce("n_items", F.lit(0))
     return unpack(flagged, contaminated=n_items > 0, n_items=n_items, first_item_id="first_item_id")
@@ -143,7 +133,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged, that ``flag_contamination`` finds clean."""
-    found = materialize(benchmark_overlaps(docs, benchmark, matching).select(DOCUMENT_KEY).distinct())
+    overlaps, _ = _class_overlaps(docs, benchmark, matching, CROWDED_CONTEXTS)
+    found = materialize(overlaps.select(DOCUMENT_KEY).distinct())
     return unpack(Lookup(found, *DOCUMENT_KEY).join(pack(docs, *document_key()), "left_anti"))
 
 
@@ -153,16 +144,85 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "first_item_id")
 
 
-def _paired(hits: DataFrame, known: DataFrame, matching: Matching, crowded_contexts: int) -> DataFrame:
-    """Each hit beside a bounded number of items, among which is the least that overlaps the document there."""
+def _class_overlaps(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, crowded_contexts: int
+) -> tuple[DataFrame, DataFrame]:
+    """One row for each document and ``class_id`` that it overlaps, and one for each class and ``item`` in it."""
+    context = ["seed", "mask", "item_context", "needed"]
+    known, members = _named_sets(_item_seeds(benchmark, matching), context, "item", "class_id")
+    may_be_known = _bloom_filter(known)
+    schema = f"{DOCUMENT_KEY_SCHEMA}, {_SEED_SCHEMA}"
+    hits = map_texts(keyed_texts(docs), lambda batch: _seeds(batch, matching, padding=1, sift=may_be_known), schema)
+    hits = materialize(hits)
+
     ordinary, crowded = split_crowded(known, ["seed"], crowded_contexts)
     pairs = Lookup(ordinary, "seed", "mask").join(hits)
+    pairs = pairs.select("*", computed_once(equal=_equal_places(matching.reach + matching.window)))
+    found = pairs.withColumn("matched", _best_window(matching)).where(F.col("matched") >= F.col("needed"))
+    found = found.select(*DOCUMENT_KEY, "class_id", "start", "end", "matched")
     if crowded is None:
-        return pairs
-    enough = _lengthened(crowded, "item_context", matching).where(F.bit_count("places") == F.col("needed"))
-    partners = enough.groupBy("long_seed").agg(_least_item("item_context", "needed")).select("long_seed", "item.*")
+        return _merged(found, "class_id"), members
+
+    long_seeds = _lengthened(fan_out(crowded, members, "class_id"), "item_context", matching)
+    enough = long_seeds.where(F.bit_count("places") >= F.col("needed"))
+    partners, long_members = _named_sets(enough, ["long_seed"], "item", "class_id")
     asking = _lengthened(Lookup(crowded.select("seed").distinct(), "seed").join(hits), "context", matching)
-    return pairs.union(Lookup(partners, "long_seed").join(asking).select(pairs.columns))
+    asking = asking.select(*DOCUMENT_KEY, "long_seed", "start", "end", F.bit_count("places").alias("matched"))
+    found = found.union(Lookup(partners, "long_seed").join(asking).select(found.columns))
+    return _merged(found, "class_id"), members.union(long_members).distinct()
+
+
+def _item_seeds(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The seeds of each ``item`` that is long enough, with the equal words ``needed`` for an overlap with it."""
+    text_key = F.when(F.isnull("item_id"), F.xxhash64(text_of())).otherwise(0)
+    items = benchmark.select(F.col("item_id").cast("long"), text_key.alias("text_key"), text_of().alias("text"))
+    schema = f"item_id long, text_key long, {_SEED_SCHEMA}"
+    seeds = map_texts(items, lambda batch: _seeds(batch, matching, padding=0), schema)
+    return seeds.where(F.col("n_words") >= matching.min_item_words).select(
+        "seed",
+        "mask",
+        F.col("context").alias("item_context"),
+        F.least("n_words", F.lit(matching.window - matching.substitutions)).alias("needed"),
+        F.struct("item_id", "text_key").alias("item"),
+    )
+
+
+def _named_sets(rows: DataFrame, keys: list[str], member: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Each of the ``keys`` with the ``name`` of its set of members, and each different name with every ``member``.
+
+    A name consists of the set's ``size`` and a 128-bit hash that is combined in parts, so no task holds a whole set.
+    """
+    rows = materialize(rows.select(*keys, member).distinct())
+    halves = (F.bit_xor(half).alias(label) for label, half in _hash_halves(F.col(member)).items())
+    named = materialize(rows.groupBy(keys).agg(F.struct(F.count("*").alias("size"), *halves).alias(name)))
+    return named, Lookup(named.dropDuplicates([name]), *keys).join(rows).select(name, member)
+
+
+def _merged(overlaps: DataFrame, partner: str) -> DataFrame:
+    """One row for each document and ``partner``, with the span of all their overlaps and the best window."""
+    by_pair = overlaps.groupBy(*DOCUMENT_KEY, partner)
+    return by_pair.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("matched").alias("matched"))
+
+
+def _item_counts(overlaps: DataFrame, members: DataFrame) -> DataFrame:
+    """For each document, the ``n_items`` in all its classes together and their ``first_item_id``.
+
+    The items of large classes are listed once for all documents that have the same mix of those classes. A document
+    adds to them only the other items of its small classes.
+    """
+    overlaps, members = materialize(overlaps.select(*DOCUMENT_KEY, "class_id")), materialize(members)
+    totals = [F.count("*").alias("n_items"), F.min("item.item_id").alias("first_item_id")]
+    is_large = F.col("class_id.size") > LARGE_CLASS
+    own = Lookup(members.where(~is_large), "class_id").join(overlaps).select(*DOCUMENT_KEY, "item").distinct()
+    if overlaps.where(is_large).isEmpty():
+        return own.groupBy(DOCUMENT_KEY).agg(*totals)
+
+    mixes, classes = _named_sets(overlaps.where(is_large), DOCUMENT_KEY, "class_id", "mix_id")
+    common = materialize(fan_out(classes, members.where(is_large), "class_id").select("mix_id", "item").distinct())
+    others = Lookup(common, "mix_id", "item").join(own.join(mixes, DOCUMENT_KEY, "left"), "left_anti")
+    counts = Lookup(common.groupBy("mix_id").agg(*totals), "mix_id").join(mixes).drop("mix_id")
+    by_document = counts.unionByName(others.groupBy(DOCUMENT_KEY).agg(*totals)).groupBy(DOCUMENT_KEY)
+    return by_document.agg(F.sum("n_items").alias("n_items"), F.min("first_item_id").alias("first_item_id"))
 
 
 def _lengthened(seeds: DataFrame, context: str, matching: Matching) -> DataFrame:
@@ -171,12 +231,13 @@ def _lengthened(seeds: DataFrame, context: str, matching: Matching) -> DataFrame
     places = range(matching.reach + matching.window)
     words = (F.when(F.bit_get("places", F.lit(place)) == 1, F.col(context)[place]) for place in places)
     completed = seeds.withColumn("places", F.explode(by_mask[F.col("mask")]))
-    return completed.withColumn("long_seed", F.xxhash64("seed", "places", *words))
+    halves = _hash_halves(F.col("seed"), F.col("places"), *words)
+    return completed.withColumn("long_seed", F.struct(*(half.alias(label) for label, half in halves.items())))
 
 
-def _least_item(*columns: ColumnOrName) -> Column:
-    """An aggregate: as the struct ``item``, the least ``item_id``, null last, with its least ``columns``."""
-    return F.min(F.struct(F.isnull("item_id").alias("is_unnamed"), "item_id", *columns)).alias("item")
+def _hash_halves(*values: Column) -> dict[str, Column]:
+    """The two halves of a 128-bit hash, by name."""
+    return {label: F.xxhash64(F.lit(label), *values) for label in ("low", "high")}
 
 
 def _seeds(

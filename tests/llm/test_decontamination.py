@@ -1,8 +1,10 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from roadloom.llm import decontamination
 from roadloom.llm.decontamination import (
     CROWDED_CONTEXTS,
     Matching,
@@ -55,6 +57,32 @@ def test_stock_phrases_of_many_items_give_the_same_overlaps_as_all_pairs(spark):
     assert firsts == {n: next((i for i, item in items if best_window(text, item) >= 10), None) for n, text in rows}
     assert {None, 1, 14} <= set(firsts.values())
 
+    counts = {row.doc_id: row.n_items for row in flag_contamination(docs, benchmark).collect()}
+    assert counts == {n: sum(best_window(text, item) >= 10 for _, item in items) for n, text in rows}
+    assert counts[3] == 210
+
+
+@pytest.mark.parametrize(("crowded_contexts", "large_class"), [(CROWDED_CONTEXTS, 200), (2, 2)])
+def test_every_item_that_shares_a_passage_is_named_and_counted(spark, monkeypatch, crowded_contexts, large_class):
+    """The questions are made up for the test, and some of their leaks are corrupted on purpose."""
+    monkeypatch.setattr(decontamination, "CROWDED_CONTEXTS", crowded_contexts)
+    monkeypatch.setattr(decontamination, "LARGE_CLASS", large_class)
+    context, template = prose("context", 20), prose("template", 11)
+    items = [(n, f"{[context, template][n % 2]} {prose(f'question {n}', 6)}") for n in range(8)]
+    items += [(8, " ".join(context.split()[3:17])), (9, " ".join(context.split()[5:13])), (10, items[0][1])]
+    items += [(None, f"{template} {prose(f'unnamed {n}', 4)}") for n in range(2)] + [(11, prose("apart", 15))]
+    texts = [text for _, text in items] + [f"{context} {template} {items[-1][1]}", prose("clean", 20)]
+    texts += [" ".join(word if at % 6 else "other" for at, word in enumerate(text.split())) for text in texts]
+    scores = ((n, i, best_window(text, item), len(item.split())) for n, text in enumerate(texts) for i, item in items)
+    expected = [(n, item_id, score) for n, item_id, score, length in scores if score >= min(10, length)]
+
+    docs, benchmark = documents(spark, list(enumerate(texts))), documents(spark, items, ITEM_SCHEMA)
+    found = benchmark_overlaps(docs, benchmark, crowded_contexts=crowded_contexts).collect()
+    assert Counter((row.doc_key, row.item_id, row.matched) for row in found) == Counter(expected)
+    for row in flag_contamination(docs, benchmark).collect():
+        ids = [item_id for n, item_id, _ in expected if n == row.doc_id]
+        assert (row.n_items, row.first_item_id) == (len(ids), min(set(ids) - {None}, default=None))
+
 
 def test_the_span_is_in_characters_of_the_original(spark):
     leak = ITEMS[1][1].upper().replace(" ", ",\n")
@@ -67,7 +95,7 @@ def test_odd_rows_are_flagged_and_dropped(spark):
     unspaced, first, second = "山川木水火土金日月星雨雪風雲", ITEMS[0][1], ITEMS[1][1]
     items = [*ITEMS, ITEMS[0], (20, None), (21, ""), (None, prose("unnamed", 15)), (22, unspaced), (23, first)]
     cases = [
-        (1, f"{second} and {first}", 2, 0),
+        (1, f"{second} and {first}", 3, 0),
         *[(2, second, 1, 1)] * 2,
         (2, "the same id, but clean", 0, None),
         (3, f"{prose('long', 90_000)} {second}", 1, 1),
@@ -77,7 +105,7 @@ def test_odd_rows_are_flagged_and_dropped(spark):
         (7, " ".join(first.split()[7:14]), 0, None),
         (8, None, 0, None),
         (9, "", 0, None),
-        (None, first, 1, 0),
+        (None, first, 2, 0),
         (None, "clean without an id", 0, None),
     ]
     docs, benchmark = documents(spark, [case[:2] for case in cases]).coalesce(1), documents(spark, items, ITEM_SCHEMA)
