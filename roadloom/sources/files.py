@@ -39,10 +39,6 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern))
         return self._name_of(matches[len(matches) - 1], pattern) if matches else None
 
-    def size(self, name: str) -> int:
-        """The bytes in and below an entry."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
-
     def stamps(self) -> dict[str, str]:
         """The path of each file that Spark would read here, with a text that changes whenever the file does."""
         top, found = self._canonical().toString(), {}

@@ -13,9 +13,9 @@ job what may go. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -33,9 +33,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # With fewer shuffle parts, several days would hash to one task while others idle. Spark merges the small parts again.
 _LEAST_PARTS = 128
 
-# Appends merge a partition's folders once it has this many that are smaller than the bytes below.
-_MAX_SMALL_FOLDERS = 12
-_SMALL_FOLDER_BYTES = 1 << 30
+# A partition's appends are merged once there are this many, into a write whose name begins as below.
+_MAX_APPENDS = 12
+_MERGED = "data/write=merged-"
 
 
 class Delivery(NamedTuple):
@@ -86,7 +86,6 @@ class StoredTable:
         self._rebalance = rebalance
         self._settings = {name: str(value) for name, value in (settings or {}).items()}
         self._sort_by = list(sort_by)
-        self._size_of = lru_cache(maxsize=100_000)(self._folder.size)
         self._last_seen: _Commit | None = None
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -129,11 +128,10 @@ class StoredTable:
         delivery: Delivery | None = None,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Add rows. Where small folders have piled up, the newest are merged through ``condense``."""
+        """Add rows. Where appends have piled up, they are merged through ``condense``."""
         if not self.includes(delivery):
             self._commit(self._head(), self._write(rows), set(), delivery)
-            piles = map(self._pile, self._by_partition().values())
-            self._merge_folders([name for pile in piles for name in pile], condense)
+            self._merge_folders(self._due_folders(), condense)
 
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, partitions: Collection[Partition] = ()
@@ -184,25 +182,27 @@ class StoredTable:
             folders.setdefault(_partition_of(name), []).append(name)
         return folders
 
-    def _pile(self, folders: list[str]) -> list[str]:
-        """Those of a partition's folders that are due to be merged.
+    def _due_folders(self) -> list[str]:
+        """The folders to merge where appends have piled up.
 
-        An older folder joins only if the newer ones together are as large. So a row is rewritten only a few times,
-        however many appends follow it.
+        A partition is rewritten whole once as many rows have been appended as its oldest folder holds. Until then its
+        appends are only bundled, each of them once, so that a few late rows don't cost a whole day.
         """
-        if len(folders) < _MAX_SMALL_FOLDERS:
+        piled = {part: names for part, names in self._by_partition().items() if len(_appends(names)) >= _MAX_APPENDS}
+        if not piled:
             return []
-        small = [name for name in folders if self._size_of(name) < _SMALL_FOLDER_BYTES]
-        if len(small) < _MAX_SMALL_FOLDERS:
-            return []
-        pile = [small.pop() for _ in range(_MAX_SMALL_FOLDERS // 2)]
-        while small and self._size_of(small[-1]) <= sum(map(self._size_of, pile)):
-            pile.append(small.pop())
-        return pile
+        settled = self._row_counts([names[0] for names in piled.values()])
+        changed = self._row_counts([name for names in piled.values() for name in names[1:]])
+        due = (names if changed[part] >= settled[part] else _appends(names) for part, names in piled.items())
+        return [name for names in due for name in names]
+
+    def _row_counts(self, folders: list[str]) -> Counter[Partition]:
+        counts = self._read(folders).groupBy(*(F.col(c).cast("string") for c in self._partition_by)).count()
+        return Counter({tuple(partition): count for *partition, count in counts.collect()})
 
     def _merge_folders(self, folders: list[str], condense: Callable[[DataFrame], DataFrame]) -> None:
         if folders:
-            self._commit(self._head(), self._write(condense(self._read(folders))), set(folders), None)
+            self._commit(self._head(), self._write(condense(self._read(folders)), _MERGED), set(folders), None)
 
     def _head(self) -> _Commit:
         """The newest commit. A stream leaves thousands, so they are listed only if someone else has added one."""
@@ -211,11 +211,11 @@ class StoredTable:
             self._last_seen = _Commit(**json.loads(self._folder.read_text(name))) if name else _Commit()
         return self._last_seen
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, prefix: str = "data/write=") -> list[str]:
         head = self._head()
         if head.number and head.settings != self._settings:
             raise ValueError(f"{self._folder.path()} was written with {head.settings}, not with {self._settings}")
-        name = f"data/write={uuid.uuid4()}"
+        name = f"{prefix}{uuid.uuid4()}"
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
         if self._rebalance:
             rows = rows.hint("rebalance", max(shuffle_partitions(self._spark), _LEAST_PARTS), *self._partition_by)
@@ -238,6 +238,11 @@ class StoredTable:
         self._last_seen = commit
 
 
+def _appends(folders: list[str]) -> list[str]:
+    """Those of a partition's folders that came after its oldest and have not been merged yet."""
+    return [name for name in folders[1:] if not name.startswith(_MERGED)]
+
+
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}.json"
 

@@ -81,6 +81,18 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     assert len(table.read().inputFiles()) == 3
 
 
+def test_a_partition_is_rewritten_once_its_changes_are_as_many_as_its_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["part"])
+    table.append(frame(spark, SCHEMA, [("a", 0)] * 13 + [(None, 0)] * 12))
+    settled, change = set(table.read({("a",)}).inputFiles()), frame(spark, SCHEMA, [("a", 1), (None, 1)])
+    for _ in range(12):
+        table.append(change)
+    assert len(table.read({(None,)}).inputFiles()) == 1
+    files = set(table.read({("a",)}).inputFiles())
+    assert settled < files and len(files) == 2
+    assert rows_of(table.read()) == [(None, 0)] * 12 + [(None, 1)] * 12 + [("a", 0)] * 13 + [("a", 1)] * 12
+
+
 def test_finished_text_folders_stay_and_unfinished_ones_are_replaced(spark, tmp_path):
     folders = TextFolders(spark, str(tmp_path))
     rows = [("one", "b", 2), ("one", "a", 1), ("two", "c", 1)]
