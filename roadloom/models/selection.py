@@ -7,7 +7,7 @@ from functools import partial, reduce
 from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +40,8 @@ CANDIDATES = (
     Candidate("tree", "depth=6", "recent+daily", partial(_TREE, maxDepth=6)),
     Candidate("forest", "trees=8 depth=7", "all", partial(_FOREST, numTrees=8, maxDepth=7)),
 )
+# A fit of trees caches its own copy of the examples. Beyond so many rows in all, fits push each other's to disk.
+_CACHED_ROWS = 2_000_000
 _NAME = ("model", "settings", "feature_set")
 _SCORES = (
     "model string, settings string, feature_set string, test_day date, forecasts bigint, mae double, rmse double, "
@@ -69,8 +71,14 @@ def backtest(situations: DataFrame, candidates: Sequence[Candidate], days: Seque
         candidate, day = trial
         return train_speed_model(judged, day, candidate.estimator(), FEATURE_SETS[candidate.feature_set])
 
-    trials = list(product(candidates, days))
-    models = dict(zip(trials, side_by_side(situations.sparkSession, fit, trials, at_once=len(candidates))))
+    def fit_all(kind: Sequence[Candidate], at_once: int) -> dict[tuple[Candidate, datetime], PipelineModel]:
+        trials = list(product(kind, days))
+        return dict(zip(trials, side_by_side(situations.sparkSession, fit, trials, at_once)))
+
+    linear = [each for each in candidates if isinstance(each.estimator(), GeneralizedLinearRegression)]
+    trees = [each for each in candidates if each not in linear]
+    trees_at_once = max(1, min(len(candidates), _CACHED_ROWS // max(1, situations.count())))
+    models = fit_all(linear, len(candidates)) | fit_all(trees, trees_at_once)
     forecasts = (_forecast_day(judged, day, {each: models[each, day] for each in candidates}) for day in days)
     by_day = reduce(DataFrame.unionByName, forecasts).groupBy(*_NAME, day_of("target_start").alias("test_day"))
     scores = by_day.agg(
@@ -105,7 +113,7 @@ def forecast_model_selection(spark: SparkSession, data_dir: str, output: str | N
     if days < 1:
         raise ValueError(f"at least one day must be tested, not {days}")
     tables, path = Tables(spark, data_dir), f"{output or scratch_folder(spark, 'model-selection')}/model"
-    situations = materialize(describe_situations(tables.pzs, tables.positions, tables.weather))
+    situations = describe_situations(tables.pzs, tables.positions, tables.weather)
     return select_speed_model(situations, path, latest_days(situations, days))
 
 
