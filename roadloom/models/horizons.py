@@ -12,7 +12,7 @@ from roadloom.domain import SEGMENT_MINUTES
 from roadloom.functions.time import HOUR, duration, instant
 from roadloom.models.learning import TRAINING_END
 from roadloom.models.next_segment import forecast_speeds, speed_rmse, train_speed_model
-from roadloom.models.situations import located_segments, situations_ahead
+from roadloom.models.situations import located_segments, situations_by_horizon
 from roadloom.session import side_by_side
 from roadloom.sources.scratch import materialize, scratch_folder
 from roadloom.sources.tables import Tables
@@ -41,10 +41,11 @@ def multi_horizon_speed_forecast(
     if not horizons or any(minutes % SEGMENT_MINUTES or not 0 < minutes <= 24 * HOUR for minutes in horizons):
         raise ValueError(f"horizons must be whole quarter hours up to a day, not {horizons!r}")
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "horizon-forecast")
-    segments = materialize(located_segments(tables.pzs, tables.positions, tables.weather))
+    segments = located_segments(tables.pzs, tables.positions, tables.weather)
+    ahead = situations_by_horizon(segments, sorted(set(horizons)))
 
     def forecast(minutes: int) -> DataFrame:
-        situations, path = situations_ahead(segments, minutes), f"{output}/model_{minutes}"
+        situations, path = ahead[minutes], f"{output}/model_{minutes}"
         train_speed_model(situations, training_end).save(path)
         situations = situations.withColumn("segment_start", F.col("target_start") - duration(minutes))
         later = situations.where(F.col("segment_start") >= instant(training_end))
@@ -52,6 +53,6 @@ def multi_horizon_speed_forecast(
         forecasts = forecast_speeds(PipelineModel.load(path), later)
         return forecasts.select("sensor_id", "segment_start", horizon, "velocity", "target_velocity", "predicted")
 
-    forecasts = materialize(reduce(DataFrame.union, side_by_side(spark, forecast, sorted(set(horizons)))))
+    forecasts = materialize(reduce(DataFrame.union, side_by_side(spark, forecast, ahead)))
     horizon_errors(forecasts).write.parquet(f"{output}/errors")
     return forecasts

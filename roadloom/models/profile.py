@@ -1,6 +1,6 @@
 """The usual value of a measure at each sensor for each time of day: the part of traffic that the calendar explains."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadloom.functions.time import day_type, slot_of_day
@@ -24,6 +24,19 @@ def sensor_areas(positions: DataFrame) -> DataFrame:
     return cells.select("sensor_id", F.struct("cell_row", "cell_column").alias("area"))
 
 
+def with_area_figures(segments: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates over the segments with the same ``area`` and ``segment_start``; they are null without an area.
+
+    Most areas have few sensors, so a table of these figures would be nearly as long as the segments and too large to
+    broadcast. A window takes one shuffle, and holds only one row for each sensor of the area.
+    """
+    is_placed = F.col("area").isNotNull()
+    kept_apart = segments.withColumn("unplaced", F.when(~is_placed, F.col("sensor_id")))
+    same_moment = Window.partitionBy("segment_start", "area", "unplaced")
+    figures = {name: F.when(is_placed, aggregate.over(same_moment)) for name, aggregate in aggregates.items()}
+    return kept_apart.withColumns(figures).drop("unplaced")
+
+
 class DailyProfile:
     """A stored profile of segments that are ``minutes`` long, apart for workdays and weekends.
 

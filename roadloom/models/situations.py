@@ -4,16 +4,18 @@ Every feature looks only backwards, the daily pattern too, which is a running me
 serves any split into past and future, and no forecast can see the segment that it is about.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadloom.domain import SEGMENT_MINUTES
 from roadloom.features.clean import with_latest_weather
 from roadloom.functions.time import HOUR, day_type, duration, segment_start, slot_of_day
-from roadloom.models.profile import sensor_areas
+from roadloom.models.profile import sensor_areas, with_area_figures
 from roadloom.operators.segments import attributable, numbered, time_span, timeline, value_at
-from roadloom.operators.skew import Lookup
-from roadloom.sources.scratch import materialize
+from roadloom.operators.skew import Lookup, in_portions
+from roadloom.sources.scratch import materialize, stored
 from roadloom.sources.tables import Weather
 
 RECENT = ("to_closing", "to_previous", "to_last_hour", "to_mean", "to_mean_if_sparse", "above_mean")
@@ -47,42 +49,78 @@ def located_segments(readings: DataFrame, positions: DataFrame, weather: Weather
         .groupBy("sensor_id", segment_start("ts").alias("segment_start"))
         .agg(F.avg("velocity").alias("velocity"), F.avg(closing_speed()).alias("closing"), F.count("*").alias("count"))
     )
-    return with_latest_weather(segments, weather).join(sensor_areas(positions), "sensor_id", "left")
+    return Lookup(sensor_areas(positions), "sensor_id").join(with_latest_weather(segments, weather), "left")
 
 
 def situations_ahead(located: DataFrame, minutes: int) -> DataFrame:
     """Like ``describe_situations`` for ``located_segments``, with targets that start ``minutes`` later, up to a day."""
-    own = materialize(_own_history(numbered(located), minutes))
-    areas = own.where(F.col("area").isNotNull()).groupBy("area", "target_start")
-    areas = areas.agg(*(F.avg(name).alias(f"area_{name}") for name in ("to_mean", "to_closing")))
-    situations = Lookup(areas, "area", "target_start").join(own, "left").drop("area")
-    return situations.fillna(0.0, list(ALL_FEATURES))
+    return situations_by_horizon(located, [minutes])[minutes]
+
 
+def situations_by_horizon(located: DataFrame, horizons: Collection[int]) -> dict[int, DataFrame]:
+    """The ``situations_ahead`` for each of several horizons, in minutes.
+
+    All of them only scan one written table, so they are cheap to read again. It holds plain speeds, which take less
+    room than the features that follow from them.
+    """
+    segments = stored(located.drop("temperature_at", "rainfall_at"))
+    by_sensor = in_portions(_with_area_means(segments), segments.count(), "sensor_id")
+    history = materialize(_own_history(numbered(by_sensor), horizons))
+    return {minutes: _features(history, minutes).drop(*map(_ahead, horizons)) for minutes in horizons}
 
-def _own_history(segments: DataFrame, minutes_ahead: int) -> DataFrame:
+
+def _with_area_means(segments: DataFrame) -> DataFrame:
     velocity = F.col("velocity")
+    own = numbered(segments).withColumn("mean", F.avg(velocity).over(timeline())).drop("segment_no")
+    means = {f"area_to_{name}": F.avg(F.col(name) - velocity) for name in ("mean", "closing")}
+    return with_area_figures(own, **means).drop("area", "mean")
+
+
+def _own_history(segments: DataFrame, horizons: Collection[int]) -> DataFrame:
     recent = segments.withColumns(
         {
-            "target_velocity": value_at("velocity", minutes_ahead),
-            "to_closing": F.col("closing") - velocity,
-            "to_previous": value_at("velocity", -SEGMENT_MINUTES) - velocity,
-            "to_last_hour": F.avg("velocity").over(time_span(-HOUR, -SEGMENT_MINUTES)) - velocity,
-            "to_mean": F.avg("velocity").over(timeline()) - velocity,
+            **{_ahead(minutes): value_at("velocity", minutes) for minutes in horizons},
+            "previous": value_at("velocity", -SEGMENT_MINUTES),
+            "last_hour": F.avg("velocity").over(time_span(-HOUR, -SEGMENT_MINUTES)),
+            "mean": F.avg("velocity").over(timeline()),
             "rainfall_change": F.col("rainfall") - value_at("rainfall", -SEGMENT_MINUTES),
         }
     )
-    same_time = Window.partitionBy("sensor_id", day_type("segment_start"), slot_of_day("segment_start"))
+    timed = recent.withColumns({"day_type": day_type("segment_start"), "slot": slot_of_day("segment_start")})
+    same_time = Window.partitionBy("sensor_id", "day_type", "slot")
     earlier_days = same_time.orderBy("segment_no").rowsBetween(Window.unboundedPreceding, -1)
-    days = F.count("target_velocity").over(earlier_days)
-    trust = days / (days + 2)
-    to_usual = F.avg("target_velocity").over(earlier_days) - velocity
-    return recent.withColumns(
+
+    def beside_earlier_days(target: Column) -> Column:
+        return F.struct(
+            target.alias("velocity"),
+            F.count(target).over(earlier_days).alias("days"),
+            F.avg(target).over(earlier_days).alias("usual"),
+            F.avg(target - F.col("velocity")).over(earlier_days).alias("change"),
+        )
+
+    targets = {name: beside_earlier_days(F.col(name)) for name in map(_ahead, horizons)}
+    return timed.withColumns(targets).drop("segment_no", "day_type", "slot")
+
+
+def _features(history: DataFrame, minutes_ahead: int) -> DataFrame:
+    velocity, target = F.col("velocity"), F.col(_ahead(minutes_ahead))
+    trust = target["days"] / (target["days"] + 2)
+    to_mean, to_usual = F.col("mean") - velocity, target["usual"] - velocity
+    speeds = ("closing", "previous", "last_hour", "mean")
+    situations = history.withColumns(
         {
+            "target_velocity": target["velocity"],
+            **{f"to_{name}": F.col(name) - velocity for name in speeds},
             "target_start": F.col("segment_start") + duration(minutes_ahead),
-            "to_mean_if_sparse": F.col("to_mean") / F.col("count"),
-            "above_mean": F.greatest(-F.col("to_mean"), F.lit(0.0)),
+            "to_mean_if_sparse": to_mean / F.col("count"),
+            "above_mean": F.greatest(-to_mean, F.lit(0.0)),
             "to_usual": trust * to_usual,
-            "usual_change": trust * F.avg(F.col("target_velocity") - velocity).over(earlier_days),
-            "usual_dip": trust * (to_usual - F.col("to_mean")),
+            "usual_change": trust * target["change"],
+            "usual_dip": trust * (to_usual - to_mean),
         }
-    ).drop("segment_start", "segment_no", "closing", "count", "temperature_at", "rainfall_at")
+    )
+    return situations.drop("segment_start", "count", *speeds).fillna(0.0, list(ALL_FEATURES))
+
+
+def _ahead(minutes: int) -> str:
+    return f"ahead_{minutes}"

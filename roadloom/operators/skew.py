@@ -1,5 +1,6 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ GROUP_ROWS = 1_000_000
 # The same for a join in which every row can meet thousands of partners.
 FANNING_ROWS = 1_000
 
+# The rows for one task that widens them and holds them in memory several times.
+PORTION_ROWS = 200_000
+
 
 class Lookup:
     """A side table that is computed and measured once, and can then be joined to any number of large frames.
@@ -72,6 +76,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def in_portions(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal out ``count`` rows by ``keys``, so that more rows make more tasks and not larger ones.
+
+    Spark sizes tasks by compressed bytes, and never makes more of them than the session has shuffle partitions.
+    """
+    parts = math.ceil(count / PORTION_ROWS)
+    is_few = parts <= min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(*keys) if is_few else rows.repartition(parts, *keys)
+
+
 def fan_out(rows: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
     """Join different ``rows`` to their many ``partners`` each, so that no task gets all the pairs of a crowded key."""
     return Lookup(partners, *keys, group_rows=FANNING_ROWS).join(spread(rows, *rows.columns))
