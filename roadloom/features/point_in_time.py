@@ -4,19 +4,23 @@ A reading is *known* from the moment at which it lies in the past and has been r
 by hour. What lies further back is carried forward in one row per sensor and hour, so no window runs over raw readings.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadloom.functions.measures import measured_speed
 from roadloom.functions.time import HOUR, duration, segment_number
 from roadloom.operators.segments import attributable
 from roadloom.operators.skew import Lookup
+from roadloom.session import setting
 from roadloom.sources.scratch import materialize
 from roadloom.sources.tables import Tables
 
 _MOMENT = ["sensor_id", "moment"]
 _HOUR = ["sensor_id", "hour"]
 
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PART_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def known_at_labels(labels: DataFrame, readings: DataFrame) -> DataFrame:
     """Add to each label what was known about its sensor at its ``ts``.
@@ -24,12 +28,13 @@ def known_at_labels(labels: DataFrame, readings: DataFrame) -> DataFrame:
     ``last_ts`` and ``last_velocity`` are those of the latest known measured speed, however old. ``readings``,
     ``registration`` and ``velocity`` sum up the known readings of the past hour, and ``pending`` counts the others.
     """
-    readings = attributable(readings)
+    spark, readings = readings.sparkSession, attributable(readings)
     moments = labels.select("sensor_id", F.col("ts").alias("moment"), segment_number("ts", HOUR).alias("hour"))
-    moments = materialize(moments.distinct())
-    described = labels.withColumn("moment", F.col("ts"))
-    for part in (_last_speed(moments, readings), _past_hour(moments, readings)):
-        described = described.join(part, _MOMENT, "left")
+    pairs = Lookup(_hours_to_read(moments.distinct(), readings), *_HOUR).join(_by_hour(readings))
+    # Where Spark finds each part of the moments small, it hashes them and leaves the readings unsorted.
+    with setting(spark, _HASH_JOIN_BYTES, spark.conf.get(_PART_BYTES)):
+        known = materialize(_sum_up(pairs))
+    described = labels.withColumn("moment", F.col("ts")).join(known, _MOMENT, "left")
     added = ("last_ts", "last_velocity", "readings", "registration", "velocity", "pending")
     return described.select(*labels.columns, *added).fillna(0, ["readings", "velocity", "pending"])
 
@@ -40,38 +45,48 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_at_labels(tables.load("jam_labels"), tables.pzs)
 
 
-def _past_hour(moments: DataFrame, readings: DataFrame) -> DataFrame:
-    both_hours = moments.withColumn("hour", F.explode(F.array(F.col("hour") - 1, "hour")))
-    pairs = Lookup(both_hours, *_HOUR).join(readings.withColumn("hour", segment_number("ts", HOUR)))
-    recent = pairs.where((F.col("ts") >= F.col("moment") - duration(HOUR)) & (F.col("ts") < F.col("moment")))
-    is_known = F.col("received_at") <= F.col("moment")
-    return recent.groupBy(_MOMENT).agg(
-        F.count_if(is_known).alias("readings"),
-        F.sum(F.when(is_known, F.col("registration"))).alias("registration"),
-        F.avg(F.when(is_known, measured_speed())).alias("velocity"),
-        F.count_if(~is_known).alias("pending"),
-    )
+def _known_from() -> Column:
+    return F.greatest(F.col("ts") + F.expr("INTERVAL 1 MICROSECOND"), "received_at")
 
 
-def _last_speed(moments: DataFrame, readings: DataFrame) -> DataFrame:
-    known_from = F.greatest(F.col("ts") + F.expr("INTERVAL 1 MICROSECOND"), "received_at")
-    speeds = readings.where(F.col("velocity") > 0).select(
-        "sensor_id",
-        segment_number(known_from, HOUR).alias("hour"),
-        known_from.alias("known_from"),
-        F.struct("ts", "received_at", "velocity").alias("speed"),
-    )
-    same_hour = Lookup(moments, *_HOUR).join(speeds).where(F.col("known_from") <= F.col("moment"))
+def _hours_to_read(moments: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each moment with its own ``hour``, the one before, and that of ``carried_ts``.
 
-    hourly = speeds.groupBy(_HOUR).agg(F.max("speed").alias("speed"))
+    That is the time of the latest speed which was known before the moment's hour began. No older one can be its last.
+    """
+    speeds = readings.where(F.col("velocity") > 0)
+    hourly = speeds.groupBy("sensor_id", segment_number(_known_from(), HOUR).alias("hour")).agg(F.max("ts").alias("ts"))
     earlier_hours = Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
-    asked = moments.select(*_HOUR, F.lit(True).alias("is_asked")).distinct()
-    timeline = hourly.unionByName(asked, allowMissingColumns=True)
-    carried = moments.join(timeline.withColumn("speed", F.max("speed").over(earlier_hours)).where("is_asked"), _HOUR)
+    timeline = hourly.unionByName(moments, allowMissingColumns=True)
+    carried = timeline.withColumn("carried_ts", F.max("ts").over(earlier_hours)).where(F.col("moment").isNotNull())
+    hours = F.array_distinct(F.array_compact(F.array("hour", F.col("hour") - 1, segment_number("carried_ts", HOUR))))
+    return carried.select(*_MOMENT, "carried_ts", F.explode(hours).alias("hour"))
 
-    latest = F.max("speed")
-    candidates = same_hour.select(*_MOMENT, "speed").union(carried.select(*_MOMENT, "speed")).groupBy(_MOMENT)
-    return candidates.agg(latest["ts"].alias("last_ts"), latest["velocity"].alias("last_velocity"))
+
+def _by_hour(readings: DataFrame) -> DataFrame:
+    """Each reading under the ``hour`` of its time, and a speed that came two or more hours later under that one too.
+
+    Such a copy is older than the past hour of every moment that it meets, so it is never counted.
+    """
+    own, arrival = segment_number("ts", HOUR), segment_number(_known_from(), HOUR)
+    is_late = (F.col("velocity") > 0) & (arrival > own + 1)
+    return readings.withColumn("hour", F.explode(F.when(is_late, F.array(own, arrival)).otherwise(F.array(own))))
+
+
+def _sum_up(pairs: DataFrame) -> DataFrame:
+    ts, moment = F.col("ts"), F.col("moment")
+    is_recent, has_arrived = (ts >= moment - duration(HOUR)) & (ts < moment), F.col("received_at") <= moment
+    may_be_last = (F.col("velocity") > 0) & (_known_from() <= moment) & (ts >= F.coalesce("carried_ts", ts))
+    latest = F.max(F.when(may_be_last, F.struct("ts", "received_at", "velocity")))
+    by_moment = pairs.where(is_recent | may_be_last).groupBy(_MOMENT)
+    return by_moment.agg(
+        latest["ts"].alias("last_ts"),
+        latest["velocity"].alias("last_velocity"),
+        F.count_if(is_recent & has_arrived).alias("readings"),
+        F.sum(F.when(is_recent & has_arrived, F.col("registration"))).alias("registration"),
+        F.avg(F.when(is_recent & has_arrived, measured_speed())).alias("velocity"),
+        F.count_if(is_recent & ~has_arrived).alias("pending"),
+    )
 
 
 KNOWN_AT_LABELS_SQL = """

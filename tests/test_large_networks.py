@@ -1,12 +1,15 @@
 """What the jobs shuffle, sort and write once their tables are too large for Spark to broadcast by itself."""
 
+from random import Random
+
 import pytest
 
+from roadloom.features import point_in_time
 from roadloom.models import horizons, situations
 from roadloom.operators import skew
 from roadloom.session import setting
-from tests.building import at, positions, readings, weather
-from tests.comparing import rows_of
+from tests.building import at, positions, reading, readings, weather, write_tables
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.watching import watch_writes
 
 
@@ -33,3 +36,23 @@ def test_area_means_cover_the_area_and_leave_out_sensors_without_one(spark):
 
 def test_more_rows_are_dealt_out_to_more_tasks(spark):
     assert skew.in_portions(spark.range(100), 30 * skew.PORTION_ROWS, "id").rdd.getNumPartitions() == 30
+
+
+def test_labels_meet_the_raw_readings_in_one_join(spark, tmp_path, monkeypatch):
+    random, joined, join = Random(3), [], skew.Lookup.join
+
+    def note_and_join(lookup, rows, *how):
+        joined.append(rows)
+        return join(lookup, rows, *how)
+
+    def delayed(minute: int) -> dict:
+        arrival = at(minute + random.choice([-90, 0, 10, 60, 70, 120, 130, 400]))
+        return reading(random.randrange(12), at(minute), 1, random.choice([None, 0.0, 30.0, 40.0, 50.0]), arrival)
+
+    monkeypatch.setattr(skew.Lookup, "join", note_and_join)
+    counted = [delayed(random.randrange(0, 900, 20)) for _ in range(300)]
+    labels = [(n, n % 13, at(10 * (n // 13)), True) for n in range(13 * 150)]
+    folder = write_tables(tmp_path, pzs_readings=counted, jam_labels=labels)
+    known = point_in_time.point_in_time_features(spark, folder)
+    assert_same_rows(known, run_sql(point_in_time.KNOWN_AT_LABELS_SQL, folder))
+    assert len(joined) == 1
