@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from roadloom.features import point_in_time
-from roadloom.models import horizons, situations
+from roadloom.models import horizons, next_segment, situations
 from roadloom.operators import skew
 from roadloom.session import setting
 from tests.building import at, positions, reading, readings, weather, write_tables
@@ -56,3 +56,14 @@ def test_labels_meet_the_raw_readings_in_one_join(spark, tmp_path, monkeypatch):
     known = point_in_time.point_in_time_features(spark, folder)
     assert_same_rows(known, run_sql(point_in_time.KNOWN_AT_LABELS_SQL, folder))
     assert len(joined) == 1
+
+
+def test_verdicts_join_the_segments_before_these_get_their_features(run, writes):
+    start = 10 * 24 * 60
+    counted = [(1, at(start + minute), 1, 50.0) for minute in (0, 15, 60)]
+    verdicts = [(5, True), (16, False), (31, False), (32, True), (50, True), (80, None)]
+    labels = [(n, 1, at(start + minute), jam) for n, (minute, jam) in enumerate(verdicts)]
+    rows = run(next_segment.jam_forecast, counted, jam_labels=labels)
+    assert [row[:3] for row in rows] == [(1, at(start + 15), False), (1, at(start + 30), True)]
+    joins = [write for write in writes if "SortMergeJoin" in write.plan]
+    assert len(joins) == 1 and "area_to_mean" not in joins[0].columns
