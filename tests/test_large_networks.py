@@ -5,12 +5,12 @@ from random import Random
 import pytest
 
 from roadloom.features import point_in_time
-from roadloom.models import horizons, next_segment, situations
+from roadloom.models import horizons, intervals, next_segment, situations
 from roadloom.operators import skew
 from roadloom.session import setting
 from tests.building import at, positions, reading, readings, weather, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.watching import watch_writes
+from tests.watching import physical_plan, shuffle_keys, watch_writes
 
 
 @pytest.fixture
@@ -67,3 +67,10 @@ def test_verdicts_join_the_segments_before_these_get_their_features(run, writes)
     assert [row[:3] for row in rows] == [(1, at(start + 15), False), (1, at(start + 30), True)]
     joins = [write for write in writes if "SortMergeJoin" in write.plan]
     assert len(joins) == 1 and "area_to_mean" not in joins[0].columns
+
+
+def test_calibration_and_intervals_do_not_join_the_area_means_again(spark, odd_dir, writes):
+    plan = physical_plan(intervals.speed_forecast_intervals(spark, odd_dir))
+    (calibration,) = (write.plan for write in writes if "errors" in write.columns)
+    assert "Join" not in calibration
+    assert plan.count("Join") == 1 and not shuffle_keys(plan)
