@@ -74,3 +74,8 @@ def test_calibration_and_intervals_do_not_join_the_area_means_again(spark, odd_d
     (calibration,) = (write.plan for write in writes if "errors" in write.columns)
     assert "Join" not in calibration
     assert plan.count("Join") == 1 and not shuffle_keys(plan)
+
+
+def test_speed_forecasts_only_scan_the_written_situations(spark, odd_dir):
+    plan = physical_plan(next_segment.speed_forecast(spark, odd_dir))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
