@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from roadloom.features.table import SEGMENT_FEATURES_SQL, segment_features
 from roadloom.functions.time import instant
 from roadloom.models.learning import TRAINING_END
-from roadloom.operators.skew import Lookup
+from roadloom.operators.skew import Lookup, in_portions
 from roadloom.session import side_by_side
-from roadloom.sources.scratch import materialize
+from roadloom.sources.scratch import materialize, stored
 
 MEASURES = ("completeness", "rainfall", "registration", "temperature", "velocity")
 NUMERIC_FEATURES = tuple(sorted([*MEASURES, "latitude", "longitude"]))
@@ -51,8 +51,10 @@ def measure_drift(features: DataFrame, since: datetime, names: Sequence[str] = M
     ``drift`` is null if either period has no value. Each window runs over one sensor's different values of a feature.
     """
     is_recent = (F.col("timestamp") >= instant(since)).alias("is_recent")
-    wide = features.select("sensor_id", is_recent, *(F.col(name).cast("double") for name in names))
-    values = wide.unpivot(["sensor_id", "is_recent"], list(names), "feature", "value")
+    wide = stored(features.select("sensor_id", is_recent, *(F.col(name).cast("double") for name in names)))
+    # With all of a sensor's rows in one task, each of its values is counted in one place and not in every task.
+    by_sensor = in_portions(wide, wide.count(), "sensor_id")
+    values = by_sensor.unpivot(["sensor_id", "is_recent"], list(names), "feature", "value")
     periods = {"training_rows": ~F.col("is_recent"), "recent_rows": F.col("is_recent")}
     counts = values.groupBy("sensor_id", "feature", "value").agg(
         *(F.count(F.when(is_in, F.col("value"))).alias(name) for name, is_in in periods.items())

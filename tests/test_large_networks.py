@@ -4,11 +4,11 @@ from random import Random
 
 import pytest
 
-from roadloom.features import point_in_time
+from roadloom.features import point_in_time, statistics
 from roadloom.models import horizons, intervals, next_segment, situations
 from roadloom.operators import skew
 from roadloom.session import setting
-from tests.building import at, positions, reading, readings, weather, write_tables
+from tests.building import at, frame, positions, reading, readings, weather, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.watching import physical_plan, shuffle_keys, watch_writes
 
@@ -79,3 +79,13 @@ def test_calibration_and_intervals_do_not_join_the_area_means_again(spark, odd_d
 def test_speed_forecasts_only_scan_the_written_situations(spark, odd_dir):
     plan = physical_plan(next_segment.speed_forecast(spark, odd_dir))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_drift_deals_the_sensors_out_in_portions_before_it_counts_their_values(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PORTION_ROWS", 4)
+    rows = [(sensor, at(15 * n), speed) for sensor in range(9) for n, speed in enumerate([1.0, 2.0, 2.0, 3.0])]
+    features = frame(spark, "sensor_id bigint, timestamp timestamp_ntz, velocity double", rows)
+    drift = statistics.measure_drift(features, at(30), ["velocity"])
+    plan = physical_plan(drift)
+    assert shuffle_keys(plan)[-1] == ["sensor_id"] and ", 9), REPARTITION_BY_NUM" in plan
+    assert rows_of(drift) == [(sensor, "velocity", 2, 2, 0.5) for sensor in range(9)]
