@@ -17,19 +17,28 @@ from roadloom.operators.skew import GROUP_ROWS, split_crowded
 
 
 def greatest_per_instant(
-    readings: DataFrame, sensor: Sequence[str], values: Sequence[str], group_rows: int = GROUP_ROWS
+    readings: DataFrame,
+    sensor: Sequence[str],
+    values: Sequence[str],
+    group_rows: int = GROUP_ROWS,
+    days_together: bool = False,
 ) -> Iterator[DataFrame]:
     """One row per ``sensor`` and ``ts`` with its greatest ``values``, which are compared in order with nulls least.
 
     The rows come in up to two frames, each with a ``stretch`` of time in which one sensor's instants fit a task: the
-    day, or on crowded days the second.
+    day, or on crowded days the second. With ``days_together`` each task gets neighbouring stretches. That takes one
+    more scan, but the rows can then be stored by day without another shuffle.
     """
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange("stretch", *sensor) if days_together else rows
+
     ordinary, crowded = _split_days(readings.select(*sensor, "ts", *values), sensor, group_rows)
     is_greatest = ~F.lead("ts").over(within_stretch(sensor, *values)).eqNullSafe(F.col("ts"))
-    yield ordinary.withColumn("is_greatest", is_greatest).where("is_greatest").drop("is_greatest")
+    yield dealt(ordinary).withColumn("is_greatest", is_greatest).where("is_greatest").drop("is_greatest")
     if crowded is not None:
         instants = crowded.groupBy("ts", *sensor).agg(F.max(F.struct(*values)).alias("greatest"))
-        yield instants.select(*sensor, "ts", "greatest.*", F.window("ts", "1 second")["start"].alias("stretch"))
+        yield dealt(instants.select(*sensor, "ts", "greatest.*", F.window("ts", "1 second")["start"].alias("stretch")))
 
 
 def within_stretch(sensor: Sequence[str], *ties: str) -> WindowSpec:
@@ -37,9 +46,10 @@ def within_stretch(sensor: Sequence[str], *ties: str) -> WindowSpec:
     return Window.partitionBy(*sensor, "stretch").orderBy("ts", *ties)
 
 
-def latest_versions(readings: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+def latest_versions(readings: DataFrame, group_rows: int = GROUP_ROWS, days_together: bool = False) -> DataFrame:
     """One reading per ``sensor_id`` and ``ts``: the last to arrive, and of those the one with the greatest values."""
-    parts = greatest_per_instant(readings, ["sensor_id"], ["received_at", "registration", "velocity"], group_rows)
+    version = ["received_at", "registration", "velocity"]
+    parts = greatest_per_instant(readings, ["sensor_id"], version, group_rows, days_together)
     return reduce(DataFrame.unionByName, parts).drop("stretch")
 
 

@@ -11,7 +11,7 @@ from roadloom.sources.scratch import materialize, scratch_folder
 from roadloom.sources.stored_table import Delivery, StoredTable
 from roadloom.sources.tables import Tables
 
-_KEY = ["sensor_id", "ts", "day"]
+_KEY = ["day", "sensor_id", "ts"]
 # The line that a row's values come from is kept, so that an older read-out merged later cannot undo a newer one.
 _SCHEMA = (
     "sensor_id bigint, ts timestamp_ntz, registration int, velocity double, origin string, "
@@ -29,12 +29,13 @@ class CurrentReadings:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, f"{root}/readings", _SCHEMA, ["day"])
+        # Loading and merging both shuffle into ranges of days, so the rows need no second shuffle to be written.
+        self.table = StoredTable(spark, f"{root}/readings", _SCHEMA, ["day"], rebalance=False)
         self.quarantine = StoredTable(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
 
     def load(self, readings: DataFrame) -> None:
         """Fill the table with the latest version of each delivered reading, unless it has been filled before."""
-        rows = latest_versions(readings).withColumns(
+        rows = latest_versions(readings, days_together=True).withColumns(
             {"origin": F.lit("stored"), "line_received_at": F.lit(None), "line_id": F.lit(None), "day": day_of("ts")}
         )
         self.table.replace(rows, Delivery("initial load"))
@@ -54,10 +55,11 @@ class CurrentReadings:
 
 
 def _apply_lines(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    corrected = (F.col("origin") == "stored") & F.col("line").isNotNull()
-    origin = F.when(corrected, "updated").otherwise(F.coalesce("origin", F.lit("inserted")))
-    version = F.greatest(F.struct(*_VERSION), F.col("line"))
-    merged = stored.join(winners, _KEY, "full").select(*_KEY, origin.alias("origin"), version.alias("version"))
+    versions = stored.unionByName(winners.select(*_KEY, "line.*"), allowMissingColumns=True)
+    so_far, has_line = F.max("origin"), F.bool_or(F.col("origin").isNull())
+    origin = F.when((so_far == "stored") & has_line, "updated").otherwise(F.coalesce(so_far, F.lit("inserted")))
+    by_key = versions.repartitionByRange(*_KEY).groupBy(_KEY)
+    merged = by_key.agg(origin.alias("origin"), F.max(F.struct(*_VERSION)).alias("version"))
     return merged.select(*_KEY, "origin", "version.*")
 
 

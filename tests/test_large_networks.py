@@ -6,8 +6,10 @@ import pytest
 
 from roadloom.features import point_in_time, statistics
 from roadloom.models import horizons, intervals, next_segment, situations
-from roadloom.operators import skew
+from roadloom.operators import instants, skew
+from roadloom.plans import upsert
 from roadloom.session import setting
+from roadloom.sources.tables import Tables
 from tests.building import at, frame, positions, reading, readings, weather, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.watching import physical_plan, shuffle_keys, watch_writes
@@ -89,3 +91,16 @@ def test_drift_deals_the_sensors_out_in_portions_before_it_counts_their_values(s
     plan = physical_plan(drift)
     assert shuffle_keys(plan)[-1] == ["sensor_id"] and ", 9), REPARTITION_BY_NUM" in plan
     assert rows_of(drift) == [(sensor, "velocity", 2, 2, 0.5) for sensor in range(9)]
+
+
+def test_loading_and_merging_each_shuffle_the_readings_once(spark, odd_dir, writes):
+    upsert.readings_upsert(spark, odd_dir)
+    load, merge = (write.plan for write in writes if "origin" in write.columns)
+    assert shuffle_keys(load) == [["stretch", "sensor_id"]]
+    # The other shuffle of the merge is that of the lines alone.
+    assert len(shuffle_keys(merge)) == 2 and merge.count("rangepartitioning") == 1
+
+
+def test_keeping_days_together_changes_no_version_on_crowded_days(spark, odd_dir):
+    counted = Tables(spark, odd_dir).pzs
+    assert_same_rows(instants.latest_versions(counted, 20, days_together=True), instants.latest_versions(counted))
