@@ -95,11 +95,13 @@ def smooth_exponentially(speeds: DataFrame, alpha: float = 0.3, max_gap_minutes:
     rows = rows.withColumn("step", F.col("age") % block_rows).withColumn("block", F.col("row") - F.col("step"))
 
     block = Window.partitionBy("sensor_id", "block").orderBy("segment_no")
+    # The order of ``timeline``, spelled so that Spark sorts once for both windows.
+    across_blocks = Window.partitionBy("sensor_id").orderBy("block", "segment_no")
     gain = F.when(F.col("fresh"), 1.0).otherwise(alpha) * F.col("velocity")
     rows = rows.withColumn("own", F.pow(decay, "step") * F.sum(gain / F.pow(decay, "step")).over(block))
-    rows = rows.withColumn("before", F.when(F.col("fresh"), 0.0).otherwise(F.lag("own").over(timeline())))
+    rows = rows.withColumn("before", F.when(F.col("fresh"), 0.0).otherwise(F.lag("own").over(across_blocks)))
     rows = rows.withColumn("smoothed", F.col("own") + F.pow(decay, F.col("step") + 1) * F.first("before").over(block))
-    forecast = F.when(~F.col("fresh"), F.lag("smoothed").over(timeline()))
+    forecast = F.when(~F.col("fresh"), F.lag("smoothed").over(across_blocks))
     return rows.select("sensor_id", "segment_start", "velocity", forecast.alias("forecast"), "smoothed")
 
 

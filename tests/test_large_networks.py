@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from roadloom.features import point_in_time, statistics
+from roadloom.features import history, point_in_time, statistics
 from roadloom.models import horizons, intervals, next_segment, situations
 from roadloom.operators import instants, skew
 from roadloom.plans import upsert
@@ -104,3 +104,7 @@ def test_loading_and_merging_each_shuffle_the_readings_once(spark, odd_dir, writ
 def test_keeping_days_together_changes_no_version_on_crowded_days(spark, odd_dir):
     counted = Tables(spark, odd_dir).pzs
     assert_same_rows(instants.latest_versions(counted, 20, days_together=True), instants.latest_versions(counted))
+
+
+def test_smoothing_holds_only_two_sorted_copies_of_the_segments(spark, odd_dir):
+    assert physical_plan(history.smoothed_speed(spark, odd_dir)).count("Sort [") == 2
