@@ -9,16 +9,18 @@ from roadloom.domain import SEGMENT_MINUTES
 from roadloom.features.time_grid import segment_bounds
 from roadloom.functions.time import day_of, in_period, instant, segment_number, start_of_segment
 from roadloom.models.learning import corrected, ridge, train
-from roadloom.models.profile import DailyProfile, sensor_areas
+from roadloom.models.profile import DailyProfile, sensor_areas, with_area_figures
 from roadloom.operators.segments import segment_speeds
 from roadloom.operators.skew import Lookup, spread
+from roadloom.session import setting
 from roadloom.sources.scratch import materialize, scratch_folder
 from roadloom.sources.tables import Tables
 
 _KEY = ["sensor_id", "segment_start"]
 # Whose surprise at a moment is taken as evidence: everyone's (weather, holidays) and the area's (a jam).
-_WITNESSES = {"network": ["segment_start"], "area": ["area", "segment_start"]}
+_WITNESSES = ("network", "area")
 _FEATURES = ("to_expected", *(f"{name}_surprise" for name in _WITNESSES))
+_SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def reconstruct_gaps(speeds: DataFrame, positions: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -36,17 +38,20 @@ def reconstruct_gaps(speeds: DataFrame, positions: DataFrame, start: datetime, e
     grid = spread(sensors, "sensor_id").withColumn("number", F.explode(F.sequence(first, after_last - 1)))
     grid = grid.select("sensor_id", "area", start_of_segment("number").alias("segment_start"))
     grid = grid.join(speeds, _KEY, "left")
-    rows = materialize(
-        profile.attach(grid, F.col("segment_start"), "profile", leave_out=F.col("velocity")).select(
-            *grid.columns,
-            "profile.usual",
-            (F.col("profile.expected") - F.col("profile.usual")).alias("to_expected"),
-            (F.col("velocity") - F.col("profile.usual")).alias("surprise"),
-        )
+    rows = profile.attach(grid, F.col("segment_start"), "profile", leave_out=F.col("velocity")).select(
+        *_KEY,
+        "area",
+        F.col("velocity").isNull().alias("is_gap"),
+        F.when(F.col("velocity").isNull(), F.col("profile.usual")).alias("usual"),
+        (F.col("profile.expected") - F.col("profile.usual")).alias("to_expected"),
+        (F.col("velocity") - F.col("profile.usual")).alias("surprise"),
     )
-    examples = materialize(_with_witnesses(rows))
-    model = train(examples.where(F.col("velocity").isNotNull()), _FEATURES, F.col("surprise"), ridge())
-    gaps = model.transform(examples.where(F.col("velocity").isNull()))
+    # Every large join has the sensor among its keys, so the grid can stay in the tasks that make it.
+    with setting(spark, _SHUFFLE_BY_ALL_KEYS, False):
+        rows = materialize(rows)
+    examples = materialize(_with_witnesses(rows).drop("area"))
+    model = train(examples.where(~F.col("is_gap")), _FEATURES, F.col("surprise"), ridge())
+    gaps = model.transform(examples.where("is_gap"))
     return gaps.select(*_KEY, corrected("usual").alias("estimate"))
 
 
@@ -71,11 +76,15 @@ def long_gap_reconstruction(
 
 def _with_witnesses(rows: DataFrame) -> DataFrame:
     """Add each group's mean surprise without the row's own. One imagined calm witness damps that of a small group."""
-    own, joined = F.col("surprise"), rows
-    for name, keys in _WITNESSES.items():
-        sums = rows.dropna(subset=[*keys, "surprise"]).groupBy(keys)
-        sums = sums.agg(F.sum(own).alias("total"), F.count(own).alias("witnesses"))
-        mean = (F.col("total") - F.coalesce(own, F.lit(0.0))) / (F.col("witnesses") - own.isNotNull().cast("int") + 1)
-        joined = Lookup(sums, *keys).join(joined, "left").withColumn(f"{name}_surprise", F.coalesce(mean, F.lit(0.0)))
-        joined = joined.drop("total", "witnesses")
-    return joined
+    own = F.col("surprise")
+    seen = F.when(~F.isnan(own), own)
+    network = rows.groupBy("segment_start").agg(F.sum(seen).alias("network_sum"), F.count(seen).alias("network_count"))
+    in_areas = with_area_figures(rows, area_sum=F.sum(seen), area_count=F.count(seen))
+
+    def of_the_others(name: str) -> Column:
+        others = F.col(f"{name}_count") - own.isNotNull().cast("int")
+        mean = (F.col(f"{name}_sum") - F.coalesce(own, F.lit(0.0))) / (others + 1)
+        return F.coalesce(mean, F.lit(0.0)).alias(f"{name}_surprise")
+
+    joined = Lookup(network, "segment_start").join(in_areas, "left")
+    return joined.select(*rows.columns, *map(of_the_others, _WITNESSES))

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from roadloom.features import history, point_in_time, statistics
-from roadloom.models import horizons, intervals, next_segment, situations
+from roadloom.models import horizons, intervals, next_segment, reconstruction, situations
 from roadloom.operators import instants, skew
 from roadloom.plans import upsert
 from roadloom.session import setting
@@ -108,3 +108,10 @@ def test_keeping_days_together_changes_no_version_on_crowded_days(spark, odd_dir
 
 def test_smoothing_holds_only_two_sorted_copies_of_the_segments(spark, odd_dir):
     assert physical_plan(history.smoothed_speed(spark, odd_dir)).count("Sort [") == 2
+
+
+def test_the_grid_of_gaps_is_shuffled_only_to_meet_its_area(spark, odd_dir, writes):
+    reconstruction.long_gap_reconstruction(spark, odd_dir)
+    grid, examples = (write.plan for write in writes if "to_expected" in write.columns)
+    assert all(keys == ["sensor_id"] for keys in shuffle_keys(grid))
+    assert shuffle_keys(examples) == [["segment_start", "area", "unplaced"]]
