@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
@@ -44,6 +44,14 @@ def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator
                 del _changed[spark, name]
 
 
+def with_own_setting(rows: DataFrame, name: str, value: str | int | bool) -> DataFrame:
+    """The rows in a copy of their session, for a setting that must not change under the jobs of other threads."""
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    copy.conf().set(name, str(value))
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, rows._jdf.logicalPlan()), spark)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item], at_once: int = 4
 ) -> list[_Result]:

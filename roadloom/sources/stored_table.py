@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadloom.session import shuffle_partitions
+from roadloom.session import shuffle_partitions, with_own_setting
 from roadloom.sources.files import Folder
 
 # A partition is the tuple of its values as text; Spark spells a null value like this in folder names.
@@ -33,6 +33,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # With fewer shuffle parts, several days would hash to one task while others idle. Spark merges the small parts again.
 _LEAST_PARTS = 128
 
+# A task may keep so many files open. Only if its rows belong to that many partitions does it have to sort them.
+_OPEN_FILES = 4
+_CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 # A partition's appends are merged once there are this many, into a write whose name begins as below.
 _MAX_APPENDS = 12
 _MERGED = "data/write=merged-"
@@ -62,8 +66,8 @@ class StoredTable:
     """A table with a declared schema at ``path``; it is empty until its first change.
 
     With ``rebalance`` rows are shuffled by partition before they are written, which gives few files of even size and
-    splits large partitions between tasks. Switch it off where there are only a handful of partitions. Files are sorted
-    by ``sort_by``, so that filters on those columns can skip most of them.
+    splits large partitions between tasks. Switch it off where each task has rows of only a few partitions; it then
+    writes them as they come. Files are sorted by ``sort_by``, so that filters on those columns can skip most of them.
 
     ``settings`` are those of the job that the meaning of the rows depends on, such as a segment length. A table that
     was written with other settings can be read, but a change raises ``ValueError``.
@@ -221,6 +225,8 @@ class StoredTable:
             rows = rows.hint("rebalance", max(shuffle_partitions(self._spark), _LEAST_PARTS), *self._partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        elif self._partition_by and not self._rebalance:
+            rows = with_own_setting(rows, _CONCURRENT_WRITERS, _OPEN_FILES)
         rows.write.partitionBy(self._partition_by).parquet(self._folder.path(name))
         return self._folders_of(name)
 

@@ -9,6 +9,7 @@ from roadloom.models import horizons, intervals, next_segment, reconstruction, s
 from roadloom.operators import instants, skew
 from roadloom.plans import upsert
 from roadloom.session import setting
+from roadloom.sources.quarantine import ScreenedTable
 from roadloom.sources.tables import Tables
 from tests.building import at, frame, positions, reading, readings, weather, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -115,3 +116,25 @@ def test_the_grid_of_gaps_is_shuffled_only_to_meet_its_area(spark, odd_dir, writ
     grid, examples = (write.plan for write in writes if "to_expected" in write.columns)
     assert all(keys == ["sensor_id"] for keys in shuffle_keys(grid))
     assert shuffle_keys(examples) == [["segment_start", "area", "unplaced"]]
+
+
+def test_accepted_and_refused_rows_are_written_without_sorting_them(spark, tmp_path):
+    screened = ScreenedTable(spark, str(tmp_path), "id bigint")
+    screened.append(spark.range(100).selectExpr("id", "if(id % 10 = 0, 'round', NULL) AS reason"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert (screened.accepted().count(), screened.quarantined().count()) == (90, 10)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_writing_without_a_sort_does_not_change_how_other_threads_write(spark, tmp_path, monkeypatch):
+    seen, write = [], type(spark.range(0).write).parquet
+
+    def note_and_write(writer, path):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path)
+
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", note_and_write)
+    ScreenedTable(spark, str(tmp_path), "id bigint").append(spark.range(3).selectExpr("id", "'odd' AS reason"))
+    assert seen == ["0"]
