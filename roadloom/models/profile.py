@@ -24,15 +24,16 @@ def sensor_areas(positions: DataFrame) -> DataFrame:
     return cells.select("sensor_id", F.struct("cell_row", "cell_column").alias("area"))
 
 
-def with_area_figures(segments: DataFrame, **aggregates: Column) -> DataFrame:
+def with_area_figures(segments: DataFrame, by: tuple[str, ...] = (), **aggregates: Column) -> DataFrame:
     """Add aggregates over the segments with the same ``area`` and ``segment_start``; they are null without an area.
 
     Most areas have few sensors, so a table of these figures would be nearly as long as the segments and too large to
-    broadcast. A window takes one shuffle, and holds only one row for each sensor of the area.
+    broadcast. A window takes one shuffle, and holds only one row for each sensor of the area. It takes none where whole
+    areas have been dealt out by the columns in ``by``.
     """
     is_placed = F.col("area").isNotNull()
     kept_apart = segments.withColumn("unplaced", F.when(~is_placed, F.col("sensor_id")))
-    same_moment = Window.partitionBy("segment_start", "area", "unplaced")
+    same_moment = Window.partitionBy("segment_start", "area", "unplaced", *by)
     figures = {name: F.when(is_placed, aggregate.over(same_moment)) for name, aggregate in aggregates.items()}
     return kept_apart.withColumns(figures).drop("unplaced")
 

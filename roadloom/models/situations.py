@@ -14,7 +14,7 @@ from roadloom.features.clean import with_latest_weather
 from roadloom.functions.time import HOUR, day_type, duration, segment_start, slot_of_day
 from roadloom.models.profile import sensor_areas, with_area_figures
 from roadloom.operators.segments import attributable, numbered, time_span, timeline, value_at
-from roadloom.operators.skew import Lookup, in_portions
+from roadloom.operators.skew import GROUP_ROWS, Lookup, in_portions, split_crowded
 from roadloom.sources.scratch import materialize, stored
 from roadloom.sources.tables import Weather
 
@@ -26,6 +26,9 @@ ALL_FEATURES = (*RECENT, *DAILY, *SURROUNDINGS)
 # A segment's last minutes show where its speed is heading.
 _CLOSING_MINUTES = 5
 
+# A district is an area, or a sensor without one. No feature depends on a segment of another district.
+_DISTRICT = ("district",)
+
 
 def closing_speed() -> Column:
     """A reading's speed if it falls in the last minutes of its quarter hour."""
@@ -62,32 +65,41 @@ def situations_by_horizon(located: DataFrame, horizons: Collection[int]) -> dict
 
     All of them only scan one written table, so they are cheap to read again. It holds plain speeds, which take less
     room than the features that follow from them.
+
+    The segments are shuffled once, by district, which serves the windows by sensor and by area alike. Only districts
+    that are too large for one task are shuffled for each window.
     """
     segments = stored(located.drop("temperature_at", "rainfall_at"))
-    by_sensor = in_portions(_with_area_means(segments), segments.count(), "sensor_id")
-    history = materialize(_own_history(numbered(by_sensor), horizons))
+    district = F.hash("area", F.when(F.col("area").isNull(), F.col("sensor_id")))
+    ordinary, crowded = split_crowded(segments.withColumn("district", district), _DISTRICT, GROUP_ROWS)
+    by_district = _with_area_means(in_portions(ordinary, ordinary.count(), *_DISTRICT), _DISTRICT)
+    history = _own_history(by_district, horizons, _DISTRICT)
+    if crowded is not None:
+        by_sensor = in_portions(_with_area_means(crowded), crowded.count(), "sensor_id")
+        history = history.unionByName(_own_history(by_sensor, horizons))
+    history = materialize(history.drop(*_DISTRICT))
     return {minutes: _features(history, minutes).drop(*map(_ahead, horizons)) for minutes in horizons}
 
 
-def _with_area_means(segments: DataFrame) -> DataFrame:
+def _with_area_means(segments: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     velocity = F.col("velocity")
-    own = numbered(segments).withColumn("mean", F.avg(velocity).over(timeline())).drop("segment_no")
+    own = numbered(segments).withColumn("mean", F.avg(velocity).over(timeline(by))).drop("segment_no")
     means = {f"area_to_{name}": F.avg(F.col(name) - velocity) for name in ("mean", "closing")}
-    return with_area_figures(own, **means).drop("area", "mean")
+    return with_area_figures(own, by, **means).drop("area", "mean")
 
 
-def _own_history(segments: DataFrame, horizons: Collection[int]) -> DataFrame:
-    recent = segments.withColumns(
+def _own_history(segments: DataFrame, horizons: Collection[int], by: tuple[str, ...] = ()) -> DataFrame:
+    recent = numbered(segments).withColumns(
         {
-            **{_ahead(minutes): value_at("velocity", minutes) for minutes in horizons},
-            "previous": value_at("velocity", -SEGMENT_MINUTES),
-            "last_hour": F.avg("velocity").over(time_span(-HOUR, -SEGMENT_MINUTES)),
-            "mean": F.avg("velocity").over(timeline()),
-            "rainfall_change": F.col("rainfall") - value_at("rainfall", -SEGMENT_MINUTES),
+            **{_ahead(minutes): value_at("velocity", minutes, by) for minutes in horizons},
+            "previous": value_at("velocity", -SEGMENT_MINUTES, by),
+            "last_hour": F.avg("velocity").over(time_span(-HOUR, -SEGMENT_MINUTES, by)),
+            "mean": F.avg("velocity").over(timeline(by)),
+            "rainfall_change": F.col("rainfall") - value_at("rainfall", -SEGMENT_MINUTES, by),
         }
     )
     timed = recent.withColumns({"day_type": day_type("segment_start"), "slot": slot_of_day("segment_start")})
-    same_time = Window.partitionBy("sensor_id", "day_type", "slot")
+    same_time = Window.partitionBy("sensor_id", "day_type", "slot", *by)
     earlier_days = same_time.orderBy("segment_no").rowsBetween(Window.unboundedPreceding, -1)
 
     def beside_earlier_days(target: Column) -> Column:

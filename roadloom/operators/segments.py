@@ -44,19 +44,22 @@ def numbered(segments: DataFrame) -> DataFrame:
     return segments.withColumn("segment_no", segment_number("segment_start"))
 
 
-def timeline() -> WindowSpec:
-    """A sensor's ``numbered`` segments in time order."""
-    return Window.partitionBy("sensor_id").orderBy("segment_no")
+def timeline(by: tuple[str, ...] = ()) -> WindowSpec:
+    """A sensor's ``numbered`` segments in time order.
 
+    Where whole sensors have been dealt out by other columns, naming those in ``by`` saves the shuffle by sensor.
+    """
+    return Window.partitionBy("sensor_id", *by).orderBy("segment_no")
 
-def time_span(first_minutes: int, last_minutes: int) -> WindowSpec:
+
+def time_span(first_minutes: int, last_minutes: int, by: tuple[str, ...] = ()) -> WindowSpec:
     """The sensor's segments that start within the given offsets from this one, measured in time and not in rows."""
-    return timeline().rangeBetween(first_minutes // SEGMENT_MINUTES, last_minutes // SEGMENT_MINUTES)
+    return timeline(by).rangeBetween(first_minutes // SEGMENT_MINUTES, last_minutes // SEGMENT_MINUTES)
 
 
-def value_at(column: ColumnOrName, minutes: int) -> Column:
+def value_at(column: ColumnOrName, minutes: int, by: tuple[str, ...] = ()) -> Column:
     """The value in the sensor's segment exactly ``minutes`` later (negative: earlier), or null without that segment."""
-    return F.first(column).over(time_span(minutes, minutes))
+    return F.first(column).over(time_span(minutes, minutes, by))
 
 
 # The same steps in DuckDB's SQL, from which the statements beside the jobs are put together.

@@ -79,6 +79,26 @@ def test_calibration_and_intervals_do_not_join_the_area_means_again(spark, odd_d
     assert plan.count("Join") == 1 and not shuffle_keys(plan)
 
 
+def test_one_shuffle_serves_the_windows_by_sensor_and_by_area(spark, odd_dir, writes):
+    intervals.speed_forecast_intervals(spark, odd_dir)
+    (described,) = (write.plan for write in writes if "Window" in write.plan)
+    assert len(shuffle_keys(described)) == 1
+
+
+def test_a_crowded_area_is_spread_over_tasks_and_gets_the_same_situations(spark, writes, monkeypatch):
+    random = Random(5)
+    times = [at(day * 24 * 60 + minute) for day in range(3) for minute in (0, 12, 15, 42, 75)]
+    counted = readings(spark, [(sensor, time, 1, random.randrange(1, 99)) for sensor in range(7) for time in times])
+    places = positions(spark, [(0, 52.5, 13.4), (1, 52.5, 13.4), (2, 52.5, 13.4), (3, 48.1, 11.5), (4, 48.1, 11.5)])
+    observed = weather(spark, [(at(0), 8.0)], [(at(0), 0.5), (at(15), 2.0)])
+    together = situations.describe_situations(counted, places, observed)
+    monkeypatch.setattr(situations, "GROUP_ROWS", 30)
+    apart = situations.describe_situations(counted, places, observed)
+    assert ["district"] in shuffle_keys(writes[-1].plan) and ["sensor_id"] in shuffle_keys(writes[-1].plan)
+    assert apart.count() == 7 * 12
+    assert_same_rows(apart, together)
+
+
 def test_speed_forecasts_only_scan_the_written_situations(spark, odd_dir):
     plan = physical_plan(next_segment.speed_forecast(spark, odd_dir))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
