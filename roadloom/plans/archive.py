@@ -1,15 +1,24 @@
 """A typed archive of all delivered readings, so that the CSV files have to be parsed only once."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.domain import COUNTING, SPEED_ONLY
+from roadloom.functions.columns import single_bit
 from roadloom.functions.time import day_of
 from roadloom.sources.csv_files import CsvOptions, read_readings, report_broken_readings
 from roadloom.sources.stored_table import StoredTable
 
 _SCHEMA = "sensor_id bigint, ts timestamp_ntz, registration int, velocity double, sensor_type string, day date"
 
+# A task writes a file for each of its days. With more days than this, a shuffle is worth it for the larger files.
+_DAYS_PER_TASK = 32
+
+# About so many of a delivery's files are looked at to tell.
+_PROBED_FILES = 12
+
 
 class ReadingsArchive:
     """The archive at ``path``, divided by sensor type and day. It keeps every row; those without a time have no day."""
@@ -17,28 +26,58 @@ class ReadingsArchive:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.table = StoredTable(spark, path, _SCHEMA, ["sensor_type", "day"])
+        self._unshuffled = StoredTable(spark, path, _SCHEMA, ["sensor_type", "day"], rebalance=False)
 
-    def store(self, readings: DataFrame) -> None:
-        """Archive whole days: each type and day among ``readings`` is replaced, and all others stay untouched."""
-        self.table.replace(readings.withColumn("day", day_of("ts")))
+    def store(self, readings: DataFrame, rebalance: bool = True) -> None:
+        """Archive whole days: each type and day among ``readings`` is replaced, and all others stay untouched.
+
+        Without ``rebalance`` the rows are not shuffled by day, and each task writes those that it has read.
+        """
+        table = self.table if rebalance else self._unshuffled
+        table.replace(readings.withColumn("day", day_of("ts")))
 
     def store_csv(self, pzs_path: str, aba_path: str, options: CsvOptions = CsvOptions()) -> None:
-        """Archive the CSV files of both sensor types."""
+        """Archive the CSV files of both sensor types. They are shuffled only if single files span many days."""
         for path in (pzs_path, aba_path):
             report_broken_readings(self._spark, path, options)
         pzs = read_readings(self._spark, pzs_path, COUNTING, options)
-        self.store(pzs.unionByName(read_readings(self._spark, aba_path, SPEED_ONLY, options)))
+        aba = read_readings(self._spark, aba_path, SPEED_ONLY, options)
+        self.store(pzs.unionByName(aba), rebalance=_days_are_scattered(pzs) or _days_are_scattered(aba))
 
     def manifest(self) -> DataFrame:
-        """What the archive holds per type and day, to be checked against the sender's own figures."""
+        """What the archive holds per type and day, to be checked against the sender's own figures.
+
+        A sensor occurs in many of a day's files. Each takes one bit in a block of 64 ids, so that the exact count
+        shuffles a row per block and not per sensor.
+        """
+        block = F.shiftright("sensor_id", 6).alias("block")
         return (
             self.table.read()
-            .groupBy("sensor_type", "day")
+            .groupBy("sensor_type", "day", block)
             .agg(
                 F.count("*").alias("readings"),
-                F.count_distinct("sensor_id").alias("sensors"),
+                F.bit_or(single_bit(F.pmod("sensor_id", F.lit(64)))).alias("sensors"),
                 F.sum("registration").alias("registration"),
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),
             )
+            .groupBy("sensor_type", "day")
+            .agg(
+                F.sum("readings").alias("readings"),
+                F.coalesce(F.sum(F.bit_count("sensors")), F.lit(0)).alias("sensors"),
+                F.sum("registration").alias("registration"),
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+            )
         )
+
+
+def _days_are_scattered(delivered: DataFrame) -> bool:
+    """Whether a task that reads these files meets many days. This decides how the rows are written, never which."""
+    files = len(delivered.inputFiles())
+    if not files:
+        return False
+    probed = delivered.where(F.xxhash64("_metadata.file_path") % math.ceil(files / _PROBED_FILES) == 0)
+    pieces = probed.select(F.spark_partition_id().alias("task"), "_metadata.file_path", day_of("ts")).distinct()
+    (days,) = pieces.groupBy("task", "file_path").count().agg(F.max("count")).first()
+    return (days or 0) > _DAYS_PER_TASK
