@@ -41,8 +41,8 @@ def multi_horizon_speed_forecast(
     if not horizons or any(minutes % SEGMENT_MINUTES or not 0 < minutes <= 24 * HOUR for minutes in horizons):
         raise ValueError(f"horizons must be whole quarter hours up to a day, not {horizons!r}")
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "horizon-forecast")
-    segments = located_segments(tables.pzs, tables.positions, tables.weather)
-    ahead = situations_by_horizon(segments, sorted(set(horizons)))
+    segments = located_segments(tables.pzs, tables.positions)
+    ahead = situations_by_horizon(segments, tables.weather, sorted(set(horizons)))
 
     def forecast(minutes: int) -> DataFrame:
         situations, path = ahead[minutes], f"{output}/model_{minutes}"

@@ -41,42 +41,42 @@ def describe_situations(readings: DataFrame, positions: DataFrame, weather: Weat
     It has ``ALL_FEATURES``, most of them differences from that velocity in km/h and 0 where unknown, and the
     ``target_start`` and ``target_velocity`` (null if missing) of the following quarter hour.
     """
-    return situations_ahead(located_segments(readings, positions, weather), SEGMENT_MINUTES)
+    return situations_ahead(located_segments(readings, positions), weather, SEGMENT_MINUTES)
 
 
-def located_segments(readings: DataFrame, positions: DataFrame, weather: Weather) -> DataFrame:
-    """The quarter hours that have a ``velocity``, with the sensor's area and the latest weather."""
+def located_segments(readings: DataFrame, positions: DataFrame) -> DataFrame:
+    """The quarter hours that have a ``velocity``, with the sensor's area."""
     segments = (
         attributable(readings)
         .where(F.col("velocity") > 0)
         .groupBy("sensor_id", segment_start("ts").alias("segment_start"))
         .agg(F.avg("velocity").alias("velocity"), F.avg(closing_speed()).alias("closing"), F.count("*").alias("count"))
     )
-    return Lookup(sensor_areas(positions), "sensor_id").join(with_latest_weather(segments, weather), "left")
+    return Lookup(sensor_areas(positions), "sensor_id").join(segments, "left")
 
 
-def situations_ahead(located: DataFrame, minutes: int) -> DataFrame:
+def situations_ahead(located: DataFrame, weather: Weather, minutes: int) -> DataFrame:
     """Like ``describe_situations`` for ``located_segments``, with targets that start ``minutes`` later, up to a day."""
-    return situations_by_horizon(located, [minutes])[minutes]
+    return situations_by_horizon(located, weather, [minutes])[minutes]
 
 
-def situations_by_horizon(located: DataFrame, horizons: Collection[int]) -> dict[int, DataFrame]:
+def situations_by_horizon(located: DataFrame, weather: Weather, horizons: Collection[int]) -> dict[int, DataFrame]:
     """The ``situations_ahead`` for each of several horizons, in minutes.
 
     All of them only scan one written table, so they are cheap to read again. It holds plain speeds, which take less
     room than the features that follow from them.
 
     The segments are shuffled once, by district, which serves the windows by sensor and by area alike. Only districts
-    that are too large for one task are shuffled for each window.
+    that are too large for one task are shuffled for each window. The weather joins after the last shuffle.
     """
-    segments = stored(located.drop("temperature_at", "rainfall_at"))
+    segments = stored(located)
     district = F.hash("area", F.when(F.col("area").isNull(), F.col("sensor_id")))
     ordinary, crowded = split_crowded(segments.withColumn("district", district), _DISTRICT, GROUP_ROWS)
     by_district = _with_area_means(in_portions(ordinary, ordinary.count(), *_DISTRICT), _DISTRICT)
-    history = _own_history(by_district, horizons, _DISTRICT)
+    history = _own_history(by_district, weather, horizons, _DISTRICT)
     if crowded is not None:
         by_sensor = in_portions(_with_area_means(crowded), crowded.count(), "sensor_id")
-        history = history.unionByName(_own_history(by_sensor, horizons))
+        history = history.unionByName(_own_history(by_sensor, weather, horizons))
     history = materialize(history.drop(*_DISTRICT))
     return {minutes: _features(history, minutes).drop(*map(_ahead, horizons)) for minutes in horizons}
 
@@ -88,8 +88,11 @@ def _with_area_means(segments: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
     return with_area_figures(own, by, **means).drop("area", "mean")
 
 
-def _own_history(segments: DataFrame, horizons: Collection[int], by: tuple[str, ...] = ()) -> DataFrame:
-    recent = numbered(segments).withColumns(
+def _own_history(
+    segments: DataFrame, weather: Weather, horizons: Collection[int], by: tuple[str, ...] = ()
+) -> DataFrame:
+    in_weather = with_latest_weather(segments, weather).drop("temperature_at", "rainfall_at")
+    recent = numbered(in_weather).withColumns(
         {
             **{_ahead(minutes): value_at("velocity", minutes, by) for minutes in horizons},
             "previous": value_at("velocity", -SEGMENT_MINUTES, by),

@@ -104,6 +104,21 @@ def test_speed_forecasts_only_scan_the_written_situations(spark, odd_dir):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_the_weather_is_not_carried_through_the_shuffle_of_the_segments(spark, odd_dir, writes, monkeypatch):
+    dealt = []
+
+    def note_and_deal(rows, *arguments):
+        dealt.append(rows.columns)
+        return skew.in_portions(rows, *arguments)
+
+    monkeypatch.setattr(situations, "in_portions", note_and_deal)
+    next_segment.speed_forecast(spark, odd_dir)
+    (columns,) = dealt
+    assert not {"temperature", "rainfall"} & set(columns)
+    (described,) = (write.plan for write in writes if {"sensor_id", "rainfall"} <= set(write.columns))
+    assert shuffle_keys(described) == [["district"]]
+
+
 def test_drift_deals_the_sensors_out_in_portions_before_it_counts_their_values(spark, monkeypatch):
     monkeypatch.setattr(skew, "PORTION_ROWS", 4)
     rows = [(sensor, at(15 * n), speed) for sensor in range(9) for n, speed in enumerate([1.0, 2.0, 2.0, 3.0])]
