@@ -31,16 +31,22 @@ PREVIEW_ROWS = 200
 
 
 def build_features(
-    readings: DataFrame, positions: DataFrame, weather: Weather, minutes: int = SEGMENT_MINUTES
+    readings: DataFrame, positions: DataFrame, weather: Weather, minutes: int = SEGMENT_MINUTES, by_time: bool = False
 ) -> DataFrame:
     """The feature table of all sensors in ``readings``, from one scan that shuffles only partial totals.
 
     ``registration`` sums the vehicle counts, ``velocity`` is the mean measured speed or 0.0, and ``completeness`` is
     the number of readings as a percentage of one per minute. ``roadloom.operators.enrichment`` explains how position
     and weather are matched.
+
+    With ``by_time`` the totals are dealt out in ranges of time and sensor before position and weather widen them.
+    Ordering the result by ``FEATURE_KEY`` then takes no shuffle of whole feature rows.
     """
     check_interval(minutes)
-    pairings = Enrichment.of(positions, weather).attach(segment_totals(readings, minutes))
+    totals = segment_totals(readings, minutes)
+    if by_time:
+        totals = totals.repartitionByRange("segment_start", "sensor_id")
+    pairings = Enrichment.of(positions, weather).attach(totals)
     return with_measures(pairings, minutes).select(*FEATURE_COLUMNS)
 
 

@@ -66,7 +66,7 @@ class Enrichment:
 
         With ``keep_unplaced`` the segments of sensors without a position stay, and have null ``readings``.
         """
-        placed = totals.join(self.positions, "sensor_id", "left" if keep_unplaced else "inner")
+        placed = Lookup(self.positions, "sensor_id").join(totals, "left" if keep_unplaced else "inner")
         paired = join_hourly(placed, self.weather)
         copies = F.col("position_copies") * F.coalesce("weather_copies", F.lit(1))
         # Copies scale the sum and the number of speeds alike, so those two can stay as they are.

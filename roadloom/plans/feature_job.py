@@ -61,7 +61,8 @@ def run_feature_job(
         readings = readings.where(F.col("sensor_id") == sensor_id)
     positions = read_positions(spark, positions_path, csv)
     weather = read_weather(spark, temperature_path, rainfall_path, csv)
-    write_feature_text(build_features(readings, positions, weather, interval_minutes), output, sensor_type)
+    features = build_features(readings, positions, weather, interval_minutes, by_time=True)
+    write_feature_text(features, output, sensor_type)
     log.info("wrote %s", output)
 
     written = read_feature_text(spark, output, sensor_type)
